@@ -1,0 +1,13 @@
+"""Adding a costly column without having it computed again for each use."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+
+def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Like ``withColumn``, but ``value`` is evaluated once per row whatever follows.
+
+    Spark copies a column's expression into every later filter that mentions it. It cannot do so
+    with the output of a generator, so the value passes through one.
+    """
+    return rows.withColumn(name, F.explode(F.array(value)))
