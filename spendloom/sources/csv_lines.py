@@ -1,39 +1,52 @@
-"""Strict, typed reading of CSV lines that are held in a column.
+"""Judging and reading CSV lines that are held in the column ``line_text``.
 
-``from_csv`` repairs stray quotes and pads short lines without saying so. Here such a line must
-be found, so the fields are cut out with regular expressions instead.
+A field is wholly quoted, with inner quotes doubled, or holds no quote at all. Nothing is trimmed,
+a backslash is a plain character, and an empty field is null. ``from_csv`` would repair stray
+quotes and pad short lines without saying so, which is why it is not the judge.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DataType, StructType
 
-from spendloom.operators.columns import with_column_once
-from spendloom.sources import values
+from spendloom.sources.schemas import TEXT
+from spendloom.sources.values import CSV_PATTERNS, any_of, whole
 
-# A field is wholly quoted, with inner quotes doubled, or holds no quote at all.
-_FIELD = '(?:"(?:[^"]++|"")*+"|[^",]*+)'
+_FIELD = any_of('"(?:[^"]++|"")*+"', '[^",]*+')
 
-_UNQUOTED = """if(startswith(field, '"'),
-                  replace(substr(field, 2, length(field) - 2), '""', '"'), field)"""
 
-# Most lines have no quotes and need only a split. Broken quoting gives null.
-_FIELDS = rf"""CASE
-    WHEN NOT contains(line_text, '"') THEN split(line_text, ',')
-    WHEN line_text RLIKE r'\A{_FIELD}(?:,{_FIELD})*+\z'
-    THEN transform(regexp_extract_all(line_text || ',', r'({_FIELD}),'), field -> {_UNQUOTED})
-END"""
+def _field_of(kind: DataType) -> str:
+    return _FIELD if kind == TEXT else any_of(CSV_PATTERNS[kind], f'"{CSV_PATTERNS[kind]}"', '""', "")
 
 
-def parse_csv_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Add the schema's columns, read from ``line_text``, and ``reason`` (null on a good line).
+def with_reason(lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add ``reason``: null on a good line, 'structure' if its quoting or its number of fields is
+    wrong, and otherwise 'value'."""
+    good = ",".join(_field_of(column.dataType) for column in schema)
+    well_formed = ",".join([_FIELD] * len(schema))
+    return lines.selectExpr(
+        "*",
+        f"""CASE WHEN line_text RLIKE r'{whole(good)}' THEN NULL
+                 WHEN line_text RLIKE r'{whole(well_formed)}' THEN 'value'
+                 ELSE 'structure' END AS reason""",
+    )
+
+
+def with_values(good_lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's columns to lines that are known to be good."""
+    # The group captures a field without its outer quotes. Most lines need only a split.
+    quoted_or_plain = r'"?+((?<=")(?:[^"]++|"")*+|[^,]*+)"?,'
+    fields = f"""if(contains(line_text, '"'),
+                    regexp_extract_all(line_text || ',', r'{quoted_or_plain}'),
+                    split(line_text, ','))"""
+
+    def value(index: int, kind: DataType) -> str:
+        text = f"nullif(_fields[{index}], '')"
+        if kind == TEXT:
+            return f"""replace({text}, '""', '"')"""
+        return f"CAST({text} AS {kind.simpleString()})"
 
-    Nothing is trimmed, a backslash is a plain character and an empty field is null.
-    """
-    texts = {column: f"nullif(get(_fields, {index}), '')" for index, column in enumerate(schema)}
-    fit = [values.fits(text, col.dataType, values.CSV_PATTERNS) for col, text in texts.items()]
-    return with_column_once(lines, "_fields", F.expr(_FIELDS)).selectExpr(
-        *lines.columns,
-        *(f"{values.typed(text, col.dataType)} AS {col.name}" for col, text in texts.items()),
-        values.reason(f"array_size(_fields) = {len(schema)}", fit),
+    return good_lines.withColumn("_fields", F.expr(fields)).selectExpr(
+        *good_lines.columns,
+        *(f"{value(index, column.dataType)} AS {column.name}" for index, column in enumerate(schema)),
     )

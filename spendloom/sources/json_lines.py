@@ -1,7 +1,11 @@
-"""Strict, typed reading of JSON lines that are held in a column.
+"""Judging and reading JSON lines that are held in the column ``line_text``.
 
-On its own, ``from_json`` ignores whatever follows the first value, turns a quoted number into
-null, and cannot tell ``5`` from ``"5"`` when asked for text. So the line is prepared first:
+A good line is one JSON object whose known members are absent, null or of their declared type.
+Numbers may be quoted, unknown members are ignored, and of repeated members the last counts.
+Schemas may nest objects one level deep.
+
+On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``5`` from
+``"5"`` when asked for text. To make it a judge, the line is prepared first:
 
 * every string gets a mark after its opening quote, and all members are then read as text, whose
   first character gives the JSON type;
@@ -11,79 +15,113 @@ null, and cannot tell ``5`` from ``"5"`` when asked for text. So the line is pre
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from spendloom.operators.columns import with_column_once
-from spendloom.sources import values
-from spendloom.sources.schemas import TEXT
+from spendloom.sources.schemas import INTEGER, NUMBER, TEXT
+from spendloom.sources.values import JSON_PATTERNS, Patterns, any_of, whole
 
 _MARK = "s"
-_STRING = r'"((?:[^"\\]++|\\.)*+"?)'
 _STRICT = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
 
+_STRING = r'"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u\p{XDigit}{4})*+"'
+_NO_LEADING_ZERO = r"(?!-?0\d)"
+_SCALAR = any_of(_STRING, _NO_LEADING_ZERO + JSON_PATTERNS[NUMBER], "true", "false", "null")
 
-def _with_object(lines: DataFrame, object_type: str) -> DataFrame:
-    """Add ``_object``: the marked line as ``object_type``; null unless it is one JSON object."""
-    marked = F.regexp_replace("line_text", _STRING, f'"{_MARK}$1')
-    document = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":"item"}]}'))
-    parsed = F.from_json(document, f"items ARRAY<{object_type}>, damaged STRING", _STRICT)
+
+def with_reason(
+    lines: DataFrame, schema: StructType, patterns: Patterns = JSON_PATTERNS
+) -> DataFrame:
+    """Add ``reason``: null on a good line, 'structure' if it is not one JSON object, and otherwise
+    'value'. One pattern clears ordinary lines, so that only the rest are parsed."""
+    line = F.col("line_text")
+    unusual = F.when(~line.rlike(whole(_ordinary(schema, patterns))), line)
+    parsed = _parse_marked(unusual, f"STRUCT<{_marked_members(schema)}, closing: STRING>")
     return with_column_once(lines, "_parsed", parsed).selectExpr(
         *lines.columns,
-        """CASE WHEN _parsed.damaged IS NULL AND array_size(_parsed.items) = 2
-                 AND get(_parsed.items, 1).closing = 'item'
-           THEN get(_parsed.items, 0) END AS _object""",
+        f"""CASE WHEN _parsed IS NULL THEN NULL
+                 WHEN {_SOLE_OBJECT} IS NULL THEN 'structure'
+                 WHEN NOT ({_members_fit("_parsed.items[0]", schema, patterns)}) THEN 'value'
+            END AS reason""",
     )
 
 
-def _marked_members(schema: StructType) -> str:
-    return ", ".join(f"{_MARK}{name}: STRING" for name in schema.names)
+def with_values(good_lines: DataFrame, schema: StructType) -> DataFrame:
+    """Add the schema's columns to lines that are known to be good."""
+    record = F.from_json("line_text", _accepting_quotes(schema)).cast(schema)
+    return good_lines.withColumn("_record", record).select(*good_lines.columns, "_record.*")
 
 
-def _unmarked(member: str) -> str:
-    return f"if(startswith({member}, '{_MARK}'), substr({member}, 2), {member})"
+def members(lines: DataFrame) -> DataFrame:
+    """One row per line, ``member_path`` and ``json_type``, down to members of members.
+
+    Lines that are not one JSON object give no rows.
+    """
+    top_name, inner_name = "substr(top.key, 2)", "substr(nested.key, 2)"
+    inner_object = "if(startswith(top.value, '{'), top.value, NULL)"
+    found = f"""flatten(transform(map_entries({_SOLE_OBJECT}), top -> concat(
+        array({_describe(top_name, "top.value")}),
+        coalesce(
+            transform(map_entries(from_json({inner_object}, 'MAP<STRING, STRING>')),
+                      nested -> {_describe(f"{top_name} || '.' || {inner_name}", "nested.value")}),
+            array()))))"""
+    parsed = _parse_marked(F.col("line_text"), "MAP<STRING, STRING>")
+    return with_column_once(lines, "_parsed", parsed).selectExpr(
+        *lines.columns, f"inline(array_distinct({found}))"
+    )
 
 
-def _read_member(member: str, kind: DataType, patterns: values.Patterns) -> tuple[str, str]:
-    """SQL for a plain member's value, and for whether it fits its type."""
-    text = _unmarked(member)
+def _ordinary(kind: DataType, patterns: Patterns) -> str:
+    """A pattern for values that are certainly good: those whose unknown members are scalars."""
+    if isinstance(kind, StructType):
+        known = (f'"{m.name}": ?{any_of(_ordinary(m.dataType, patterns), "null")}' for m in kind)
+        member = any_of(*known, rf'"(?!{any_of(*kind.names)}")\w++": ?{_SCALAR}')
+        return rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}'
     if kind == TEXT:
-        return text, f"({member} IS NULL OR startswith({member}, '{_MARK}'))"
-    return values.typed(text, kind), values.fits(text, kind, patterns)
+        return _STRING
+    quoted = f'"{patterns[kind]}"'
+    return any_of(_NO_LEADING_ZERO + patterns[kind], quoted) if kind in (INTEGER, NUMBER) else quoted
 
 
-def parse_json_lines(
-    lines: DataFrame, schema: StructType, patterns: values.Patterns = values.JSON_PATTERNS
-) -> DataFrame:
-    """Add the schema's columns, read from ``line_text``, and ``reason`` (null on a good line).
+def _parse_marked(line: Column, object_type: str) -> Column:
+    marked = F.regexp_replace(line, r'"((?:[^"\\]++|\\.)*+"?)', f'"{_MARK}$1')
+    document = F.concat(F.lit('{"items":['), marked, F.lit(',{"closing":"item"}]}'))
+    return F.from_json(document, f"items ARRAY<{object_type}>, damaged STRING", _STRICT)
 
-    The schema may nest objects one level deep. Numbers may be quoted, unknown members are
-    ignored, and of repeated members the last counts.
-    """
-    rows = _with_object(lines, f"STRUCT<{_marked_members(schema)}, closing: STRING>")
-    columns, fit = [], []
+
+_SOLE_OBJECT = """CASE WHEN _parsed.damaged IS NULL AND array_size(_parsed.items) = 2
+                        AND get(_parsed.items, 1).closing = 'item' THEN _parsed.items[0] END"""
+
+
+def _marked_members(schema: StructType) -> str:
+    return ", ".join(f"{_MARK}{name}: STRING" for name in schema.names)
+
+
+def _members_fit(marked_object: str, schema: StructType, patterns: Patterns) -> str:
+    """SQL that is true if each of the schema's members is null or of its type."""
+    conditions = []
     for column in schema:
-        member = f"_object.{_MARK}{column.name}"
-        if isinstance(column.dataType, StructType):
-            inner = f"_{column.name}"
-            inner_type = f"STRUCT<{_marked_members(column.dataType)}>"
-            rows = with_column_once(rows, inner, F.from_json(member, inner_type))
-            parts = {
-                part.name: _read_member(f"{inner}.{_MARK}{part.name}", part.dataType, patterns)
-                for part in column.dataType
-            }
-            record = ", ".join(f"{value} AS {name}" for name, (value, _) in parts.items())
-            value = f"if({member} IS NULL, NULL, struct({record}))"
-            fit.append(f"({member} IS NULL OR startswith({member}, '{{'))")
-            fit.extend(part_fits for _, part_fits in parts.values())
+        member, kind = f"{marked_object}.{_MARK}{column.name}", column.dataType
+        if isinstance(kind, StructType):
+            inner = f"from_json({member}, 'STRUCT<{_marked_members(kind)}>')"
+            fits = f"startswith({member}, '{{') AND {_members_fit(inner, kind, patterns)}"
+        elif kind == TEXT:
+            fits = f"startswith({member}, '{_MARK}')"
         else:
-            value, member_fits = _read_member(member, column.dataType, patterns)
-            fit.append(member_fits)
-        columns.append(f"{value} AS {column.name}")
-    return rows.selectExpr(*lines.columns, *columns, values.reason("_object IS NOT NULL", fit))
+            fits = f"{member} RLIKE r'{whole(f'{_MARK}?{patterns[kind]}')}'"
+        conditions.append(f"({member} IS NULL OR {fits})")
+    return " AND ".join(conditions)
+
+
+def _accepting_quotes(kind: DataType) -> DataType:
+    """The type to parse with. Asked for a bigint or double, Spark reads a quoted one as null."""
+    if isinstance(kind, StructType):
+        return StructType([StructField(m.name, _accepting_quotes(m.dataType)) for m in kind])
+    return DecimalType(19, 0) if kind == INTEGER else TEXT
 
 
 def _describe(path: str, member: str) -> str:
@@ -94,20 +132,3 @@ def _describe(path: str, member: str) -> str:
         WHEN startswith({member}, '[') THEN 'array'
         WHEN {member} IN ('true', 'false') THEN 'boolean'
         ELSE 'number' END AS json_type)"""
-
-
-def json_members(lines: DataFrame) -> DataFrame:
-    """One row per line, ``member_path`` and ``json_type``, down to members of members.
-
-    Lines that are not one JSON object give no rows.
-    """
-    top_name, inner_name = "substr(top.key, 2)", "substr(nested.key, 2)"
-    inner_object = "if(startswith(top.value, '{'), top.value, NULL)"
-    members = f"""flatten(transform(map_entries(_object), top -> concat(
-        array({_describe(top_name, "top.value")}),
-        coalesce(
-            transform(map_entries(from_json({inner_object}, 'MAP<STRING, STRING>')),
-                      nested -> {_describe(f"{top_name} || '.' || {inner_name}", "nested.value")}),
-            array()))))"""
-    objects = _with_object(lines, "MAP<STRING, STRING>")
-    return objects.selectExpr(*lines.columns, f"inline(array_distinct({members}))")

@@ -1,59 +1,66 @@
-"""Strict conversion of text to typed values.
+"""Which texts are valid values of each type, as regular expressions.
 
-Spark's casts forgive padding, short dates and ``NaN``. A load must not, so each type has a
-pattern that the whole text has to match before the cast gets a say.
+Spark's casts forgive padding, short dates and ``NaN``; a load must not. The patterns are exact,
+down to leap days and the range of 64 bits, so one match can judge a whole line without parsing it.
 """
 
 from collections.abc import Mapping
 
 from pyspark.sql.types import DataType
 
-from spendloom.sources.schemas import DATE, INSTANT, INTEGER, NUMBER, TEXT, WALL_CLOCK
+from spendloom.sources.schemas import DATE, INSTANT, INTEGER, NUMBER, WALL_CLOCK
 
 Patterns = Mapping[DataType, str]
 
-_DAY = r"(?!0000)\d{4}-\d\d-\d\d"
-_TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d"
-_DECIMAL = r"-?\d+(\.\d+)?"
+
+def any_of(*patterns: str) -> str:
+    return f"(?:{'|'.join(patterns)})"
+
+
+def whole(pattern: str) -> str:
+    """The pattern, anchored so that it must match the entire text."""
+    return rf"\A(?:{pattern})\z"
+
+
+def _at_most(limit: int) -> str:
+    """Digits that are shorter than the limit, first differ from it downwards, or equal it."""
+    digits = str(limit)
+    smaller = (
+        rf"{digits[:place]}[0-{int(digit) - 1}]\d{{{len(digits) - place - 1}}}"
+        for place, digit in enumerate(digits)
+        if digit != "0"
+    )
+    return r"(?:0(?=\d))*+" + any_of(rf"\d{{1,{len(digits) - 1}}}+", *smaller, digits)
+
+
+_BY_FOUR = "(?:0[48]|[2468][048]|[13579][26])"
+_LEAP_YEAR = any_of(rf"\d\d{_BY_FOUR}", f"{_BY_FOUR}00")
+_DAY_OF_ANY_YEAR = any_of(
+    r"(?:0[1-9]|1[0-2])-(?:0[1-9]|1\d|2[0-8])",
+    "(?:0[13-9]|1[0-2])-(?:29|30)",
+    "(?:0[13578]|1[02])-31",
+)
+_DAY = any_of(rf"(?!0000)\d{{4}}-{_DAY_OF_ANY_YEAR}", f"{_LEAP_YEAR}-02-29")
+_TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
+_INTEGER = any_of(_at_most(2**63 - 1), f"-{_at_most(2**63)}")
+_DECIMAL = r"-?\d++(?:\.\d++)?"
 
 CSV_PATTERNS: Patterns = {
     DATE: _DAY,
     WALL_CLOCK: f"{_DAY} {_TIME}",
-    INTEGER: r"-?\d+",
+    INTEGER: _INTEGER,
     NUMBER: _DECIMAL,
 }
 
 JSON_PATTERNS: Patterns = {
     DATE: _DAY,
     INSTANT: f"{_DAY}T{_TIME}Z",
-    INTEGER: r"-?\d+",
-    NUMBER: rf"{_DECIMAL}([eE][-+]?\d+)?",
+    INTEGER: _INTEGER,
+    NUMBER: rf"{_DECIMAL}(?:[eE][-+]?\d++)?",
 }
 
-# Whole extract files may also carry fractions of a second and numeric offsets.
+# Whole extract files may also carry fractions of a second and other ways of naming the zone.
 JSON_EXTRACT_PATTERNS: Patterns = {
     **JSON_PATTERNS,
-    INSTANT: rf"{_DAY}[T ]{_TIME}(\.\d{{1,6}})?(Z| UTC|[-+]\d\d:\d\d)",
+    INSTANT: rf"{_DAY}[T ]{_TIME}(?:\.\d{{1,6}})?(?:Z| UTC|[-+](?:0\d|1[0-4]):[0-5]\d)",
 }
-
-
-def typed(text: str, kind: DataType) -> str:
-    """SQL for the value of the text expression; meaningful only where it :func:`fits`."""
-    return f"try_cast({text} AS {'TIMESTAMP_LTZ' if kind == INSTANT else kind.simpleString()})"
-
-
-def fits(text: str, kind: DataType, patterns: Patterns) -> str:
-    """SQL that is true if the text expression is null or a valid value of the type."""
-    if kind == TEXT:
-        return "true"
-    value = typed(text, kind)
-    in_range = f"abs({value}) < double('Infinity')" if kind == NUMBER else f"{value} IS NOT NULL"
-    return rf"({text} IS NULL OR {text} RLIKE r'\A(?:{patterns[kind]})\z' AND {in_range})"
-
-
-def reason(well_formed: str, values_fit: list[str]) -> str:
-    """SQL for the ``reason`` column: 'structure', 'value', or null for a good line."""
-    return (
-        f"CASE WHEN ({well_formed}) IS NOT TRUE THEN 'structure' "
-        f"WHEN ({' AND '.join(values_fit)}) IS NOT TRUE THEN 'value' END AS reason"
-    )
