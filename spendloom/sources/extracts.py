@@ -8,8 +8,8 @@ a large extract as many files.
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from spendloom.sources import json_lines
 from spendloom.sources.feeds import Feed
-from spendloom.sources.json_lines import parse_json_lines
 from spendloom.sources.schemas import nest_google
 from spendloom.sources.values import JSON_EXTRACT_PATTERNS
 
@@ -45,10 +45,11 @@ def read_extract(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     if not feed.is_nested:
         return read_csv(spark, path, feed.record)
     lines = spark.read.text(path).selectExpr("value AS line_text", "_metadata.file_path")
-    judged = parse_json_lines(lines.where("line_text != ''"), feed.record, JSON_EXTRACT_PATTERNS)
+    filled = lines.where("line_text != ''")
+    judged = json_lines.with_reason(filled, feed.record, JSON_EXTRACT_PATTERNS)
     message = "'Malformed record (' || reason || ') in ' || file_path || ': ' || line_text"
     checked = judged.where(f"assert_true(reason IS NULL, {message}) IS NULL")
-    return checked.selectExpr(*feed.record.names)
+    return json_lines.with_values(checked, feed.record).selectExpr(*feed.record.names)
 
 
 def write_extract(rows: DataFrame, landing: str, feed: Feed) -> None:

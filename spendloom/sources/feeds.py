@@ -8,9 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from spendloom.sources import schemas
-from spendloom.sources.csv_lines import parse_csv_lines
-from spendloom.sources.json_lines import parse_json_lines
+from spendloom.sources import csv_lines, json_lines, schemas
 
 
 @dataclass(frozen=True)
@@ -36,15 +34,23 @@ FEEDS = (META, GOOGLE, VISITS, METADATA)
 BAD_LINE_COLUMNS = ("file_id", "line_no", "feed", "file_name", "reason", "line_text")
 
 
+def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's lines, without empty ones and the header of each CSV file."""
+    own = lines.where(f"feed = '{feed.name}' AND line_text != ''")
+    return own if feed.is_nested else own.where("line_no != 1")
+
+
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's lines with their typed values and ``reason``, which is null on good lines.
+    """The lines that should hold a record of the feed, with ``reason``, null on good lines."""
+    line_format = json_lines if feed.is_nested else csv_lines
+    return line_format.with_reason(_record_lines(lines, feed), feed.record)
 
-    Empty lines and the header of a CSV file are left out. Works on streams as well.
-    """
-    own = lines.where(f"feed = '{feed.name}' AND line_text != ''")
-    if feed.is_nested:
-        return parse_json_lines(own, feed.record)
-    return parse_csv_lines(own.where("line_no != 1"), feed.record)
+
+def read_records(good_lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's typed records, with file and line number, from lines known to be good."""
+    line_format = json_lines if feed.is_nested else csv_lines
+    records = line_format.with_values(_record_lines(good_lines, feed), feed.record)
+    return records.selectExpr("file_id", "line_no", *feed.record.names)
 
 
 def bad_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
@@ -64,5 +70,4 @@ def rejected_files(bad: DataFrame) -> DataFrame:
 
 def accepted_records(lines: DataFrame, feed: Feed, rejected: DataFrame) -> DataFrame:
     """The typed records of the feed's files that were not rejected, with file and line number."""
-    accepted = lines.join(rejected.select("file_id"), "file_id", "left_anti")
-    return judge_lines(accepted, feed).selectExpr("file_id", "line_no", *feed.record.names)
+    return read_records(lines.join(rejected.select("file_id"), "file_id", "left_anti"), feed)

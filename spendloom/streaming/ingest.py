@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources.feeds import BAD_LINE_COLUMNS, FEEDS, Feed, judge_lines
+from spendloom.sources.feeds import BAD_LINE_COLUMNS, FEEDS, Feed, judge_lines, read_records
 from spendloom.sources.schemas import flatten_google
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.folders import Folder
@@ -37,7 +37,7 @@ def _store_batch(folder: str, lines: DataFrame, batch_id: int) -> None:
     def store_good_lines(feed: Feed) -> None:
         own = judge_lines(lines, feed).persist()
         judged.append(own)
-        good = own.where("reason IS NULL").selectExpr("file_id", "line_no", *feed.record.names)
+        good = read_records(own.where("reason IS NULL"), feed)
         store(feed.table, flatten_google(good) if feed.is_nested else good)
 
     try:
