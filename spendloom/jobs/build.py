@@ -52,11 +52,12 @@ def build_marts(run: Run, raw: Tables, in_order: bool = False) -> None:
         side_by_side(run.spark, [ad_fact, dimension])
         wide()
 
-    if in_order:
-        for step in (dimension, ad_fact, visit_fact, wide):
-            step()
-    else:
-        side_by_side(run.spark, [ad_tables, visit_fact])
+    with run.step("build"):
+        if in_order:
+            for store in (dimension, ad_fact, visit_fact, wide):
+                store()
+        else:
+            side_by_side(run.spark, [ad_tables, visit_fact])
 
 
 def daily_control_totals(stored: Tables) -> DataFrame:

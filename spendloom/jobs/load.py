@@ -1,7 +1,8 @@
 """Filling a run's raw layer, from extract files, landed lines or existing tables.
 
 Each raw table is written whole and replaces its predecessor only when the run is published, so a
-rerun adds nothing and a failed load leaves the earlier table in place.
+rerun adds nothing and a failed load leaves the earlier table in place. ``by_day`` partitions the
+daily tables by date. That costs a shuffle, and lets a backfill read only its own days.
 """
 
 from collections.abc import Iterable
@@ -38,16 +39,18 @@ def load_seeds(run: Run, given: Tables | None = None) -> None:
     side_by_side(run.spark, [partial(load, name) for name in SEED_KEYS if name not in run])
 
 
-def load_extracts(run: Run, landing: str) -> None:
+def load_extracts(run: Run, landing: str, by_day: bool = False, multi_line: bool = True) -> None:
     """Load the four extracts of a landing folder. Any malformed record fails the load."""
 
     def load(feed: Feed) -> None:
-        _store_records(run, feed, read_extract(run.spark, landing, feed))
+        _store_records(run, feed, read_extract(run.spark, landing, feed, multi_line), by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in FEEDS])
 
 
-def load_lines(run: Run, lines: DataFrame, only: Iterable[Feed] = FEEDS) -> None:
+def load_lines(
+    run: Run, lines: DataFrame, only: Iterable[Feed] = FEEDS, by_day: bool = False
+) -> None:
     """Load landed lines, keeping ``file_id`` and ``line_no`` as each row's origin.
 
     A file with a bad line loads nothing and is reported in ``rejected_<feed>_files``. That report
@@ -57,20 +60,18 @@ def load_lines(run: Run, lines: DataFrame, only: Iterable[Feed] = FEEDS) -> None
     def load(feed: Feed) -> None:
         report = Table("quarantine", f"rejected_{feed.name}_files")
         run.store(report, feeds.rejected_files(feeds.bad_lines(lines, [feed])))
-        _store_records(run, feed, feeds.accepted_records(lines, feed, run[report.name]))
+        _store_records(run, feed, feeds.accepted_records(lines, feed, run[report.name]), by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in only])
 
 
 def load_tables(run: Run, tables: Tables, by_day: bool = False) -> None:
-    """Copy whichever feed tables are given; ``by_day`` partitions the daily ones for backfills."""
+    """Copy whichever of the four feeds' tables are given."""
 
-    def load(name: str) -> None:
-        rows = tables[name]
-        is_daily = by_day and "report_date" in rows.columns
-        run.store(Table("raw", name, "report_date" if is_daily else None), rows)
+    def load(feed: Feed) -> None:
+        _store_raw(run, feed, tables[feed.table], by_day)
 
-    side_by_side(run.spark, [partial(load, feed.table) for feed in FEEDS if feed.table in tables])
+    side_by_side(run.spark, [partial(load, feed) for feed in FEEDS if feed.table in tables])
 
 
 def quarantine_lines(run: Run, lines: DataFrame) -> None:
@@ -78,9 +79,14 @@ def quarantine_lines(run: Run, lines: DataFrame) -> None:
     run.store(BAD_LINES, feeds.bad_lines(lines))
 
 
-def _store_records(run: Run, feed: Feed, records: DataFrame) -> None:
+def _store_records(run: Run, feed: Feed, records: DataFrame, by_day: bool) -> None:
     if feed.is_nested:
         nested = Table("raw", f"{feed.table}_nested")
         run.store(nested, records)
         records = flatten_google(run[nested.name])
-    run.store(Table("raw", feed.table), records)
+    _store_raw(run, feed, records, by_day)
+
+
+def _store_raw(run: Run, feed: Feed, rows: DataFrame, by_day: bool) -> None:
+    is_daily = by_day and "report_date" in rows.columns
+    run.store(Table("raw", feed.table, "report_date" if is_daily else None), rows)

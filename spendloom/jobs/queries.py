@@ -61,8 +61,7 @@ def quarantine_bad_lines(spark: SparkSession, folder: str, root: str | None = No
 def build_marts(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Store the four marts, and report each one's rows and control total per day."""
     run = _warehouse(spark, root).start_run()
-    with run.step("build"):
-        build.build_marts(run, open_tables(spark, folder))
+    build.build_marts(run, open_tables(spark, folder))
     run.publish()
     return build.daily_control_totals(run)
 
@@ -87,7 +86,9 @@ def incremental_lookback_load(
     tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
     if build.AD_FACT.name not in warehouse.live():
         run = warehouse.start_run()
-        run.store(build.AD_FACT, Star(tables).ad_fact.selectExpr("*", "date(NULL) AS landed_on"))
+        with run.step("build"):
+            fact = Star(tables).ad_fact.selectExpr("*", "date(NULL) AS landed_on")
+            run.store(build.AD_FACT, fact)
         run.publish()
     release = incremental.apply_deliveries(warehouse, Deliveries.of(tables), tables["fx_rates"])
     return release[build.AD_FACT.name]

@@ -5,7 +5,6 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.jobs.build import MARTS
-from spendloom.plans import answers
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
 from spendloom.sources.seeds import SEED_KEYS
@@ -19,12 +18,10 @@ STAGING_VIEWS = {
 }
 
 ANSWER_VIEWS = {
-    "blended_cpa_by_brand_month": lambda star: answers.blended_cpa(star.wide),
-    "top_wow_spend_growth": lambda star: answers.top_spend_growth(
-        answers.campaign_weeks(star.wide, labels=["campaign_name"])
-    ),
-    "spend_vs_store_visits": lambda star: answers.spend_vs_visits(star.wide, star.visit_fact),
-    "budget_overspend_flags": lambda star: answers.budget_flags(star.dimension, star.ad_fact),
+    "blended_cpa_by_brand_month": Star.blended_cpa,
+    "top_wow_spend_growth": Star.top_spend_growth,
+    "spend_vs_store_visits": Star.spend_vs_visits,
+    "budget_overspend_flags": Star.budget_flags,
 }
 
 PUBLIC_RELATIONS = {

@@ -16,6 +16,8 @@ from spendloom.models import (
 from spendloom.plans.star import Star
 from spendloom.sources.tables import open_tables
 
+_REGION_DAY = ("region", "date_day", "platform")
+
 
 def campaign_spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each campaign's daily conversions respond to its daily spend."""
@@ -25,17 +27,17 @@ def campaign_spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 def market_visit_response(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's daily visits regressed on its region's spend and on weekends."""
     star = Star.open(spark, folder)
-    return response.visit_response(star.wide, star.visit_fact)
+    return response.visit_response(star.wide_by(*_REGION_DAY), star.visit_fact)
 
 
 def cpa_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
     """A 95% interval on each platform's monthly cost per acquisition."""
-    return bootstrap.cpa_intervals(Star.open(spark, folder).ad_fact)
+    return bootstrap.cpa_intervals(Star.open(spark, folder).ad_rows)
 
 
 def budget_reallocation(spark: SparkSession, folder: str) -> DataFrame:
     """The split of each platform's spend that maximises expected conversions."""
-    return reallocation.reallocate(Star.open(spark, folder).ad_fact)
+    return reallocation.reallocate(Star.open(spark, folder).ad_rows)
 
 
 def visit_baseline_fit(spark: SparkSession, folder: str) -> DataFrame:
@@ -67,5 +69,5 @@ def campaign_segments(spark: SparkSession, folder: str) -> DataFrame:
 def marketing_mix_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's contribution to regional visits, with carry-over and saturation."""
     star = Star.open(spark, folder)
-    days = marketing_mix.region_days(star.wide, star.visit_fact)
+    days = marketing_mix.region_days(star.wide_by(*_REGION_DAY), star.visit_fact)
     return marketing_mix.platform_contributions(days)

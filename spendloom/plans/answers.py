@@ -1,18 +1,24 @@
-"""The four standing business questions, as functions of the marts."""
+"""The four standing business questions, as functions of the marts.
+
+They only ever sum ``fact`` and ``wide``, so any rows that add up to those tables will do.
+"""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions import amounts
 from spendloom.functions.dates import week_start, weekday_set
 from spendloom.functions.measures import totals
 from spendloom.operators.joins import lookup
+from spendloom.plans.marts import as_listed
 
 BUDGET_STATUSES = ("OVER_BUDGET", "WITHIN_BUDGET", "NO_BUDGET_ON_RECORD")
 
+_WEEK_PAIR = ("prev_week_spend_usd", "this_week_spend_usd")
+
 
 @dataclass(frozen=True)
 class Regions:
@@ -41,24 +47,26 @@ def blended_cpa(wide: DataFrame, by: Sequence[str] = ("brand", "month_start")) -
     )
 
 
-def campaign_weeks(rows: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def campaign_weeks(fact: DataFrame) -> DataFrame:
     """Per campaign and week of the dated rows: ``spend_usd`` and the set of ``weekdays`` seen."""
     return (
-        rows.where("date_day IS NOT NULL")
-        .groupBy("campaign_id", *labels, week_start())
+        fact.where("date_day IS NOT NULL")
+        .groupBy("campaign_id", week_start())
         .agg(*totals("spend_usd"), weekday_set().alias("weekdays"))
     )
 
 
-def spend_growth(weeks: DataFrame, recent: int = 4, calendar: bool = False) -> DataFrame:
+def spend_growth(
+    weeks: DataFrame, recent: int = 4, whole_weeks: bool = False, adjacent_only: bool = False
+) -> DataFrame:
     """Growth of each campaign-week with all seven days over the campaign's previous such week.
 
     Takes :func:`campaign_weeks` and keeps the ``recent`` latest qualifying weeks. By default a
     week qualifies once all campaigns together have seven days in it, so a partial week can use
-    up a place, and the previous week need not be adjacent. With ``calendar``, a week must have
-    each of its seven dates, and only adjacent weeks are compared.
+    up a place; with ``whole_weeks`` it must have each of its seven dates. The previous week may
+    lie any time back, unless ``adjacent_only`` is set.
     """
-    days = "bit_count(bit_or(weekdays))" if calendar else "sum(bit_count(weekdays))"
+    days = "bit_count(bit_or(weekdays))" if whole_weeks else "sum(bit_count(weekdays))"
     recent_weeks = (
         weeks.groupBy("week_start")
         .agg(F.expr(f"{days} >= 7 AS qualifies"))
@@ -76,27 +84,30 @@ def spend_growth(weeks: DataFrame, recent: int = 4, calendar: bool = False) -> D
     )
     growth = amounts.percent_change("this_week_spend_usd", "prev_week_spend_usd")
     return (
-        (pairs.where("days_apart = 7") if calendar else pairs)
+        (pairs.where("days_apart = 7") if adjacent_only else pairs)
         .where("prev_week_spend_usd > 0")
         .join(F.broadcast(recent_weeks), "week_start", "left_semi")
-        .withColumn("wow_growth_pct", growth)
-        .selectExpr(
-            *(name for name in weeks.columns if name not in ("spend_usd", "weekdays")),
-            "prev_week_spend_usd",
-            "this_week_spend_usd",
-            "wow_growth_pct",
-        )
+        .select("campaign_id", "week_start", *_WEEK_PAIR, growth.alias("wow_growth_pct"))
     )
 
 
-def fastest_first() -> list:
+def fastest_first() -> list[Column | str]:
     """The total order in which rows of :func:`spend_growth` are ranked."""
     return [F.desc_nulls_last("wow_growth_pct"), F.asc_nulls_last("campaign_id"), "week_start"]
 
 
-def top_spend_growth(weeks: DataFrame, count: int = 10, recent: int = 4) -> DataFrame:
-    """The ``count`` rows of :func:`spend_growth` that grew most."""
-    return spend_growth(weeks, recent).orderBy(*fastest_first()).limit(count)
+def top_spend_growth(growth: DataFrame, dimension: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` rows of :func:`spend_growth` that grew most, as the wide table shows them.
+
+    Repeated listings scale both weeks alike and cannot change the ranking, so only the winners
+    are joined to the dimension.
+    """
+    winners = growth.orderBy(*fastest_first()).limit(count)
+    return (
+        as_listed(winners, dimension, ["campaign_name"], measures=_WEEK_PAIR)
+        .select("campaign_id", "campaign_name", "week_start", *_WEEK_PAIR, "wow_growth_pct")
+        .orderBy(*fastest_first())
+    )
 
 
 def regional_spend(

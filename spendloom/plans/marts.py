@@ -61,6 +61,15 @@ def ad_fact(meta: DataFrame, google: DataFrame, per: Sequence[str] = ()) -> Data
     )
 
 
+def ad_rows(meta: DataFrame, google: DataFrame) -> DataFrame:
+    """Both platforms' staged rows with the fact's grain columns and measures.
+
+    They add up to :func:`ad_fact`, so a total coarser than a campaign-day can skip building it.
+    """
+    columns = (*FACT_GRAIN, *MEASURES)
+    return meta.selectExpr(*columns).unionByName(google.selectExpr(*columns))
+
+
 def delivered_fact(meta_raw: DataFrame, google_raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
     """The fact rows that each delivery's raw rows give on their own, with its ``landed_on``."""
     delivery = ["landed_on"]
@@ -97,6 +106,38 @@ def wide_table(fact: DataFrame, dimension: DataFrame) -> DataFrame:
     )
 
 
+def wide_totals(rows: DataFrame, dimension: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The measures of :func:`wide_table` per campaign and columns ``by``, without building it.
+
+    ``rows`` add up to the fact. They are totalled before they meet the dimension, so the join
+    moves a few rows per campaign rather than one per day.
+    """
+    attributes = [name for name in by if name in dimension.columns]
+    own = [name for name in by if name not in attributes]
+    measures = [name for name in MEASURES if name in rows.columns]
+    bucketed = rows.withColumns({"month_start": month_start(), "week_start": week_start()})
+    campaigns = bucketed.groupBy("campaign_id", *own).agg(*totals(*measures))
+    return as_listed(campaigns, dimension, attributes)
+
+
+def as_listed(
+    rows: DataFrame,
+    dimension: DataFrame,
+    attributes: Sequence[str],
+    measures: Sequence[str] = MEASURES,
+) -> DataFrame:
+    """Add ``attributes`` to campaign totals, and count their measures once per dimension row.
+
+    That is what summing the wide table gives. Listings that agree on the attributes are counted
+    rather than joined one by one, so an id that is listed a million times costs one row.
+    """
+    listings = dimension.groupBy("campaign_id", *attributes).count()
+    counted = (
+        f"{name} * nvl(count, 1) AS {name}" if name in measures else name for name in rows.columns
+    )
+    return rows.join(listings, "campaign_id", "left").selectExpr(*counted, *attributes)
+
+
 def identified(rows: DataFrame) -> DataFrame:
     """The ad rows that have both a day and a campaign."""
     return rows.where("date_day IS NOT NULL AND campaign_id IS NOT NULL")

@@ -49,22 +49,20 @@ def mart_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
 
 def blended_cpa_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
     """Cost per acquisition over both platforms, by brand and month."""
-    return answers.blended_cpa(Star.open(spark, folder).wide)
+    return Star.open(spark, folder).blended_cpa()
 
 
 def top_wow_spend_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The ten campaign-weeks whose spend grew most in the last four weeks."""
-    weeks = answers.campaign_weeks(Star.open(spark, folder).wide, labels=["campaign_name"])
-    return answers.top_spend_growth(checkpoint(weeks))
+    star = Star.open(spark, folder)
+    return star.top_spend_growth(checkpoint(answers.campaign_weeks(star.ad_rows)))
 
 
 def spend_vs_store_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly spend against store visits by region, national campaigns counting in each."""
-    star = Star.open(spark, folder)
-    return answers.spend_vs_visits(star.wide, star.visit_fact)
+    return Star.open(spark, folder).spend_vs_visits()
 
 
 def budget_overspend_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's lifetime spend against its budget, if it has one."""
-    star = Star.open(spark, folder)
-    return answers.budget_flags(star.dimension, star.ad_fact)
+    return Star.open(spark, folder).budget_flags()

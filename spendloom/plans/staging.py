@@ -28,7 +28,8 @@ def meta_ads(raw: DataFrame, fx_rates: DataFrame, keep: Sequence[str] = ()) -> D
     conversion value become 0; the value is not converted. ``keep`` passes further raw columns
     through, or ``usd_per_unit``, the listed rate.
     """
-    rates = fx_rates.selectExpr("currency AS reported_currency", "usd_per_unit")
+    # One row per currency: the rates stay tiny however many ad rows there are.
+    rates = F.broadcast(fx_rates.selectExpr("currency AS reported_currency", "usd_per_unit"))
     return (
         schemas.conform(raw, schemas.META_ADS)
         .selectExpr("*", "nvl(upper(currency), 'USD') AS reported_currency")

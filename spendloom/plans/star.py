@@ -4,12 +4,12 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.plans import marts, staging
+from spendloom.plans import answers, marts, staging
 from spendloom.sources.tables import Tables, open_tables
 
 
 class Star:
-    """Staging and mart relations as lazy DataFrames.
+    """Staging relations, marts and the four answers as lazy DataFrames.
 
     A mart that ``tables`` holds is read from there, unless ``rebuild`` is set. Otherwise it is
     derived from the raw tables, and Spark computes only the columns and rows that are used.
@@ -53,6 +53,13 @@ class Star:
             return self._stored["fct_ad_performance_daily"].drop("landed_on")
         return marts.ad_fact(self.meta, self.google)
 
+    @cached_property
+    def ad_rows(self) -> DataFrame:
+        """The cheapest rows that add up to the ad fact, for totals coarser than its grain."""
+        if "fct_ad_performance_daily" in self._stored:
+            return self.ad_fact
+        return marts.ad_rows(self.meta, self.google)
+
     @cached_property
     def visit_fact(self) -> DataFrame:
         if "fct_store_visits_daily" in self._stored:
@@ -64,3 +71,27 @@ class Star:
         if "mart_campaign_performance" in self._stored:
             return self._stored["mart_campaign_performance"]
         return marts.wide_table(self.ad_fact, self.dimension)
+
+    def wide_by(self, *columns: str) -> DataFrame:
+        """The cheapest rows that add up to the wide table per campaign and the given columns."""
+        if "mart_campaign_performance" in self._stored:
+            return self.wide
+        is_derived = not {"campaign_name", "has_budget"}.isdisjoint(columns)
+        sheet = self.dimension if is_derived or "dim_campaign" in self._stored else self.campaigns
+        return marts.wide_totals(self.ad_rows, sheet, columns)
+
+    def blended_cpa(self) -> DataFrame:
+        return answers.blended_cpa(self.wide_by("brand", "month_start"))
+
+    def top_spend_growth(self, weeks: DataFrame | None = None) -> DataFrame:
+        """``weeks`` is ``answers.campaign_weeks`` if already computed; it is read twice."""
+        if weeks is None:
+            weeks = answers.campaign_weeks(self.ad_rows)
+        return answers.top_spend_growth(answers.spend_growth(weeks), self.dimension)
+
+    def spend_vs_visits(self) -> DataFrame:
+        spend = self.wide_by("region", "week_start", "platform")
+        return answers.spend_vs_visits(spend, self.visit_fact)
+
+    def budget_flags(self) -> DataFrame:
+        return answers.budget_flags(self.dimension, self.ad_rows)

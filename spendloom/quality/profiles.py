@@ -6,24 +6,42 @@ from pyspark.sql.types import StructType
 
 from spendloom.sources import json_lines
 from spendloom.sources.feeds import GOOGLE, Feed
-from spendloom.sources.schemas import TEXT
 
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
-    """Per column: rows, nulls, exact distinct values and, for text, total length in characters."""
-    figures = []
-    for column in rows.schema:
-        value = column.name
-        length = f"zeroifnull(sum(length({value})))" if column.dataType == TEXT else "bigint(NULL)"
-        figures.append(
-            f"""struct('{value}' AS column_name,
-                       count(*) AS row_count,
-                       count(*) - count({value}) AS null_count,
-                       count(DISTINCT {value}) AS distinct_count,
-                       {length} AS text_length)"""
+    """Per column: rows, nulls, exact distinct values and, for text, total length in characters.
+
+    Cells are stacked into one narrow relation with a slot per data type and counted by value.
+    That is several times cheaper than a distinct count per column, each of which would carry the
+    width of the whole table.
+    """
+    kinds = dict(rows.dtypes)
+    slots = {kind: f"slot_{n}" for n, kind in enumerate(dict.fromkeys(["string", *kinds.values()]))}
+    cells = (
+        ", ".join([str(place), *(column if kind == own else "NULL" for kind in slots)])
+        for place, (column, own) in enumerate(kinds.items())
+    )
+    stacked = f"stack({len(kinds)}, {', '.join(cells)}) AS (place, {', '.join(slots.values())})"
+    is_null = " AND ".join(f"{slot} IS NULL" for slot in slots.values())
+    figures = (
+        rows.selectExpr(stacked)
+        .groupBy("place", *slots.values())
+        .count()
+        .groupBy("place")
+        .agg(
+            F.expr("sum(count) AS row_count"),
+            F.expr(f"sum(if({is_null}, count, 0)) AS null_count"),
+            F.expr(f"count_if(NOT ({is_null})) AS distinct_count"),
+            F.expr(f"sum(count * length({slots['string']})) AS text_length"),
         )
-    return rows.selectExpr(f"array({', '.join(figures)}) AS figures").selectExpr(
-        f"'{name}' AS table_name", "inline(figures)"
+    )
+    columns = rows.sparkSession.tvf.posexplode(F.lit(list(kinds))).toDF("place", "column_name")
+    is_text = F.col("column_name").isin([column for column in kinds if kinds[column] == "string"])
+    return (
+        columns.join(figures, "place", "left")
+        .fillna(0)
+        .withColumn("text_length", F.when(is_text, F.col("text_length")))
+        .selectExpr(f"'{name}' AS table_name", "* EXCEPT (place)")
     )
 
 

@@ -45,7 +45,8 @@ def daily_rate_spend(
     keys = ("date_day", "campaign_id", "reported_currency")
     return (
         staging.meta_ads(meta_raw, fx_rates, keep=["usd_per_unit"])
-        .join(rates, ["reported_currency", "date_day"], "left")
+        # The rates have at most one row per currency and date.
+        .join(F.broadcast(rates), ["reported_currency", "date_day"], "left")
         .selectExpr(
             *keys,
             "nvl2(daily, 'daily', nvl2(usd_per_unit, 'fixed', 'none')) AS rate_source",

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.plans import answers, staging
+from spendloom.plans import staging
 from spendloom.plans.star import Star
 from spendloom.reports import (
     ads,
@@ -21,27 +21,29 @@ from spendloom.storage.scratch import scratch_table
 
 def cpa_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Blended cost per acquisition by month."""
-    return dashboards.cpa_by(Star.open(spark, folder).wide, ["month_start"])
+    return dashboards.cpa_by(Star.open(spark, folder).wide_by("month_start"), ["month_start"])
 
 
 def cpa_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly cost per acquisition of each product line, beside the month's blended figure."""
-    return dashboards.cpa_against_month(Star.open(spark, folder).wide, "product_line")
+    wide = Star.open(spark, folder).wide_by("product_line", "month_start")
+    return dashboards.cpa_against_month(wide, "product_line")
 
 
 def spend_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's spend on either platform and on both."""
-    return dashboards.spend_by_campaign(Star.open(spark, folder).wide)
+    wide = Star.open(spark, folder).wide_by("platform", "campaign_name")
+    return dashboards.spend_by_campaign(wide)
 
 
 def ctr_roas_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Click-through rate, unit costs and return on ad spend per campaign and platform."""
-    return dashboards.campaign_scorecard(Star.open(spark, folder).ad_fact)
+    return dashboards.campaign_scorecard(Star.open(spark, folder).ad_rows)
 
 
 def performance_cube(spark: SparkSession, folder: str) -> DataFrame:
     """Totals for every combination of brand, product line, platform and month."""
-    return dashboards.performance_cube(Star.open(spark, folder).wide)
+    return dashboards.performance_cube(Star.open(spark, folder).wide_by(*dashboards.CUBE_FILTERS))
 
 
 def placement_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def placement_channel_mix(spark: SparkSession, folder: str) -> DataFrame:
 
 def wow_growth_calendar_weeks(spark: SparkSession, folder: str) -> DataFrame:
     """All campaigns ranked by spend growth between complete, adjacent weeks."""
-    return trends.calendar_growth_ranking(Star.open(spark, folder).ad_fact)
+    return trends.calendar_growth_ranking(Star.open(spark, folder).ad_rows)
 
 
 def rolling_campaign_cpa(spark: SparkSession, folder: str) -> DataFrame:
@@ -62,7 +64,7 @@ def rolling_campaign_cpa(spark: SparkSession, folder: str) -> DataFrame:
 
 def platform_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """The two platforms compared for each campaign and week."""
-    return trends.platforms_side_by_side(Star.open(spark, folder).ad_fact)
+    return trends.platforms_side_by_side(Star.open(spark, folder).ad_rows)
 
 
 def spend_carryover(spark: SparkSession, folder: str) -> DataFrame:
@@ -79,12 +81,12 @@ def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:
     """Whether overspends vanish if budgets are per platform or per month."""
     star = Star.open(spark, folder)
-    return budgets.basis_review(star.ad_fact, star.campaigns)
+    return budgets.basis_review(star.ad_rows, star.campaigns)
 
 
 def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """All campaigns ranked by lifetime spend, with cumulative share and tier."""
-    return budgets.concentration(Star.open(spark, folder).ad_fact)
+    return budgets.concentration(Star.open(spark, folder).ad_rows)
 
 
 def out_of_flight_spend(spark: SparkSession, folder: str) -> DataFrame:
@@ -101,8 +103,7 @@ def dark_campaigns_by_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_visit_correlation(spark: SparkSession, folder: str) -> DataFrame:
     """Per region, the correlation of weekly spend and visits and the trend of their ratio."""
-    star = Star.open(spark, folder)
-    return markets.spend_visit_correlation(answers.spend_vs_visits(star.wide, star.visit_fact))
+    return markets.spend_visit_correlation(Star.open(spark, folder).spend_vs_visits())
 
 
 def visits_by_attribution_window(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,7 +115,7 @@ def visits_by_attribution_window(spark: SparkSession, folder: str) -> DataFrame:
 def national_spend_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """National campaigns' weekly spend split over regions by their share of visits."""
     star = Star.open(spark, folder)
-    return markets.national_allocation(star.ad_fact, star.campaigns, star.visit_fact)
+    return markets.national_allocation(star.ad_rows, star.campaigns, star.visit_fact)
 
 
 def top_ads_per_campaign(spark: SparkSession, folder: str) -> DataFrame:

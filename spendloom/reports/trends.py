@@ -18,7 +18,7 @@ from spendloom.storage.scratch import checkpoint
 def calendar_growth_ranking(fact: DataFrame, recent: int = 4) -> DataFrame:
     """All campaigns' growth between adjacent full weeks, ranked, for the latest complete weeks."""
     weeks = checkpoint(answers.campaign_weeks(identified(fact)).fillna(0, "spend_usd"))
-    growth = answers.spend_growth(weeks, recent, calendar=True)
+    growth = answers.spend_growth(weeks, recent, whole_weeks=True, adjacent_only=True)
     return rank_all(growth, answers.fastest_first(), "growth_rank")
 
 

@@ -1,8 +1,8 @@
 """Extract files in a landing folder: CSV with a header, or nested newline-delimited JSON.
 
 An extract is ``<landing>/<table>.csv`` or ``<landing>/<table>.json``, either one file or a
-folder of files. Quoted CSV values may span lines, which ties each CSV file to one task: deliver
-a large extract as many files.
+folder of files. Quoted CSV values may span lines, which ties each CSV file to one task. So either
+deliver a large extract as many files, or turn ``multi_line`` off to have each file split.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +24,32 @@ _CSV_DIALECT = {
 
 _CSV_STRICT = {
     "mode": "FAILFAST",
-    "multiLine": "true",
     "unescapedQuoteHandling": "RAISE_ERROR",
     "enableDateTimeParsingFallback": "false",
 }
 
+_JSON_STAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
+
 
 def extract_path(landing: str, feed: Feed) -> str:
     return f"{landing}/{feed.table}.{feed.file_format}"
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_csv(
+    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
+) -> DataFrame:
     """CSV files with a header, columns taken by position; a malformed record fails the job."""
-    return spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_STRICT).csv(path)
+    reader = spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_STRICT)
+    return reader.csv(path, multiLine=multi_line)
 
 
-def read_extract(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
+def read_extract(
+    spark: SparkSession, landing: str, feed: Feed, multi_line: bool = True
+) -> DataFrame:
     """The feed's records, still nested if it is JSON; a malformed record fails the job."""
     path = extract_path(landing, feed)
     if not feed.is_nested:
-        return read_csv(spark, path, feed.record)
+        return read_csv(spark, path, feed.record, multi_line)
     lines = spark.read.text(path).selectExpr("value AS line_text", "_metadata.file_path")
     filled = lines.where("line_text != ''")
     judged = json_lines.with_reason(filled, feed.record, JSON_EXTRACT_PATTERNS)
@@ -52,15 +58,14 @@ def read_extract(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     return json_lines.with_values(checked, feed.record).selectExpr(*feed.record.names)
 
 
-def write_extract(rows: DataFrame, landing: str, feed: Feed) -> None:
+def write_extract(rows: DataFrame, landing: str, feed: Feed, rows_per_file: int = 50_000) -> None:
     """Export a raw table in its feed's file format, as for seeding another warehouse.
 
     Reading the files back gives every value again, except that empty text in CSV becomes null.
     """
-    path = extract_path(landing, feed)
     if feed.is_nested:
-        stamps = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
-        nest_google(rows).write.options(**stamps).json(path)
+        writer = nest_google(rows).write.options(**_JSON_STAMPS)
     else:
         columns = rows.selectExpr(*feed.record.names).withColumnRenamed("report_date", "date")
-        columns.write.options(**_CSV_DIALECT).csv(path)
+        writer = columns.write.options(**_CSV_DIALECT)
+    writer.save(extract_path(landing, feed), feed.file_format, maxRecordsPerFile=rows_per_file)

@@ -2,14 +2,32 @@
 
 import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
+from spendloom.session import unless_configured
 from spendloom.storage.folders import Folder
 
 
+def suiting_day_folders(spark: SparkSession) -> AbstractContextManager:
+    """Settings for a block that writes or lists tables with one folder per day.
+
+    Opening a file costs more than the rows of a small day do, so small days are not all merged
+    into one task. Listing a folder costs less than starting a task, so tasks list several each.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return unless_configured(
+        spark,
+        {
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
+        },
+    )
+
+
 @dataclass(frozen=True)
 class Table:
     """A stored table's place in the warehouse and its physical layout."""

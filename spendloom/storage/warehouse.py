@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from spendloom.storage.folders import Folder
-from spendloom.storage.layout import Table
+from spendloom.storage.layout import Table, suiting_day_folders
 
 LAYERS = ("raw", "staging", "marts", "quarantine")
 
@@ -62,7 +62,8 @@ class TableSet(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
             schema = StructType.fromJson(self.versions[name].schema)
-            stored = self._root.spark.read.schema(schema).parquet(self.path(name))
+            with suiting_day_folders(self._root.spark):
+                stored = self._root.spark.read.schema(schema).parquet(self.path(name))
             self._opened[name] = stored.selectExpr(*schema.names)
         return self._opened[name]
 
@@ -175,7 +176,8 @@ class Run(TableSet):
         started_at = datetime.now(timezone.utc)
         error = None
         try:
-            yield
+            with suiting_day_folders(self.spark):
+                yield
         except BaseException as failure:
             error = f"{type(failure).__name__}: {failure}".splitlines()[0]
             raise

@@ -107,19 +107,10 @@ def spend_vs_visits(
     rows = _spend_rows(meta, google, fx_rates).unionByName(regional_visits, allowMissingColumns=True)
     key = (*marts.FACT_GRAIN, "region")
     days = _running_spend(rows, key, F.sum("attributed_visits").alias("attributed_visits"))
-    listings = (
-        campaigns.where(F.col("region").isin(regions.national, *regions.local))
-        .groupBy("campaign_id", "region")
-        .count()
-    )
 
     def weeks(days: DataFrame) -> DataFrame:
-        # As in the wide table, spend counts once for each listing of its campaign.
-        listed_spend = (
-            days.drop("region")
-            .join(listings, "campaign_id")
-            .selectExpr("region", "week_start", "platform", "spend_usd * count AS spend_usd")
-        )
-        return answers.spend_vs_visits(listed_spend, days, regions)
+        by = ("region", "week_start", "platform")
+        spend = marts.wide_totals(days.drop("region"), campaigns, by)
+        return answers.spend_vs_visits(spend, days, regions)
 
     return Derived(days.select("*", week_start()), key, ["week_start"], weeks)
