@@ -1,11 +1,13 @@
 """Materialising the star schema, laid out for dashboards that filter by day and campaign."""
 
-from functools import reduce
+from dataclasses import replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import sum_amounts
+from spendloom.operators.joins import fits_broadcast
 from spendloom.plans.marts import wide_table
 from spendloom.plans.star import Star
 from spendloom.sources.tables import Tables
@@ -45,21 +47,26 @@ def build_marts(run: Run, raw: Tables, in_order: bool = False) -> None:
     def visit_fact() -> None:
         run.store(VISIT_FACT, star.visit_fact)
 
-    def wide() -> None:
-        run.store(WIDE, wide_table(run[AD_FACT.name], run[DIMENSION.name]))
-
     def ad_tables() -> None:
         side_by_side(run.spark, [ad_fact, dimension])
-        wide()
+        store_wide_table(run)
 
     with run.step("build"):
         if in_order:
-            for store in (dimension, ad_fact, visit_fact, wide):
+            for store in (dimension, ad_fact, visit_fact, partial(store_wide_table, run)):
                 store()
         else:
             side_by_side(run.spark, [ad_tables, visit_fact])
 
 
+def store_wide_table(run: Run) -> None:
+    """Join the run's stored fact and dimension; with a small dimension nothing is shuffled."""
+    dimension = run[DIMENSION.name]
+    is_small = fits_broadcast(dimension)
+    rows = wide_table(run[AD_FACT.name], dimension, is_small)
+    run.store(replace(WIDE, gather_days=not is_small), rows)
+
+
 def daily_control_totals(stored: Tables) -> DataFrame:
     """Rows, distinct entities and control total of each stored mart, per day."""
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE
-from spendloom.operators.ranking import top_per_group
+from spendloom.operators.ranking import first_per_group
 from spendloom.plans import marts
 from spendloom.plans.star import Star
 from spendloom.sources.deliveries import Deliveries
@@ -119,8 +119,7 @@ def _merged_days(stored: DataFrame, accepted: Deliveries, fx_rates: DataFrame) -
         delivered, allowMissingColumns=True
     )
     newest_first = [F.desc_nulls_last("landed_on"), F.desc_nulls_last("is_stored")]
-    newest = top_per_group(versions, marts.FACT_GRAIN, newest_first, 1, "place")
-    return newest.selectExpr(*delivered.columns)
+    return first_per_group(versions, marts.FACT_GRAIN, newest_first).selectExpr(*delivered.columns)
 
 
 def _replace_days(live: Release, fact_days: DataFrame, emptied: Sequence[date] = ()) -> None:

@@ -6,9 +6,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE
+from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE, store_wide_table
 from spendloom.operators.joins import lookup
-from spendloom.plans.marts import FACT_GRAIN, wide_table
+from spendloom.plans.marts import FACT_GRAIN
 from spendloom.plans.star import Star
 from spendloom.quality.checks import check_report, enforce
 from spendloom.sources.tables import Tables
@@ -66,7 +66,7 @@ def publish_sound_rows(warehouse: Warehouse, raw: Tables) -> Run:
     with run.step("test"):
         enforce(check_report(Star(ChainMap(run, raw))).collect())
     if WIDE.name in warehouse.live():
-        run.store(WIDE, wide_table(run[AD_FACT.name], run[DIMENSION.name]))
+        store_wide_table(run)
     run.publish()
     return run
 

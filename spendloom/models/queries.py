@@ -21,7 +21,7 @@ _REGION_DAY = ("region", "date_day", "platform")
 
 def campaign_spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
     """How strongly each campaign's daily conversions respond to its daily spend."""
-    return response.spend_elasticity(Star.open(spark, folder).ad_fact)
+    return response.spend_elasticity(Star.open(spark, folder).ad_days)
 
 
 def market_visit_response(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,12 +58,12 @@ def expected_conversions_model(spark: SparkSession, folder: str) -> DataFrame:
 def budget_overrun_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Recent campaigns' chance of ending over budget, judged from their first week."""
     star = Star.open(spark, folder)
-    return overrun.overrun_risk(star.ad_fact, star.campaigns)
+    return overrun.overrun_risk(star.ad_days, star.campaigns)
 
 
 def campaign_segments(spark: SparkSession, folder: str) -> DataFrame:
     """Five segments of campaigns by how they spread spend over platforms and time."""
-    return segments.segment_campaigns(Star.open(spark, folder).ad_fact)
+    return segments.segment_campaigns(Star.open(spark, folder).ad_days)
 
 
 def marketing_mix_model(spark: SparkSession, folder: str) -> DataFrame:

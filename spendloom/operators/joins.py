@@ -16,6 +16,17 @@ MAX_SALTS = 2048
 # Bounds the broadcast list. A key outside it has at most 1/MAX_HOT_KEYS of the rows and is
 # joined unsalted.
 MAX_HOT_KEYS = 1000
+MAX_BROADCAST_BYTES = 64 * 2**20
+
+
+def fits_broadcast(rows: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
+    """Whether flat rows take at most ``limit`` bytes in memory.
+
+    This reads the rows. File sizes are no safe guide, since repeated rows compress to nothing.
+    """
+    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
+    width = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
+    return rows.selectExpr(f"zeroifnull(sum({width}))").first()[0] <= limit
 
 
 def _salted(

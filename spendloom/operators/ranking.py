@@ -33,6 +33,13 @@ def top_per_group(
     return rows.withColumn(rank, position).where(f"{rank} <= {count}")
 
 
+def first_per_group(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]
+) -> DataFrame:
+    """One whole row of each group: the first in ``order``. Null is a key like any other."""
+    return top_per_group(rows, keys, order, 1, "_place").drop("_place")
+
+
 def rank_all(
     rows: DataFrame, order: Sequence[Column | str], rank: str, amount: str | None = None
 ) -> DataFrame:

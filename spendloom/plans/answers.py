@@ -96,13 +96,17 @@ def fastest_first() -> list[Column | str]:
     return [F.desc_nulls_last("wow_growth_pct"), F.asc_nulls_last("campaign_id"), "week_start"]
 
 
-def top_spend_growth(growth: DataFrame, dimension: DataFrame, count: int = 10) -> DataFrame:
-    """The ``count`` rows of :func:`spend_growth` that grew most, as the wide table shows them.
+def fastest_growth(growth: DataFrame, count: int = 10) -> DataFrame:
+    """The ``count`` rows of :func:`spend_growth` that grew most."""
+    return growth.orderBy(*fastest_first()).limit(count)
+
+
+def name_winners(winners: DataFrame, dimension: DataFrame) -> DataFrame:
+    """The rows of :func:`fastest_growth` as the wide table shows them, with campaign names.
 
     Repeated listings scale both weeks alike and cannot change the ranking, so only the winners
-    are joined to the dimension.
+    need to meet the dimension.
     """
-    winners = growth.orderBy(*fastest_first()).limit(count)
     return (
         as_listed(winners, dimension, ["campaign_name"], measures=_WEEK_PAIR)
         .select("campaign_id", "campaign_name", "week_start", *_WEEK_PAIR, "wow_growth_pct")

@@ -1,9 +1,9 @@
 """The star schema: a campaign dimension, two daily facts and one wide table on top."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start, week_start
 from spendloom.functions.measures import MEASURES, totals
@@ -17,20 +17,14 @@ _LABELS = ("brand", "product_line", "region")
 _FLIGHT = ("campaign_start_date", "campaign_end_date")
 
 
-def campaign_dimension(campaigns: DataFrame, *staged_ads: DataFrame) -> DataFrame:
-    """Every row of the campaign sheet with the campaign's canonical name.
+def campaign_dimension(campaigns: DataFrame, names: DataFrame) -> DataFrame:
+    """Every row of the campaign sheet with the canonical one of ``staging.name_candidates``.
 
     Campaigns are renamed in mid-flight, so the name is that on the latest staged row of any
     platform; of several names on that day the greatest counts.
     """
-    sightings = (
-        ads.selectExpr("campaign_id", "date_day", "campaign_name_raw AS campaign_name")
-        for ads in staged_ads
-    )
-    names = latest_value(
-        reduce(DataFrame.unionByName, sightings), "campaign_id", "campaign_name", at="date_day"
-    )
-    return lookup(campaigns, names.drop("date_day"), "campaign_id").selectExpr(
+    latest = latest_value(names, "campaign_id", "campaign_name", at="report_date")
+    return lookup(campaigns, latest.drop("report_date"), "campaign_id").selectExpr(
         "campaign_id",
         "campaign_name",
         *_LABELS,
@@ -40,18 +34,23 @@ def campaign_dimension(campaigns: DataFrame, *staged_ads: DataFrame) -> DataFram
     )
 
 
+def _measures_of(rows: DataFrame) -> list[str]:
+    return [name for name in MEASURES if name in rows.columns]
+
+
 def ad_fact(meta: DataFrame, google: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Both platforms' additive measures per day and campaign, with a surrogate key.
 
-    The key is null if the day or campaign is. ``per`` names further staged columns that keep
-    rows apart, such as the delivery they came with.
+    The key is null if the day or campaign is. A measure that ``google`` lacks is left out.
+    ``per`` names further staged columns that keep rows apart, such as their delivery.
     """
-    meta_days = meta.groupBy("date_day", "campaign_id", *per).agg(*totals(*MEASURES))
+    measures = _measures_of(google)
+    meta_days = meta.groupBy("date_day", "campaign_id", *per).agg(*totals(*measures))
     columns = (
         "md5(string(date_day) || '|' || platform || '|' || string(campaign_id))"
         " AS ad_performance_sk",
         *FACT_GRAIN,
-        *MEASURES,
+        *measures,
         *per,
     )
     return (
@@ -66,7 +65,7 @@ def ad_rows(meta: DataFrame, google: DataFrame) -> DataFrame:
 
     They add up to :func:`ad_fact`, so a total coarser than a campaign-day can skip building it.
     """
-    columns = (*FACT_GRAIN, *MEASURES)
+    columns = (*FACT_GRAIN, *_measures_of(google))
     return meta.selectExpr(*columns).unionByName(google.selectExpr(*columns))
 
 
@@ -85,12 +84,17 @@ def visit_fact(visits: DataFrame, dma_region_map: DataFrame) -> DataFrame:
     )
 
 
-def wide_table(fact: DataFrame, dimension: DataFrame) -> DataFrame:
+def wide_table(fact: DataFrame, dimension: DataFrame, is_small: bool = False) -> DataFrame:
     """The ad fact with campaign attributes and month and week buckets, for dashboards.
 
     A fact row appears once per dimension row of its campaign, or once with null attributes.
+    ``is_small`` says that the dimension has passed ``joins.fits_broadcast``; the fact's rows then
+    stay where they are.
     """
-    joined = join_all_matches(fact, dimension, "campaign_id", spread_by=("budget_usd", *_FLIGHT))
+    if is_small:
+        joined = fact.join(F.broadcast(dimension), "campaign_id", "left")
+    else:
+        joined = join_all_matches(fact, dimension, "campaign_id", ("budget_usd", *_FLIGHT))
     return joined.select("*", month_start(), week_start()).selectExpr(
         "date_day",
         "month_start",
@@ -114,9 +118,8 @@ def wide_totals(rows: DataFrame, dimension: DataFrame, by: Sequence[str]) -> Dat
     """
     attributes = [name for name in by if name in dimension.columns]
     own = [name for name in by if name not in attributes]
-    measures = [name for name in MEASURES if name in rows.columns]
     bucketed = rows.withColumns({"month_start": month_start(), "week_start": week_start()})
-    campaigns = bucketed.groupBy("campaign_id", *own).agg(*totals(*measures))
+    campaigns = bucketed.groupBy("campaign_id", *own).agg(*totals(*_measures_of(rows)))
     return as_listed(campaigns, dimension, attributes)
 
 

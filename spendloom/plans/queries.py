@@ -1,8 +1,10 @@
 """The staging relations, marts and standing answers of the tables in a folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spendloom.plans import answers
+from spendloom.operators.joins import fits_broadcast
+from spendloom.plans import answers, marts
 from spendloom.plans.star import Star
 from spendloom.storage.scratch import checkpoint
 
@@ -44,7 +46,11 @@ def fct_store_visits_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def mart_campaign_performance(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table: the ad fact with campaign attributes, month and week."""
-    return Star.open(spark, folder).wide
+    star = Star.open(spark, folder)
+    if "mart_campaign_performance" in star.tables:
+        return star.wide
+    dimension = checkpoint(star.dimension)
+    return marts.wide_table(star.ad_fact, dimension, fits_broadcast(dimension))
 
 
 def blended_cpa_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +61,11 @@ def blended_cpa_by_brand_month(spark: SparkSession, folder: str) -> DataFrame:
 def top_wow_spend_growth(spark: SparkSession, folder: str) -> DataFrame:
     """The ten campaign-weeks whose spend grew most in the last four weeks."""
     star = Star.open(spark, folder)
-    return star.top_spend_growth(checkpoint(answers.campaign_weeks(star.ad_rows)))
+    weeks = checkpoint(answers.campaign_weeks(star.ad_rows))
+    winners = answers.fastest_growth(answers.spend_growth(weeks)).toArrow()
+    # As a filter the ten ids reach the scans, so no other campaign's name is worked out.
+    is_winner = F.col("campaign_id").isin(winners["campaign_id"].drop_null().to_pylist())
+    return answers.name_winners(spark.createDataFrame(winners), star.dimension.where(is_winner))
 
 
 def spend_vs_store_visits(spark: SparkSession, folder: str) -> DataFrame:

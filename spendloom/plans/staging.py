@@ -6,19 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import convert_to_dollars, micros_to_dollars
+from spendloom.operators.ranking import first_per_group
 from spendloom.sources import schemas
 
-# Among copies of a campaign-day the least of these keys wins: the greatest figures, then the
-# least labels, then the greatest value. Each flag makes nulls lose; ~ reverses without overflow.
-_BEST_COPY_FIRST = """
-    isnull(impressions), ~impressions,
-    isnull(cost_micros), ~cost_micros,
-    isnull(clicks), ~clicks,
-    isnull(conversions), -conversions,
-    isnull(campaign_name), campaign_name,
-    isnull(advertising_channel_type), advertising_channel_type,
-    isnull(conversions_value_micros), ~conversions_value_micros
-"""
+# Copies of a campaign-day are compared by these figures in turn; the greatest wins, nulls lose.
+GOOGLE_FIGURES = ("impressions", "cost_micros", "clicks", "conversions")
+
+_CAMPAIGN_DAY = ("report_date", "campaign_id")
 
 
 def meta_ads(raw: DataFrame, fx_rates: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
@@ -56,9 +50,18 @@ def meta_ads(raw: DataFrame, fx_rates: DataFrame, keep: Sequence[str] = ()) -> D
     )
 
 
-def best_google_figures() -> Column:
-    """Aggregate: impressions, cost_micros, clicks and conversions of the best copy, as a struct."""
-    return F.expr("max(struct(impressions, cost_micros, clicks, conversions))")
+def _best_figures_first() -> list[Column]:
+    return [F.desc(name) for name in GOOGLE_FIGURES]
+
+
+def _best_copy_first() -> list[Column]:
+    """A total order: equal figures go to the least labels, then to the greatest value."""
+    return [
+        *_best_figures_first(),
+        F.asc_nulls_last("campaign_name"),
+        F.asc_nulls_last("advertising_channel_type"),
+        F.desc("conversions_value_micros"),
+    ]
 
 
 def google_ads(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -66,56 +69,65 @@ def google_ads(raw: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
     The export repeats campaign-days; the copy with the most impressions, then the highest cost,
     is kept. Nulls stay null. ``per`` names further raw columns that keep copies apart.
-
-    Choosing by aggregate drops losing copies before the shuffle. The figures have an aggregate
-    of their own so that a reader of figures alone neither scans nor shuffles the names.
     """
-    rest = "struct(campaign_name, advertising_channel_type, conversions_value_micros)"
+    copies = schemas.conform(raw, schemas.GOOGLE_ADS)
     return (
-        schemas.conform(raw, schemas.GOOGLE_ADS)
-        .groupBy("report_date", "campaign_id", *per)
-        .agg(
-            best_google_figures().alias("figures"),
-            F.expr(f"min_by({rest}, struct({_BEST_COPY_FIRST})) AS rest"),
-        )
+        first_per_group(copies, [*_CAMPAIGN_DAY, *per], _best_copy_first())
         .withColumns(
             {
-                "spend_usd": micros_to_dollars("figures.cost_micros"),
-                "conversion_value_usd": micros_to_dollars("rest.conversions_value_micros"),
+                "spend_usd": micros_to_dollars("cost_micros"),
+                "conversion_value_usd": micros_to_dollars("conversions_value_micros"),
             }
         )
         .selectExpr(
             "report_date AS date_day",
             "'google' AS platform",
             "campaign_id",
-            "rest.campaign_name AS campaign_name_raw",
-            "rest.advertising_channel_type AS channel_type",
-            "figures.impressions",
-            "figures.clicks",
+            "campaign_name AS campaign_name_raw",
+            "advertising_channel_type AS channel_type",
+            "impressions",
+            "clicks",
             "spend_usd",
-            "figures.conversions",
+            "conversions",
             "conversion_value_usd",
             *per,
         )
     )
 
 
-def last_google_names(raw: DataFrame) -> DataFrame:
-    """Date and name of each campaign's latest row in :func:`google_ads`.
+def google_figures(raw: DataFrame) -> DataFrame:
+    """The rows of :func:`google_ads` without their labels and conversion value.
 
-    Going there directly shuffles one row per campaign instead of one per campaign-day.
+    Those columns only break ties between copies with equal figures, so they need not be read.
     """
-    newest_first = f"struct(isnull(report_date), -unix_date(report_date), {_BEST_COPY_FIRST})"
+    copies = schemas.conform(raw, schemas.GOOGLE_ADS)
     return (
-        schemas.conform(raw, schemas.GOOGLE_ADS)
-        .groupBy("campaign_id")
-        .agg(
-            F.expr("max(report_date) AS date_day"),
-            F.expr(f"min_by(campaign_name, {newest_first}) AS campaign_name_raw"),
+        first_per_group(copies, _CAMPAIGN_DAY, _best_figures_first())
+        .withColumn("spend_usd", micros_to_dollars("cost_micros"))
+        .selectExpr(
+            "report_date AS date_day",
+            "'google' AS platform",
+            "campaign_id",
+            "impressions",
+            "clicks",
+            "spend_usd",
+            "conversions",
         )
     )
 
 
+def name_candidates(meta_raw: DataFrame, google_raw: DataFrame) -> DataFrame:
+    """Those of :func:`reported_names` that can be a campaign's latest staged name.
+
+    A dropped copy never names a campaign, so of the export with copies only the best row of each
+    campaign's last day is left.
+    """
+    copies = schemas.conform(google_raw, schemas.GOOGLE_ADS)
+    newest_first = [F.desc("report_date"), *_best_figures_first(), F.asc_nulls_last("campaign_name")]
+    last_rows = first_per_group(copies, ["campaign_id"], newest_first)
+    return reported_names(schemas.conform(meta_raw, schemas.META_ADS), last_rows)
+
+
 def store_visits(raw: DataFrame) -> DataFrame:
     """Every visit row, typed. Days without a row are unmeasured and are not filled with zero."""
     typed = schemas.conform(raw, schemas.STORE_VISITS).selectExpr(*schemas.STORE_VISITS.names)

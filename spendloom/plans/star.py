@@ -18,6 +18,7 @@ class Star:
     def __init__(self, tables: Tables, rebuild: bool = False):
         self.tables = tables
         self._stored: Tables = {} if rebuild else tables
+        self._has_fact = "fct_ad_performance_daily" in self._stored
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
@@ -32,6 +33,10 @@ class Star:
     def google(self) -> DataFrame:
         return staging.google_ads(self.tables["google_ads_daily"])
 
+    @cached_property
+    def _google_figures(self) -> DataFrame:
+        return staging.google_figures(self.tables["google_ads_daily"])
+
     @cached_property
     def visits(self) -> DataFrame:
         return staging.store_visits(self.tables["store_visits"])
@@ -44,21 +49,29 @@ class Star:
     def dimension(self) -> DataFrame:
         if "dim_campaign" in self._stored:
             return self._stored["dim_campaign"]
-        google_names = staging.last_google_names(self.tables["google_ads_daily"])
-        return marts.campaign_dimension(self.campaigns, self.meta, google_names)
+        names = staging.name_candidates(self.tables["meta_ads_daily"], self.tables["google_ads_daily"])
+        return marts.campaign_dimension(self.campaigns, names)
 
     @cached_property
     def ad_fact(self) -> DataFrame:
-        if "fct_ad_performance_daily" in self._stored:
+        if self._has_fact:
             return self._stored["fct_ad_performance_daily"].drop("landed_on")
         return marts.ad_fact(self.meta, self.google)
 
+    @cached_property
+    def ad_days(self) -> DataFrame:
+        """The ad fact for readers that need no conversion value; it is cheaper to derive."""
+        return self.ad_fact if self._has_fact else marts.ad_fact(self.meta, self._google_figures)
+
     @cached_property
     def ad_rows(self) -> DataFrame:
-        """The cheapest rows that add up to the ad fact, for totals coarser than its grain."""
-        if "fct_ad_performance_daily" in self._stored:
-            return self.ad_fact
-        return marts.ad_rows(self.meta, self.google)
+        """The cheapest rows that add up to :attr:`ad_days`, for totals coarser than its grain."""
+        return self.ad_fact if self._has_fact else marts.ad_rows(self.meta, self._google_figures)
+
+    @cached_property
+    def valued_ad_rows(self) -> DataFrame:
+        """Like :attr:`ad_rows`, with conversion value."""
+        return self.ad_fact if self._has_fact else marts.ad_rows(self.meta, self.google)
 
     @cached_property
     def visit_fact(self) -> DataFrame:
@@ -83,11 +96,9 @@ class Star:
     def blended_cpa(self) -> DataFrame:
         return answers.blended_cpa(self.wide_by("brand", "month_start"))
 
-    def top_spend_growth(self, weeks: DataFrame | None = None) -> DataFrame:
-        """``weeks`` is ``answers.campaign_weeks`` if already computed; it is read twice."""
-        if weeks is None:
-            weeks = answers.campaign_weeks(self.ad_rows)
-        return answers.top_spend_growth(answers.spend_growth(weeks), self.dimension)
+    def top_spend_growth(self) -> DataFrame:
+        growth = answers.spend_growth(answers.campaign_weeks(self.ad_rows))
+        return answers.name_winners(answers.fastest_growth(growth), self.dimension)
 
     def spend_vs_visits(self) -> DataFrame:
         spend = self.wide_by("region", "week_start", "platform")

@@ -26,7 +26,7 @@ def missing_visit_days(spark: SparkSession, folder: str) -> DataFrame:
 def campaign_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     """Campaigns without metadata, with repeated metadata, or without activity."""
     star = Star.open(spark, folder)
-    return coverage.campaign_gaps(star.ad_fact, star.campaigns)
+    return coverage.campaign_gaps(star.ad_days, star.campaigns)
 
 
 def market_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,7 +56,7 @@ def restatement_impact(spark: SparkSession, folder: str) -> DataFrame:
     delivered = delivered_fact(
         tables["meta_ads_deliveries"], tables["google_ads_deliveries"], tables["fx_rates"]
     )
-    return reconciliation.restatement_impact(Star(tables).ad_fact, delivered)
+    return reconciliation.restatement_impact(Star(tables).ad_days, delivered)
 
 
 def json_schema_drift(spark: SparkSession, folder: str) -> DataFrame:

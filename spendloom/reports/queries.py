@@ -38,7 +38,7 @@ def spend_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
 
 def ctr_roas_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Click-through rate, unit costs and return on ad spend per campaign and platform."""
-    return dashboards.campaign_scorecard(Star.open(spark, folder).ad_rows)
+    return dashboards.campaign_scorecard(Star.open(spark, folder).valued_ad_rows)
 
 
 def performance_cube(spark: SparkSession, folder: str) -> DataFrame:
@@ -59,7 +59,7 @@ def wow_growth_calendar_weeks(spark: SparkSession, folder: str) -> DataFrame:
 
 def rolling_campaign_cpa(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's trailing 7-day and 28-day spend, conversions and cost per acquisition."""
-    return trends.rolling_cpa(Star.open(spark, folder).ad_fact)
+    return trends.rolling_cpa(Star.open(spark, folder).ad_days)
 
 
 def platform_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,13 +69,13 @@ def platform_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
 
 def spend_carryover(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's daily adstock: past spend decaying by a fifth a day."""
-    return trends.spend_carryover(Star.open(spark, folder).ad_fact)
+    return trends.spend_carryover(Star.open(spark, folder).ad_days)
 
 
 def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's cumulative spend against its budget and an even plan, day by day."""
     star = Star.open(spark, folder)
-    return budgets.pacing(star.ad_fact, star.campaigns)
+    return budgets.pacing(star.ad_days, star.campaigns)
 
 
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:
@@ -92,13 +92,13 @@ def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_flight_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Money spent before or after a campaign's planned flight."""
     star = Star.open(spark, folder)
-    return flights.out_of_flight_spend(star.ad_fact, star.campaigns)
+    return flights.out_of_flight_spend(star.ad_days, star.campaigns)
 
 
 def dark_campaigns_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the campaigns that were scheduled and those that actually spent."""
     star = Star.open(spark, folder)
-    return flights.dark_campaigns(star.ad_fact, star.campaigns)
+    return flights.dark_campaigns(star.ad_days, star.campaigns)
 
 
 def spend_visit_correlation(spark: SparkSession, folder: str) -> DataFrame:

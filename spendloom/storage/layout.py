@@ -30,12 +30,16 @@ def suiting_day_folders(spark: SparkSession) -> AbstractContextManager:
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's place in the warehouse and its physical layout."""
+    """A stored table's place in the warehouse and its physical layout.
+
+    ``gather_days`` can be turned off for rows that already come day by day, which saves a shuffle.
+    """
 
     layer: str
     name: str
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
+    gather_days: bool = True
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a path that does not exist yet."""
@@ -60,10 +64,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.day_column is None:
             return (rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows).write
-        # Rebalancing gives a small day one file and splits a huge day over many tasks. Sorting
-        # keeps Parquet's value ranges narrow, so that filters on the cluster keys skip data.
-        return (
-            rows.hint("rebalance", self.day_column)
-            .sortWithinPartitions(self.day_column, *self.cluster_by)
-            .write.partitionBy(self.day_column)
-        )
+        if self.gather_days:
+            # Rebalancing gives a small day one file and splits a huge day over many tasks.
+            rows = rows.hint("rebalance", self.day_column)
+        # Sorting keeps Parquet's value ranges narrow, so filters on the cluster keys skip data.
+        clustered = rows.sortWithinPartitions(self.day_column, *self.cluster_by)
+        return clustered.write.partitionBy(self.day_column)

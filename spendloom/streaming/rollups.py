@@ -31,7 +31,7 @@ def google_best_copies(google: DataFrame) -> LiveTable:
     days = (
         google.withColumnRenamed("report_date", "date_day")
         .groupBy(*CAMPAIGN_DAY)
-        .agg(staging.best_google_figures().alias("best"), F.expr("count(*) AS copies"))
+        .agg(F.max(F.struct(*staging.GOOGLE_FIGURES)).alias("best"), F.expr("count(*) AS copies"))
         .withColumn("spend_usd", micros_to_dollars("best.cost_micros"))
     )
     figures = ("best.impressions", "best.clicks", "spend_usd", "best.conversions", "copies")
