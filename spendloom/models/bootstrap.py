@@ -40,11 +40,17 @@ def cpa_intervals(
         .groupBy("platform", month_start(), "campaign_id")
         .agg(*sums)
         .groupBy(*_GROUP, F.expr(f"pmod(xxhash64(campaign_id), {pools}) AS pool"))
-        .agg(F.expr("count(*) AS campaigns"), F.expr("count_if(conversions > 0) AS converting"), *sums)
+        .agg(
+            F.expr("count(*) AS campaigns"),
+            F.expr("count_if(conversions > 0) AS converting"),
+            *sums,
+        )
     )
-    # Resample 0 takes every unit once, and so gives the observed figures in the same pass.
+    cpa = F.try_divide(sum_dollars("times * spend_usd"), sum_amounts("times * conversions"))
+    # The pools are few bytes but much work, so they are spread by hand. Resample 0 takes every
+    # unit once, and so gives the observed figures in the same pass.
     resampled = (
-        units.repartition(fact.sparkSession.sparkContext.defaultParallelism, *_GROUP, "pool")
+        units.repartition(fact.sparkSession.sparkContext.defaultParallelism, "pool")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
         .selectExpr("*", f"pmod(xxhash64(pool, resample), {_HASH_RANGE}) AS draw")
         .selectExpr("*", f"if(resample = 0, 1, {_poisson('draw')}) AS times")
@@ -52,7 +58,7 @@ def cpa_intervals(
         .agg(
             F.expr("sum(campaigns) AS campaigns"),
             F.expr("sum(converting) AS converting"),
-            F.try_divide(sum_dollars("times * spend_usd"), sum_amounts("times * conversions")).alias("cpa"),
+            cpa.alias("cpa"),
         )
     )
     bounds = "percentile(cpa, array(0.025, 0.975)) FILTER (WHERE resample > 0)"

@@ -1,4 +1,4 @@
-"""Adding a costly column without having it computed again for each use."""
+"""Helpers for work, such as parsing, that costs far more per row than reading the row does."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +11,9 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     with the output of a generator, so the value passes through one.
     """
     return rows.withColumn(name, F.explode(F.array(value)))
+
+
+def on_all_cores(scanned: DataFrame) -> DataFrame:
+    """Spread rows that come from fewer file splits than there are cores; more are left alone."""
+    cores = scanned.sparkSession.sparkContext.defaultParallelism
+    return scanned.hint("rebalance") if scanned.rdd.getNumPartitions() < cores else scanned

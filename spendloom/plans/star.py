@@ -91,7 +91,8 @@ class Star:
             return self.wide
         is_derived = not {"campaign_name", "has_budget"}.isdisjoint(columns)
         sheet = self.dimension if is_derived or "dim_campaign" in self._stored else self.campaigns
-        return marts.wide_totals(self.ad_rows, sheet, columns)
+        rows = self.ad_days if "date_day" in columns else self.ad_rows
+        return marts.wide_totals(rows, sheet, columns)
 
     def blended_cpa(self) -> DataFrame:
         return answers.blended_cpa(self.wide_by("brand", "month_start"))

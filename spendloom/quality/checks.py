@@ -22,51 +22,57 @@ class QualityError(Exception):
 
 @dataclass(frozen=True)
 class Check:
-    """An assertion; ``measure`` gives one row whose only column counts the violations."""
+    """An assertion: the SQL aggregate ``violations`` counts what is wrong with its ``rows``.
+
+    Checks that have the same ``rows`` are measured in one pass.
+    """
 
     number: int
     name: str
-    measure: Callable[[Star], DataFrame]
-
-
-def _repeated_grain(star: Star) -> DataFrame:
-    return repeated_keys(star.ad_fact, FACT_GRAIN).selectExpr("count(*)")
-
+    rows: Callable[[Star], DataFrame]
+    violations: str
 
-def _unsound_surrogate_keys(star: Star) -> DataFrame:
-    """A null key counts twice: it is missing, and it does not identify its row."""
-    key = "ad_performance_sk"
-    return star.ad_fact.selectExpr(f"2 * count(*) - count({key}) - count(DISTINCT {key})")
 
-
-def _surplus_dimension_rows(star: Star) -> DataFrame:
-    return star.dimension.selectExpr("count(*) - count(DISTINCT campaign_id)")
+def _campaign_tallies(star: Star) -> DataFrame:
+    """Per campaign id, null included: what the fact holds and how often the dimension lists it."""
+    cells = star.ad_days.groupBy(*FACT_GRAIN).agg(
+        F.expr("count(*) AS fact_rows"), F.expr("count_if(spend_usd < 0) AS credits")
+    )
+    listings = star.dimension.selectExpr("campaign_id", "true AS listed")
+    return (
+        cells.unionByName(listings, allowMissingColumns=True)
+        .groupBy("campaign_id")
+        .agg(
+            F.expr("sum(fact_rows) AS fact_rows"),
+            F.expr("count_if(fact_rows > 1) AS repeated_cells"),
+            F.expr("sum(credits) AS credits"),
+            F.expr("count(listed) AS listings"),
+        )
+        .selectExpr("*", "campaign_id IS NOT NULL AND listings > 0 AS is_known")
+    )
 
 
-def _orphan_rows(star: Star) -> DataFrame:
-    listed = star.dimension.select("campaign_id").distinct()
-    unlisted = star.ad_fact.groupBy("campaign_id").count().join(listed, "campaign_id", "left_anti")
-    return unlisted.selectExpr("zeroifnull(sum(count))")
+def _surrogate_keys(star: Star) -> DataFrame:
+    return star.ad_days.selectExpr("ad_performance_sk AS key")
 
 
 def _repeated_google_days(star: Star) -> DataFrame:
-    return repeated_keys(star.google, ["date_day", "campaign_id"]).selectExpr("count(*)")
-
+    return repeated_keys(star.google, ["date_day", "campaign_id"])
 
-def _credits(star: Star) -> DataFrame:
-    return star.ad_fact.where("spend_usd < 0").selectExpr("count(*)")
 
-
-FACT_GRAIN_CHECK = Check(1, "fact_grain", _repeated_grain)
-FACT_IN_DIMENSION = Check(4, "fact_in_dimension", _orphan_rows)
+FACT_GRAIN_CHECK = Check(1, "fact_grain", _campaign_tallies, "sum(repeated_cells)")
+FACT_IN_DIMENSION = Check(
+    4, "fact_in_dimension", _campaign_tallies, "sum(if(is_known, 0, fact_rows))"
+)
 
 ALL_CHECKS = (
     FACT_GRAIN_CHECK,
-    Check(2, "surrogate_key", _unsound_surrogate_keys),
-    Check(3, "dimension_key", _surplus_dimension_rows),
+    # A null key counts twice: it is missing, and it does not identify its row.
+    Check(2, "surrogate_key", _surrogate_keys, "2 * count(*) - count(key) - count(DISTINCT key)"),
+    Check(3, "dimension_key", _campaign_tallies, "sum(listings) - count_if(is_known)"),
     FACT_IN_DIMENSION,
-    Check(5, "google_dedup", _repeated_google_days),
-    Check(6, "negative_spend", _credits),
+    Check(5, "google_dedup", _repeated_google_days, "count(*)"),
+    Check(6, "negative_spend", _campaign_tallies, "sum(credits)"),
 )
 
 # What a daily run insists on by default: a credit or a repeated listing does not hold it up.
@@ -75,19 +81,21 @@ STRUCTURAL_CHECKS = (FACT_GRAIN_CHECK, FACT_IN_DIMENSION)
 
 def check_report(star: Star, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:
     """One row per check with its exact violations. All are measured, whichever fail."""
-    results = (
-        check.measure(star)
-        .toDF("violations")
-        .selectExpr(
-            f"{check.number} AS check_no",
-            f"'{check.name}' AS check_name",
-            "violations",
-            "violations = 0 AS passed",
+
+    def measure(rows: Callable[[Star], DataFrame]) -> DataFrame:
+        results = (
+            f"struct({check.number} AS check_no, '{check.name}' AS check_name,"
+            f" zeroifnull({check.violations}) AS violations)"
+            for check in checks
+            if check.rows is rows
         )
-        for check in checks
-    )
+        measured = rows(star).selectExpr(f"array({', '.join(results)}) AS results")
+        return measured.selectExpr("inline(results)")
+
+    passes = map(measure, dict.fromkeys(check.rows for check in checks))
     return (
-        reduce(DataFrame.unionByName, results)
+        reduce(DataFrame.unionByName, passes)
+        .selectExpr("*", "violations = 0 AS passed")
         .agg(F.expr("collect_list(struct(*)) AS results"), F.expr("every(passed) AS all_passed"))
         .selectExpr("inline(sort_array(results))", "all_passed")
     )

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.operators.costly import on_all_cores
 from spendloom.sources import json_lines
 from spendloom.sources.feeds import GOOGLE, Feed
 
@@ -54,7 +55,7 @@ def json_drift(lines: DataFrame, feed: Feed = GOOGLE) -> DataFrame:
     """Every member and JSON type seen in the feed's landed lines, and whether it is declared."""
     own = lines.where(F.col("feed") == feed.name).select("file_id", "line_text")
     return (
-        json_lines.members(own)
+        json_lines.members(on_all_cores(own))
         .groupBy("member_path", "json_type")
         .agg(F.expr("count(*) AS line_count"), F.expr("count(DISTINCT file_id) AS file_count"))
         .withColumn("declared", F.col("member_path").isin(_member_paths(feed.record)))

@@ -4,18 +4,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import ratio, sum_dollars
-from spendloom.functions.dates import month_start
+from spendloom.functions.dates import month_start, week_start
 from spendloom.functions.measures import totals
 from spendloom.operators.ranking import top_per_group
 from spendloom.plans.marts import identified
 from spendloom.storage.scratch import checkpoint
 
+_AD = ("campaign_id", "ad_id")
+_EXPOSURE = ("impressions", "clicks")
+
 
 def top_ads(meta: DataFrame, count: int = 3) -> DataFrame:
     """Each campaign's ads with the most conversions; ties go to the cheaper ad."""
     ads = checkpoint(
-        meta.where("campaign_id IS NOT NULL AND ad_id IS NOT NULL")
-        .groupBy("campaign_id", "ad_id")
+        meta.dropna(subset=_AD)
+        .groupBy(*_AD)
         .agg(*totals("conversions"), sum_dollars("zeroifnull(spend_usd)").alias("spend_usd"))
     )
     campaigns = ads.groupBy("campaign_id").agg(*totals("conversions", prefix="campaign_"))
@@ -35,29 +38,52 @@ def top_ads(meta: DataFrame, count: int = 3) -> DataFrame:
     )
 
 
+def _ad_days_with_launch(meta: DataFrame) -> DataFrame:
+    """Impressions and clicks per ad, placement and day, with the day of the ad's ``launch``.
+
+    Days travel packed by week. That shuffles a seventh of the rows, and repeats of one ad cannot
+    pile up in the task that finds its launch.
+    """
+
+    def on(weekday: int) -> str:
+        sums = (f"sum(if(weekday = {weekday}, {name}, NULL)) AS {name}" for name in _EXPOSURE)
+        return f"struct({', '.join(sums)})"
+
+    return (
+        meta.withColumn("weekday", F.weekday("date_day"))
+        .groupBy(*_AD, "placement", week_start())
+        .agg(
+            F.expr("min(date_day) AS first_day"),
+            F.expr(f"array({', '.join(map(on, range(7)))}) AS days"),
+        )
+        .withColumn("launch", F.min("first_day").over(Window.partitionBy(*_AD)))
+        .selectExpr("*", "posexplode(days) AS (weekday, day)")
+        .where("day.impressions IS NOT NULL")
+        .selectExpr(
+            *_AD, "placement", "launch", "date_add(week_start, weekday) AS date_day", "day.*"
+        )
+    )
+
+
 def fatigue_curve(meta: DataFrame) -> DataFrame:
     """Click-through rate by weeks since an ad's launch, per launch month and placement.
 
-    ``ctr_index`` compares each week with the first. Rows are summed per ad, placement and day
-    before an ad's launch is looked up, so repeats of one ad cannot pile up in a task.
+    ``ctr_index`` compares each week with the first.
     """
-    sums = totals("impressions", "clicks")
-    ad = ("campaign_id", "ad_id")
+    sums = totals(*_EXPOSURE)
     point = ("launch_month", "placement", "age_weeks")
     curve = Window.partitionBy("launch_month", "placement")
+    shown = identified(meta).where("ad_id IS NOT NULL AND clicks IS NOT NULL AND impressions > 0")
     return (
-        identified(meta)
-        .where("ad_id IS NOT NULL AND clicks IS NOT NULL AND impressions > 0")
-        .groupBy(*ad, F.expr("lower(placement) AS placement"), "date_day")
-        .agg(*sums)
-        .withColumn("launch", F.min("date_day").over(Window.partitionBy(*ad)))
+        _ad_days_with_launch(shown)
         .withColumns(
             {
                 "launch_month": month_start("launch"),
+                "placement": F.lower("placement"),
                 "age_weeks": F.expr("int(datediff(date_day, launch) DIV 7)"),
             }
         )
-        .groupBy(*ad, *point)
+        .groupBy(*_AD, *point)
         .agg(*sums)
         .groupBy(*point)
         .agg(F.expr("count(*) AS ads"), *sums)

@@ -15,6 +15,7 @@ from spendloom.reports import (
     sketches,
     trends,
 )
+from spendloom.session import unless_configured
 from spendloom.sources.tables import open_tables
 from spendloom.storage.scratch import scratch_table
 
@@ -165,7 +166,8 @@ def campaign_relaunch_families(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_active_ads(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated distinct active ads per placement and period, from stored daily sketches."""
-    daily = scratch_table(sketches.daily_ad_sketches(Star.open(spark, folder).meta))
+    with unless_configured(spark, sketches.MANY_SKETCHES):
+        daily = scratch_table(sketches.daily_ad_sketches(Star.open(spark, folder).meta))
     return sketches.active_ads(daily)
 
 

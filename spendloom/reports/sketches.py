@@ -14,6 +14,9 @@ SKETCH_BITS = 14
 # A reported percentile is off by at most 1/2000 of the rows.
 PERCENTILE_ACCURACY = 2000
 
+# By default Spark sorts a task's rows once it holds 128 sketches; 4096 of these take 64 MB.
+MANY_SKETCHES = {"spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "4096"}
+
 
 def daily_ad_sketches(meta: DataFrame) -> DataFrame:
     """One HyperLogLog sketch of the ads with impressions per day and lower-cased placement."""

@@ -32,6 +32,11 @@ def open_session(
     return builder.getOrCreate()
 
 
+def is_single_machine(spark: SparkSession) -> bool:
+    """Whether all of the session's tasks run on this machine."""
+    return spark.sparkContext.master.startswith("local")
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the enclosed block, those settings that the session leaves at their default."""

@@ -7,8 +7,9 @@ quotes and pad short lines without saying so, which is why it is not the judge.
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StructField, StructType
 
+from spendloom.operators.costly import with_column_once
 from spendloom.sources.schemas import TEXT
 from spendloom.sources.values import CSV_PATTERNS, any_of, whole
 
@@ -16,7 +17,9 @@ _FIELD = any_of('"(?:[^"]++|"")*+"', '[^",]*+')
 
 
 def _field_of(kind: DataType) -> str:
-    return _FIELD if kind == TEXT else any_of(CSV_PATTERNS[kind], f'"{CSV_PATTERNS[kind]}"', '""', "")
+    if kind == TEXT:
+        return _FIELD
+    return any_of(CSV_PATTERNS[kind], f'"{CSV_PATTERNS[kind]}"', '""', "")
 
 
 def with_reason(lines: DataFrame, schema: StructType) -> DataFrame:
@@ -24,12 +27,10 @@ def with_reason(lines: DataFrame, schema: StructType) -> DataFrame:
     wrong, and otherwise 'value'."""
     good = ",".join(_field_of(column.dataType) for column in schema)
     well_formed = ",".join([_FIELD] * len(schema))
-    return lines.selectExpr(
-        "*",
-        f"""CASE WHEN line_text RLIKE r'{whole(good)}' THEN NULL
-                 WHEN line_text RLIKE r'{whole(well_formed)}' THEN 'value'
-                 ELSE 'structure' END AS reason""",
-    )
+    reason = f"""CASE WHEN line_text RLIKE r'{whole(good)}' THEN NULL
+                      WHEN line_text RLIKE r'{whole(well_formed)}' THEN 'value'
+                      ELSE 'structure' END"""
+    return with_column_once(lines, "reason", F.expr(reason))
 
 
 def with_values(good_lines: DataFrame, schema: StructType) -> DataFrame:
@@ -40,13 +41,11 @@ def with_values(good_lines: DataFrame, schema: StructType) -> DataFrame:
                     regexp_extract_all(line_text || ',', r'{quoted_or_plain}'),
                     split(line_text, ','))"""
 
-    def value(index: int, kind: DataType) -> str:
+    def value(index: int, column: StructField) -> str:
         text = f"nullif(_fields[{index}], '')"
-        if kind == TEXT:
-            return f"""replace({text}, '""', '"')"""
-        return f"CAST({text} AS {kind.simpleString()})"
-
-    return good_lines.withColumn("_fields", F.expr(fields)).selectExpr(
-        *good_lines.columns,
-        *(f"{value(index, column.dataType)} AS {column.name}" for index, column in enumerate(schema)),
-    )
+        if column.dataType == TEXT:
+            return f"""replace({text}, '""', '"') AS {column.name}"""
+        return f"CAST({text} AS {column.dataType.simpleString()}) AS {column.name}"
+
+    values = (value(index, column) for index, column in enumerate(schema))
+    return good_lines.withColumn("_fields", F.expr(fields)).selectExpr(*good_lines.columns, *values)

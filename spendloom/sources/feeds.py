@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from spendloom.operators.costly import on_all_cores
 from spendloom.sources import csv_lines, json_lines, schemas
 
 
@@ -43,13 +44,13 @@ def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
 def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The lines that should hold a record of the feed, with ``reason``, null on good lines."""
     line_format = json_lines if feed.is_nested else csv_lines
-    return line_format.with_reason(_record_lines(lines, feed), feed.record)
+    return line_format.with_reason(on_all_cores(_record_lines(lines, feed)), feed.record)
 
 
 def read_records(good_lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's typed records, with file and line number, from lines known to be good."""
     line_format = json_lines if feed.is_nested else csv_lines
-    records = line_format.with_values(_record_lines(good_lines, feed), feed.record)
+    records = line_format.with_values(good_lines, feed.record)
     return records.selectExpr("file_id", "line_no", *feed.record.names)
 
 
@@ -70,4 +71,5 @@ def rejected_files(bad: DataFrame) -> DataFrame:
 
 def accepted_records(lines: DataFrame, feed: Feed, rejected: DataFrame) -> DataFrame:
     """The typed records of the feed's files that were not rejected, with file and line number."""
-    return read_records(lines.join(rejected.select("file_id"), "file_id", "left_anti"), feed)
+    own = on_all_cores(_record_lines(lines, feed))
+    return read_records(own.join(rejected.select("file_id"), "file_id", "left_anti"), feed)

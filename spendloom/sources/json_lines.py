@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
-from spendloom.operators.columns import with_column_once
+from spendloom.operators.costly import with_column_once
 from spendloom.sources.schemas import INTEGER, NUMBER, TEXT
 from spendloom.sources.values import JSON_PATTERNS, Patterns, any_of, whole
 

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.schemas import RAW_SCHEMAS
-from spendloom.storage.warehouse import Warehouse
+from spendloom.storage.warehouse import Release, Warehouse
 
 Tables = Mapping[str, DataFrame]
 
@@ -17,8 +17,11 @@ class ParquetTables(Tables):
         self._spark = spark
         self._folder = folder
 
+    def path(self, name: str) -> str:
+        return f"{self._folder}/{name}.parquet"
+
     def __getitem__(self, name: str) -> DataFrame:
-        return self._spark.read.schema(RAW_SCHEMAS[name]).parquet(f"{self._folder}/{name}.parquet")
+        return self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
     def __contains__(self, name: object) -> bool:
         return name in RAW_SCHEMAS
@@ -30,6 +33,6 @@ class ParquetTables(Tables):
         return len(RAW_SCHEMAS)
 
 
-def open_tables(spark: SparkSession, folder: str) -> Tables:
+def open_tables(spark: SparkSession, folder: str) -> Release | ParquetTables:
     """The live tables of the warehouse in ``folder``, or else its raw Parquet tables."""
     return Warehouse(spark, str(folder)).live() or ParquetTables(spark, str(folder))

@@ -76,9 +76,11 @@ class Folder:
     def record_names(self) -> list[str]:
         return [name.removesuffix(".json") for name in self.names() if name.endswith(".json")]
 
-    def write_numbered(self, number: int, record: dict[str, Any]) -> None:
-        """Store a record of a series, with its ``number`` as a member."""
-        self.write_record(f"{number:012d}", {"number": number, **record})
+    def write_numbered(self, number: int, record: dict[str, Any]) -> dict[str, Any]:
+        """Store and return a record of a series, with its ``number`` as a member."""
+        numbered = {"number": number, **record}
+        self.write_record(f"{number:012d}", numbered)
+        return numbered
 
     def read_latest(self) -> dict[str, Any] | None:
         """The record of the series with the greatest number, if there is one."""

@@ -4,6 +4,7 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
+from spendloom.session import is_single_machine
 from spendloom.storage.folders import Folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
@@ -18,7 +19,7 @@ def shared_folder(spark: SparkSession) -> Folder:
     in_use = context.getCheckpointDir()
     path = spark.conf.get(SHARED_FOLDER_SETTING, None) or in_use
     if not path:
-        if not context.master.startswith("local"):
+        if not is_single_machine(spark):
             raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
         path = tempfile.mkdtemp(prefix="spendloom-")
     if not in_use:

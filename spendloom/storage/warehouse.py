@@ -107,8 +107,8 @@ class Warehouse:
         before = self.live()
         tables = {name: asdict(each) for name, each in {**before.versions, **versions}.items()}
         record = {"run_id": run_id, "tables": tables}
-        (self.root / "_releases").write_numbered(before.number + 1, record)
-        return Release(self.root, before.number + 1, **record)
+        numbered = (self.root / "_releases").write_numbered(before.number + 1, record)
+        return Release(self.root, **numbered)
 
     def start_run(self, run_id: str | None = None) -> "Run":
         """Begin a run, or a further attempt at the run with that id."""

@@ -1,6 +1,7 @@
 """Raw tables as streams: files arriving in a folder, or a stored table replayed."""
 
 import math
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
@@ -8,30 +9,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from spendloom.sources.schemas import RAW_SCHEMAS
 from spendloom.storage.scratch import scratch_folder
 
-_ROWS_PER_DEAL = 16
-
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive anywhere under a folder, with the table's declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[table]).option("recursiveFileLookup", "true")
+    """The Parquet files that arrive in a folder, with the raw table's declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(folder)
 
 
-def replay(rows: DataFrame, table: str, batches: int = 3) -> DataFrame:
-    """Stored rows of a raw table as a stream of several batches, as for a backfill.
+def replay(
+    spark: SparkSession, path: str, table: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
+    """A stored raw table as a stream of about ``batches`` batches, as for a backfill.
 
-    Every row arrives once and unchanged. ``rows`` may omit columns that the job does not read.
+    Every row arrives once and unchanged. The files are read where they are, unless they are too
+    few to be cut into batches; the ``columns`` that the job reads are then copied to smaller ones.
     """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'replay')}/{table}"
-    turn = f"pmod(monotonically_increasing_id() DIV {_ROWS_PER_DEAL}, {batches}) AS turn"
-    rows.selectExpr("*", turn).write.partitionBy("turn").parquet(folder)
-    files = len(spark.read.schema(rows.schema).parquet(folder).inputFiles())
-    return read_arrivals(spark, folder, table, math.ceil(files / batches))
+
+    def stored(folder: str) -> DataFrame:
+        return spark.read.schema(RAW_SCHEMAS[table]).parquet(folder)
+
+    enough_files = 2 * batches - 1
+    if len(stored(path).inputFiles()) <= enough_files:
+        rows = stored(path).selectExpr(*columns)
+        path = f"{scratch_folder(spark, 'replay')}/{table}"
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(path)
+    return read_arrivals(spark, path, table, math.ceil(len(stored(path).inputFiles()) / batches))
 
 
 def with_progress(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.session import unless_configured
+from spendloom.session import is_single_machine, unless_configured
 from spendloom.storage.folders import Folder
 from spendloom.streaming.arrivals import with_progress
 from spendloom.streaming.upserts import UpsertTable
@@ -27,6 +27,12 @@ STATE_ON_DISK = {
 }
 
 
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store, so one machine gets only one per core."""
+    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    return STATE_ON_DISK | cores if is_single_machine(spark) else STATE_ON_DISK
+
+
 def read_live_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table that a streaming job keeps in ``folder``, as of its latest finished batch."""
     table = UpsertTable(Folder(spark, folder) / "table")
@@ -48,7 +54,7 @@ class LiveTable(ABC):
         writer = self.stream.writeStream.outputMode("update").foreachBatch(
             lambda batch, batch_id: self._absorb(root, batch, batch_id)
         )
-        with unless_configured(root.spark, STATE_ON_DISK):
+        with unless_configured(root.spark, _state_settings(root.spark)):
             return with_progress(writer, folder, every).start()
 
     def catch_up(self, folder: str) -> DataFrame:
@@ -89,11 +95,13 @@ class Derived(LiveTable):
     """The stream is an aggregate by ``key``, and the table is ``derive`` of its rows.
 
     ``derive`` must treat each value of ``group`` on its own, so that only the groups a batch
-    touched are derived again. Rows that such a group no longer gives are removed.
+    touched are derived again. Rows that such a group no longer gives are removed. For
+    ``partition_by`` see :meth:`UpsertTable.read`; none of its values may have very many keys.
     """
 
     group: Sequence[str]
     derive: Callable[[DataFrame], DataFrame]
+    partition_by: Sequence[str] = ()
 
     def _result(self, rows: DataFrame) -> DataFrame:
         return self.derive(rows)
@@ -101,9 +109,11 @@ class Derived(LiveTable):
     def _absorb(self, root: Folder, batch: DataFrame, batch_id: int) -> None:
         totals, table = UpsertTable(root / "totals"), UpsertTable(root / "table")
         _store_totals(totals, batch, batch_id, self.key)
-        if not table.has_batch(batch_id):
-            touched = totals.latest_changes().select(*self.group).distinct() if table.exists else None
-            table.upsert(batch_id, self.derive(totals.read(touched)), self.group, cleared=touched)
+        if table.has_batch(batch_id):
+            return
+        touched = totals.latest_changes().select(*self.group).distinct() if table.exists else None
+        rows = self.derive(totals.read(touched, self.partition_by))
+        table.upsert(batch_id, rows, self.group, cleared=touched)
 
 
 @dataclass(frozen=True)

@@ -65,7 +65,7 @@ def budget_alerts(
         )
 
     fact = _running_spend(_spend_rows(meta, google, fx_rates), marts.FACT_GRAIN)
-    return Derived(fact, marts.FACT_GRAIN, ["campaign_id"], alerts)
+    return Derived(fact, marts.FACT_GRAIN, ["campaign_id"], alerts, partition_by=["campaign_id"])
 
 
 def latest_names(meta: DataFrame, google: DataFrame) -> LiveTable:
@@ -113,4 +113,5 @@ def spend_vs_visits(
         spend = marts.wide_totals(days.drop("region"), campaigns, by)
         return answers.spend_vs_visits(spend, days, regions)
 
-    return Derived(days.select("*", week_start()), key, ["week_start"], weeks)
+    by_week = days.select("*", week_start())
+    return Derived(by_week, key, ["week_start"], weeks, partition_by=["campaign_id"])

@@ -4,11 +4,11 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.tables import Tables, open_tables
+from spendloom.sources.tables import open_tables
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.scratch import scratch_folder
-from spendloom.streaming import ingest, monitors, rollups
-from spendloom.streaming.arrivals import read_arrivals, replay
+from spendloom.streaming import monitors, rollups
+from spendloom.streaming.arrivals import replay
 from spendloom.streaming.live_tables import LiveTable
 
 _CAMPAIGN_DAY = ("report_date", "campaign_id")
@@ -17,59 +17,50 @@ _GOOGLE_SPEND = (*_CAMPAIGN_DAY, "impressions", "cost_micros")
 _NAMES = (*_CAMPAIGN_DAY, "campaign_name")
 
 
-def _replayed(spark: SparkSession, tables: Tables, **columns: tuple[str, ...]) -> list[DataFrame]:
+def _replayed(spark: SparkSession, folder: str, **columns: tuple[str, ...]) -> list[DataFrame]:
     """A stream for each named table, carrying the given columns of all its rows."""
-    copies = [partial(replay, tables[name].selectExpr(*used), name) for name, used in columns.items()]
-    return side_by_side(spark, copies)
+    tables = open_tables(spark, folder)
+    streams = (partial(replay, spark, tables.path(name), name, columns[name]) for name in columns)
+    return side_by_side(spark, streams)
 
 
 def _backfilled(spark: SparkSession, table: LiveTable) -> DataFrame:
     return table.catch_up(scratch_folder(spark, "stream"))
 
 
-def stream_landing_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Ingest the landed lines in two sittings, and count each file's loaded and bad lines."""
-    lines = open_tables(spark, folder)["landing_lines"]
-    inbox, output = scratch_folder(spark, "inbox"), scratch_folder(spark, "stream")
-    for sitting in ("<", ">="):
-        lines.where(f"xxhash64(file_id, line_no) {sitting} 0").write.parquet(inbox, "append")
-        ingest.start_ingest(read_arrivals(spark, inbox, "landing_lines"), output).awaitTermination()
-    return ingest.ingest_report(spark, output)
-
-
 def stream_meta_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-day totals in US dollars from a stream of ad rows."""
     tables = open_tables(spark, folder)
     used = (*_META_SPEND, "impressions", "clicks", "conversions")
-    (meta,) = _replayed(spark, tables, meta_ads_daily=used)
+    (meta,) = _replayed(spark, folder, meta_ads_daily=used)
     return _backfilled(spark, rollups.meta_daily_rollup(meta, tables["fx_rates"]))
 
 
 def stream_google_keep_best(spark: SparkSession, folder: str) -> DataFrame:
     """The best copy of each campaign-day from a stream of reports."""
     used = (*_GOOGLE_SPEND, "clicks", "conversions")
-    (google,) = _replayed(spark, open_tables(spark, folder), google_ads_daily=used)
+    (google,) = _replayed(spark, folder, google_ads_daily=used)
     return _backfilled(spark, rollups.google_best_copies(google))
 
 
 def stream_restatement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign-day according to its newest delivery, from a stream of restated rows."""
     used = (*_CAMPAIGN_DAY, "landed_on", "impressions", "clicks", "conversions")
-    (delivered,) = _replayed(spark, open_tables(spark, folder), meta_ads_deliveries=used)
+    (delivered,) = _replayed(spark, folder, meta_ads_deliveries=used)
     return _backfilled(spark, rollups.newest_deliveries(delivered))
 
 
 def stream_ad_delivery_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad's unbroken runs of delivery from a stream of ad rows."""
     used = (*_CAMPAIGN_DAY, "ad_id", "impressions", "clicks")
-    (meta,) = _replayed(spark, open_tables(spark, folder), meta_ads_daily=used)
+    (meta,) = _replayed(spark, folder, meta_ads_daily=used)
     return _backfilled(spark, rollups.ad_delivery_runs(meta))
 
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which streamed spend passed 50, 80 and 100 percent of each budget."""
     tables = open_tables(spark, folder)
-    ads = _replayed(spark, tables, meta_ads_daily=_META_SPEND, google_ads_daily=_GOOGLE_SPEND)
+    ads = _replayed(spark, folder, meta_ads_daily=_META_SPEND, google_ads_daily=_GOOGLE_SPEND)
     alerts = monitors.budget_alerts(*ads, tables["fx_rates"], tables["campaign_metadata"])
     return _backfilled(spark, alerts)
 
@@ -77,7 +68,7 @@ def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
 def stream_latest_campaign_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's most recent name and number of names, from both platforms' streams."""
     tables = open_tables(spark, folder)
-    ads = _replayed(spark, tables, meta_ads_daily=_NAMES, google_ads_daily=_NAMES)
+    ads = _replayed(spark, folder, meta_ads_daily=_NAMES, google_ads_daily=_NAMES)
     return _backfilled(spark, monitors.latest_names(*ads))
 
 
@@ -86,7 +77,7 @@ def stream_spend_vs_visits(spark: SparkSession, folder: str) -> DataFrame:
     tables = open_tables(spark, folder)
     streams = _replayed(
         spark,
-        tables,
+        folder,
         meta_ads_daily=_META_SPEND,
         google_ads_daily=_GOOGLE_SPEND,
         store_visits=("report_date", "dma_code", "attributed_visits"),

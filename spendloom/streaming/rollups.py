@@ -59,7 +59,7 @@ def newest_deliveries(delivered: DataFrame) -> LiveTable:
             *(F.max_by(name, "landed_on").alias(name) for name in ("ad_rows", *sums)),
         )
 
-    return Derived(versions, key, CAMPAIGN_DAY, newest)
+    return Derived(versions, key, CAMPAIGN_DAY, newest, partition_by=CAMPAIGN_DAY)
 
 
 def ad_delivery_runs(meta: DataFrame) -> LiveTable:

@@ -18,12 +18,13 @@ from spendloom.storage.folders import Folder
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys it brings.
 
-    Once there are more than ``max_parts`` folders they are folded into one, which keeps reads fast.
+    Whenever ``fold_at`` folders cover equally many batches they are folded into one. Reads then
+    open few folders, and a row is rewritten only a logarithmic number of times.
     """
 
-    def __init__(self, folder: Folder, max_parts: int = 16):
+    def __init__(self, folder: Folder, fold_at: int = 8):
         self._folder = folder
-        self._max_parts = max_parts
+        self._fold_at = fold_at
         self._commit = (folder / "_commits").read_latest()
 
     @property
@@ -41,41 +42,62 @@ class UpsertTable:
         if cleared is not None and self.exists:
             changes = changes.unionByName(cleared, allowMissingColumns=True)
         changes = changes.selectExpr("*", f"{batch_id}L AS _batch")
-        newest = self._write(changes, batch_id)
-        commit = {
-            "key": list(key),
-            "schema": changes.schema.jsonValue(),
-            "newest": newest,
-            "parts": [*(self._commit["parts"] if self.exists else []), newest],
-        }
-        if len(commit["parts"]) > self._max_parts:
-            commit["parts"] = [self._write(self._current(commit), batch_id)]
-        (self._folder / "_commits").write_numbered(batch_id, commit)
-        self._commit = {"number": batch_id, **commit}
-
-    def read(self, only: DataFrame | None = None) -> DataFrame:
-        """The current rows. ``only`` restricts them by columns that a key's rows never change."""
-        return self._current(self._commit, only).drop("_batch", "_present")
+        newest = self._write(changes, batch_id, batches=1)
+        parts = [*(self._commit["parts"] if self.exists else []), newest]
+        commit = {"key": list(key), "schema": changes.schema.jsonValue(), "newest": newest}
+        while len(alike := self._like_last(parts)) == self._fold_at:
+            folded = _newest_rows(self._scan(commit, alike), key)
+            batches = sum(part["batches"] for part in alike)
+            parts[-len(alike) :] = [self._write(folded, batch_id, batches)]
+        self._commit = (self._folder / "_commits").write_numbered(
+            batch_id, {**commit, "parts": parts}
+        )
+
+    def read(self, only: DataFrame | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
+        """The current rows. ``only`` restricts them by columns that a key's rows never change.
+
+        ``partition_by`` names key columns by which the reader will group, so that one shuffle
+        serves both it and the choice of the newest rows.
+        """
+        parts = self._commit["parts"]
+        rows = self._scan(self._commit, parts)
+        if only is not None:
+            rows = having_keys(_from_first_date(rows, only), only)
+        if partition_by:
+            rows = rows.repartition(*partition_by)
+        if len(parts) > 1:
+            rows = _newest_rows(rows, self._commit["key"])
+        return _visible(rows)
 
     def latest_changes(self) -> DataFrame:
         """The rows that the latest batch stored."""
-        rows = self._scan(self._commit, [self._commit["newest"]])
-        return rows.where("_present").drop("_batch", "_present")
+        return _visible(self._scan(self._commit, [self._commit["newest"]]))
+
+    @staticmethod
+    def _like_last(parts: Sequence[dict]) -> list[dict]:
+        return [part for part in parts if part["batches"] == parts[-1]["batches"]]
 
-    def _write(self, rows: DataFrame, batch_id: int) -> str:
+    def _write(self, rows: DataFrame, batch_id: int, batches: int) -> dict:
         part = self._folder.new_child(f"batch-{batch_id}")
         rows.write.parquet(part.path)
-        return part.path.rpartition("/")[2]
+        return {"name": part.path.rpartition("/")[2], "batches": batches}
 
-    def _scan(self, commit: dict, parts: Sequence[str]) -> DataFrame:
+    def _scan(self, commit: dict, parts: Sequence[dict]) -> DataFrame:
         reader = self._folder.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*((self._folder / part).path for part in parts))
+        return reader.parquet(*((self._folder / part["name"]).path for part in parts))
 
-    def _current(self, commit: dict, only: DataFrame | None = None) -> DataFrame:
-        rows = self._scan(commit, commit["parts"])
-        if only is not None:
-            rows = having_keys(rows, only)
-        if len(commit["parts"]) > 1:
-            newest = F.max("_batch").over(Window.partitionBy(*commit["key"]))
-            rows = rows.withColumn("_newest", newest).where("_batch = _newest").drop("_newest")
-        return rows.where("_present")
+
+def _newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    newest = F.max("_batch").over(Window.partitionBy(*key))
+    return rows.withColumn("_newest", newest).where("_batch = _newest").drop("_newest")
+
+
+def _visible(rows: DataFrame) -> DataFrame:
+    return rows.where("_present").drop("_batch", "_present")
+
+
+def _from_first_date(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let the scan skip the files whose dates all lie before those of the keys."""
+    for name in (name for name, kind in keys.dtypes if kind == "date"):
+        rows = rows.where(F.isnull(name) | (F.col(name) >= keys.agg(F.min(name)).scalar()))
+    return rows
