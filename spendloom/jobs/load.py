@@ -6,7 +6,7 @@ daily tables by date. That costs a shuffle, and lets a backfill read only its ow
 """
 
 from collections.abc import Iterable
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
 
@@ -58,13 +58,20 @@ def load_lines(
     """
 
     def load(feed: Feed) -> None:
-        report = Table("quarantine", f"rejected_{feed.name}_files")
-        run.store(report, feeds.rejected_files(feeds.bad_lines(lines, [feed])))
+        report = _rejections(feed)
+        run.store(report, feeds.files_of(feeds.bad_lines(lines, [feed])))
         _store_records(run, feed, feeds.accepted_records(lines, feed, run[report.name]), by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in only])
 
 
+def rejected_files(run: Run) -> DataFrame:
+    """The files of all feeds that the run's :func:`load_lines` has refused."""
+    none = run.spark.createDataFrame([], feeds.FILE_REPORT)
+    reports = (run[name] for name in (_rejections(feed).name for feed in FEEDS) if name in run)
+    return reduce(DataFrame.unionByName, reports, none)
+
+
 def load_tables(run: Run, tables: Tables, by_day: bool = False) -> None:
     """Copy whichever of the four feeds' tables are given."""
 
@@ -79,6 +86,10 @@ def quarantine_lines(run: Run, lines: DataFrame) -> None:
     run.store(BAD_LINES, feeds.bad_lines(lines))
 
 
+def _rejections(feed: Feed) -> Table:
+    return Table("quarantine", f"rejected_{feed.name}_files")
+
+
 def _store_records(run: Run, feed: Feed, records: DataFrame, by_day: bool) -> None:
     if feed.is_nested:
         nested = Table("raw", f"{feed.table}_nested")

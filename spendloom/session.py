@@ -29,7 +29,10 @@ def open_session(
     builder = SparkSession.builder.appName("spendloom").config(map={**DEFAULTS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    for name, value in _unset(spark, sized_to_machine(spark)).items():
+        spark.conf.set(name, value)
+    return spark
 
 
 def is_single_machine(spark: SparkSession) -> bool:
@@ -37,14 +40,24 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def sized_to_machine(spark: SparkSession) -> dict[str, str]:
+    """On a single machine, the setting for one shuffle partition per core; else nothing."""
+    cores = spark.sparkContext.defaultParallelism
+    return {"spark.sql.shuffle.partitions": str(cores)} if is_single_machine(spark) else {}
+
+
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the enclosed block, those settings that the session leaves at their default."""
-    applied = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in applied:
-        spark.conf.set(name, settings[name])
+    applied = _unset(spark, settings)
+    for name, value in applied.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
         for name in applied:
             spark.conf.unset(name)
+
+
+def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
+    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}

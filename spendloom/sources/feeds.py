@@ -33,6 +33,7 @@ METADATA = Feed("metadata", "campaign_metadata", "csv", schemas.CAMPAIGN_METADAT
 FEEDS = (META, GOOGLE, VISITS, METADATA)
 
 BAD_LINE_COLUMNS = ("file_id", "line_no", "feed", "file_name", "reason", "line_text")
+FILE_REPORT = "feed STRING, file_id LONG, file_name STRING, bad_lines LONG, first_bad_line LONG"
 
 
 def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
@@ -60,7 +61,7 @@ def bad_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     return reduce(DataFrame.unionByName, judged).where("reason IS NOT NULL")
 
 
-def rejected_files(bad: DataFrame) -> DataFrame:
+def files_of(bad: DataFrame) -> DataFrame:
     """One row per file among the given bad lines, with their number and the first of them."""
     return bad.groupBy("feed", "file_id").agg(
         F.expr("min(file_name) AS file_name"),

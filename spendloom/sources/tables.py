@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.sources.schemas import RAW_SCHEMAS
+from spendloom.storage.folders import Folder
 from spendloom.storage.warehouse import Release, Warehouse
 
 Tables = Mapping[str, DataFrame]
@@ -24,13 +25,13 @@ class ParquetTables(Tables):
         return self._spark.read.schema(RAW_SCHEMAS[name]).parquet(self.path(name))
 
     def __contains__(self, name: object) -> bool:
-        return name in RAW_SCHEMAS
+        return name in RAW_SCHEMAS and Folder(self._spark, self.path(name)).exists()
 
     def __iter__(self) -> Iterator[str]:
-        return iter(RAW_SCHEMAS)
+        return (name for name in RAW_SCHEMAS if name in self)
 
     def __len__(self) -> int:
-        return len(RAW_SCHEMAS)
+        return sum(1 for _ in self)
 
 
 def open_tables(spark: SparkSession, folder: str) -> Release | ParquetTables:

@@ -116,11 +116,12 @@ class Warehouse:
         return Run(self, run_id or f"{now:%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:6]}")
 
     def history(self) -> DataFrame:
-        """Every recorded step of every run, with its outcome and duration."""
+        """Every recorded step of every run, with its outcome and duration, newest first."""
         runs = self.root / "_runs"
         folders = [runs / run_id / "steps" for run_id in runs.names()]
         paths = [folder.path for folder in folders if folder.exists()]
-        return self.spark.read.schema(STEP_SCHEMA).json(paths).orderBy("started_at", "number")
+        steps = self.spark.read.schema(STEP_SCHEMA).json(paths)
+        return steps.orderBy("started_at", "number", ascending=False)
 
     def unused_versions(self) -> list[str]:
         """Table folders that are not live. Nothing removes them; retention is the operator's."""

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.session import is_single_machine, unless_configured
+from spendloom.session import sized_to_machine, unless_configured
 from spendloom.storage.folders import Folder
 from spendloom.streaming.arrivals import with_progress
 from spendloom.streaming.upserts import UpsertTable
@@ -27,12 +27,6 @@ STATE_ON_DISK = {
 }
 
 
-def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """Every shuffle partition opens a state store, so one machine gets only one per core."""
-    cores = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    return STATE_ON_DISK | cores if is_single_machine(spark) else STATE_ON_DISK
-
-
 def read_live_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table that a streaming job keeps in ``folder``, as of its latest finished batch."""
     table = UpsertTable(Folder(spark, folder) / "table")
@@ -54,7 +48,8 @@ class LiveTable(ABC):
         writer = self.stream.writeStream.outputMode("update").foreachBatch(
             lambda batch, batch_id: self._absorb(root, batch, batch_id)
         )
-        with unless_configured(root.spark, _state_settings(root.spark)):
+        # Every shuffle partition opens a state store, which is too many for one machine by default.
+        with unless_configured(root.spark, STATE_ON_DISK | sized_to_machine(root.spark)):
             return with_progress(writer, folder, every).start()
 
     def catch_up(self, folder: str) -> DataFrame:

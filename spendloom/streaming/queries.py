@@ -1,86 +1,40 @@
 """Each streaming job, backfilled from the raw tables in a folder; returns the table it stored."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.sources.tables import open_tables
-from spendloom.storage.concurrency import side_by_side
-from spendloom.storage.scratch import scratch_folder
-from spendloom.streaming import monitors, rollups
-from spendloom.streaming.arrivals import replay
-from spendloom.streaming.live_tables import LiveTable
-
-_CAMPAIGN_DAY = ("report_date", "campaign_id")
-_META_SPEND = (*_CAMPAIGN_DAY, "spend_usd", "currency")
-_GOOGLE_SPEND = (*_CAMPAIGN_DAY, "impressions", "cost_micros")
-_NAMES = (*_CAMPAIGN_DAY, "campaign_name")
-
-
-def _replayed(spark: SparkSession, folder: str, **columns: tuple[str, ...]) -> list[DataFrame]:
-    """A stream for each named table, carrying the given columns of all its rows."""
-    tables = open_tables(spark, folder)
-    streams = (partial(replay, spark, tables.path(name), name, columns[name]) for name in columns)
-    return side_by_side(spark, streams)
-
-
-def _backfilled(spark: SparkSession, table: LiveTable) -> DataFrame:
-    return table.catch_up(scratch_folder(spark, "stream"))
+from spendloom.streaming.jobs import STREAM_JOBS
 
 
 def stream_meta_daily_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Campaign-day totals in US dollars from a stream of ad rows."""
-    tables = open_tables(spark, folder)
-    used = (*_META_SPEND, "impressions", "clicks", "conversions")
-    (meta,) = _replayed(spark, folder, meta_ads_daily=used)
-    return _backfilled(spark, rollups.meta_daily_rollup(meta, tables["fx_rates"]))
+    return STREAM_JOBS["meta_daily_rollup"].backfill(spark, folder)
 
 
 def stream_google_keep_best(spark: SparkSession, folder: str) -> DataFrame:
     """The best copy of each campaign-day from a stream of reports."""
-    used = (*_GOOGLE_SPEND, "clicks", "conversions")
-    (google,) = _replayed(spark, folder, google_ads_daily=used)
-    return _backfilled(spark, rollups.google_best_copies(google))
+    return STREAM_JOBS["google_keep_best"].backfill(spark, folder)
 
 
 def stream_restatement_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign-day according to its newest delivery, from a stream of restated rows."""
-    used = (*_CAMPAIGN_DAY, "landed_on", "impressions", "clicks", "conversions")
-    (delivered,) = _replayed(spark, folder, meta_ads_deliveries=used)
-    return _backfilled(spark, rollups.newest_deliveries(delivered))
+    return STREAM_JOBS["restatement_upsert"].backfill(spark, folder)
 
 
 def stream_ad_delivery_runs(spark: SparkSession, folder: str) -> DataFrame:
     """Each ad's unbroken runs of delivery from a stream of ad rows."""
-    used = (*_CAMPAIGN_DAY, "ad_id", "impressions", "clicks")
-    (meta,) = _replayed(spark, folder, meta_ads_daily=used)
-    return _backfilled(spark, rollups.ad_delivery_runs(meta))
+    return STREAM_JOBS["ad_delivery_runs"].backfill(spark, folder)
 
 
 def stream_budget_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """The days on which streamed spend passed 50, 80 and 100 percent of each budget."""
-    tables = open_tables(spark, folder)
-    ads = _replayed(spark, folder, meta_ads_daily=_META_SPEND, google_ads_daily=_GOOGLE_SPEND)
-    alerts = monitors.budget_alerts(*ads, tables["fx_rates"], tables["campaign_metadata"])
-    return _backfilled(spark, alerts)
+    return STREAM_JOBS["budget_alerts"].backfill(spark, folder)
 
 
 def stream_latest_campaign_name(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's most recent name and number of names, from both platforms' streams."""
-    tables = open_tables(spark, folder)
-    ads = _replayed(spark, folder, meta_ads_daily=_NAMES, google_ads_daily=_NAMES)
-    return _backfilled(spark, monitors.latest_names(*ads))
+    return STREAM_JOBS["latest_campaign_name"].backfill(spark, folder)
 
 
 def stream_spend_vs_visits(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly regional spend beside store visits, from three independent streams."""
-    tables = open_tables(spark, folder)
-    streams = _replayed(
-        spark,
-        folder,
-        meta_ads_daily=_META_SPEND,
-        google_ads_daily=_GOOGLE_SPEND,
-        store_visits=("report_date", "dma_code", "attributed_visits"),
-    )
-    fixed = (tables[name] for name in ("fx_rates", "campaign_metadata", "dma_region_map"))
-    return _backfilled(spark, monitors.spend_vs_visits(*streams, *fixed))
+    return STREAM_JOBS["spend_vs_visits"].backfill(spark, folder)
