@@ -118,5 +118,7 @@ def percent_change(new: str, old: str) -> Column:
 
 def _rounded_quotient(decimal: str, divisor: str, places: int, times: int) -> Column:
     # Decimal division rounds once by itself; cutting off after one spare digit does not.
-    cut = f"({decimal}) * {times * 10 ** (places + 1)} DIV nullif({_decimal(divisor)}, 0)"
-    return F.expr(f"{_nearest(cut, 10)} / {10**places}")
+    shifted = f"(({decimal}) * {times * 10 ** (places + 1)})"
+    by = f"nullif({_decimal(divisor)}, 0)"
+    cut = f"({shifted} - {shifted} % {by}) / {by} * 1e-{places + 1}BD"
+    return F.expr(f"CAST(round({cut}, {places}) AS DOUBLE)")

@@ -31,6 +31,7 @@ def weekday_set(day: str = "date_day", where: str = "true") -> Column:
 def utc_day(wall_clock: str, zone: str) -> Column:
     """The UTC date of a wall-clock time in ``zone``, whatever the session's time zone."""
     # convert_timezone would do, but it looks the zone up again for every row.
-    seconds = f"bigint({wall_clock} - TIMESTAMP_NTZ '1970-01-01 00:00:00')"
-    instant = f"to_utc_timestamp(timestamp_seconds({seconds}), '{zone}')"
+    since_year_one = f"bigint({wall_clock} - TIMESTAMP_NTZ '0001-01-01 00:00:00')"
+    as_if_utc = f"timestamp_seconds({since_year_one} + unix_date(DATE '0001-01-01') * 86400L)"
+    instant = f"to_utc_timestamp({as_if_utc}, '{zone}')"
     return F.expr(f"date_from_unix_date(floor(unix_seconds({instant}) / 86400))")

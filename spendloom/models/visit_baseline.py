@@ -24,39 +24,49 @@ def fit_baseline(visits: DataFrame) -> DataFrame:
 
     Expected visits add up to the actual ones for every market and for every date.
     """
+    numbered = visits.selectExpr("unix_date(date_day) AS number").dropna().distinct()
+    dates = sorted(row.number for row in numbered.collect())
+    slot = f"int(array_position(from_json('{dates}', 'ARRAY<INT>'), unix_date(date_day)) - 1)"
     cells = market_days(visits).where("visits > 0")
     # A market's days are bounded by the calendar, so a pass needs no shuffle by market.
     markets = checkpoint(
-        cells.groupBy("dma_code").agg(
-            F.expr("sum(visits) AS total"), F.expr("collect_list(struct(date_day, visits)) AS days")
+        cells.withColumn("slot", F.expr(slot))
+        .groupBy("dma_code")
+        .agg(
+            F.expr("sum(visits) AS total"),
+            F.expr("collect_list(struct(slot, date_day, visits)) AS days"),
         )
     )
-    dates = markets.selectExpr("inline(days)").groupBy("date_day").sum("visits").collect()
-    if not dates:
+    measured = sorted(markets.selectExpr("inline(days)").groupBy("slot").sum("visits").collect())
+    if not measured:
         return cells.selectExpr("*", "double(visits) AS expected_visits", "1D AS visit_index")
-    first_day = min(day for day, _ in dates)
-    slots, day_totals = np.array(sorted(((day - first_day).days, total) for day, total in dates)).T
+    slots, day_totals = np.array(measured).T
 
-    def slot(day: str) -> str:
-        return f"datediff({day}, DATE '{first_day}')"
-
-    def with_levels(log_effects: np.ndarray) -> tuple[DataFrame, str]:
-        effects = np.zeros(slots[-1] + 1)
+    def fitted(log_effects: np.ndarray) -> DataFrame:
+        effects = np.zeros(len(dates))
         effects[slots] = np.exp(log_effects)
-        by_slot = f"from_json('{effects.tolist()}', 'ARRAY<DOUBLE>')"
-        exposure = f"aggregate(days, 0D, (sum, day) -> sum + {by_slot}[{slot('day.date_day')}])"
-        levels = markets.selectExpr("dma_code", "days", f"total / {exposure} AS level")
-        return levels.selectExpr("dma_code", "level", "inline(days)"), by_slot
+        return _with_factors(markets, effects)
 
     def refit(log_effects: np.ndarray) -> np.ndarray:
-        levels, _ = with_levels(log_effects)
-        per_date = sorted(levels.groupBy("date_day").sum("level").collect())
-        return np.log(day_totals / np.array([level for _, level in per_date]))
-
-    levels, by_slot = with_levels(_fixed_point(refit, np.zeros(len(slots))))
-    return levels.selectExpr(
-        "dma_code", "date_day", "visits", f"level * {by_slot}[{slot('date_day')}] AS expected_visits"
-    ).selectExpr("*", "visits / expected_visits AS visit_index")
+        levels = sorted(fitted(log_effects).groupBy("slot").sum("level").collect())
+        return np.log(day_totals / np.array([level for _, level in levels]))
+
+    return (
+        fitted(_fixed_point(refit, np.zeros(len(slots))))
+        .selectExpr("dma_code", "date_day", "visits", "level * effect AS expected_visits")
+        .selectExpr("*", "visits / expected_visits AS visit_index")
+    )
+
+
+def _with_factors(markets: DataFrame, effects: np.ndarray) -> DataFrame:
+    """Each market-day with its date's ``effect``, and the ``level`` that makes its market add up."""
+    by_slot = f"from_json('{effects.tolist()}', 'ARRAY<DOUBLE>')"
+    exposure = f"aggregate(days, 0D, (sum, day) -> sum + {by_slot}[day.slot])"
+    return (
+        markets.selectExpr("dma_code", "days", f"total / {exposure} AS level")
+        .selectExpr("dma_code", "level", "inline(days)")
+        .selectExpr("*", f"{by_slot}[slot] AS effect")
+    )
 
 
 def _fixed_point(step: Callable[[np.ndarray], np.ndarray], point: np.ndarray) -> np.ndarray:

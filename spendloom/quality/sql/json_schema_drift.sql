@@ -2,6 +2,9 @@ WITH top_members AS (
     SELECT file_id, line_no, member.key AS member_path, member.type AS kind, member.value
     FROM landing_lines, json_each(if(json_valid(line_text), line_text, '{}')) AS member
     WHERE feed = 'google' AND regexp_matches(line_text, '^\s*\{')
+      -- json_valid forgives trailing commas, NaN and infinities, which are not JSON.
+      AND NOT regexp_matches(regexp_replace(line_text, '"([^"\\]|\\.)*"', '""', 'g'),
+                             ',\s*[}\]]|nan|inf', 'i')
 ), members AS (
     SELECT file_id, line_no, member_path, kind FROM top_members
     UNION ALL

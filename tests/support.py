@@ -2,19 +2,26 @@
 
 import math
 import os
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date, timedelta
+from itertools import count
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from spendloom.definitions import definition
+from spendloom.sources.extracts import write_extract
+from spendloom.sources.feeds import FEEDS
 from spendloom.sources.schemas import RAW_SCHEMAS
+from spendloom.sources.tables import open_tables
 
 MONDAY = date(2025, 1, 6)
 
@@ -30,9 +37,9 @@ def sample_folder(scale: str) -> str:
 
 def frame(spark: SparkSession, columns: str, rows: Iterable[Sequence]) -> DataFrame:
     """A DataFrame from a column list such as ``'id BIGINT, name STRING'`` and tuples."""
-    schema = to_arrow_schema(StructType.fromDDL(columns))
+    schema = StructType.fromDDL(columns)
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, schema))
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
 
 
 def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
@@ -42,7 +49,8 @@ def raw_table(name: str, rows: Iterable[dict]) -> pa.Table:
 
 def raw_frames(spark: SparkSession, **rows: Iterable[dict]) -> dict[str, DataFrame]:
     """All raw tables as DataFrames, empty unless rows are given."""
-    return {name: spark.createDataFrame(raw_table(name, rows.get(name, ()))) for name in RAW_SCHEMAS}
+    tables = {name: raw_table(name, rows.get(name, ())) for name in RAW_SCHEMAS}
+    return {name: spark.createDataFrame(tables[name], RAW_SCHEMAS[name]) for name in tables}
 
 
 def write_raw(folder: Path, **rows: Iterable[dict]) -> str:
@@ -53,6 +61,40 @@ def write_raw(folder: Path, **rows: Iterable[dict]) -> str:
     return str(folder)
 
 
+def write_extracts(spark: SparkSession, folder: str, landing: Path) -> str:
+    """The four feeds' raw tables in a folder as extract files."""
+    for feed in FEEDS:
+        write_extract(open_tables(spark, folder)[feed.table], str(landing), feed)
+    return str(landing)
+
+
+@contextmanager
+def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Session settings for the enclosed block."""
+    before = {name: spark.conf.get(name) for name in values}
+    for name, value in values.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+@contextmanager
+def stopping(owner: type, method: str, at_call: int) -> Iterator[None]:
+    """The enclosed block must be cut off where it makes that call of the method."""
+    original, calls = getattr(owner, method), count(1)
+
+    def stop_or_go_on(*arguments, **named):
+        if next(calls) == at_call:
+            raise InterruptedError("stopped by the test")
+        return original(*arguments, **named)
+
+    with patch.object(owner, method, stop_or_go_on), pytest.raises(match="stopped by the test"):
+        yield
+
+
 def read_raw(folder: str, name: str) -> list[dict]:
     return pq.read_table(f"{folder}/{name}.parquet").to_pylist()
 
@@ -71,6 +113,11 @@ def defined(folder: str, relation: str) -> pa.Table:
     return run_sql(folder, definition(relation))
 
 
+def defined_rows(folder: str, relation: str, statement: str) -> list[tuple]:
+    """The rows of DuckDB SQL that reads a defined relation besides the raw tables."""
+    return tuples(run_sql(folder, f"WITH {relation} AS ({definition(relation)}) {statement}"))
+
+
 def tuples(rows: DataFrame | pa.Table | Iterable[Sequence]) -> list[tuple]:
     if isinstance(rows, DataFrame):
         rows = rows.toArrow()
