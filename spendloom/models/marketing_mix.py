@@ -3,9 +3,14 @@
 Daily visits are a base with weekday, trend and yearly terms, plus a saturating response to each
 platform's carried-over spend. Spark reduces the feeds to one row per region and date. Each
 region's series is no longer than the calendar and is fitted in a task of its own.
+
+The platforms' spends tend to move together, so very different splits fit almost equally well and
+the single best one is mostly noise. The model therefore weighs every candidate by its likelihood,
+and reports the weighted mean with an interval.
 """
 
 import sys
+from dataclasses import dataclass
 from itertools import product
 
 import numpy as np
@@ -25,14 +30,16 @@ PLATFORMS = ("meta", "google")
 HOLDOUT_DAYS = 14
 MIN_DAYS = 56
 
-# The response shapes tried for each platform: the share of the effect that lasts to the next day,
-# and the spend that brings half of the greatest effect, as a multiple of mean daily spend.
-SHAPES = tuple(product((0.0, 0.2, 0.35, 0.5, 0.6, 0.7, 0.8, 0.9), (0.25, 0.5, 1.0, 2.0, 4.0, 16.0)))
+# A platform's candidate shapes: the share of the effect that lasts to the next day, and the spend
+# that brings half of the greatest effect, as a multiple of mean daily spend.
+SHAPES = np.array(list(product((0, 0.2, 0.35, 0.5, 0.6, 0.7, 0.8, 0.9), (0.25, 1, 4, 16))))
+# Its candidate shares of all visits; small ones are tried more finely, and so are more likely.
+SHARES = np.linspace(0, 1, 61) ** 2
 
 RESULT_SCHEMA = """
     region STRING, platform STRING, days BIGINT, spend_usd DOUBLE,
-    carryover_rate DOUBLE, half_saturation_usd DOUBLE,
-    contributed_visits DOUBLE, visit_share DOUBLE,
+    carryover_rate DOUBLE, half_saturation_usd DOUBLE, contributed_visits DOUBLE,
+    visit_share DOUBLE, visit_share_low DOUBLE, visit_share_high DOUBLE,
     r_squared DOUBLE, holdout_error DOUBLE, seasonal_holdout_error DOUBLE
 """
 
@@ -58,98 +65,128 @@ def region_days(wide: DataFrame, visit_fact: DataFrame) -> DataFrame:
         "region", "as_of AS date_day", "if(age = 0, busyness * size, NULL) AS visits"
     )
     spend = [f"{platform}_spend_usd" for platform in PLATFORMS]
-    return regional_spend(wide, calendar, "date_day").select(*calendar.columns, *spend).fillna(0, spend)
+    days = regional_spend(wide, calendar, "date_day").select(*calendar.columns, *spend)
+    return days.fillna(0, spend)
 
 
 def platform_contributions(days: DataFrame) -> DataFrame:
     """Per region of :func:`region_days` and platform: the learned response and its visits.
 
-    The shape is null where a platform shows no effect. ``holdout_error`` is the relative absolute
-    error on the last two measured weeks of a fit that has not seen them, and
+    ``visit_share_low`` and ``visit_share_high`` bound a 90% interval. ``holdout_error`` is the
+    relative absolute error on the last two measured weeks of a fit that has not seen them, and
     ``seasonal_holdout_error`` is the same without spend; trust the split only if the first is
-    lower. Regions with fewer than eight measured weeks give no rows.
+    lower. A platform whose spend never varies cannot be measured: it gets no share and no shape.
+    Regions with fewer than eight measured weeks give no rows.
     """
     fitted = days.groupBy("region").applyInPandas(_fit_region, RESULT_SCHEMA)
     return fitted.selectExpr("*", "try_divide(spend_usd, contributed_visits) AS cost_per_visit_usd")
 
 
+@dataclass(frozen=True)
+class _Effect:
+    """What is believed about a platform: ``chances`` by shape and share, and its daily visits."""
+
+    chances: np.ndarray
+    visits: np.ndarray
+
+    def share_at(self, quantile: float) -> float:
+        return SHARES[self.chances.sum(axis=0).cumsum().searchsorted(quantile)]
+
+    def shape(self) -> np.ndarray:
+        return self.chances.sum(axis=1) @ SHAPES if self.visits.any() else np.full(2, np.nan)
+
+
 def _fit_region(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("date_day")
     measured = days["visits"].notna().to_numpy()
     visits = days["visits"].to_numpy()[measured]
     if len(visits) < MIN_DAYS:
         return pd.DataFrame()
-    spends = [days[f"{platform}_spend_usd"].to_numpy() for platform in PLATFORMS]
-    season = _season(len(days))[measured]
-    responses = [_responses(spend.clip(min=0))[measured] for spend in spends]
-
-    shapes, effects, fitted = _fit(visits, season, responses, len(visits))
+    spends = [days[f"{platform}_spend_usd"].to_numpy().clip(min=0) for platform in PLATFORMS]
+    season = _season(np.flatnonzero(measured))
+    responses = [_responses(spend)[measured] for spend in spends]
     known = len(visits) - HOLDOUT_DAYS
-    errors = [
-        _share(np.abs(visits - _fit(visits, season, tried, known)[2])[known:], visits[known:])
-        for tried in (responses, [np.zeros((len(visits), 1))] * len(PLATFORMS))
-    ]
-    rows = []
-    for platform, spend, shape, effect in zip(PLATFORMS, spends, shapes, effects):
-        carryover, saturation = SHAPES[shape] if effect.any() else (np.nan, np.nan)
-        rows.append(
-            {
-                "region": days["region"].iloc[0],
-                "platform": platform,
-                "days": len(visits),
-                "spend_usd": spend[measured].sum(),
-                "carryover_rate": carryover,
-                "half_saturation_usd": saturation * spend.clip(min=0).mean(),
-                "contributed_visits": effect.sum(),
-                "visit_share": _share(effect, visits),
-                "r_squared": 1 - _share((visits - fitted) ** 2, (visits - visits.mean()) ** 2),
-                "holdout_error": errors[0],
-                "seasonal_holdout_error": errors[1],
-            }
-        )
-    return pd.DataFrame(rows)
+
+    def holdout_error(effects: list[_Effect]) -> float:
+        missed = _unexplained(visits - sum(effect.visits for effect in effects), season, known)
+        return _share(np.abs(missed[known:]), visits[known:])
+
+    effects = _weigh(visits, season, responses, len(visits))
+    missed = _unexplained(visits - sum(effect.visits for effect in effects), season, len(visits))
+    region = {
+        "region": days["region"].iloc[0],
+        "days": len(visits),
+        "r_squared": 1 - _share(missed**2, (visits - visits.mean()) ** 2),
+        "holdout_error": holdout_error(_weigh(visits, season, responses, known)),
+        "seasonal_holdout_error": holdout_error([]),
+    }
+    return pd.DataFrame(
+        {
+            **region,
+            "platform": platform,
+            "spend_usd": spend[measured].sum(),
+            "carryover_rate": effect.shape()[0],
+            "half_saturation_usd": effect.shape()[1] * spend.mean(),
+            "contributed_visits": effect.visits.sum(),
+            "visit_share": _share(effect.visits, visits),
+            "visit_share_low": effect.share_at(0.05),
+            "visit_share_high": effect.share_at(0.95),
+        }
+        for platform, spend, effect in zip(PLATFORMS, spends, effects)
+    )
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> float:
     return part.sum() / whole.sum() if whole.sum() else np.nan
 
 
-def _season(length: int) -> np.ndarray:
-    """Regressors for consecutive days: one per weekday, a trend and a yearly wave."""
-    day = np.arange(length)
+def _season(day: np.ndarray) -> np.ndarray:
+    """Regressors for numbered days: one per weekday, a trend and a yearly wave."""
     angle = 2 * np.pi * day / 365.25
-    return np.column_stack([np.eye(7)[day % 7], day / length, np.sin(angle), np.cos(angle)])
+    return np.column_stack([np.eye(7)[day % 7], angle, np.sin(angle), np.cos(angle)])
+
+
+def _unexplained(values: np.ndarray, season: np.ndarray, known: int) -> np.ndarray:
+    """What is left of the values once the season is fitted to the first ``known`` of them."""
+    return values - season @ np.linalg.lstsq(season[:known], values[:known])[0]
 
 
 def _responses(spend: np.ndarray) -> np.ndarray:
     """One column per shape: the daily response to the spend, from 0 towards 1."""
-    carryover, saturation = np.array(SHAPES).T
-    stock = np.empty((len(spend), len(SHAPES)))
-    carried = np.full(len(SHAPES), spend[0])
-    for day, amount in enumerate(spend):
-        carried = stock[day] = carryover * carried + (1 - carryover) * amount
-    return stock / (stock + saturation * (spend.mean() or 1))
+    series = pd.Series(spend)
+    stock = np.array([series.ewm(alpha=1 - rate, adjust=False).mean() for rate in SHAPES[:, 0]]).T
+    return stock / (stock + SHAPES[:, 1] * (spend.mean() or 1))
 
 
-def _fit(
+def _weigh(
     visits: np.ndarray, season: np.ndarray, responses: list[np.ndarray], known: int
-) -> tuple[tuple[int, ...], list[np.ndarray], np.ndarray]:
-    """Least squares on the first ``known`` days, over all shapes, with no negative effect.
-
-    Returns each platform's shape and daily effect, and the fitted visits of all days.
-    """
-    seasonal_fit = season @ np.linalg.pinv(season[:known])
-
-    def unexplained(values: np.ndarray) -> np.ndarray:
-        return (values - seasonal_fit @ values[:known])[:known]
-
-    # A last column of zeros stands for leaving the platform out.
-    choices = [np.pad(response, ((0, 0), (0, 1))) for response in responses]
-    grid = np.array(list(product(*(range(choice.shape[1]) for choice in choices))))
-    designs = np.stack([unexplained(each).T[picked] for each, picked in zip(choices, grid.T)], -1)
-    target = unexplained(visits)
-    sizes = np.linalg.pinv(np.where(np.abs(designs) < 1e-9, 0, designs)) @ target
-    loss = ((target - np.einsum("gdp,gp->gd", designs, sizes)) ** 2).sum(axis=1)
-    best = np.where((sizes >= 0).all(axis=1), loss, np.inf).argmin()
-    effects = [size * each[:, shape] for each, shape, size in zip(choices, grid[best], sizes[best])]
-    return tuple(grid[best]), effects, sum(effects) + seasonal_fit @ (visits - sum(effects))[:known]
+) -> list[_Effect]:
+    """Both platforms' effects, judged by the first ``known`` days."""
+
+    def bringing_all_visits(response: np.ndarray) -> np.ndarray:
+        varies = np.abs(_unexplained(response, season, known)[:known]).max() > 1e-9
+        return response * (visits[:known].sum() / response[:known].sum(axis=0) if varies else 0)
+
+    scaled = [bringing_all_visits(response) for response in responses]
+    target, first, second = (_unexplained(each, season, known)[:known] for each in (visits, *scaled))
+    # A pair's squared error follows from sums of products. Axes: shape, share, shape, share.
+    own = [
+        np.outer((each**2).sum(axis=0), SHARES**2) - 2 * np.outer(target @ each, SHARES)
+        for each in (first, second)
+    ]
+    errors = np.einsum("ab,i,j->aibj", 2 * first.T @ second, SHARES, SHARES)
+    errors += np.add.outer(own[0] + target @ target, own[1])
+    errors += np.where(np.add.outer(SHARES, SHARES) > 1, np.inf, 0)[:, None, :]
+
+    a, i, b, j = np.unravel_index(errors.argmin(), errors.shape)
+    noise = _noise(target - SHARES[i] * first[:, a] - SHARES[j] * second[:, b])
+    weights = np.exp((errors.min() - errors) / (2 * noise))
+    chances = (weights.sum(axis=other) / weights.sum() for other in ((2, 3), (0, 1)))
+    return [_Effect(each, daily @ each @ SHARES) for each, daily in zip(chances, scaled)]
+
+
+def _noise(missed: np.ndarray) -> float:
+    """The variance of the errors, raised as far as errors on consecutive days go together."""
+    variance = max((missed**2).mean(), 1e-12)
+    persistence = np.clip((missed[1:] * missed[:-1]).mean() / variance, 0, 0.95)
+    return variance * (1 + persistence) / (1 - persistence)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.plans.marts import delivered_fact
 from spendloom.plans.star import Star
-from spendloom.quality import checks, copies, coverage, profiles, reconciliation, volumes
+from spendloom.quality import checks, copies, coverage, profiles, reconciliation, sheet, volumes
 from spendloom.sources.tables import open_tables
 
 
@@ -29,6 +29,21 @@ def campaign_coverage_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return coverage.campaign_gaps(star.ad_days, star.campaigns)
 
 
+def sheet_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The attributes on which repeated listings of a campaign contradict each other."""
+    return sheet.conflicts(Star.open(spark, folder).campaigns)
+
+
+def sheet_label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Stray spellings of brands, product lines and regions, each with the usual one."""
+    return sheet.label_variants(Star.open(spark, folder).campaigns)
+
+
+def regional_spend_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each week's spend the comparison with store visits leaves out, and why."""
+    return sheet.regional_coverage(Star.open(spark, folder).wide_by("region", "week_start"))
+
+
 def market_feed_audit(spark: SparkSession, folder: str) -> DataFrame:
     """The store-visit feed checked against the crosswalk, market by market."""
     star = Star.open(spark, folder)

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import ratio, sum_cents
+from spendloom.functions.amounts import as_decimal, sum_cents
 from spendloom.functions.dates import month_start
 from spendloom.operators.ranking import rank_all
 from spendloom.plans.marts import identified
+from spendloom.storage.scratch import checkpoint
 
 
 def campaign_plans(campaigns: DataFrame) -> DataFrame:
@@ -65,6 +66,44 @@ def pacing(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def runway(fact: DataFrame, campaigns: DataFrame, burn_days: int = 7) -> DataFrame:
+    """Where each running campaign is heading if it spends as on the fact's last ``burn_days`` days.
+
+    Covers budgeted campaigns whose flight includes the fact's last day, ``as_of``. ``runs_out_on``
+    is the first later day of the flight on which spend would exceed the budget, if there is one.
+    """
+    days = checkpoint(identified(fact).select("campaign_id", "date_day", "spend_usd"))
+    as_of = F.lit(days.agg(F.max("date_day")).first()[0]).cast("date")
+    spent = (
+        days.withColumn("age", F.datediff(as_of, "date_day"))
+        .groupBy("campaign_id")
+        .agg(
+            sum_cents("spend_usd").alias("cents"),
+            sum_cents("spend_usd", f"age < {burn_days}").alias("recent"),
+        )
+    )
+    room = (as_decimal("budget_usd") * 100 - F.col("cents")) * burn_days
+    return (
+        campaign_plans(campaigns)
+        .withColumn("as_of", as_of)
+        .where("budget_usd > 0 AND as_of BETWEEN flight_start AND flight_end")
+        .join(spent, "campaign_id", "left")
+        .withColumns({"cents": F.zeroifnull("cents"), "recent": F.expr("greatest(recent, 0)")})
+        .withColumns({"room": room, "days_left": F.datediff("flight_end", "as_of")})
+        .selectExpr("*", "if(room < 0, 0, room DIV nullif(recent, 0)) AS days_covered")
+        .selectExpr(
+            "campaign_id",
+            "as_of",
+            "flight_end",
+            "budget_usd",
+            "cents / 100 AS spend_usd",
+            f"recent / {100 * burn_days} AS daily_burn_usd",
+            f"(cents + days_left * recent / {burn_days}) / 100 AS projected_spend_usd",
+            "if(days_covered < days_left, as_of + int(days_covered + 1), NULL) AS runs_out_on",
+        )
+    )
+
+
 def basis_review(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Whether each budget is exceeded if read as lifetime, per platform or per month."""
     spend = "zeroifnull(spend_usd)"

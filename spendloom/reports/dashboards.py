@@ -36,6 +36,44 @@ def cpa_against_month(wide: DataFrame, attribute: str) -> DataFrame:
     )
 
 
+def cpa_change_breakdown(wide: DataFrame, attribute: str) -> DataFrame:
+    """Each value's part in the change of blended cost per acquisition since the month before.
+
+    ``rate_effect_usd`` is owed to the value's own cost per acquisition, weighted by its mean share
+    of conversions in the two months; it is 0 unless the value converted in both. The rest,
+    ``mix_effect_usd``, is owed to conversions moving between values. Over a month's rows the two
+    add up to the change. A month needs conversions, as does the one before, to have rows.
+    """
+    month = Window.partitionBy("month_start")
+    parts = (
+        cpa_by(wide.where("month_start IS NOT NULL"), [attribute, "month_start"])
+        .withColumn("month_conversions", F.sum(as_decimal("total_conversions")).over(month))
+        .where("month_conversions != 0")
+        .withColumns(
+            {
+                "share": ratio("total_conversions", "month_conversions"),
+                "part": ratio("zeroifnull(total_spend_usd)", "month_conversions"),
+            }
+        )
+    )
+    # Each month counts towards its own change, and against that of the next.
+    sides = parts.selectExpr(
+        "* EXCEPT (month_start)",
+        "stack(2, month_start, 1, add_months(month_start, 1), -1) AS (month_start, side)",
+    )
+    return (
+        sides.groupBy("month_start", attribute)
+        .agg(
+            F.expr("sum(side * part) AS cpa_change_usd"),
+            F.expr("if(count(cpa_usd) = 2, sum(side * cpa_usd) * avg(share), 0) AS rate_effect_usd"),
+            F.expr("bit_or(if(side = 1, 1, 2)) AS sides"),
+        )
+        .withColumn("sides", F.bit_or("sides").over(month))
+        .where("bit_count(sides) = 2")
+        .selectExpr("* EXCEPT (sides)", "cpa_change_usd - rate_effect_usd AS mix_effect_usd")
+    )
+
+
 def spend_by_campaign(wide: DataFrame) -> DataFrame:
     """Each campaign's spend under every ``platform_filter``: its platform, or 'all'."""
     return (

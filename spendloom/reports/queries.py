@@ -31,6 +31,12 @@ def cpa_by_product_line(spark: SparkSession, folder: str) -> DataFrame:
     return dashboards.cpa_against_month(wide, "product_line")
 
 
+def cpa_change_breakdown(spark: SparkSession, folder: str) -> DataFrame:
+    """Each month's change in blended cost per acquisition, split by product line and cause."""
+    wide = Star.open(spark, folder).wide_by("product_line", "month_start")
+    return dashboards.cpa_change_breakdown(wide, "product_line")
+
+
 def spend_by_campaign(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's spend on either platform and on both."""
     wide = Star.open(spark, folder).wide_by("platform", "campaign_name")
@@ -63,6 +69,11 @@ def rolling_campaign_cpa(spark: SparkSession, folder: str) -> DataFrame:
     return trends.rolling_cpa(Star.open(spark, folder).ad_days)
 
 
+def campaign_spend_spikes(spark: SparkSession, folder: str) -> DataFrame:
+    """Days on which a campaign spent over three times its usual amount on a platform."""
+    return trends.spend_spikes(Star.open(spark, folder).ad_days)
+
+
 def platform_side_by_side(spark: SparkSession, folder: str) -> DataFrame:
     """The two platforms compared for each campaign and week."""
     return trends.platforms_side_by_side(Star.open(spark, folder).ad_rows)
@@ -79,6 +90,12 @@ def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     return budgets.pacing(star.ad_days, star.campaigns)
 
 
+def budget_runway(spark: SparkSession, folder: str) -> DataFrame:
+    """Running campaigns' projected spend, and the day their budget runs out at the present rate."""
+    star = Star.open(spark, folder)
+    return budgets.runway(star.ad_days, star.campaigns)
+
+
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:
     """Whether overspends vanish if budgets are per platform or per month."""
     star = Star.open(spark, folder)

@@ -11,7 +11,7 @@ from spendloom.functions.measures import totals
 from spendloom.operators.ranking import rank_all
 from spendloom.operators.timelines import carry_forward, decayed_total
 from spendloom.plans import answers
-from spendloom.plans.marts import identified
+from spendloom.plans.marts import FACT_GRAIN, identified
 from spendloom.storage.scratch import checkpoint
 
 
@@ -47,6 +47,34 @@ def rolling_cpa(fact: DataFrame, spans: Sequence[int] = (7, 28)) -> DataFrame:
     return days.withColumns(sums).select("campaign_id", "date_day", *columns)
 
 
+def spend_spikes(
+    fact: DataFrame, times: int = 3, baseline_days: int = 14, min_days: int = 7
+) -> DataFrame:
+    """Fact rows whose spend is over ``times`` the campaign's usual daily spend on that platform.
+
+    Usual is the mean over the days with positive spend among the ``baseline_days`` before, of
+    which there must be ``min_days``. So neither a launch nor the end of a pause is a spike.
+    """
+    before = (
+        Window.partitionBy("campaign_id", "platform")
+        .orderBy(F.unix_date("date_day"))
+        .rangeBetween(-baseline_days, -1)
+    )
+    return (
+        identified(fact)
+        .where("spend_usd > 0")
+        .withColumn("cents", amounts.cents("spend_usd"))
+        .withColumns({"earlier": F.sum("cents").over(before), "days": F.count("*").over(before)})
+        .where(f"days >= {min_days} AND cents * days > {times} * earlier")
+        .selectExpr(
+            *FACT_GRAIN,
+            "spend_usd",
+            "earlier / days / 100 AS usual_spend_usd",
+            "cents * days / earlier AS times_usual",
+        )
+    )
+
+
 def platforms_side_by_side(fact: DataFrame) -> DataFrame:
     """Per campaign and week, the days, spend and cost per acquisition of the two platforms."""
     figures = []

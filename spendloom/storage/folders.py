@@ -22,6 +22,11 @@ class Folder:
         location = self.spark._jvm.org.apache.hadoop.fs.Path(self.path)
         return location.getFileSystem(self.spark._jsc.hadoopConfiguration()), location
 
+    def is_on_disk(self) -> bool:
+        """Whether the path is on a local or mounted disk rather than in a distributed store."""
+        files, _ = self._locate()
+        return files.getUri().getScheme() == "file"
+
     def exists(self) -> bool:
         files, location = self._locate()
         return files.exists(location)

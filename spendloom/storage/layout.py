@@ -12,6 +12,16 @@ from spendloom.session import unless_configured
 from spendloom.storage.folders import Folder
 
 
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer that does not double the files on a local or mounted disk with checksum files.
+
+    Parquet carries checksums of its own. Other file systems are not affected.
+    """
+    return rows.write.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
+        "fs.file.impl.disable.cache", "true"
+    )
+
+
 def suiting_day_folders(spark: SparkSession) -> AbstractContextManager:
     """Settings for a block that writes or lists tables with one folder per day.
 
@@ -63,10 +73,11 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.day_column is None:
-            return (rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows).write
+            clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
+            return parquet_writer(clustered)
         if self.gather_days:
             # Rebalancing gives a small day one file and splits a huge day over many tasks.
             rows = rows.hint("rebalance", self.day_column)
         # Sorting keeps Parquet's value ranges narrow, so filters on the cluster keys skip data.
         clustered = rows.sortWithinPartitions(self.day_column, *self.cluster_by)
-        return clustered.write.partitionBy(self.day_column)
+        return parquet_writer(clustered).partitionBy(self.day_column)

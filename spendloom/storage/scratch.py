@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.session import is_single_machine
 from spendloom.storage.folders import Folder
+from spendloom.storage.layout import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -46,5 +47,5 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    rows.write.parquet(path)
+    parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -1,14 +1,33 @@
-"""Raw tables as streams: files arriving in a folder, or a stored table replayed."""
+"""Raw tables as streams, arriving in a folder or replayed, and how a job on them is started."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import StreamingQuery
 
+from spendloom.session import sized_to_machine, unless_configured
 from spendloom.sources.schemas import RAW_SCHEMAS
+from spendloom.storage.folders import Folder
+from spendloom.storage.layout import parquet_writer
 from spendloom.storage.scratch import scratch_folder
 
+_CLASSES = "org.apache.spark.sql.execution.streaming"
+
+# State is never evicted, so it is kept on the executors' disks rather than on their heaps.
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": f"{_CLASSES}.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
+# On a disk a plain rename is atomic already, and far cheaper than the default way of committing.
+_PLAIN_RENAMES = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        f"{_CLASSES}.checkpointing.FileSystemBasedCheckpointFileManager"
+    )
+}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
@@ -36,12 +55,22 @@ def replay(
     if len(stored(path).inputFiles()) <= enough_files:
         rows = stored(path).selectExpr(*columns)
         path = f"{scratch_folder(spark, 'replay')}/{table}"
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / enough_files)).parquet(path)
+        rows_per_file = math.ceil(rows.count() / enough_files)
+        parquet_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
     return read_arrivals(spark, path, table, math.ceil(len(stored(path).inputFiles()) / batches))
 
 
-def with_progress(writer: DataStreamWriter, folder: str, every: str | None) -> DataStreamWriter:
-    """Keep the stream's progress under ``folder``. It looks for new files at the interval
-    ``every``, such as '1 minute'; without one it takes what has arrived and stops."""
-    writer = writer.option("checkpointLocation", f"{folder}/progress")
-    return writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+def start_batches(
+    stream: DataFrame, absorb: Callable[[DataFrame, int], None], root: Folder, every: str | None
+) -> StreamingQuery:
+    """Pass each batch's new or changed rows to ``absorb``, keeping the progress under ``root``.
+
+    The job looks for new files at the interval ``every``, such as '1 minute'. Without one it takes
+    what has arrived and stops. After a restart ``absorb`` may get its last batch again.
+    """
+    writer = stream.writeStream.outputMode("update").foreachBatch(absorb)
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    # Every shuffle partition opens a state store; by default that is too many for one machine.
+    settings = _STATE_ON_DISK | sized_to_machine(root.spark)
+    with unless_configured(root.spark, settings | (_PLAIN_RENAMES if root.is_on_disk() else {})):
+        return writer.start(checkpointLocation=(root / "progress").path)

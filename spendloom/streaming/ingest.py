@@ -15,24 +15,25 @@ from spendloom.sources.feeds import BAD_LINE_COLUMNS, FEEDS, Feed, judge_lines,
 from spendloom.sources.schemas import flatten_google
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.folders import Folder
-from spendloom.streaming.arrivals import with_progress
+from spendloom.storage.layout import parquet_writer
+from spendloom.streaming.arrivals import start_batches
 
 DEAD_LETTERS = "dead_letters"
 
 
 def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append good lines to ``<folder>/<raw table>`` and bad ones to ``<folder>/dead_letters``."""
+    root = Folder(lines.sparkSession, folder)
     for table in (*(feed.table for feed in FEEDS), DEAD_LETTERS):
-        (Folder(lines.sparkSession, folder) / table).create()
-    writer = lines.writeStream.foreachBatch(partial(_store_batch, folder))
-    return with_progress(writer, folder, every).start()
+        (root / table).create()
+    return start_batches(lines, partial(_store_batch, folder), root, every)
 
 
 def _store_batch(folder: str, lines: DataFrame, batch_id: int) -> None:
     judged: list[DataFrame] = []
 
     def store(table: str, rows: DataFrame) -> None:
-        rows.write.parquet(f"{folder}/{table}/batch={batch_id}", "overwrite")
+        parquet_writer(rows).parquet(f"{folder}/{table}/batch={batch_id}", "overwrite")
 
     def store_good_lines(feed: Feed) -> None:
         own = judge_lines(lines, feed).persist()

@@ -8,24 +8,15 @@ holds its ``progress``, its ``table`` and, if it needs them, its running ``total
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.session import sized_to_machine, unless_configured
 from spendloom.storage.folders import Folder
-from spendloom.streaming.arrivals import with_progress
+from spendloom.streaming.arrivals import start_batches
 from spendloom.streaming.upserts import UpsertTable
 
-# State is never evicted, so it is kept on the executors' disks rather than on their heaps.
-STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-}
-
 
 def read_live_table(spark: SparkSession, folder: str) -> DataFrame:
     """The table that a streaming job keeps in ``folder``, as of its latest finished batch."""
@@ -43,14 +34,9 @@ class LiveTable(ABC):
     key: Sequence[str]
 
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
-        """Go on from the progress stored in ``folder``; see ``arrivals.with_progress``."""
+        """Go on from the progress stored in ``folder``; see ``arrivals.start_batches``."""
         root = Folder(self.stream.sparkSession, folder)
-        writer = self.stream.writeStream.outputMode("update").foreachBatch(
-            lambda batch, batch_id: self._absorb(root, batch, batch_id)
-        )
-        # Every shuffle partition opens a state store, which is too many for one machine by default.
-        with unless_configured(root.spark, STATE_ON_DISK | sized_to_machine(root.spark)):
-            return with_progress(writer, folder, every).start()
+        return start_batches(self.stream, partial(self._absorb, root), root, every)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Take in everything that has arrived, stop, and return the stored table."""

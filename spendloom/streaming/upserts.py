@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.operators.joins import having_keys
 from spendloom.storage.folders import Folder
+from spendloom.storage.layout import parquet_writer
 
 
 class UpsertTable:
@@ -79,7 +80,7 @@ class UpsertTable:
 
     def _write(self, rows: DataFrame, batch_id: int, batches: int) -> dict:
         part = self._folder.new_child(f"batch-{batch_id}")
-        rows.write.parquet(part.path)
+        parquet_writer(rows).parquet(part.path)
         return {"name": part.path.rpartition("/")[2], "batches": batches}
 
     def _scan(self, commit: dict, parts: Sequence[dict]) -> DataFrame:

@@ -67,6 +67,10 @@ FROM (SELECT *, min(date_day) OVER campaign AS first_day, max(date_day) OVER cam
 GROUP BY ALL HAVING count(DISTINCT date_day) >= 14
 """
 
+REGION_DAYS = """
+region STRING, date_day DATE, visits DOUBLE, meta_spend_usd DOUBLE, google_spend_usd DOUBLE
+"""
+
 
 def market_days(folder: str) -> list[tuple]:
     return defined_rows(folder, "fct_store_visits_daily", MARKET_DAYS)
@@ -261,15 +265,30 @@ def test_marketing_mix_recovers_a_planted_response(spark):
         for region, days in {"East": length, "Too new": 30}.items()
         for n in range(days)
     ]
-    spend = "meta_spend_usd DOUBLE, google_spend_usd DOUBLE"
-    days = frame(spark, f"region STRING, date_day DATE, visits DOUBLE, {spend}", rows)
+    days = frame(spark, REGION_DAYS, rows)
     idle, working = marketing_mix.platform_contributions(days).orderBy("platform").collect()
-    assert working.carryover_rate == 0.6
+    assert working.carryover_rate == pytest.approx(0.6)
     assert working.visit_share == pytest.approx(effect.sum() / visits.sum(), rel=0.05)
     assert working.holdout_error < 0.2 * working.seasonal_holdout_error
     assert idle.visit_share < 0.01
 
 
+def test_marketing_mix_admits_that_it_cannot_split_spends_that_move_together(spark):
+    random = np.random.default_rng(2)
+    spend = random.gamma(2, 500, size=140)
+    visits = 1000 + 800 * spend / (spend + spend.mean()) + random.normal(0, 20, len(spend))
+    rows = [
+        (region, day(n), visits[n], spend[n], factor * spend[n])
+        for region, factor in {"Both": 1, "One": 0}.items()
+        for n in range(len(spend))
+    ]
+    fitted = marketing_mix.platform_contributions(frame(spark, REGION_DAYS, rows))
+    *entangled, absent, alone = fitted.orderBy("region", "platform").collect()
+    assert all(row.visit_share_high - row.visit_share_low > 0.15 for row in entangled)
+    assert alone.visit_share_high - alone.visit_share_low < 0.05
+    assert absent.contributed_visits == 0 and absent.carryover_rate is None
+
+
 def test_marketing_mix_gives_both_platforms_no_negative_share(spark, folder):
     found = queries.marketing_mix_model(spark, folder).collect()
     assert len(found) == 2 * len({row.region for row in found})
