@@ -60,7 +60,8 @@ def load_lines(
     def load(feed: Feed) -> None:
         report = _rejections(feed)
         run.store(report, feeds.files_of(feeds.bad_lines(lines, [feed])))
-        _store_records(run, feed, feeds.accepted_records(lines, feed, run[report.name]), by_day)
+        records = feeds.records_except(lines, feed, run[report.name].select("file_id"))
+        _store_records(run, feed, records, by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in only])
 

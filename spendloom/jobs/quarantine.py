@@ -14,7 +14,7 @@ from spendloom.quality.checks import check_report, enforce
 from spendloom.sources.tables import Tables
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.layout import Table
-from spendloom.storage.scratch import checkpoint
+from spendloom.storage.scratch import scratch_table
 from spendloom.storage.warehouse import Run, Warehouse
 
 HELD_FACT = Table("quarantine", "held_fact_rows")
@@ -44,7 +44,7 @@ def publish_sound_rows(warehouse: Warehouse, raw: Tables) -> Run:
     run = warehouse.start_run()
 
     def sift(rows: DataFrame, columns: list[str], reason: str, sound: Table, held: Table) -> None:
-        judged = checkpoint(rows.selectExpr(*columns, f"{reason} AS reason"))
+        judged = scratch_table(rows.selectExpr(*columns, f"{reason} AS reason"))
         run.store(held, judged.where("reason IS NOT NULL"))
         run.store(sound, judged.where("reason IS NULL").drop("reason"))
 

@@ -8,6 +8,7 @@ was stopped keeps the tables it finished and does the rest.
 from collections.abc import Callable, Sequence
 from contextlib import suppress
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Row
 
@@ -47,14 +48,16 @@ def refresh(
 def deploy(
     warehouse: Warehouse, load: Loader, seeds: Tables | None = None, run_id: str | None = None
 ) -> Outcome:
-    """Set up every layer, register the views, and then run all six checks.
+    """Set up every layer, register the views and run all six checks.
 
     A failed check leaves everything in place, so that a first load can be inspected.
     """
     warehouse.create_layers()
     run = refresh(warehouse, load, seeds, run_id)
-    register_views(run)
-    return _test(run, checks.ALL_CHECKS)
+    _, outcome = side_by_side(
+        run.spark, [partial(register_views, run), partial(_test, run, checks.ALL_CHECKS)]
+    )
+    return outcome
 
 
 def gated_run(
@@ -76,7 +79,7 @@ def _load_and_build(
 ) -> Run:
     run = warehouse.start_run(run_id)
     with run.step("load"):
-        side_by_side(run.spark, [lambda: load(run), lambda: load_seeds(run, seeds)])
+        side_by_side(run.spark, [partial(load, run), partial(load_seeds, run, seeds)])
     build_marts(run, raw=run)
     return run
 

@@ -19,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendloom.models.observations import market_days
 from spendloom.operators.timelines import carry_forward
 from spendloom.plans.answers import regional_spend
 
@@ -44,16 +43,17 @@ RESULT_SCHEMA = """
 """
 
 
-def region_days(wide: DataFrame, visit_fact: DataFrame) -> DataFrame:
+def region_days(wide: DataFrame, market_days: DataFrame) -> DataFrame:
     """Every date of each region's measured range, with its ``visits`` and spend per platform.
 
-    Visits are scaled up for the markets not measured that day, by their usual size, so that a
-    gap in the feed is not taken for a dip. They are null if no market was measured.
+    The visits of ``mapped_market_days`` are scaled up for the markets not measured that day, by
+    their usual size, so that a gap in the feed is not taken for a dip. They are null if no market
+    was measured.
     """
     market = Window.partitionBy("dma_code")
+    sizes = {"usual": F.avg("visits").over(market), "days": F.count("*").over(market)}
     measured = (
-        market_days(visit_fact, labels=["region"])
-        .withColumns({"usual": F.avg("visits").over(market), "days": F.count("*").over(market)})
+        market_days.withColumns(sizes)
         .groupBy("region", "date_day")
         .agg(
             F.expr("try_divide(sum(visits), sum(usual)) AS busyness"),

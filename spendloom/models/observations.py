@@ -1,15 +1,21 @@
 """The observation grain that the store-visit models share."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def market_days(visits: DataFrame, labels: Sequence[str] = ()) -> DataFrame:
+def market_days(visits: DataFrame) -> DataFrame:
     """Total ``visits`` per market and measured day. Other days are unknown, not zero."""
     return (
-        visits.dropna(subset=["dma_code", "date_day", "attributed_visits", *labels])
-        .groupBy("dma_code", *labels, "date_day")
+        visits.dropna(subset=["dma_code", "date_day", "attributed_visits"])
+        .groupBy("dma_code", "date_day")
         .agg(F.sum("attributed_visits").alias("visits"))
     )
+
+
+def mapped_market_days(visits: DataFrame, dma_region_map: DataFrame) -> DataFrame:
+    """:func:`market_days` with the ``region`` of the markets that have one.
+
+    Summing comes first, so a market with a great many rows is no burden on the join.
+    """
+    return market_days(visits).join(dma_region_map.select("dma_code", "region"), "dma_code")

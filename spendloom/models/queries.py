@@ -13,10 +13,14 @@ from spendloom.models import (
     visit_baseline,
     visit_forecast,
 )
+from spendloom.models.observations import mapped_market_days
 from spendloom.plans.star import Star
 from spendloom.sources.tables import open_tables
 
-_REGION_DAY = ("region", "date_day", "platform")
+
+def _spend_and_visits(star: Star) -> tuple[DataFrame, DataFrame]:
+    market_days = mapped_market_days(star.visits, star.tables["dma_region_map"])
+    return star.wide_by("region", "date_day", "platform"), market_days
 
 
 def campaign_spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,8 +30,7 @@ def campaign_spend_elasticity(spark: SparkSession, folder: str) -> DataFrame:
 
 def market_visit_response(spark: SparkSession, folder: str) -> DataFrame:
     """Each market's daily visits regressed on its region's spend and on weekends."""
-    star = Star.open(spark, folder)
-    return response.visit_response(star.wide_by(*_REGION_DAY), star.visit_fact)
+    return response.visit_response(*_spend_and_visits(Star.open(spark, folder)))
 
 
 def cpa_bootstrap_intervals(spark: SparkSession, folder: str) -> DataFrame:
@@ -68,6 +71,5 @@ def campaign_segments(spark: SparkSession, folder: str) -> DataFrame:
 
 def marketing_mix_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each platform's contribution to regional visits, with carry-over and saturation."""
-    star = Star.open(spark, folder)
-    days = marketing_mix.region_days(star.wide_by(*_REGION_DAY), star.visit_fact)
+    days = marketing_mix.region_days(*_spend_and_visits(Star.open(spark, folder)))
     return marketing_mix.platform_contributions(days)

@@ -6,10 +6,9 @@ from pyspark.sql import functions as F
 from spendloom.functions.dates import is_weekend
 from spendloom.functions.measures import totals
 from spendloom.functions.regression import correlation, slope
-from spendloom.models.observations import market_days
 from spendloom.plans.answers import regional_spend
 from spendloom.plans.marts import identified
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import checkpoint, scratch_table
 
 
 def spend_elasticity(fact: DataFrame, min_days: int = 14) -> DataFrame:
@@ -34,19 +33,19 @@ def spend_elasticity(fact: DataFrame, min_days: int = 14) -> DataFrame:
     )
 
 
-def visit_response(wide: DataFrame, visit_fact: DataFrame, min_days: int = 28) -> DataFrame:
-    """Per market, daily visits regressed on its region's spend and a weekend flag.
+def visit_response(wide: DataFrame, market_days: DataFrame, min_days: int = 28) -> DataFrame:
+    """Per market, its ``mapped_market_days`` regressed on its region's spend and a weekend flag.
 
     With a flag as second regressor, the slope is that of spend within weekdays and within
     weekends, pooled. It is unique only if both kinds of day occur and spend varies within one.
     """
-    region_days = visit_fact.select("region", "date_day").dropna().distinct()
+    market_days = checkpoint(market_days)
+    region_days = market_days.select("region", "date_day").distinct()
     spend = regional_spend(wide, region_days, "date_day").selectExpr(
         "region", "date_day", "zeroifnull(spend_usd) / 1000 AS x"
     )
     by_kind_of_day = (
-        market_days(visit_fact, labels=["region"])
-        .join(scratch_table(spend), ["region", "date_day"])
+        market_days.join(scratch_table(spend), ["region", "date_day"])
         .groupBy("dma_code", "region", is_weekend().alias("weekend"))
         .agg(
             F.expr("count(*) AS days"),

@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.literals import number_array
 from spendloom.models.observations import market_days
 from spendloom.storage.scratch import checkpoint
 
@@ -26,7 +27,7 @@ def fit_baseline(visits: DataFrame) -> DataFrame:
     """
     numbered = visits.selectExpr("unix_date(date_day) AS number").dropna().distinct()
     dates = sorted(row.number for row in numbered.collect())
-    slot = f"int(array_position(from_json('{dates}', 'ARRAY<INT>'), unix_date(date_day)) - 1)"
+    slot = f"int(array_position({number_array(dates, 'INT')}, unix_date(date_day)) - 1)"
     cells = market_days(visits).where("visits > 0")
     # A market's days are bounded by the calendar, so a pass needs no shuffle by market.
     markets = checkpoint(
@@ -60,7 +61,7 @@ def fit_baseline(visits: DataFrame) -> DataFrame:
 
 def _with_factors(markets: DataFrame, effects: np.ndarray) -> DataFrame:
     """Each market-day with its date's ``effect``, and the ``level`` that makes its market add up."""
-    by_slot = f"from_json('{effects.tolist()}', 'ARRAY<DOUBLE>')"
+    by_slot = number_array(effects.tolist())
     exposure = f"aggregate(days, 0D, (sum, day) -> sum + {by_slot}[day.slot])"
     return (
         markets.selectExpr("dma_code", "days", f"total / {exposure} AS level")

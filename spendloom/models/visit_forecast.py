@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.functions.literals import number_array
 from spendloom.models.observations import market_days
 from spendloom.storage.scratch import checkpoint
 
@@ -58,4 +59,4 @@ def _shared_rhythm(history: DataFrame) -> str:
     means = dict(history.groupBy("weekday").avg("visits").collect())
     overall = sum(means.values()) / len(means) if means else 0
     rhythm = [means.get(day, overall) / overall if overall > 0 else 1.0 for day in range(7)]
-    return f"array({', '.join(f'{index!r}D' for index in rhythm)})"
+    return number_array(rhythm)

@@ -1,5 +1,6 @@
 """All relations of the warehouse, wired together over a set of tables."""
 
+from datetime import date
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -7,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from spendloom.plans import answers, marts, staging
 from spendloom.sources.tables import Tables, open_tables
 
+_AD_TABLES = ("meta_ads_daily", "google_ads_daily")
+
 
 class Star:
     """Staging relations, marts and the four answers as lazy DataFrames.
@@ -49,7 +52,7 @@ class Star:
     def dimension(self) -> DataFrame:
         if "dim_campaign" in self._stored:
             return self._stored["dim_campaign"]
-        names = staging.name_candidates(self.tables["meta_ads_daily"], self.tables["google_ads_daily"])
+        names = staging.name_candidates(*(self.tables[name] for name in _AD_TABLES))
         return marts.campaign_dimension(self.campaigns, names)
 
     @cached_property
@@ -94,6 +97,13 @@ class Star:
         rows = self.ad_days if "date_day" in columns else self.ad_rows
         return marts.wide_totals(rows, sheet, columns)
 
+    def last_ad_day(self) -> date | None:
+        """The ad fact's latest date, found without deriving the fact."""
+        if self._has_fact:
+            return self.ad_fact.selectExpr("max(date_day)").first()[0]
+        meta, google = (self.tables[name].select("report_date") for name in _AD_TABLES)
+        return meta.union(google).selectExpr("max(report_date)").first()[0]
+
     def blended_cpa(self) -> DataFrame:
         return answers.blended_cpa(self.wide_by("brand", "month_start"))
 

@@ -1,5 +1,7 @@
 """Spend against budgets, and where the money concentrates."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from spendloom.functions.amounts import as_decimal, sum_cents
 from spendloom.functions.dates import month_start
 from spendloom.operators.ranking import rank_all
 from spendloom.plans.marts import identified
-from spendloom.storage.scratch import checkpoint
 
 
 def campaign_plans(campaigns: DataFrame) -> DataFrame:
@@ -66,16 +67,16 @@ def pacing(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def runway(fact: DataFrame, campaigns: DataFrame, burn_days: int = 7) -> DataFrame:
-    """Where each running campaign is heading if it spends as on the fact's last ``burn_days`` days.
+def runway(fact: DataFrame, campaigns: DataFrame, day: date | None, burn_days: int = 7) -> DataFrame:
+    """Where campaigns are heading if they go on spending as in the ``burn_days`` up to ``day``.
 
-    Covers budgeted campaigns whose flight includes the fact's last day, ``as_of``. ``runs_out_on``
-    is the first later day of the flight on which spend would exceed the budget, if there is one.
+    Covers budgeted campaigns whose flight includes that day. ``runs_out_on`` is the first later
+    day of the flight on which spend would exceed the budget, if there is one.
     """
-    days = checkpoint(identified(fact).select("campaign_id", "date_day", "spend_usd"))
-    as_of = F.lit(days.agg(F.max("date_day")).first()[0]).cast("date")
+    as_of = F.lit(day).cast("date")
     spent = (
-        days.withColumn("age", F.datediff(as_of, "date_day"))
+        fact.where(F.col("date_day") <= as_of)
+        .withColumn("age", F.datediff(as_of, "date_day"))
         .groupBy("campaign_id")
         .agg(
             sum_cents("spend_usd").alias("cents"),

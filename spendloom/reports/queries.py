@@ -93,7 +93,7 @@ def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
 def budget_runway(spark: SparkSession, folder: str) -> DataFrame:
     """Running campaigns' projected spend, and the day their budget runs out at the present rate."""
     star = Star.open(spark, folder)
-    return budgets.runway(star.ad_days, star.campaigns)
+    return budgets.runway(star.ad_rows, star.campaigns, star.last_ad_day())
 
 
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,6 +1,6 @@
--- uses: exact_campaign_days
+-- uses: exact_fact exact_campaign_days
 WITH running AS (
-    SELECT campaign_id, (SELECT max(date_day) FROM exact_campaign_days) AS as_of,
+    SELECT campaign_id, (SELECT max(date_day) FROM exact_fact) AS as_of,
            min(campaign_start_date) AS flight_start, max(campaign_end_date) AS flight_end,
            max(budget_usd) AS budget_usd
     FROM campaign_metadata

@@ -17,6 +17,7 @@ DEFAULTS = {
     "spark.sql.adaptive.enabled": "true",
     # Splitting a hot join key is worth an extra shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

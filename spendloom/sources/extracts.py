@@ -58,7 +58,7 @@ def read_extract(
     return json_lines.with_values(checked, feed.record).selectExpr(*feed.record.names)
 
 
-def write_extract(rows: DataFrame, landing: str, feed: Feed, rows_per_file: int = 50_000) -> None:
+def write_extract(rows: DataFrame, landing: str, feed: Feed, rows_per_file: int = 10**6) -> None:
     """Export a raw table in its feed's file format, as for seeding another warehouse.
 
     Reading the files back gives every value again, except that empty text in CSV becomes null.

@@ -3,6 +3,7 @@
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import reduce
+from types import ModuleType
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,29 +37,13 @@ BAD_LINE_COLUMNS = ("file_id", "line_no", "feed", "file_name", "reason", "line_t
 FILE_REPORT = "feed STRING, file_id LONG, file_name STRING, bad_lines LONG, first_bad_line LONG"
 
 
-def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's lines, without empty ones and the header of each CSV file."""
-    own = lines.where(f"feed = '{feed.name}' AND line_text != ''")
-    return own if feed.is_nested else own.where("line_no != 1")
-
-
-def judge_lines(lines: DataFrame, feed: Feed) -> DataFrame:
-    """The lines that should hold a record of the feed, with ``reason``, null on good lines."""
-    line_format = json_lines if feed.is_nested else csv_lines
-    return line_format.with_reason(on_all_cores(_record_lines(lines, feed)), feed.record)
-
-
-def read_records(good_lines: DataFrame, feed: Feed) -> DataFrame:
-    """The feed's typed records, with file and line number, from lines known to be good."""
-    line_format = json_lines if feed.is_nested else csv_lines
-    records = line_format.with_values(good_lines, feed.record)
-    return records.selectExpr("file_id", "line_no", *feed.record.names)
-
-
 def bad_lines(lines: DataFrame, feeds: Iterable[Feed] = FEEDS) -> DataFrame:
     """Every malformed line with its origin and reason, 'structure' or 'value'."""
-    judged = (judge_lines(lines, feed).selectExpr(*BAD_LINE_COLUMNS) for feed in feeds)
-    return reduce(DataFrame.unionByName, judged).where("reason IS NOT NULL")
+    judged = (
+        _line_format(feed).with_reason(_record_lines(lines, feed), feed.record) for feed in feeds
+    )
+    bad = reduce(DataFrame.unionByName, judged).where("reason IS NOT NULL")
+    return bad.selectExpr(*BAD_LINE_COLUMNS)
 
 
 def files_of(bad: DataFrame) -> DataFrame:
@@ -70,7 +55,22 @@ def files_of(bad: DataFrame) -> DataFrame:
     )
 
 
-def accepted_records(lines: DataFrame, feed: Feed, rejected: DataFrame) -> DataFrame:
-    """The typed records of the feed's files that were not rejected, with file and line number."""
-    own = on_all_cores(_record_lines(lines, feed))
-    return read_records(own.join(rejected.select("file_id"), "file_id", "left_anti"), feed)
+def records_except(lines: DataFrame, feed: Feed, refused: DataFrame) -> DataFrame:
+    """The feed's typed records, with file and line number, from all lines but those ``refused``.
+
+    That table names files by ``file_id``, or single lines by ``line_no`` as well. It must cover
+    all of the feed's :func:`bad_lines`.
+    """
+    good = _record_lines(lines, feed).join(refused, refused.columns, "left_anti")
+    records = _line_format(feed).with_values(good, feed.record)
+    return records.selectExpr("file_id", "line_no", *feed.record.names)
+
+
+def _line_format(feed: Feed) -> ModuleType:
+    return json_lines if feed.is_nested else csv_lines
+
+
+def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
+    """The feed's lines, without empty ones and the header of each CSV file."""
+    own = lines.where(f"feed = '{feed.name}' AND line_text != ''")
+    return on_all_cores(own if feed.is_nested else own.where("line_no != 1"))

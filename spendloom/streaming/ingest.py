@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources.feeds import BAD_LINE_COLUMNS, FEEDS, Feed, judge_lines, read_records
+from spendloom.sources.feeds import FEEDS, Feed, bad_lines, records_except
 from spendloom.sources.schemas import flatten_google
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.folders import Folder
@@ -30,24 +30,21 @@ def start_ingest(lines: DataFrame, folder: str, every: str | None = None) -> Str
 
 
 def _store_batch(folder: str, lines: DataFrame, batch_id: int) -> None:
-    judged: list[DataFrame] = []
+    spark = lines.sparkSession
 
-    def store(table: str, rows: DataFrame) -> None:
-        parquet_writer(rows).parquet(f"{folder}/{table}/batch={batch_id}", "overwrite")
+    def store(table: str, rows: DataFrame) -> str:
+        path = f"{folder}/{table}/batch={batch_id}"
+        parquet_writer(rows).parquet(path, "overwrite")
+        return path
+
+    dead_letters = store(DEAD_LETTERS, bad_lines(lines))
+    refused = spark.read.schema("file_id BIGINT, line_no BIGINT").parquet(dead_letters)
 
     def store_good_lines(feed: Feed) -> None:
-        own = judge_lines(lines, feed).persist()
-        judged.append(own)
-        good = read_records(own.where("reason IS NULL"), feed)
-        store(feed.table, flatten_google(good) if feed.is_nested else good)
-
-    try:
-        side_by_side(lines.sparkSession, [partial(store_good_lines, feed) for feed in FEEDS])
-        bad = (own.where("reason IS NOT NULL").selectExpr(*BAD_LINE_COLUMNS) for own in judged)
-        store(DEAD_LETTERS, reduce(DataFrame.unionByName, bad))
-    finally:
-        for own in judged:
-            own.unpersist()
+        records = records_except(lines, feed, refused)
+        store(feed.table, flatten_google(records) if feed.is_nested else records)
+
+    side_by_side(spark, [partial(store_good_lines, feed) for feed in FEEDS])
 
 
 def ingest_report(spark: SparkSession, folder: str) -> DataFrame:

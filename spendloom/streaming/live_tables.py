@@ -36,7 +36,8 @@ class LiveTable(ABC):
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Go on from the progress stored in ``folder``; see ``arrivals.start_batches``."""
         root = Folder(self.stream.sparkSession, folder)
-        return start_batches(self.stream, partial(self._absorb, root), root, every)
+        absorb = partial(self._absorb, UpsertTable(root / "totals"), UpsertTable(root / "table"))
+        return start_batches(self.stream, absorb, root, every)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Take in everything that has arrived, stop, and return the stored table."""
@@ -51,8 +52,10 @@ class LiveTable(ABC):
         return rows
 
     @abstractmethod
-    def _absorb(self, root: Folder, batch: DataFrame, batch_id: int) -> None:
-        """Bring the tables under ``root`` up to this batch, which may have been seen before."""
+    def _absorb(
+        self, totals: UpsertTable, table: UpsertTable, batch: DataFrame, batch_id: int
+    ) -> None:
+        """Bring the stored tables up to this batch, which may have been seen before."""
 
 
 def _store_totals(table: UpsertTable, batch: DataFrame, batch_id: int, key: Sequence[str]) -> None:
@@ -67,8 +70,10 @@ def _store_totals(table: UpsertTable, batch: DataFrame, batch_id: int, key: Sequ
 class Aggregated(LiveTable):
     """The stream is an aggregate by ``key``, and the table holds its rows."""
 
-    def _absorb(self, root: Folder, batch: DataFrame, batch_id: int) -> None:
-        _store_totals(UpsertTable(root / "table"), batch, batch_id, self.key)
+    def _absorb(
+        self, totals: UpsertTable, table: UpsertTable, batch: DataFrame, batch_id: int
+    ) -> None:
+        _store_totals(table, batch, batch_id, self.key)
 
 
 @dataclass(frozen=True)
@@ -87,8 +92,9 @@ class Derived(LiveTable):
     def _result(self, rows: DataFrame) -> DataFrame:
         return self.derive(rows)
 
-    def _absorb(self, root: Folder, batch: DataFrame, batch_id: int) -> None:
-        totals, table = UpsertTable(root / "totals"), UpsertTable(root / "table")
+    def _absorb(
+        self, totals: UpsertTable, table: UpsertTable, batch: DataFrame, batch_id: int
+    ) -> None:
         _store_totals(totals, batch, batch_id, self.key)
         if table.has_batch(batch_id):
             return
@@ -109,8 +115,9 @@ class Folded(LiveTable):
     def _result(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows)
 
-    def _absorb(self, root: Folder, batch: DataFrame, batch_id: int) -> None:
-        table = UpsertTable(root / "table")
+    def _absorb(
+        self, totals: UpsertTable, table: UpsertTable, batch: DataFrame, batch_id: int
+    ) -> None:
         if table.has_batch(batch_id):
             return
         if table.exists:

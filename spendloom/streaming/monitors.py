@@ -99,19 +99,24 @@ def spend_vs_visits(
 ) -> LiveTable:
     """``answers.spend_vs_visits``, kept current whichever of the three feeds arrives first.
 
-    The feeds meet in one aggregate rather than a stream join, so no raw row is held as state.
+    The feeds meet in one aggregate rather than a stream join, so no raw row is held as state. Its
+    ``id`` is a campaign on a platform, or a market if there is no platform.
     """
-    regional_visits = marts.visit_fact(staging.store_visits(visits), dma_region_map).select(
-        "date_day", "region", "attributed_visits"
+    market_rows = staging.store_visits(visits).selectExpr(
+        "date_day", "dma_code AS id", "attributed_visits"
     )
-    rows = _spend_rows(meta, google, fx_rates).unionByName(regional_visits, allowMissingColumns=True)
-    key = (*marts.FACT_GRAIN, "region")
+    rows = (
+        _spend_rows(meta, google, fx_rates)
+        .withColumnRenamed("campaign_id", "id")
+        .unionByName(market_rows, allowMissingColumns=True)
+    )
+    key = ("date_day", "platform", "id")
     days = _running_spend(rows, key, F.sum("attributed_visits").alias("attributed_visits"))
 
     def weeks(days: DataFrame) -> DataFrame:
-        by = ("region", "week_start", "platform")
-        spend = marts.wide_totals(days.drop("region"), campaigns, by)
-        return answers.spend_vs_visits(spend, days, regions)
+        ads = days.where("platform IS NOT NULL").withColumnRenamed("id", "campaign_id")
+        markets = days.where("platform IS NULL").withColumnRenamed("id", "dma_code")
+        spend = marts.wide_totals(ads, campaigns, ("region", "week_start", "platform"))
+        return answers.spend_vs_visits(spend, markets.join(dma_region_map, "dma_code"), regions)
 
-    by_week = days.select("*", week_start())
-    return Derived(by_week, key, ["week_start"], weeks, partition_by=["campaign_id"])
+    return Derived(days.select("*", week_start()), key, ["week_start"], weeks, partition_by=["id"])
