@@ -63,7 +63,7 @@ def _parser() -> ArgumentParser:
 
     check = command(commands.check)
     check.add_argument("folder", help=_FOLDER_HELP)
-    check.add_argument("--volumes", action="store_true", help="also check the last day's row counts")
+    check.add_argument("--volumes", action="store_true", help="also check the latest row counts")
 
     query = command(commands.query, _output)
     query.add_argument("name", choices=QUERIES, metavar="name")

@@ -163,12 +163,15 @@ def _weigh(
 ) -> list[_Effect]:
     """Both platforms' effects, judged by the first ``known`` days."""
 
+    def judged(values: np.ndarray) -> np.ndarray:
+        return _unexplained(values, season, known)[:known]
+
     def bringing_all_visits(response: np.ndarray) -> np.ndarray:
-        varies = np.abs(_unexplained(response, season, known)[:known]).max() > 1e-9
+        varies = np.abs(judged(response)).max() > 1e-9
         return response * (visits[:known].sum() / response[:known].sum(axis=0) if varies else 0)
 
     scaled = [bringing_all_visits(response) for response in responses]
-    target, first, second = (_unexplained(each, season, known)[:known] for each in (visits, *scaled))
+    target, first, second = map(judged, (visits, *scaled))
     # A pair's squared error follows from sums of products. Axes: shape, share, shape, share.
     own = [
         np.outer((each**2).sum(axis=0), SHARES**2) - 2 * np.outer(target @ each, SHARES)

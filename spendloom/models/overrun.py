@@ -47,9 +47,8 @@ def overrun_risk(fact: DataFrame, campaigns: DataFrame, recent_days: int = 42) -
         )
         .fillna(0, ["spend_usd", "spend_before", "first_week_spend"])
     )
-    first_day, last_day = (
-        F.lit(day).cast("date") for day in records.agg(F.min("first_day"), F.max("last_day")).first()
-    )
+    covered = records.agg(F.min("first_day"), F.max("last_day")).first()
+    first_day, last_day = (F.lit(end).cast("date") for end in covered)
     eligible = (
         records.where(f"budget_usd > 0 AND {_FLIGHT_DAYS} >= 14")
         .where((F.col("flight_start") >= first_day) & (F.col("flight_end") <= last_day))
@@ -69,7 +68,8 @@ def _log_odds(training: DataFrame) -> Column:
     if min(outcomes) < MIN_EXAMPLES:
         return features[0]
     examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"), F.expr("double(over_budget) AS label")
+        array_to_vector(F.array(*features)).alias("features"),
+        F.expr("double(over_budget) AS label"),
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))

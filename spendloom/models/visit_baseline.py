@@ -60,7 +60,7 @@ def fit_baseline(visits: DataFrame) -> DataFrame:
 
 
 def _with_factors(markets: DataFrame, effects: np.ndarray) -> DataFrame:
-    """Each market-day with its date's ``effect``, and the ``level`` that makes its market add up."""
+    """Each market-day with its date's ``effect`` and the ``level`` that makes its market add up."""
     by_slot = number_array(effects.tolist())
     exposure = f"aggregate(days, 0D, (sum, day) -> sum + {by_slot}[day.slot])"
     return (

@@ -27,13 +27,14 @@ def forecast_visits(visits: DataFrame, horizon: int = 14, min_history: int = 28)
     rhythm = _shared_rhythm(history)
     # The floor keeps the weights of a market that fell silent long ago from all becoming 0.
     weight = f"greatest(power(0.5, age / {HALF_LIFE_DAYS}), 1e-30)"
+    on_each_weekday = [f"weekday = {day}" for day in range(7)]
     markets = history.groupBy("dma_code").agg(
         F.expr("count(*) AS days"),
         F.expr("avg(visits) AS baseline_visits"),
         F.expr(f"try_divide(sum(visits), sum({rhythm}[weekday])) AS usual_level"),
         F.expr(f"try_divide(sum({weight} * visits), sum({weight} * {rhythm}[weekday])) AS level"),
-        F.array(*(F.expr(f"sum(if(weekday = {day}, visits, 0))") for day in range(7))).alias("sums"),
-        F.array(*(F.expr(f"count_if(weekday = {day})") for day in range(7))).alias("counts"),
+        F.array(*(F.expr(f"sum(if({on}, visits, 0))") for on in on_each_weekday)).alias("sums"),
+        F.array(*(F.expr(f"count_if({on})") for on in on_each_weekday)).alias("counts"),
     )
     own_rhythm = (
         f"(try_divide(sums[weekday], usual_level) + {SHARED_RHYTHM_DAYS} * {rhythm}[weekday])"

@@ -49,7 +49,8 @@ def rank_all(
     ``total_<amount>``. Rows are cut into ordered slices that are numbered side by side; only one
     count and one sum per slice are collected, to tell each slice where it starts.
     """
-    slices = checkpoint(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
+    ranged = rows.repartitionByRange(*order)
+    slices = checkpoint(ranged.withColumn("_slice", F.spark_partition_id()))
     summed = F.col(amount) if amount else F.lit(0)
     sizes = sorted(slices.groupBy("_slice").agg(F.count("*"), F.sum(summed)).collect())
     *rows_before, _ = accumulate((size[1] for size in sizes), initial=0)

@@ -123,8 +123,8 @@ def name_candidates(meta_raw: DataFrame, google_raw: DataFrame) -> DataFrame:
     campaign's last day is left.
     """
     copies = schemas.conform(google_raw, schemas.GOOGLE_ADS)
-    newest_first = [F.desc("report_date"), *_best_figures_first(), F.asc_nulls_last("campaign_name")]
-    last_rows = first_per_group(copies, ["campaign_id"], newest_first)
+    order = [F.desc("report_date"), *_best_figures_first(), F.asc_nulls_last("campaign_name")]
+    last_rows = first_per_group(copies, ["campaign_id"], order)
     return reported_names(schemas.conform(meta_raw, schemas.META_ADS), last_rows)
 
 

@@ -72,9 +72,10 @@ def restatement_impact(fact: DataFrame, delivered: DataFrame) -> DataFrame:
         .unionByName(delivered.selectExpr(*FACT_GRAIN, *figures, "landed_on"))
     )
     in_order = Window.partitionBy(*FACT_GRAIN).orderBy(F.asc_nulls_first("landed_on"))
+    before = {f"old_{name}": F.lag(name).over(in_order) for name in ("spend", "conversions")}
     return (
         identified(versions)
-        .withColumns({f"old_{name}": F.lag(name).over(in_order) for name in ("spend", "conversions")})
+        .withColumns(before)
         .where("landed_on IS NOT NULL")
         .groupBy("platform", F.expr("datediff(landed_on, date_day) AS age_days"))
         .agg(

@@ -3,7 +3,8 @@ WITH cells AS (
            unnest(['brand', 'product_line', 'region', 'campaign_start_date', 'campaign_end_date',
                    'budget_usd']) AS attribute,
            unnest([brand, product_line, region, campaign_start_date::VARCHAR,
-                   campaign_end_date::VARCHAR, budget_usd::VARCHAR::DECIMAL(28, 2)::VARCHAR]) AS text
+                   campaign_end_date::VARCHAR,
+                   budget_usd::VARCHAR::DECIMAL(28, 2)::VARCHAR]) AS text
     FROM campaign_metadata
     WHERE campaign_id IS NOT NULL
 )

@@ -51,7 +51,7 @@ def enforce_latest_volumes(anomalies: DataFrame) -> None:
         .collect()
     )
     if unusual:
-        raise QualityError([f"{name} is {status} on {day}" for name, day, status in sorted(unusual)])
+        raise QualityError(sorted(f"{name} is {status} on {day}" for name, day, status in unusual))
 
 
 def missing_visit_days(visits: DataFrame) -> DataFrame:

@@ -66,11 +66,12 @@ def utc_aligned_spend(meta_raw: DataFrame, fx_rates: DataFrame) -> DataFrame:
     A row without a time stamp stays on its reported day.
     """
     spend = "zeroifnull(spend_usd)"
+    either_day = "if(utc = reported, array(utc), array(utc, reported))"
     return (
         identified(staging.meta_ads(meta_raw, fx_rates, keep=["timestamp_pst"]))
         .withColumnRenamed("date_day", "reported")
         .withColumn("utc", F.coalesce(utc_day("timestamp_pst", META_TIME_ZONE), "reported"))
-        .selectExpr("*", "explode(if(utc = reported, array(utc), array(utc, reported))) AS date_day")
+        .selectExpr("*", f"explode({either_day}) AS date_day")
         .groupBy("campaign_id", "date_day")
         .agg(
             sum_dollars(f"if(date_day = reported, {spend}, 0)").alias("reported_spend_usd"),

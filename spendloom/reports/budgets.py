@@ -67,7 +67,9 @@ def pacing(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
-def runway(fact: DataFrame, campaigns: DataFrame, day: date | None, burn_days: int = 7) -> DataFrame:
+def runway(
+    fact: DataFrame, campaigns: DataFrame, day: date | None, burn_days: int = 7
+) -> DataFrame:
     """Where campaigns are heading if they go on spending as in the ``burn_days`` up to ``day``.
 
     Covers budgeted campaigns whose flight includes that day. ``runs_out_on`` is the first later

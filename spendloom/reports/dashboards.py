@@ -61,11 +61,12 @@ def cpa_change_breakdown(wide: DataFrame, attribute: str) -> DataFrame:
         "* EXCEPT (month_start)",
         "stack(2, month_start, 1, add_months(month_start, 1), -1) AS (month_start, side)",
     )
+    rate_effect = "if(count(cpa_usd) = 2, sum(side * cpa_usd) * avg(share), 0)"
     return (
         sides.groupBy("month_start", attribute)
         .agg(
             F.expr("sum(side * part) AS cpa_change_usd"),
-            F.expr("if(count(cpa_usd) = 2, sum(side * cpa_usd) * avg(share), 0) AS rate_effect_usd"),
+            F.expr(f"{rate_effect} AS rate_effect_usd"),
             F.expr("bit_or(if(side = 1, 1, 2)) AS sides"),
         )
         .withColumn("sides", F.bit_or("sides").over(month))

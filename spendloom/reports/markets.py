@@ -16,13 +16,14 @@ from spendloom.storage.scratch import scratch_table
 
 def spend_visit_correlation(spend_vs_visits: DataFrame) -> DataFrame:
     """Per region: how weekly spend and visits correlate, and the weekly drift of their ratio."""
+    time_in_weeks = "unix_date(week_start) / 7"
     return (
         spend_vs_visits.where("weekly_spend_usd IS NOT NULL AND weekly_visits IS NOT NULL")
         .groupBy("region")
         .agg(
             F.expr("count(*) AS weeks"),
             correlation("weekly_visits", "weekly_spend_usd").alias("correlation"),
-            slope("spend_per_visit_usd", "unix_date(week_start) / 7").alias("spend_per_visit_trend"),
+            slope("spend_per_visit_usd", time_in_weeks).alias("spend_per_visit_trend"),
         )
     )
 

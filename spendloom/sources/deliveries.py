@@ -27,7 +27,8 @@ class Deliveries:
         """The rows that landed after their platform's mark, if it has one."""
 
         def newer(platform: str, rows: DataFrame) -> DataFrame:
-            return rows.where(f"landed_on > DATE '{marks[platform]}'") if platform in marks else rows
+            mark = marks.get(platform)
+            return rows.where(f"landed_on > DATE '{mark}'") if mark else rows
 
         return Deliveries(newer("meta", self.meta), newer("google", self.google))
 

@@ -83,8 +83,8 @@ def _ordinary(kind: DataType, patterns: Patterns) -> str:
         return rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}'
     if kind == TEXT:
         return _STRING
-    quoted = f'"{patterns[kind]}"'
-    return any_of(_NO_LEADING_ZERO + patterns[kind], quoted) if kind in (INTEGER, NUMBER) else quoted
+    bare, quoted = _NO_LEADING_ZERO + patterns[kind], f'"{patterns[kind]}"'
+    return any_of(bare, quoted) if kind in (INTEGER, NUMBER) else quoted
 
 
 def _parse_marked(line: Column, object_type: str) -> Column:

@@ -61,5 +61,7 @@ def ingest_report(spark: SparkSession, folder: str) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, loaded, dead)
         .groupBy("file_id", "feed")
-        .agg(F.expr("count_if(loaded) AS loaded_lines"), F.expr("count_if(NOT loaded) AS bad_lines"))
+        .agg(
+            F.expr("count_if(loaded) AS loaded_lines"), F.expr("count_if(NOT loaded) AS bad_lines")
+        )
     )

@@ -77,7 +77,8 @@ def ad_delivery_runs(meta: DataFrame) -> LiveTable:
     )
 
     def join_runs(runs: DataFrame) -> DataFrame:
-        starts = runs.groupBy(*ad, "run_start").agg(F.max("run_end").alias("run_end"), *totals(*sums))
+        last_day = F.max("run_end").alias("run_end")
+        starts = runs.groupBy(*ad, "run_start").agg(last_day, *totals(*sums))
         return merge_intervals(starts, ad, "run_start", "run_end", sums)
 
     return Folded(single_days, ad, join_runs)

@@ -7,7 +7,9 @@ from spendloom.quality import checks, volumes
 from spendloom.sources.seeds import default_seeds, validate_seed
 from tests.support import day, frame, raw_frames
 
-FACT = "ad_performance_sk STRING, date_day DATE, platform STRING, campaign_id LONG, spend_usd DOUBLE"
+FACT = """
+ad_performance_sk STRING, date_day DATE, platform STRING, campaign_id LONG, spend_usd DOUBLE
+"""
 
 
 def violations(spark, fact_rows=(), listed=(), google_rows=()) -> dict[str, int]:

@@ -1,9 +1,11 @@
 """The command line from extract files to answers, as a scheduler would call it."""
 
 import json
+from pathlib import Path
 
 import pytest
 
+from spendloom.catalog import QUERIES
 from spendloom.cli import main
 from spendloom.streaming.ingest import ingest_report
 from spendloom.streaming.live_tables import read_live_table
@@ -94,3 +96,8 @@ def test_streams_catch_up_and_stop(spark, call, tmp_path):
 
 def test_list_describes_the_queries(call):
     assert "Blended cost per acquisition by month." in call("list")
+
+
+def test_every_query_is_documented():
+    page = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert [name for name in QUERIES if f"`{name}`" not in page] == []

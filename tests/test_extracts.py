@@ -19,7 +19,7 @@ from tests.support import assert_same_rows, frame, raw_frames, tuples, write_ext
 AWKWARD_TEXTS = [
     *("a\nb", "a\r\nb", "a\rb", "\n", "\r", "\r\n", "end\r", " ", " both ", "\t", "a\tb"),
     *('"', '""', '"a"', 'a"', '"a', ' "a" ', ",", '","', "\\", 'a\\"', "\\n", "\\N", "'"),
-    *("#note", "null", "NULL", "﻿mark", "a\x00b", "\x00", " ", "\x85", "😀", "x" * 70_000),
+    *("#note", "null", "NULL", "\ufeffmark", "a\x00b", "\x00", "\u2028", "\x85", "😀", "x" * 70_000),
 ]
 
 
@@ -29,7 +29,8 @@ def test_odd_tables_survive_export_and_load(spark, odd, tmp_path):
     for feed in FEEDS:
         original = open_tables(spark, odd)[feed.table]
         assert run[feed.table].dtypes == original.dtypes
-        assert_same_rows(run[feed.table], original if feed.is_nested else original.replace("", None))
+        expected = original if feed.is_nested else original.replace("", None)
+        assert_same_rows(run[feed.table], expected)
 
 
 @pytest.mark.parametrize(("feed", "column"), [(METADATA, "brand"), (GOOGLE, "campaign_name")])

@@ -82,7 +82,8 @@ def test_readers_keep_the_last_run_that_passed(spark, warehouse):
     assert warehouse.live().run_id == "good"
     assert_live_spend(warehouse, {0: 1.0})
     steps = warehouse.history().where("run_id = 'bad'").collect()
-    assert [(s.step, s.succeeded) for s in steps] == [("test", False), ("build", True), ("load", True)]
+    outcomes = [(step.step, step.succeeded) for step in steps]
+    assert outcomes == [("test", False), ("build", True), ("load", True)]
     assert "fact_in_dimension" in steps[0].error
 
 

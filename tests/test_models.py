@@ -110,7 +110,8 @@ def test_reallocation_equals_the_optimum_found_by_bisection(spark, folder):
             price = np.sqrt(low * high)
             proposed = np.clip(won**2 / (4 * price**2 * spend), spend / 2, 2 * spend)
             low, high = (price, high) if proposed.sum() > spend.sum() else (low, price)
-        expected += [(*row, *new) for row, *new in zip(own, proposed, won * (proposed / spend) ** 0.5)]
+        brought = won * np.sqrt(proposed / spend)
+        expected += [(*row, *new) for row, *new in zip(own, proposed, brought)]
     assert_same_rows(queries.budget_reallocation(spark, folder), expected, tolerance=1e-9)
 
 
@@ -231,13 +232,15 @@ def test_expected_conversions_beat_one_rate_without_seeing_the_test_days(spark,
 
 def test_overrun_risk_covers_the_campaigns_that_ended_recently(spark, folder):
     found = queries.budget_overrun_risk(spark, folder).collect()
-    assert_same_rows([row[:3] for row in found], defined_rows(folder, "exact_fact", RECENT_OUTCOMES))
+    expected = defined_rows(folder, "exact_fact", RECENT_OUTCOMES)
+    assert_same_rows([row[:3] for row in found], expected)
     assert all(0 <= row.risk <= 1 for row in found)
 
 
 def test_overrun_risk_ranks_held_out_overruns_first(spark):
     found = queries.budget_overrun_risk(spark, sample_folder("sf0.1")).collect()
-    over, within = ([row.risk for row in found if row.over_budget is each] for each in (True, False))
+    over = [row.risk for row in found if row.over_budget]
+    within = [row.risk for row in found if not row.over_budget]
     assert min(len(over), len(within)) >= 30
     assert np.greater.outer(over, within).mean() > 0.8
 

@@ -41,7 +41,7 @@ def test_lookup_spreads_a_hot_key(spark, hot_key):
 
 @pytest.mark.parametrize("spread_by", [(), ("id",)])
 def test_join_all_matches_spreads_a_hot_key_and_keeps_unmatched_rows_once(spark, spread_by):
-    rows = frame(spark, "key BIGINT, label STRING", [(7, "a"), (7, "b"), (1, ""), (3, ""), (None, "")])
+    rows = frame(spark, "key BIGINT, label STRING", zip([7, 7, 1, 3, None], "abcde"))
     matches = crowded(spark, "7")
     with settings(spark, SHUFFLED_JOINS):
         joined = joins.join_all_matches(rows, matches, "key", spread_by)
@@ -57,8 +57,8 @@ def test_broadcast_size_counts_text_and_repeats(spark):
 
 
 def test_latest_value_ranks_nulls_last(spark):
-    rows = [(1, "old", day(0)), (1, "a", day(1)), (1, "b", day(1)), (1, None, day(1)), (1, "z", None)]
-    rows += [(2, "named", day(0)), (2, None, day(1)), (3, "undated", None)]
+    rows = [(1, "old", day(0)), (1, "a", day(1)), (1, "b", day(1)), (1, None, day(1))]
+    rows += [(1, "z", None), (2, "named", day(0)), (2, None, day(1)), (3, "undated", None)]
     found = latest_value(frame(spark, "id INT, name STRING, at DATE", rows), "id", "name", "at")
     assert_same_rows(found, [(1, day(1), "b"), (2, day(1), None), (3, None, "undated")])
 
