@@ -61,7 +61,7 @@ def expected_conversions_model(spark: SparkSession, folder: str) -> DataFrame:
 def budget_overrun_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Recent campaigns' chance of ending over budget, judged from their first week."""
     star = Star.open(spark, folder)
-    return overrun.overrun_risk(star.ad_days, star.campaigns)
+    return overrun.overrun_risk(star.ad_days, star.listings)
 
 
 def campaign_segments(spark: SparkSession, folder: str) -> DataFrame:

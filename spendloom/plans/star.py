@@ -55,6 +55,11 @@ class Star:
         names = staging.name_candidates(*(self.tables[name] for name in _AD_TABLES))
         return marts.campaign_dimension(self.campaigns, names)
 
+    @cached_property
+    def listings(self) -> DataFrame:
+        """The dimension for readers that need only the sheet's own columns."""
+        return self.dimension if "dim_campaign" in self._stored else self.campaigns
+
     @cached_property
     def ad_fact(self) -> DataFrame:
         if self._has_fact:
@@ -93,7 +98,7 @@ class Star:
         if "mart_campaign_performance" in self._stored:
             return self.wide
         is_derived = not {"campaign_name", "has_budget"}.isdisjoint(columns)
-        sheet = self.dimension if is_derived or "dim_campaign" in self._stored else self.campaigns
+        sheet = self.dimension if is_derived else self.listings
         rows = self.ad_days if "date_day" in columns else self.ad_rows
         return marts.wide_totals(rows, sheet, columns)
 

@@ -87,19 +87,19 @@ def spend_carryover(spark: SparkSession, folder: str) -> DataFrame:
 def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     """Each campaign's cumulative spend against its budget and an even plan, day by day."""
     star = Star.open(spark, folder)
-    return budgets.pacing(star.ad_days, star.campaigns)
+    return budgets.pacing(star.ad_days, star.listings)
 
 
 def budget_runway(spark: SparkSession, folder: str) -> DataFrame:
     """Running campaigns' projected spend, and the day their budget runs out at the present rate."""
     star = Star.open(spark, folder)
-    return budgets.runway(star.ad_rows, star.campaigns, star.last_ad_day())
+    return budgets.runway(star.ad_rows, star.listings, star.last_ad_day())
 
 
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:
     """Whether overspends vanish if budgets are per platform or per month."""
     star = Star.open(spark, folder)
-    return budgets.basis_review(star.ad_rows, star.campaigns)
+    return budgets.basis_review(star.ad_rows, star.listings)
 
 
 def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
@@ -110,13 +110,13 @@ def spend_concentration(spark: SparkSession, folder: str) -> DataFrame:
 def out_of_flight_spend(spark: SparkSession, folder: str) -> DataFrame:
     """Money spent before or after a campaign's planned flight."""
     star = Star.open(spark, folder)
-    return flights.out_of_flight_spend(star.ad_days, star.campaigns)
+    return flights.out_of_flight_spend(star.ad_days, star.listings)
 
 
 def dark_campaigns_by_day(spark: SparkSession, folder: str) -> DataFrame:
     """Per day, the campaigns that were scheduled and those that actually spent."""
     star = Star.open(spark, folder)
-    return flights.dark_campaigns(star.ad_days, star.campaigns)
+    return flights.dark_campaigns(star.ad_days, star.listings)
 
 
 def spend_visit_correlation(spark: SparkSession, folder: str) -> DataFrame:
@@ -133,7 +133,7 @@ def visits_by_attribution_window(spark: SparkSession, folder: str) -> DataFrame:
 def national_spend_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """National campaigns' weekly spend split over regions by their share of visits."""
     star = Star.open(spark, folder)
-    return markets.national_allocation(star.ad_rows, star.campaigns, star.visit_fact)
+    return markets.national_allocation(star.ad_rows, star.listings, star.visit_fact)
 
 
 def top_ads_per_campaign(spark: SparkSession, folder: str) -> DataFrame:
