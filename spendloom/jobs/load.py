@@ -60,7 +60,7 @@ def load_lines(
     def load(feed: Feed) -> None:
         report = _rejections(feed)
         run.store(report, feeds.files_of(feeds.bad_lines(lines, [feed])))
-        records = feeds.records_except(lines, feed, run[report.name].select("file_id"))
+        records = feeds.records_of_good_files(lines, feed, run[report.name])
         _store_records(run, feed, records, by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in only])

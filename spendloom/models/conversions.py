@@ -9,13 +9,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.measures import totals
+from spendloom.operators.joins import enrich
 from spendloom.plans.marts import identified
-from spendloom.storage.scratch import checkpoint, scratch_table
+from spendloom.storage.scratch import checkpoint
 
 # The prior of each factor weighs as much as this many conversions.
 PRIOR_CONVERSIONS = 10
 
-_KIND = ["objective", "placement"]
+_KIND = "upper(nvl(objective, '') || '|' || nvl(placement, '')) AS kind"
 
 
 def _lift(actual: str, expected: str) -> str:
@@ -30,31 +31,26 @@ def expected_conversions(meta_raw: DataFrame, test_days: int = 28) -> DataFrame:
     """
     rows = identified(
         meta_raw.where("clicks > 0 AND conversions >= 0").selectExpr(
-            "campaign_id",
-            "report_date AS date_day",
-            *(f"nvl(upper({name}), '') AS {name}" for name in _KIND),
-            "clicks",
-            "conversions",
+            "campaign_id", "report_date AS date_day", _KIND, "clicks", "conversions"
         )
     )
     last_training_day = rows.select(F.date_sub(F.max("date_day"), test_days)).first()[0]
     is_training = F.col("date_day") <= F.lit(last_training_day).cast("date")
     sums = totals("clicks", "conversions")
-    training = checkpoint(rows.where(is_training).groupBy("campaign_id", *_KIND).agg(*sums))
+    training = checkpoint(rows.where(is_training).groupBy("campaign_id", "kind").agg(*sums))
     clicks, conversions = training.agg(*sums).first()
     rate = f"{conversions / clicks if clicks else 0.0!r}D"
 
-    kinds = scratch_table(
-        training.groupBy(*_KIND).agg(F.expr(f"{_lift('conversions', f'clicks * {rate}')} AS lift"))
+    kinds = checkpoint(
+        training.groupBy("kind").agg(F.expr(f"{_lift('conversions', f'clicks * {rate}')} AS lift"))
     )
     campaigns = (
-        training.join(kinds, _KIND)
+        enrich(training, kinds, "kind")
         .groupBy("campaign_id")
         .agg(F.expr(f"{_lift('conversions', f'clicks * {rate} * lift')} AS campaign_lift"))
     )
     return (
-        rows.where(~is_training)
-        .join(kinds, _KIND, "left")
+        enrich(rows.where(~is_training), kinds, "kind")
         .groupBy("campaign_id", "date_day")
         .agg(*sums, F.expr(f"sum(clicks * {rate} * nvl(lift, 1)) AS expected"))
         .join(campaigns, "campaign_id", "left")

@@ -60,6 +60,13 @@ def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
     return rows.join(unique, [key, "_salt"], "left").drop("_salt")
 
 
+def enrich(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """:func:`lookup` in a table that is cheap to read twice; if it is small, no row is moved."""
+    if fits_broadcast(stored):
+        return rows.join(F.broadcast(stored), key, "left")
+    return lookup(rows, stored, key)
+
+
 def join_all_matches(
     rows: DataFrame, matches: DataFrame, key: str, spread_by: Sequence[str] = ()
 ) -> DataFrame:

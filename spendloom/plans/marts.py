@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.dates import month_start, week_start
 from spendloom.functions.measures import MEASURES, totals
-from spendloom.operators.joins import join_all_matches, lookup
+from spendloom.operators.joins import enrich, join_all_matches, lookup
 from spendloom.operators.ranking import latest_value
 from spendloom.plans import staging
 
@@ -79,7 +79,7 @@ def delivered_fact(meta_raw: DataFrame, google_raw: DataFrame, fx_rates: DataFra
 def visit_fact(visits: DataFrame, dma_region_map: DataFrame) -> DataFrame:
     """Every visit row with its market's region, which is null for unmapped markets."""
     regions = dma_region_map.select("dma_code", "region")
-    return visits.join(regions, "dma_code", "left").selectExpr(
+    return enrich(visits, regions, "dma_code").selectExpr(
         "date_day", "dma_code", "dma_name", "region", "attributed_visits", "attribution_window_days"
     )
 

@@ -14,10 +14,10 @@ def name_history(reported: DataFrame) -> DataFrame:
     Of several names on one day the greatest counts. A return to an earlier name starts a new
     version; a pause does not.
     """
-    in_order = Window.partitionBy("platform", "campaign_id").orderBy("valid_from")
+    in_order = Window.partitionBy("campaign_id", "platform").orderBy("valid_from")
     return (
         reported.dropna()
-        .groupBy("platform", "campaign_id", F.col("report_date").alias("valid_from"))
+        .groupBy("campaign_id", F.col("report_date").alias("valid_from"), "platform")
         .agg(F.max("campaign_name").alias("campaign_name"))
         .withColumn("name_before", F.lag("campaign_name").over(in_order))
         .where("campaign_name IS DISTINCT FROM name_before")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.operators.costly import on_all_cores
+from spendloom.operators.joins import enrich
 from spendloom.sources import csv_lines, json_lines, schemas
 
 
@@ -55,14 +56,20 @@ def files_of(bad: DataFrame) -> DataFrame:
     )
 
 
-def records_except(lines: DataFrame, feed: Feed, refused: DataFrame) -> DataFrame:
-    """The feed's typed records, with file and line number, from all lines but those ``refused``.
+def records_of_good_files(lines: DataFrame, feed: Feed, rejected: DataFrame) -> DataFrame:
+    """The feed's typed records with their origin, given the stored list of its bad files."""
+    marks = rejected.selectExpr("file_id", "true AS is_rejected")
+    marked = enrich(_record_lines(lines, feed), marks, "file_id")
+    return _records(marked.where("is_rejected IS NULL"), feed)
 
-    That table names files by ``file_id``, or single lines by ``line_no`` as well. It must cover
-    all of the feed's :func:`bad_lines`.
-    """
-    good = _record_lines(lines, feed).join(refused, refused.columns, "left_anti")
-    records = _line_format(feed).with_values(good, feed.record)
+
+def records_of_good_lines(lines: DataFrame, feed: Feed, bad: DataFrame) -> DataFrame:
+    """The feed's typed records with their origin, given all of its bad lines."""
+    return _records(_record_lines(lines, feed).join(bad, ["file_id", "line_no"], "left_anti"), feed)
+
+
+def _records(good_lines: DataFrame, feed: Feed) -> DataFrame:
+    records = _line_format(feed).with_values(good_lines, feed.record)
     return records.selectExpr("file_id", "line_no", *feed.record.names)
 
 

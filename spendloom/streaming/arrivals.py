@@ -12,6 +12,7 @@ from spendloom.storage.folders import Folder
 from spendloom.storage.layout import parquet_writer
 from spendloom.storage.scratch import scratch_folder
 
+_ROWS_WORTH_A_TASK = 100_000
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
 # State is never evicted, so it is kept on the executors' disks rather than on their heaps.
@@ -51,12 +52,13 @@ def replay(
     def stored(folder: str) -> DataFrame:
         return spark.read.schema(RAW_SCHEMAS[table]).parquet(folder)
 
-    enough_files = 2 * batches - 1
-    if len(stored(path).inputFiles()) <= enough_files:
+    fewest_files = 2 * batches
+    if len(stored(path).inputFiles()) < fewest_files:
         rows = stored(path).selectExpr(*columns)
         path = f"{scratch_folder(spark, 'replay')}/{table}"
-        rows_per_file = math.ceil(rows.count() / enough_files)
-        parquet_writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(path)
+        count, cores = rows.count(), spark.sparkContext.defaultParallelism
+        files = max(fewest_files, min(count // _ROWS_WORTH_A_TASK, batches * cores))
+        parquet_writer(rows).option("maxRecordsPerFile", math.ceil(count / files)).parquet(path)
     return read_arrivals(spark, path, table, math.ceil(len(stored(path).inputFiles()) / batches))
 
 

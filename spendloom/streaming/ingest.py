@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from spendloom.sources.feeds import FEEDS, Feed, bad_lines, records_except
+from spendloom.sources.feeds import FEEDS, Feed, bad_lines, records_of_good_lines
 from spendloom.sources.schemas import flatten_google
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.folders import Folder
@@ -41,7 +41,7 @@ def _store_batch(folder: str, lines: DataFrame, batch_id: int) -> None:
     refused = spark.read.schema("file_id BIGINT, line_no BIGINT").parquet(dead_letters)
 
     def store_good_lines(feed: Feed) -> None:
-        records = records_except(lines, feed, refused)
+        records = records_of_good_lines(lines, feed, refused)
         store(feed.table, flatten_google(records) if feed.is_nested else records)
 
     side_by_side(spark, [partial(store_good_lines, feed) for feed in FEEDS])

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.functions.amounts import as_decimal, micros_to_dollars
+from spendloom.functions.amounts import as_decimal, cents, micros_to_dollars
 from spendloom.functions.dates import week_start
 from spendloom.functions.measures import totals
 from spendloom.plans import answers, marts, staging
@@ -46,17 +46,20 @@ def budget_alerts(
 
     Late rows and credits can move an alert or withdraw it.
     """
-    budgets = campaign_plans(campaigns).where("budget_usd > 0").select("campaign_id", "budget_usd")
-    limit = as_decimal("budget_usd") * F.expr("CAST(threshold_pct AS DECIMAL(5, 0))")
-    has_passed = as_decimal("cumulative_spend_usd") * 100 > limit
-    each_threshold = F.explode(F.lit(list(thresholds)))
+    # Percent times dollars is cents. Whole cents exceed that if they exceed its whole part.
+    limit = F.floor(as_decimal("budget_usd") * F.col("threshold_pct").cast("decimal(5, 0)"))
+    limits = (
+        campaign_plans(campaigns)
+        .where("budget_usd > 0")
+        .withColumn("threshold_pct", F.explode(F.lit(list(thresholds))))
+        .withColumn("limit_cents", limit.cast("bigint"))
+    )
 
     def alerts(fact: DataFrame) -> DataFrame:
         return (
             cumulative_spend(fact)
-            .join(budgets, "campaign_id")
-            .withColumn("threshold_pct", each_threshold)
-            .where(has_passed)
+            .join(limits, "campaign_id")
+            .where(cents("cumulative_spend_usd") > F.col("limit_cents"))
             .groupBy("campaign_id", "threshold_pct", "budget_usd")
             .agg(
                 F.expr("min(date_day) AS crossed_on"),

@@ -49,6 +49,13 @@ def test_join_all_matches_spreads_a_hot_key_and_keeps_unmatched_rows_once(spark,
         assert largest_share(joined) < 0.4
 
 
+@pytest.mark.parametrize("is_small", [True, False])
+def test_enrich_gives_the_plain_join_whatever_the_size(spark, monkeypatch, is_small):
+    monkeypatch.setattr(joins, "fits_broadcast", lambda rows: is_small)
+    rows, table = crowded(spark, "7"), spark.range(9000).selectExpr("id AS key", "-id AS value")
+    assert_same_rows(joins.enrich(rows, table, "key"), rows.join(table, "key", "left"))
+
+
 def test_broadcast_size_counts_text_and_repeats(spark):
     rows = spark.range(1000).selectExpr("repeat('é', 500) AS text")
     assert joins.fits_broadcast(rows, limit=1_100_000)
