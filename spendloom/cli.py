@@ -69,6 +69,8 @@ def _parser() -> ArgumentParser:
     query.add_argument("name", choices=QUERIES, metavar="name")
     query.add_argument("folder", help=_FOLDER_HELP)
     command(commands.sql, _warehouse, _output).add_argument("statement")
+    share = command(commands.share, _warehouse)
+    share.add_argument("--prefix", default="", help="put in front of each schema's name")
     command(commands.history, _warehouse, _output)
     command(commands.unused, _warehouse)
 

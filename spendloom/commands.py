@@ -96,6 +96,11 @@ def sql(spark: SparkSession, args: Namespace) -> None:
     _deliver(spark.sql(args.statement), args)
 
 
+def share(spark: SparkSession, args: Namespace) -> None:
+    """Point the metastore's views <layer>.<table> at the live tables; run it after publishing."""
+    views.share_tables(spark, Warehouse(spark, args.warehouse).live(), args.prefix)
+
+
 def history(spark: SparkSession, args: Namespace) -> None:
     """Show the recorded steps of all runs, newest first."""
     _deliver(Warehouse(spark, args.warehouse).history(), args)

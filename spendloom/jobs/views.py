@@ -4,7 +4,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.jobs.build import MARTS
+from spendloom.jobs.build import AD_FACT, MARTS
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
 from spendloom.sources.seeds import SEED_KEYS
@@ -45,6 +45,26 @@ def register_views(stored: TableSet) -> None:
             define(star).createOrReplaceTempView(view_name(layer, name))
 
 
+def share_tables(spark: SparkSession, stored: TableSet, prefix: str = "") -> None:
+    """Point a lasting view ``<prefix><layer>.<table>`` in the session's catalog at each table.
+
+    Dashboards and other clients of the metastore can then read them without this library.
+    """
+    for name, version in stored.versions.items():
+        # Only the days that deliveries have rewritten hold the fact's landed_on.
+        rows = stored[name].drop("landed_on") if name == AD_FACT.name else stored[name]
+        schema = f"`{prefix}{version.layer}`"
+        # A daily table without rows has no file from which Spark could learn its columns.
+        has_files = bool(rows.inputFiles())
+        columns = ", ".join(
+            f"CAST({column if has_files else 'NULL'} AS {kind}) AS {column}"
+            for column, kind in rows.dtypes
+        )
+        source = f"FROM parquet.`{stored.path(name)}`" if has_files else "WHERE false"
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
+        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} {source}")
+
+
 def inventory(spark: SparkSession) -> DataFrame:
     """The row count of every public relation, each read through its registered view."""
     counts = (

@@ -18,6 +18,8 @@ DEFAULTS = {
     # Splitting a hot join key is worth an extra shuffle further on.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # Jobs and batches repeat the same stages; the default of 100 would compile them over and over.
+    "spark.sql.codegen.cache.maxEntries": "5000",
     # Recording the Python call site costs milliseconds for every column expression.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

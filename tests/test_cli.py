@@ -75,6 +75,9 @@ def test_deliveries_and_a_rate_correction_reach_the_answers(spark, call, landing
     call("apply-deliveries", warehouse, more)
     call("query", "cpa_by_month", warehouse, "--output", output)
     assert spark.read.parquet(str(output)).first().total_spend_usd == 50 + 27 + 3
+    call("share", warehouse)
+    assert tuples(spark.sql("SELECT sum(spend_usd) FROM marts.fct_ad_performance_daily")) == [(80,)]
+    assert spark.table("quarantine.set_aside_meta_rows").isEmpty()
 
 
 def test_refresh_reports_rejected_files(call, odd, tmp_path):
