@@ -78,7 +78,9 @@ def platform_contributions(days: DataFrame) -> DataFrame:
     lower. A platform whose spend never varies cannot be measured: it gets no share and no shape.
     Regions with fewer than eight measured weeks give no rows.
     """
-    fitted = days.groupBy("region").applyInPandas(_fit_region, RESULT_SCHEMA)
+    # A region is few bytes but much work, so regions are spread by hand.
+    spread = days.repartition(days.sparkSession.sparkContext.defaultParallelism, "region")
+    fitted = spread.groupBy("region").applyInPandas(_fit_region, RESULT_SCHEMA)
     return fitted.selectExpr("*", "try_divide(spend_usd, contributed_visits) AS cost_per_visit_usd")
 
 

@@ -13,7 +13,7 @@ def with_column_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
-def on_all_cores(scanned: DataFrame) -> DataFrame:
-    """Spread rows that come from fewer file splits than there are cores; more are left alone."""
+def on_all_cores(scanned: DataFrame, *key: str) -> DataFrame:
+    """Spread rows by their unique key if they come from fewer file splits than there are cores."""
     cores = scanned.sparkSession.sparkContext.defaultParallelism
-    return scanned.hint("rebalance") if scanned.rdd.getNumPartitions() < cores else scanned
+    return scanned.hint("rebalance", *key) if scanned.rdd.getNumPartitions() < cores else scanned

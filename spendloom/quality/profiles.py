@@ -6,7 +6,7 @@ from pyspark.sql.types import StructType
 
 from spendloom.operators.costly import on_all_cores
 from spendloom.sources import json_lines
-from spendloom.sources.feeds import GOOGLE, Feed
+from spendloom.sources.feeds import GOOGLE, LINE_KEY, Feed
 
 
 def column_profile(name: str, rows: DataFrame) -> DataFrame:
@@ -53,9 +53,9 @@ def _member_paths(schema: StructType) -> list[str]:
 
 def json_drift(lines: DataFrame, feed: Feed = GOOGLE) -> DataFrame:
     """Every member and JSON type seen in the feed's landed lines, and whether it is declared."""
-    own = lines.where(F.col("feed") == feed.name).select("file_id", "line_text")
+    own = lines.where(F.col("feed") == feed.name).select(*LINE_KEY, "line_text")
     return (
-        json_lines.members(on_all_cores(own))
+        json_lines.members(on_all_cores(own, *LINE_KEY))
         .groupBy("member_path", "json_type")
         .agg(F.expr("count(*) AS line_count"), F.expr("count(DISTINCT file_id) AS file_count"))
         .withColumn("declared", F.col("member_path").isin(_member_paths(feed.record)))

@@ -1,4 +1,4 @@
-"""The Spark session that the command line runs on.
+"""The Spark session that the command line runs on, and settings that yield to the user's own.
 
 Results do not depend on these settings, so the library also works on a session made elsewhere.
 """
@@ -8,15 +8,9 @@ from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-DEFAULTS = {
+AT_STARTUP = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
-    "spark.sql.session.timeZone": "UTC",
-    # An overflow or a bad cast stops the job instead of turning into a wrong figure.
-    "spark.sql.ansi.enabled": "true",
-    "spark.sql.adaptive.enabled": "true",
-    # Splitting a hot join key is worth an extra shuffle further on.
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Jobs and batches repeat the same stages; the default of 100 would compile them over and over.
     "spark.sql.codegen.cache.maxEntries": "5000",
@@ -24,17 +18,22 @@ DEFAULTS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # An overflow or a bad cast stops the job instead of turning into a wrong figure.
+    "spark.sql.ansi.enabled": "true",
+    # Splitting a hot join key is worth an extra shuffle further on.
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+}
+
 
 def open_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session; without ``master`` the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("spendloom").config(map={**DEFAULTS, **(settings or {})})
-    if master:
-        builder = builder.master(master)
-    spark = builder.getOrCreate()
-    for name, value in _unset(spark, sized_to_machine(spark)).items():
-        spark.conf.set(name, value)
+    builder = SparkSession.builder.appName("spendloom").config(map=AT_STARTUP | (settings or {}))
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    _apply_unset(spark, DEFAULTS | sized_to_machine(spark))
     return spark
 
 
@@ -52,9 +51,7 @@ def sized_to_machine(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the enclosed block, those settings that the session leaves at their default."""
-    applied = _unset(spark, settings)
-    for name, value in applied.items():
-        spark.conf.set(name, value)
+    applied = _apply_unset(spark, settings)
     try:
         yield
     finally:
@@ -62,5 +59,8 @@ def unless_configured(spark: SparkSession, settings: Mapping[str, str]) -> Itera
             spark.conf.unset(name)
 
 
-def _unset(spark: SparkSession, settings: Mapping[str, str]) -> dict[str, str]:
-    return {name: value for name, value in settings.items() if spark.conf.get(name, None) is None}
+def _apply_unset(spark: SparkSession, settings: Mapping[str, str]) -> list[str]:
+    unset = [name for name in settings if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, settings[name])
+    return unset

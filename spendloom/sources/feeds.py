@@ -34,7 +34,8 @@ VISITS = Feed("visits", "store_visits", "csv", schemas.STORE_VISITS)
 METADATA = Feed("metadata", "campaign_metadata", "csv", schemas.CAMPAIGN_METADATA)
 FEEDS = (META, GOOGLE, VISITS, METADATA)
 
-BAD_LINE_COLUMNS = ("file_id", "line_no", "feed", "file_name", "reason", "line_text")
+LINE_KEY = ["file_id", "line_no"]
+BAD_LINE_COLUMNS = (*LINE_KEY, "feed", "file_name", "reason", "line_text")
 FILE_REPORT = "feed STRING, file_id LONG, file_name STRING, bad_lines LONG, first_bad_line LONG"
 
 
@@ -65,12 +66,12 @@ def records_of_good_files(lines: DataFrame, feed: Feed, rejected: DataFrame) ->
 
 def records_of_good_lines(lines: DataFrame, feed: Feed, bad: DataFrame) -> DataFrame:
     """The feed's typed records with their origin, given all of its bad lines."""
-    return _records(_record_lines(lines, feed).join(bad, ["file_id", "line_no"], "left_anti"), feed)
+    return _records(_record_lines(lines, feed).join(bad, LINE_KEY, "left_anti"), feed)
 
 
 def _records(good_lines: DataFrame, feed: Feed) -> DataFrame:
     records = _line_format(feed).with_values(good_lines, feed.record)
-    return records.selectExpr("file_id", "line_no", *feed.record.names)
+    return records.selectExpr(*LINE_KEY, *feed.record.names)
 
 
 def _line_format(feed: Feed) -> ModuleType:
@@ -80,4 +81,4 @@ def _line_format(feed: Feed) -> ModuleType:
 def _record_lines(lines: DataFrame, feed: Feed) -> DataFrame:
     """The feed's lines, without empty ones and the header of each CSV file."""
     own = lines.where(f"feed = '{feed.name}' AND line_text != ''")
-    return on_all_cores(own if feed.is_nested else own.where("line_no != 1"))
+    return on_all_cores(own if feed.is_nested else own.where("line_no != 1"), *LINE_KEY)

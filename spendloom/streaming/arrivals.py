@@ -1,6 +1,7 @@
 """Raw tables as streams, arriving in a folder or replayed, and how a job on them is started."""
 
 import math
+import threading
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,6 +13,9 @@ from spendloom.storage.folders import Folder
 from spendloom.storage.layout import parquet_writer
 from spendloom.storage.scratch import scratch_folder
 
+# A stream copies the session's settings as it starts, so two must not start at the same moment.
+_STARTING = threading.Lock()
+
 _ROWS_WORTH_A_TASK = 100_000
 _CLASSES = "org.apache.spark.sql.execution.streaming"
 
@@ -74,5 +78,6 @@ def start_batches(
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     # Every shuffle partition opens a state store; by default that is too many for one machine.
     settings = _STATE_ON_DISK | sized_to_machine(root.spark)
-    with unless_configured(root.spark, settings | (_PLAIN_RENAMES if root.is_on_disk() else {})):
+    settings |= _PLAIN_RENAMES if root.is_on_disk() else {}
+    with _STARTING, unless_configured(root.spark, settings):
         return writer.start(checkpointLocation=(root / "progress").path)

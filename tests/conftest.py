@@ -13,8 +13,6 @@ def spark(tmp_path_factory):
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
         "spark.sql.shuffle.partitions": "3",
-        # The tests are many and tiny, so compiling quickly matters more than compiling well.
-        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
         "spark.driver.memory": "4g",
         # Far from UTC, so that any result that depends on the session's clock goes wrong.
         "spark.sql.session.timeZone": "Pacific/Auckland",

@@ -1,12 +1,18 @@
 """Every query that is also stated in SQL returns exactly what that SQL does."""
 
+from functools import partial
+
 import pytest
 
 from spendloom.catalog import QUERIES
 from spendloom.definitions import statement_files
+from spendloom.storage.concurrency import side_by_side
 from tests.support import assert_same_table, defined
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name in statement_files()])
-def test_query_equals_its_definition(spark, folder, name):
-    assert_same_table(QUERIES[name](spark, folder), defined(folder, name))
+def test_query_equals_its_definition(spark, odd, empty, sample, name):
+    def compare(folder: str) -> None:
+        assert_same_table(QUERIES[name](spark, folder), defined(folder, name))
+
+    side_by_side(spark, [partial(compare, folder) for folder in (odd, empty, sample)])
