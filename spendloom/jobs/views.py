@@ -36,7 +36,10 @@ def view_name(layer: str, relation: str) -> str:
 
 
 def register_views(stored: TableSet) -> None:
-    """Make each relation of a built warehouse a view ``<layer>_<relation>`` of the session."""
+    """Make each relation of a built warehouse a view ``<layer>_<relation>`` of the session.
+
+    A session shows one warehouse at a time: these views replace those of any other.
+    """
     for name, version in stored.versions.items():
         stored[name].createOrReplaceTempView(view_name(version.layer, name))
     star = Star(stored)

@@ -50,7 +50,7 @@ def segment_campaigns(fact: DataFrame, segments: int = 5) -> DataFrame:
     its meaning from one run to the next.
     """
     campaigns = checkpoint(spend_shares(fact))
-    if campaigns.isEmpty():
+    if len(campaigns.select(*SHARES).distinct().take(2)) < 2:
         return campaigns.withColumn("segment", F.lit(0))
     points = campaigns.select(array_to_vector(F.array(*SHARES)).alias("features"))
     model = KMeans(k=segments, seed=1, maxIter=200, tol=1e-3).fit(points)

@@ -257,6 +257,13 @@ def test_segments_are_a_tight_clustering_of_the_exact_shares(spark, folder):
         assert distances.min(axis=1).sum() < 0.5 * points.var(axis=0).sum() * len(points)
 
 
+def test_campaigns_that_are_all_alike_form_one_segment(spark, tmp_path):
+    days = [{"report_date": day(offset), "spend_usd": 1.0} for offset in range(14)]
+    rows = [{**row, "campaign_id": campaign} for row in days for campaign in (1, 2)]
+    found = queries.campaign_segments(spark, write_raw(tmp_path, meta_ads_daily=rows))
+    assert_same_rows(found, [(campaign, 1.0, 2 / 7, 0.5, 0) for campaign in (1, 2)])
+
+
 def test_marketing_mix_recovers_a_planted_response(spark):
     random, length = np.random.default_rng(1), 210
     meta, google = random.gamma(2, 500, size=(2, length // 5)).repeat(5, axis=1)
