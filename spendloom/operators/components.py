@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.storage.scratch import checkpoint
+from spendloom.storage.scratch import checkpoint, scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -14,11 +14,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
     shape, so even a long chain needs only logarithmically many passes. Choosing that neighbour
     is an aggregate that combines before the shuffle, so hubs are harmless.
     """
-    merges = []
-    edges = checkpoint(_simple(edges))
+    # Edges are kept as tables. A checkpoint would inherit the product of its joins' size
+    # estimates, and after a dozen passes planning would take minutes just to multiply them.
+    edges, merges = scratch_table(_simple(edges)), []
     while not merges or not edges.isEmpty():
-        merges.append(checkpoint(_leaders(edges, seed=len(merges))))
-        edges = checkpoint(_simple(_renamed(_renamed(edges, "a", merges[-1]), "b", merges[-1])))
+        merge = checkpoint(_leaders(edges, seed=len(merges)))
+        edges = scratch_table(_simple(_renamed(_renamed(edges, "a", merge), "b", merge)))
+        merges.append(merge)
     components = merges.pop()
     for merge in reversed(merges):
         components = _renamed(merge, "component", components)

@@ -117,7 +117,9 @@ def test_decayed_total_holds_over_decades(spark):
 
 def test_components_of_a_long_chain_a_hub_and_a_pair(spark):
     chain = Random(1).sample(range(300), 300)
-    edges = [*pairwise(chain), *((1000, leaf) for leaf in range(1001, 1400)), (-1, -2), (-2, -1)]
-    found = connected_components(frame(spark, "a BIGINT, b BIGINT", [*edges, (5000, 5000)]))
+    edges = frame(spark, "a BIGINT, b BIGINT", [*pairwise(chain), (-1, -2), (-2, -1), (500, 500)])
+    hub = spark.range(1001, 201_000).selectExpr("1000L AS a", "id AS b")
+    found = connected_components(edges.union(hub))
     spans = found.groupBy("component").agg(F.min("node"), F.max("node"), F.count("*"))
-    assert_same_rows(spans.drop("component"), [(0, 299, 300), (1000, 1399, 400), (-2, -1, 2)])
+    expected = [(0, 299, 300), (1000, 200_999, 200_000), (-2, -1, 2)]
+    assert_same_rows(spans.drop("component"), expected)
