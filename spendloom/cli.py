@@ -1,4 +1,4 @@
-"""The command line. It exits with status 1, naming the checks, if data fails a quality gate."""
+"""The command line. Its exit status is 1 if data fails a quality gate, 2 if it was misused."""
 
 import sys
 from argparse import ArgumentParser
@@ -9,6 +9,7 @@ from spendloom import commands
 from spendloom.catalog import QUERIES
 from spendloom.quality.checks import QualityError
 from spendloom.session import open_session
+from spendloom.storage.warehouse import MissingTable
 from spendloom.streaming.jobs import STREAM_JOBS
 
 _FOLDER_HELP = "a warehouse, or a folder of raw tables named <table>.parquet"
@@ -23,9 +24,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 0
     try:
         args.action(open_session(args.master), args)
-    except QualityError as failure:
+    except (QualityError, MissingTable) as failure:
         print(failure, file=sys.stderr)
-        return 1
+        return 1 if isinstance(failure, QualityError) else 2
     return 0
 
 
@@ -49,7 +50,7 @@ def _parser() -> ArgumentParser:
 
     command(commands.deploy, _warehouse, _inputs)
     command(commands.refresh, _warehouse, _inputs)
-    gated = command(commands.gated_run, _warehouse, _inputs)
+    gated = command(commands.gated_run, _warehouse, _inputs, _volumes)
     gated.add_argument("--all-checks", action="store_true", help="gate on all six, not just two")
     command(commands.publish_sound, _warehouse)
 
@@ -61,9 +62,7 @@ def _parser() -> ArgumentParser:
     reprocess.add_argument("first_day", type=date.fromisoformat)
     reprocess.add_argument("last_day", type=date.fromisoformat)
 
-    check = command(commands.check)
-    check.add_argument("folder", help=_FOLDER_HELP)
-    check.add_argument("--volumes", action="store_true", help="also check the latest row counts")
+    command(commands.check, _volumes).add_argument("folder", help=_FOLDER_HELP)
 
     query = command(commands.query, _output)
     query.add_argument("name", choices=QUERIES, metavar="name")
@@ -103,6 +102,10 @@ def _inputs(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="name the run; give a stopped run's id to resume it")
 
 
+def _volumes(parser: ArgumentParser) -> None:
+    parser.add_argument("--volumes", action="store_true", help="also check the latest row counts")
+
+
 def _output(parser: ArgumentParser) -> None:
     parser.add_argument("--rows", type=int, default=commands.ROWS_SHOWN, help="rows to print")
     parser.add_argument("--output", help="write all rows as Parquet to this new folder instead")

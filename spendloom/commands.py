@@ -39,6 +39,8 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 def gated_run(spark: SparkSession, args: Namespace) -> None:
     """Load, build and test; the new tables go live only if the checks pass."""
     gate = checks.ALL_CHECKS if args.all_checks else checks.STRUCTURAL_CHECKS
+    if args.volumes:
+        gate = (*gate, volumes.DAILY_VOLUME)
     outcome = runs.gated_run(*_run_inputs(spark, args), gate=gate)
     _report_rejected_files(outcome.run)
     checks.enforce(outcome.results)

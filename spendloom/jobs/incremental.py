@@ -39,7 +39,7 @@ def apply_deliveries(
     applied delivery only afterwards. So a job that is stopped anywhere can simply be run again.
     """
     live = warehouse.live()
-    fact = live.versions[AD_FACT.name]
+    fact = live.version(AD_FACT.name)
     pending = deliveries.after(fact.notes)
     marks = {**fact.notes, **pending.marks()}
     if marks == fact.notes:
@@ -96,7 +96,7 @@ def reprocess_days(warehouse: Warehouse, first_day: date, last_day: date) -> Rel
         stored_days = AD_FACT.days(warehouse.spark, live.path(AD_FACT.name))
         covered = {day for day in stored_days if first_day <= day <= last_day}
         _replace_days(live, rebuilt, emptied=sorted(covered - set(_days(rebuilt, "date_day"))))
-    fact = live.versions[AD_FACT.name]
+    fact = live.version(AD_FACT.name)
     day_before = (first_day - timedelta(days=1)).isoformat()
     rewound = {platform: min(mark, day_before) for platform, mark in fact.notes.items()}
     return warehouse.publish(run.run_id, {AD_FACT.name: fact.edited(notes=rewound)})

@@ -36,7 +36,7 @@ def merge_names(warehouse: Warehouse, deliveries: Deliveries) -> Release:
     in turn by that rule picks the greatest (date, delivery, name), so a backlog takes one pass.
     """
     live = warehouse.live()
-    applied = live.versions[CAMPAIGN_NAMES.name].notes
+    applied = live.version(CAMPAIGN_NAMES.name).notes
     pending = deliveries.after(applied)
     marks = pending.marks()
     if not marks:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.operators.timelines import carry_forward
-from spendloom.quality.checks import QualityError
+from spendloom.quality.checks import Check, QualityError
 from spendloom.sources.tables import Tables
 
 DAILY_TABLES = ("meta_ads_daily", "google_ads_daily", "store_visits")
@@ -42,14 +42,26 @@ def row_count_anomalies(
     )
 
 
-def enforce_latest_volumes(anomalies: DataFrame) -> None:
-    """Raise :class:`QualityError` if the latest date of any table is low or high."""
-    unusual = (
+def _unusual_latest_days(anomalies: DataFrame) -> DataFrame:
+    return (
         anomalies.groupBy("table_name")
         .agg(F.expr("max(date_day) AS date_day"), F.expr("max_by(status, date_day) AS status"))
         .where("status IN ('low', 'high')")
-        .collect()
     )
+
+
+# An optional seventh check, with which a gated run refuses a cut-short or doubled export.
+DAILY_VOLUME = Check(
+    7,
+    "daily_volume",
+    lambda star: _unusual_latest_days(row_count_anomalies(star.tables)),
+    "count(*)",
+)
+
+
+def enforce_latest_volumes(anomalies: DataFrame) -> None:
+    """Raise :class:`QualityError` if the latest date of any table is low or high."""
+    unusual = _unusual_latest_days(anomalies).collect()
     if unusual:
         raise QualityError(sorted(f"{name} is {status} on {day}" for name, day, status in unusual))
 

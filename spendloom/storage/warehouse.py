@@ -30,6 +30,13 @@ STEP_SCHEMA = (
 )
 
 
+class MissingTable(KeyError):
+    """The warehouse does not hold a table that a job or query needs."""
+
+    def __str__(self) -> str:
+        return f"the warehouse has no table {self.args[0]}"
+
+
 @dataclass(frozen=True)
 class Version:
     """One completely written copy of a table.
@@ -56,12 +63,17 @@ class TableSet(Mapping[str, DataFrame]):
         self._opened: dict[str, DataFrame] = {}
         self.versions = versions
 
+    def version(self, name: str) -> Version:
+        if name not in self.versions:
+            raise MissingTable(name)
+        return self.versions[name]
+
     def path(self, name: str) -> str:
-        return (self._root / self.versions[name].location).path
+        return (self._root / self.version(name).location).path
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            schema = StructType.fromJson(self.versions[name].schema)
+            schema = StructType.fromJson(self.version(name).schema)
             with suiting_day_folders(self._root.spark):
                 stored = self._root.spark.read.schema(schema).parquet(self.path(name))
             self._opened[name] = stored.selectExpr(*schema.names)

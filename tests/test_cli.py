@@ -80,6 +80,14 @@ def test_deliveries_and_a_rate_correction_reach_the_answers(spark, call, landing
     assert spark.table("quarantine.set_aside_meta_rows").isEmpty()
 
 
+def test_a_doubled_export_is_kept_from_readers_on_request(call, landing):
+    days = "".join(f"{day(offset)},501,New York,40,7\n" for offset in (*range(8), 7))
+    (landing / "store_visits.csv").write_text("header\n" + days)
+    printed = call("gated-run", landing / "warehouse", "--extracts", landing, "--volumes", status=1)
+    assert printed == "data quality checks failed: daily_volume\n"
+    assert "has no table" in call("sql", landing / "warehouse", "SELECT 1", status=2)
+
+
 def test_refresh_reports_rejected_files(call, odd, tmp_path):
     assert "files were rejected" in call("refresh", tmp_path, "--lines", odd, "--seeds", odd)
 
