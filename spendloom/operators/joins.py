@@ -83,7 +83,10 @@ def join_all_matches(
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that agree with some row of ``keys`` on all its columns, nulls being equal."""
+    """The rows that agree with some row of ``keys`` on all its columns, nulls being equal.
+
+    ``keys`` must be cheap to read twice; if they are few, no row is moved.
+    """
     wanted = keys.selectExpr(*(f"{name} AS _wanted_{name}" for name in keys.columns))
-    agree = " AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns)
-    return rows.join(wanted, F.expr(agree), "left_semi")
+    agree = F.expr(" AND ".join(f"{name} <=> _wanted_{name}" for name in keys.columns))
+    return rows.join(F.broadcast(wanted) if fits_broadcast(keys) else wanted, agree, "left_semi")

@@ -11,15 +11,18 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from spendloom.session import unless_configured
 from spendloom.storage.folders import Folder
 
+_PLAIN_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     """A writer that does not double the files on a local or mounted disk with checksum files.
 
     Parquet carries checksums of its own. Other file systems are not affected.
     """
-    return rows.write.option("fs.file.impl", "org.apache.hadoop.fs.RawLocalFileSystem").option(
-        "fs.file.impl.disable.cache", "true"
-    )
+    return rows.write.options(**_PLAIN_FILES)
 
 
 def suiting_day_folders(spark: SparkSession) -> AbstractContextManager:

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from spendloom.storage.folders import Folder
+from spendloom.storage.scratch import checkpoint
 from spendloom.streaming.arrivals import start_batches
 from spendloom.streaming.upserts import UpsertTable
 
@@ -58,6 +59,10 @@ class LiveTable(ABC):
         """Bring the stored tables up to this batch, which may have been seen before."""
 
 
+def _values_of(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    return checkpoint(rows.select(*columns).distinct())
+
+
 def _store_totals(table: UpsertTable, batch: DataFrame, batch_id: int, key: Sequence[str]) -> None:
     if table.has_batch(batch_id):
         # Spark saves an aggregate's state only when the batch is computed.
@@ -98,7 +103,7 @@ class Derived(LiveTable):
         _store_totals(totals, batch, batch_id, self.key)
         if table.has_batch(batch_id):
             return
-        touched = totals.latest_changes().select(*self.group).distinct() if table.exists else None
+        touched = _values_of(totals.latest_changes(), self.group) if table.exists else None
         rows = self.derive(totals.read(touched, self.partition_by))
         table.upsert(batch_id, rows, self.group, cleared=touched)
 
@@ -121,5 +126,5 @@ class Folded(LiveTable):
         if table.has_batch(batch_id):
             return
         if table.exists:
-            batch = table.read(batch.select(*self.key).distinct()).unionByName(batch)
+            batch = table.read(_values_of(batch, self.key)).unionByName(batch)
         table.upsert(batch_id, self.fold(batch), self.key)
