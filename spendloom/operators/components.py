@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.storage.scratch import checkpoint, scratch_table
+from spendloom.operators.joins import fits_broadcast, lookup
+from spendloom.storage.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -12,18 +13,18 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after one of its nodes. In each pass every node merges into the
     neighbour with the least hash, which shrinks the graph by a constant factor whatever its
     shape, so even a long chain needs only logarithmically many passes. Choosing that neighbour
-    is an aggregate that combines before the shuffle, so hubs are harmless.
+    is an aggregate that combines before the shuffle, and the joins salt hubs and large
+    components. The result is a stored table.
     """
-    # Edges are kept as tables. A checkpoint would inherit the product of its joins' size
+    # Passes are kept as tables. A checkpoint would inherit the product of its joins' size
     # estimates, and after a dozen passes planning would take minutes just to multiply them.
     edges, merges = scratch_table(_simple(edges)), []
     while not merges or not edges.isEmpty():
-        merge = checkpoint(_leaders(edges, seed=len(merges)))
-        edges = scratch_table(_simple(_renamed(_renamed(edges, "a", merge), "b", merge)))
-        merges.append(merge)
+        merges.append(scratch_table(_leaders(edges, seed=len(merges))))
+        edges = scratch_table(_simple(_renamed(edges, merges[-1], "a", "b")))
     components = merges.pop()
     for merge in reversed(merges):
-        components = _renamed(merge, "component", components)
+        components = scratch_table(_renamed(merge, components, "component"))
     return components
 
 
@@ -41,11 +42,15 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
     )
 
 
-def _renamed(rows: DataFrame, column: str, merge: DataFrame) -> DataFrame:
-    """Replace the nodes in ``column`` by what they were merged into, if anything."""
-    names = merge.selectExpr(f"node AS {column}", "component AS _merged")
-    return (
-        rows.join(names, column, "left")
-        .withColumn(column, F.coalesce("_merged", column))
-        .selectExpr(*rows.columns)
+def _renamed(rows: DataFrame, merge: DataFrame, *columns: str) -> DataFrame:
+    """Replace the nodes in ``columns`` of distinct rows by what they merged into, if anything."""
+    names, is_small = rows.columns, fits_broadcast(merge)
+    for column in columns:
+        merged = merge.selectExpr(f"node AS {column}", f"component AS _new_{column}")
+        if is_small:
+            rows = rows.join(F.broadcast(merged), column, "left")
+        else:
+            rows = lookup(rows, merged, column, distinct_by=names)
+    return rows.selectExpr(
+        *(f"nvl(_new_{name}, {name}) AS {name}" if name in columns else name for name in names)
     )

@@ -4,6 +4,9 @@ Adaptive execution splits a hot key by itself only if both sides come straight f
 and never on the right of a left join. These joins cover the other cases by salting: rows of a
 hot key are dealt over several salts, and the other side's rows of that key are repeated once per
 salt. Ordinary keys are not repeated, and the result is that of the plain join.
+
+A salt depends on a row's values alone. It is therefore the same however the input is partitioned
+and when a lost task runs again, and filters are pushed down past it.
 """
 
 from collections.abc import Sequence
@@ -11,71 +14,109 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-ROWS_PER_SALT = 1000
-MAX_SALTS = 2048
-# Bounds the broadcast list. A key outside it has at most 1/MAX_HOT_KEYS of the rows and is
-# joined unsalted.
-MAX_HOT_KEYS = 1000
+MIN_ROWS_PER_SALT = 200
+SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
-def fits_broadcast(rows: DataFrame, limit: int = MAX_BROADCAST_BYTES) -> bool:
-    """Whether flat rows take at most ``limit`` bytes in memory.
+def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
+    """Whether flat rows take at most ``limit`` bytes in memory, by default the broadcast limit.
 
     This reads the rows. File sizes are no safe guide, since repeated rows compress to nothing.
     """
-    texts = [f"zeroifnull(octet_length({name}))" for name, kind in rows.dtypes if kind == "string"]
-    width = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *texts])
-    return rows.selectExpr(f"zeroifnull(sum({width}))").first()[0] <= limit
+    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
+    lengths = [f"zeroifnull(octet_length({name}))" for name in texts]
+    width = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
+    size = rows.selectExpr(f"zeroifnull(sum({width}))").first()[0]
+    return size <= (MAX_BROADCAST_BYTES if limit is None else limit)
 
 
-def _salted(
-    crowded: DataFrame, other: DataFrame, key: str, spread_by: Sequence[str]
-) -> tuple[DataFrame, DataFrame]:
-    """Both sides with a ``_salt`` column; ``other`` also has ``_salts``, null on ordinary keys."""
-    hot = F.broadcast(
-        crowded.groupBy(key)
+def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
+    """Every ``_hot`` key with more than one salt's share of the rows, and its ``_salts``.
+
+    Fewer than ``shares`` keys can exceed one in ``shares`` rows, which bounds the broadcast.
+    """
+    shares = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    per_salt = rows.selectExpr(f"greatest(count(*) / {shares}, {MIN_ROWS_PER_SALT})").scalar()
+    return F.broadcast(
+        rows.groupBy(F.col(key).alias("_hot"))
         .count()
-        .where(f"count > {ROWS_PER_SALT} AND {key} IS NOT NULL")
-        .orderBy(F.desc("count"), key)
-        .limit(MAX_HOT_KEYS)
-        .selectExpr(key, f"least(ceil(count / {ROWS_PER_SALT}), {MAX_SALTS}) AS _salts")
+        .select("_hot", F.ceil(F.col("count") / per_salt).alias("_salts"))
+        .where("_salts > 1")
     )
-    # The partition number separates exact copies. Unlike a random number or a row counter it is
-    # the same when a lost task is run again. Null keys match nothing, so any salt suits them.
-    origin = ", ".join(["spark_partition_id()", *spread_by])
-    salt = f"pmod(xxhash64({origin}), if({key} IS NULL, {MAX_SALTS}, coalesce(_salts, 1)))"
-    every_salt = "explode(sequence(0L, coalesce(_salts, 1) - 1))"
-    return (
-        crowded.join(hot, key, "left").selectExpr(*crowded.columns, f"{salt} AS _salt"),
-        other.join(hot, key, "left").selectExpr("*", f"{every_salt} AS _salt"),
+
+
+def _salted(
+    crowded: DataFrame, other: DataFrame, key: str, distinct_by: Sequence[str]
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt`` column; ``other`` also has ``_salts``, null on ordinary keys.
+
+    No hash tells equal rows apart. Without ``distinct_by`` they are therefore counted, and the
+    count is dealt over the salts as ``_copies``, for :func:`_expanded` to undo after the join.
+    """
+    hot, columns = _hot_keys(crowded, key), crowded.columns
+    is_hot, salts = F.expr(f"{key} <=> _hot"), "nvl(_salts, 1)"
+    salt = f"pmod(xxhash64({', '.join(distinct_by or columns)}), {salts})"
+    if distinct_by:
+        dealt = crowded.join(hot, is_hot, "left").selectExpr(*columns, f"{salt} AS _salt")
+    else:
+        dealt = (
+            crowded.groupBy(*columns)
+            .agg(F.expr("count(*) AS _copies"))
+            .join(hot, is_hot, "left")
+            .selectExpr("*", f"explode(sequence(1L, least(_copies, {salts}))) AS _turn")
+            .selectExpr(
+                *columns,
+                f"({salt} + _turn) % {salts} AS _salt",
+                f"(_copies - _turn) DIV {salts} + 1 AS _copies",
+            )
+        )
+    repeated = other.join(hot, F.expr(f"{key} = _hot"), "left").selectExpr(
+        *other.columns, "_salts", f"explode(sequence(0L, {salts} - 1)) AS _salt"
     )
+    return dealt, repeated
+
+
+def _expanded(rows: DataFrame) -> DataFrame:
+    """Each counted row as often as it was counted."""
+    if "_copies" not in rows.columns:
+        return rows
+    each_copy = "explode(array_repeat(true, int(nvl(_copies, 1)))) AS _copy"
+    return rows.selectExpr("*", each_copy).drop("_copies", "_copy")
 
 
-def lookup(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Left join of ``rows``, which may have hot keys, to a ``table`` with one row per key."""
-    rows, table = _salted(rows, table, key, spread_by=())
+def lookup(
+    rows: DataFrame, table: DataFrame, key: str, distinct_by: Sequence[str] = ()
+) -> DataFrame:
+    """Left join of ``rows``, which may have hot keys, to a ``table`` with one row per key.
+
+    ``distinct_by`` names columns that differ between the rows of one key, if any are known to.
+    That saves the shuffle that counts equal rows.
+    """
+    rows, table = _salted(rows, table, key, distinct_by)
     # Stating the uniqueness lets Spark drop the whole join if no column of the table is used.
     unique = table.drop("_salts").dropDuplicates([key, "_salt"])
-    return rows.join(unique, [key, "_salt"], "left").drop("_salt")
+    return _expanded(rows.join(unique, [key, "_salt"], "left").drop("_salt"))
 
 
-def enrich(rows: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+def enrich(
+    rows: DataFrame, stored: DataFrame, key: str, distinct_by: Sequence[str] = ()
+) -> DataFrame:
     """:func:`lookup` in a table that is cheap to read twice; if it is small, no row is moved."""
     if fits_broadcast(stored):
         return rows.join(F.broadcast(stored), key, "left")
-    return lookup(rows, stored, key)
+    return lookup(rows, stored, key, distinct_by)
 
 
 def join_all_matches(
-    rows: DataFrame, matches: DataFrame, key: str, spread_by: Sequence[str] = ()
+    rows: DataFrame, matches: DataFrame, key: str, distinct_by: Sequence[str] = ()
 ) -> DataFrame:
     """Left join of ``rows``, with a limited number per key, to ``matches`` with hot keys.
 
-    ``spread_by`` names columns of ``matches`` that tend to differ between rows of one key.
+    ``distinct_by`` names columns that differ between the matches of one key, if any are known to.
     """
-    matches, rows = _salted(matches, rows, key, spread_by)
-    return (
+    matches, rows = _salted(matches, rows, key, distinct_by)
+    return _expanded(
         rows.join(matches.selectExpr("*", "true AS _matched"), [key, "_salt"], "left")
         .where("_salts IS NULL OR _matched")
         .drop("_salt", "_salts", "_matched")

@@ -94,7 +94,7 @@ def wide_table(fact: DataFrame, dimension: DataFrame, is_small: bool = False) ->
     if is_small:
         joined = fact.join(F.broadcast(dimension), "campaign_id", "left")
     else:
-        joined = join_all_matches(fact, dimension, "campaign_id", ("budget_usd", *_FLIGHT))
+        joined = join_all_matches(fact, dimension, "campaign_id")
     return joined.select("*", month_start(), week_start()).selectExpr(
         "date_day",
         "month_start",

@@ -49,7 +49,7 @@ def relaunch_families(reported: DataFrame) -> DataFrame:
     named = carried.where("name IS NOT NULL")
     first_bearers = named.groupBy("name").agg(F.min("campaign_id").alias("b"))
     links = lookup(named, first_bearers, "name").selectExpr("campaign_id AS a", "b")
-    members = checkpoint(connected_components(links)).withColumnRenamed("node", "campaign_id")
+    members = connected_components(links).withColumnRenamed("node", "campaign_id")
     families = members.groupBy("component").agg(
         F.expr("min(campaign_id) AS family_id"), F.expr("count(*) AS family_size")
     )

@@ -4,11 +4,12 @@ import tempfile
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.session import is_single_machine
+from spendloom.session import is_single_machine, unless_configured
 from spendloom.storage.folders import Folder
 from spendloom.storage.layout import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -43,9 +44,11 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     """Write the rows as a scratch table, so that joins are planned on their true size.
 
     Spark then broadcasts them if the files are under its broadcast threshold, and otherwise
-    shuffles both sides in a way that lets it split hot keys at run time.
+    shuffles both sides in a way that lets it split hot keys at run time. Nothing reads the
+    shuffles behind the table again, so Spark is told to release them at once.
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'table')}/rows"
-    parquet_writer(rows).parquet(path)
+    with unless_configured(spark, _RELEASE_SHUFFLES):
+        parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
