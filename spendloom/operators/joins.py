@@ -14,18 +14,21 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendloom.session import shuffle_partitions
+
 MIN_ROWS_PER_SALT = 200
 SALTS_PER_PARTITION = 8
 MAX_BROADCAST_BYTES = 64 * 2**20
 
 
 def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
-    """Whether flat rows take at most ``limit`` bytes in memory, by default the broadcast limit.
+    """Whether the rows take at most ``limit`` bytes in memory, by default the broadcast limit.
 
     This reads the rows. File sizes are no safe guide, since repeated rows compress to nothing.
+    A nested value counts for as much as its printed form.
     """
-    texts = [name for name, kind in rows.dtypes if kind in ("string", "binary")]
-    lengths = [f"zeroifnull(octet_length({name}))" for name in texts]
+    varying = [name for name, kind in rows.dtypes if kind in ("string", "binary") or "<" in kind]
+    lengths = [f"zeroifnull(octet_length(string({name})))" for name in varying]
     width = " + ".join([f"{8 * (len(rows.columns) + 1)}L", *lengths])
     size = rows.selectExpr(f"zeroifnull(sum({width}))").first()[0]
     return size <= (MAX_BROADCAST_BYTES if limit is None else limit)
@@ -36,7 +39,7 @@ def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
 
     Fewer than ``shares`` keys can exceed one in ``shares`` rows, which bounds the broadcast.
     """
-    shares = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shares = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
     per_salt = rows.selectExpr(f"greatest(count(*) / {shares}, {MIN_ROWS_PER_SALT})").scalar()
     return F.broadcast(
         rows.groupBy(F.col(key).alias("_hot"))

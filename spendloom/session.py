@@ -42,6 +42,10 @@ def is_single_machine(spark: SparkSession) -> bool:
     return spark.sparkContext.master.startswith("local")
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def sized_to_machine(spark: SparkSession) -> dict[str, str]:
     """On a single machine, the setting for one shuffle partition per core; else nothing."""
     cores = spark.sparkContext.defaultParallelism
