@@ -9,7 +9,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.llm.columns import whole_text
@@ -43,7 +43,14 @@ def slices(texts: pa.Array, limit: int = SLICE_BYTES) -> list[slice]:
     return [slice(*ends) for ends in pairwise(run_offsets(starts // limit).tolist())]
 
 
-def whole_groups(batches: Iterable[pa.RecordBatch], key: str, rows: int) -> Iterator[pa.RecordBatch]:
+def spread_groups(rows: DataFrame, key: str) -> DataFrame:
+    """The rows sorted by ``key`` within tasks that hold whole groups, for :func:`whole_groups`."""
+    return rows.repartition(key).sortWithinPartitions(key)
+
+
+def whole_groups(
+    batches: Iterable[pa.RecordBatch], key: str, rows: int
+) -> Iterator[pa.RecordBatch]:
     """Batches sorted by ``key``, cut anew into about ``rows`` rows without parting a group."""
     held = []
     for batch in batches:
@@ -107,6 +114,16 @@ def owners(offsets: np.ndarray, positions: np.ndarray) -> np.ndarray:
     return np.searchsorted(offsets, positions, side="right") - 1
 
 
+def places_in(ordered: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which of the hash ``values`` occur in the sorted array, and where they do."""
+    may_occur = np.zeros(2**16, bool)
+    may_occur[ordered & 0xFFFF] = True
+    found = np.flatnonzero(may_occur[values & 0xFFFF])
+    places = np.minimum(np.searchsorted(ordered, values[found]), len(ordered) - 1)
+    occurs = ordered[places] == values[found]
+    return found[occurs], places[occurs]
+
+
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All positions of the given spans, one span after the other."""
     offsets = offsets_of(lengths)

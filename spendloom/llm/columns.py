@@ -58,6 +58,15 @@ def carried(rows: DataFrame, replaced: Iterable[str]) -> Column:
     return F.struct(*other_columns(rows, replaced)).alias("row")
 
 
+def packed(documents: DataFrame, *more_inputs: str) -> DataFrame:
+    """An operator's inputs beside the whole ``original`` row, of which no column can be replaced."""
+    return documents.select("doc_id", "text", *more_inputs, F.struct("*").alias("original"))
+
+
+def unpacked(rows: DataFrame) -> DataFrame:
+    return rows.select("original.*")
+
+
 def fields(struct: Column) -> Column:
     """The struct's fields as columns. It is evaluated once per row whatever filters follow."""
     return F.inline(F.array(struct))

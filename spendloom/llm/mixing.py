@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.columns import carried, once, whole_text
 from spendloom.operators.joins import enrich
+from spendloom.session import shuffle_partitions
 from spendloom.storage.scratch import scratch_table
 
 RESULT_COLUMNS = ("copy", "shuffle_key")
@@ -102,8 +103,7 @@ def replicate(documents: DataFrame, rates: DataFrame, seed: int = 0) -> DataFram
         .select("row", "draw", F.inline(once(copies, _blocks)))
     )
     if not rates.where(F.col("rate") > COPIES_PER_TASK).isEmpty():
-        tasks = int(documents.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        blocks = blocks.repartition(tasks, "draw", "first")
+        blocks = blocks.repartition(shuffle_partitions(documents.sparkSession), "draw", "first")
     return (
         blocks.select("row", "draw", F.explode(F.sequence("first", "last")).alias("copy"))
         .select("row.*", "copy", F.xxhash64("draw", "copy").alias("shuffle_key"))

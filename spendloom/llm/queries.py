@@ -1,11 +1,26 @@
 """The corpus operators with production settings, over a folder of ``<table>.parquet`` tables."""
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendloom.llm import language_id, line_quality, mixing, sharding, url_filters
+from spendloom.llm import (
+    bpe,
+    embedding_dedup,
+    language_id,
+    line_quality,
+    minhash,
+    mixing,
+    sharding,
+    suffix_dedup,
+    toxicity,
+    url_filters,
+)
+from spendloom.llm.columns import whole_text
 from spendloom.storage.scratch import scratch_folder
 
+TOKENIZER = "byte_bpe_50k.json"
 SHARDS = range(64)
 # The crawl's rules, as verdict, host and path.
 URL_RULES = (
@@ -26,6 +41,46 @@ def in_fold(fold: int, folds: int) -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
+def tokenizer_file() -> str:
+    """The production vocabulary, in the folder that the variable ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+
+
+def scored_for_toxicity(documents: DataFrame, folder: str) -> DataFrame:
+    """The documents scored by a model of the folder's ``labels``, a fifth of which is held out."""
+    labels = read_table(documents.sparkSession, folder, "labels").where(~in_fold(0, 5))
+    return toxicity.score_toxicity(documents, toxicity.fit_toxicity(documents, labels))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how likely it is toxic, and whether its label was held out of training."""
+    scored = scored_for_toxicity(read_table(spark, folder, "documents"), folder)
+    return scored.select("doc_id", in_fold(0, 5).alias("held_out"), *toxicity.RESULT_COLUMNS)
+
+
+def token_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its number of tokens, and digests of its ids and of what they decode to."""
+    documents = read_table(spark, folder, "documents")
+    return bpe.encode(documents, tokenizer_file(), round_trip=True).select(
+        "doc_id",
+        F.size("token_ids").cast("long").alias("n_tokens"),
+        bpe.ids_digest(F.col("token_ids")).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how much of it the corpus has held before, and a digest of what remains."""
+    n_bytes = F.octet_length(whole_text()).cast("long")
+    return suffix_dedup.remove_repeats(read_table(spark, folder, "documents")).select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.octet_length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: repetition counts, what its host's frequent lines take, and whether it stays."""
     return line_quality.judge_quality(read_table(spark, folder, "documents")).select(
@@ -38,6 +93,11 @@ def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Per vector: its number of near duplicates, its class, and whether it is the one that stays."""
+    return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: whether its URL is allowed, by its own rule or by that of an alias."""
     rules = url_filters.rule_table(spark, URL_RULES)
@@ -64,3 +124,8 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language_id.identify_languages(documents, model).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of near duplicates, and whether it is the one that stays."""
+    return minhash.near_duplicates(read_table(spark, folder, "documents"))
