@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.columns import whole_text
 
-SLICE_BYTES = 2**19
+# Arrays with a number or two for each of so many bytes fit a processor's cache.
+SLICE_BYTES = 2**17
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
 
@@ -25,14 +26,17 @@ def text_bytes() -> Column:
 
 
 def per_text(
-    prepare: Callable[[], Callable[[pa.Array], pa.Array]], result_type: str, texts: Column
+    prepare: Callable[[], Callable[[pa.Array], pa.Array]],
+    result_type: str,
+    texts: Column,
+    slice_bytes: int = SLICE_BYTES,
 ) -> Column:
     """One value per text. Each task calls ``prepare`` once for the function that maps slices."""
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:
-            yield from (function(batch[part]) for part in slices(batch))
+            yield from (function(batch[part]) for part in slices(batch, slice_bytes))
 
     return F.arrow_udf(apply, result_type)(texts)
 

@@ -7,14 +7,14 @@ themselves. A cut may fall inside a token, so the joins between chunks are then
 they agree exactly with encoding the text in one piece. No text is shuffled but the shared chunks.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark import Broadcast
+from pyspark import Broadcast, SparkContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,6 +39,8 @@ from spendloom.storage.scratch import scratch_table
 HASHED_BYTES = 16
 MIN_CHUNK_BYTES = 32
 MEAN_CHUNK_BYTES = 256
+# The more text is encoded at once, the smaller is the share of its words that are distinct.
+_ENCODED_AT_ONCE = 2**21
 
 
 def encode(
@@ -57,15 +59,15 @@ def encode(
     get their ids. An empty table gives an empty result.
     """
     context = documents.sparkSession.sparkContext
-    vocabulary = context.broadcast(read_vocabulary(tokenizer_file))
+    encoder = _encoder_per_worker(context, tokenizer_file)
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
-    shared = context.broadcast(_shared_chunks(documents.select(text), vocabulary, shared_bytes))
+    shared = context.broadcast(_shared_chunks(documents.select(text), encoder, shared_bytes))
 
     def prepare():
-        return partial(_encoded, Encoder(*vocabulary.value), shared.value, round_trip)
+        return partial(_encoded, encoder(), shared.value, round_trip)
 
     results = {"token_ids": "ARRAY<INT>"} | ({"decoded": "STRING"} if round_trip else {})
-    encoded = per_text(prepare, ", ".join(map(" ".join, results.items())), text)
+    encoded = per_text(prepare, ", ".join(map(" ".join, results.items())), text, _ENCODED_AT_ONCE)
     return documents.select(*other_columns(documents, results), fields(encoded))
 
 
@@ -89,7 +91,19 @@ def ids_digest(ids: Column) -> Column:
     return F.sha2(F.concat_ws(",", ids.cast("array<string>")), 256)
 
 
-def _shared_chunks(texts: DataFrame, vocabulary: Broadcast, budget: int) -> pa.Table:
+def _encoder_per_worker(context: SparkContext, tokenizer_file: str) -> Callable[[], Encoder]:
+    """Gives tasks an encoder. It lives with the worker's copy of a broadcast, across its tasks."""
+    vocabulary, made = context.broadcast(read_vocabulary(tokenizer_file)), context.broadcast([])
+
+    def encoder() -> Encoder:
+        if not made.value:
+            made.value.append(Encoder(*vocabulary.value))
+        return made.value[0]
+
+    return encoder
+
+
+def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int) -> pa.Table:
     """``fingerprint``, in order, and ``ids`` of the most shared chunks that fit the budget."""
     # Reuse saves in proportion to a chunk's documents. Counts and ties are graded coarsely, so
     # that the list of priorities is short for any corpus.
@@ -107,8 +121,7 @@ def _shared_chunks(texts: DataFrame, vocabulary: Broadcast, budget: int) -> pa.T
     wanted = texts.sparkSession.sparkContext.broadcast(np.sort(chosen["fingerprint"].to_numpy()))
 
     def prepare():
-        encoder = Encoder(*vocabulary.value)
-        return lambda chunks: _id_lists(encoder.encode(chunks), flat_bytes(chunks)[1])
+        return lambda chunks: _id_lists(encoder().encode(chunks), flat_bytes(chunks)[1])
 
     return (
         texts.mapInArrow(partial(_wanted_chunks, wanted), "fingerprint BIGINT, chunk BINARY")

@@ -7,6 +7,7 @@ points is here called a *word*; it has the same tokens alone as anywhere else.
 
 import json
 import re
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -16,7 +17,7 @@ from tokenizers import Tokenizer
 from spendloom.llm.batches import binary_array, flat_bytes, offsets_of, run_starts
 
 NO_TOKEN = -1
-_REMEMBERED_WORDS = 400_000
+_REMEMBERED_WORDS = 2**19
 _REMEMBERED_WORD_BYTES = 48
 
 
@@ -107,8 +108,14 @@ class Encoder:
         return pa.array(packed, pa.binary())
 
     def _tokenized(self, words: list[bytes]) -> list[bytes]:
-        texts = [word.decode() for word in words]
-        encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
+        """Words are run together wherever they stay words, since each text costs extra."""
+        joined, offsets = b"".join(words), offsets_of(list(map(len, words)))
+        meetings = word_offsets(np.frombuffer(joined, np.uint8), offsets[:0])
+        cuts = [0, *offsets[1:][~np.isin(offsets[1:], meetings)].tolist()]
+        texts = [joined[start:end].decode() for start, end in pairwise(cuts)]
+        (encoding,) = self._tokenizer.encode_batch_fast(
+            [texts], is_pretokenized=True, add_special_tokens=False
+        )
         ids = np.array(encoding.ids, np.int32)
-        firsts = np.searchsorted(offsets_of(self._lengths[ids]), offsets_of(list(map(len, words))))
+        firsts = np.searchsorted(offsets_of(self._lengths[ids]), offsets)
         return binary_array(ids.view(np.uint8), firsts * ids.itemsize).to_pylist()

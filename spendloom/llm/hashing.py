@@ -38,11 +38,16 @@ def rolling_hashes(symbols: np.ndarray, width: int) -> np.ndarray:
 
 def span_hashes(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each span of bytes. No span may be empty."""
-    if not len(starts):
-        return np.empty(0, np.uint64)
-    counts = (lengths + 7) // 8
-    offsets, places = offsets_of(counts), ranges(np.zeros_like(starts), counts)
-    limbs = eight_grams(data)[np.repeat(starts, counts) + 8 * places].astype(np.uint64)
-    limbs[offsets[1:] - 1] >>= (8 * (-lengths % 8)).astype(np.uint64)
-    placed = mix(limbs ^ ((places + 1).astype(np.uint64) * GOLDEN_64))
-    return mix(np.add.reduceat(placed, offsets[:-1]) + lengths.astype(np.uint64))
+    grams = eight_grams(data)
+
+    def limbs(positions: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        return grams[positions] >> (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+
+    hashes = mix(limbs(starts, lengths)) + lengths.view(np.uint64) * GOLDEN_64
+    long = np.flatnonzero(lengths > 8)
+    counts = (lengths[long] - 1) // 8
+    spans, skipped = np.repeat(long, counts), 8 * ranges(np.ones_like(long), counts)
+    further = limbs(starts[spans] + skipped, lengths[spans] - skipped)
+    placed = mix(further ^ skipped.view(np.uint64) * GOLDEN_64)
+    hashes[long] += np.add.reduceat(placed, offsets_of(counts)[:-1])
+    return hashes

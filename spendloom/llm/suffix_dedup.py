@@ -153,9 +153,9 @@ def _combined(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
     A witness that has been reported has the span 0, so combining can be repeated on witnesses.
     """
-    ordered = sightings[np.argsort(sightings["anchor"])]
+    ordered = sightings.take(np.argsort(sightings["anchor"]))
     anchors = run_offsets(ordered["anchor"])
-    sizes, witnesses = np.diff(anchors), ordered[anchors[:-1]]
+    sizes, witnesses = np.diff(anchors), ordered.take(anchors[:-1])
     witnesses["span"][sizes > 1] = 0
     return ordered[np.repeat(sizes > 1, sizes) & (ordered["span"] != 0)], witnesses
 
@@ -175,14 +175,15 @@ def _sightings(batches: Batches, length: int, anchor_bytes: int, shards: int) ->
 def _by_shard(
     sightings: np.ndarray, keys: np.ndarray, shards: int, is_settled: bool
 ) -> pa.RecordBatch:
-    order = np.lexsort((sightings["doc"], keys % shards))
-    shard = keys[order] % shards
+    # Keeping a document's sightings together makes the shuffle compress well.
+    order = np.argsort(keys % shards << 24 | sightings["variant"] & 0xFFFFFF)
+    shard, packed = keys[order] % shards, sightings.take(order).view(np.uint8)
     offsets = run_offsets(shard)
     return pa.record_batch(
         {
             "shard": shard[offsets[:-1]],
             "is_settled": np.full(len(offsets) - 1, is_settled),
-            "sightings": binary_array(sightings[order].view(np.uint8), offsets * _SIGHTING.itemsize),
+            "sightings": binary_array(packed, offsets * _SIGHTING.itemsize),
         }
     )
 

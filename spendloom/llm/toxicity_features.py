@@ -4,6 +4,7 @@ Texts are first unmasked: lowered, with look-alike signs inside words read as le
 letters shortened, so that ``ST00PID`` and ``stuuupid`` meet a lexicon as ordinary words do.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from string import punctuation
 
@@ -11,7 +12,7 @@ import numpy as np
 import pyarrow as pa
 
 from spendloom.llm.batches import alphabet, code_points, owners, places_in, true_runs
-from spendloom.llm.hashing import span_hashes
+from spendloom.llm.hashing import GOLDEN_64, mix, span_hashes
 
 # Common English abuse by kind. Other words and languages are learned from labels.
 WORD_LISTS = {
@@ -26,7 +27,7 @@ SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu t
     votre tú te ti tus usted ustedes"""
 # Signs that are written for letters. The last two also end sentences or stress words.
 LOOK_ALIKES = dict(zip("013457@$!*", "oieastasiu"))
-STEM_LETTERS = (4, 5)
+STEM_LETTERS = range(4, 8)
 
 FEATURES = (
     "log_words",
@@ -48,12 +49,15 @@ FEATURES = (
 class Words:
     """The words of several texts.
 
-    ``terms`` has a row of hashes for whole words and one for each stem length, ``rows`` the text of
-    each word, and ``styles`` the rates, per text, of the last five features.
+    Each word has a hash in ``whole`` and its text in ``rows``. ``terms`` are the hashes of whole
+    words and of their stems, each belonging to the word in ``term_words``. ``styles`` has the
+    rates, per text, of the last five features.
     """
 
-    terms: np.ndarray
+    whole: np.ndarray
     rows: np.ndarray
+    terms: np.ndarray
+    term_words: np.ndarray
     styles: list[np.ndarray]
 
 
@@ -86,16 +90,27 @@ def read_words(texts: pa.Array) -> Words:
     offsets = offsets - np.searchsorted(np.flatnonzero(is_drawn_out), offsets)
     letters = letters[~is_drawn_out]
     starts, lengths = true_runs(letters != 0, offsets)
-    terms = [
-        span_hashes(letters.view(np.uint8), 2 * starts, 2 * np.minimum(lengths, most)) + kind
-        for kind, most in enumerate((len(letters), *STEM_LETTERS))
-    ]
-    return Words(np.stack(terms).view(np.int64), owners(offsets, starts), styles)
+    whole = span_hashes(letters.view(np.uint8), 2 * starts, 2 * lengths).view(np.int64)
+    terms = zip((whole, np.arange(len(whole))), *_stems(letters, starts, lengths))
+    return Words(whole, owners(offsets, starts), *map(np.concatenate, terms), styles)
+
+
+def _stems(
+    letters: np.ndarray, starts: np.ndarray, lengths: np.ndarray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each stem length, the hashes of the words' beginnings, and the words long enough."""
+    words, hashes = np.arange(len(starts)), np.zeros(len(starts), np.uint64)
+    for length in range(1, STEM_LETTERS.stop):
+        long_enough = np.flatnonzero(lengths[words] >= max(length, STEM_LETTERS.start))
+        words = words[long_enough]
+        hashes = (hashes[long_enough] + letters[starts[words] + length - 1]) * GOLDEN_64
+        if length in STEM_LETTERS:
+            yield mix(hashes).view(np.int64), words
 
 
 def listed_terms(listed: str) -> np.ndarray:
     """The sorted terms of the whole words in a list."""
-    return np.unique(read_words(pa.array([listed.encode()])).terms[0])
+    return np.unique(read_words(pa.array([listed.encode()])).whole)
 
 
 class Featurizer:
@@ -112,20 +127,17 @@ class Featurizer:
         def total(found: np.ndarray, weights: np.ndarray | None = None) -> np.ndarray:
             return np.bincount(words.rows[found], weights, minlength=len(texts))
 
-        listed = [places_in(terms, words.terms[0])[0] for terms in self._lists]
-        weights = np.zeros(len(words.rows))
-        for terms in words.terms:
-            found, places = places_in(self._terms, terms)
-            weights[found] += self._weights[places]
-        learned = np.flatnonzero(weights)
+        listed = [places_in(terms, words.whole)[0] for terms in self._lists]
+        known, places = places_in(self._terms, words.terms)
+        learned = words.term_words[known]
         abusive = np.unique(np.concatenate([*listed, learned]))
-        addressed = places_in(self._second_person, words.terms[0])[0]
+        addressed = places_in(self._second_person, words.whole)[0]
         n_words = np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
         return np.column_stack(
             [
                 np.log(n_words),
                 *(total(found) / n_words for found in listed),
-                total(learned, weights[learned]) / n_words,
+                total(learned, self._weights[places]) / n_words,
                 total(abusive),
                 total(abusive) / n_words,
                 total(addressed) / n_words,

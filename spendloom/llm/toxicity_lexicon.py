@@ -50,10 +50,10 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for examples in (batch[part] for part in slices(batch["text"], 2**21)):
             words = read_words(examples["text"])
-            rows = np.tile(words.rows, len(words.terms))
+            rows = words.rows[words.term_words]
             toxic = examples["toxic"].to_numpy()[rows]
             held = {
-                "term": words.terms.ravel(),
+                "term": words.terms,
                 "example": examples["example"].to_numpy()[rows] * toxic,
                 "fold": examples["fold"].to_numpy()[rows],
                 "toxic": toxic,
