@@ -26,6 +26,7 @@ from spendloom.storage.scratch import scratch_table
 RESULT_COLUMNS = ("score", "predicted")
 FOLDS = 5
 THRESHOLD = 0.5
+_BOOSTING = {"stepSize": 0.2, "maxBins": 128, "minInstancesPerNode": 4, "seed": 0}
 
 
 @dataclass(frozen=True)
@@ -70,8 +71,8 @@ def fit_toxicity(
     described = scratch_table(described.drop("text")).coalesce(1).sortWithinPartitions("example")
     described = described.withColumn("features", array_to_vector("features"))
     training = described.where("fold > 0")
-    booster = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, maxBins=128, seed=0)
-    trees = booster.setStepSize(0.3).fit(described if training.isEmpty() else training)
+    booster = GBTClassifier(labelCol="toxic", maxIter=n_trees, maxDepth=depth, **_BOOSTING)
+    trees = booster.fit(described if training.isEmpty() else training)
     # The two end points keep the calibration defined however few examples its fold holds.
     ends = documents.sparkSession.sql("VALUES (0D, 0), (1D, 1)")
     held_back = _uncalibrated(described.where("fold = 0"), trees).select("raw", "toxic")

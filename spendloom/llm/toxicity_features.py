@@ -20,7 +20,7 @@ WORD_LISTS = {
         imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash ugly vermin
         worthless""",
     "profanity": "arse asshole bastard bitch bullshit crap damn dick fuck fucking piss prick shit",
-    "threat": "choke die hang hate hurt kill murder punch shoot stab strangle",
+    "threat": "choke hate hurt kill murder punch shoot stab strangle",
 }
 # Second-person words in English, German, French and Spanish.
 SECOND_PERSON = """you your yours yourself u ur du dich dir dein deine euch tu toi ton ta tes vous

@@ -1,7 +1,8 @@
 """Learning which words and stems make a text toxic, in any language.
 
 Each occurrence of a term makes its text toxic at some rate (a noisy OR). Terms compete to explain
-the toxic texts, so words that merely stand beside abuse, as in copied texts, get no weight.
+the toxic texts, so words that merely stand beside abuse get no weight. A term that loses only to
+its synonyms, being in several toxic texts and in no clean one, keeps the least weight.
 """
 
 from collections.abc import Iterator
@@ -21,7 +22,8 @@ Lexicon = tuple[np.ndarray, np.ndarray]
 # Every term counts as if clean texts held it so many more times, which starves rare terms.
 _PENALTY = 2.0
 _UNEXPLAINED_RATE = 0.01
-_MIN_WEIGHT = 0.05
+_MIN_WEIGHT = 0.03
+_MIN_TEXTS_IF_NEVER_CLEAN = 4
 _STEPS = 200
 
 
@@ -69,11 +71,14 @@ def _weighed(held: pa.Table) -> Lexicon:
     cost = np.bincount(term_of[~is_toxic], counts[~is_toxic], len(terms)) + _PENALTY
     _, example_of = np.unique(held["example"].to_numpy()[is_toxic], return_inverse=True)
     term_of, counts = term_of[is_toxic], counts[is_toxic]
+    toxic_texts = np.bincount(term_of, minlength=len(terms))
     # A term seen in a single toxic text says nothing about others.
-    weights = _MIN_WEIGHT * (np.bincount(term_of, minlength=len(terms)) > 1)
+    weights = _MIN_WEIGHT * (toxic_texts > 1)
     for _ in range(_STEPS):
         rates = np.bincount(example_of, counts * weights[term_of]) + _UNEXPLAINED_RATE
         need = 1 / np.expm1(np.minimum(rates, 12))
         gain = np.bincount(term_of, counts * need[example_of], len(terms))
         weights *= (gain / cost) ** 0.2
-    return terms[weights >= _MIN_WEIGHT], weights[weights >= _MIN_WEIGHT]
+    is_exclusive = (cost == _PENALTY) & (toxic_texts >= _MIN_TEXTS_IF_NEVER_CLEAN)
+    kept = (weights >= _MIN_WEIGHT) | is_exclusive
+    return terms[kept], np.maximum(weights[kept], _MIN_WEIGHT)
