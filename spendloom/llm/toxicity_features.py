@@ -30,7 +30,6 @@ LOOK_ALIKES = dict(zip("013457@$!*", "oieastasiu"))
 STEM_LETTERS = range(4, 8)
 
 FEATURES = (
-    "log_words",
     *(f"{kind}_density" for kind in WORD_LISTS),
     "learned_density",
     "abusive_words",
@@ -135,7 +134,6 @@ class Featurizer:
         n_words = np.maximum(np.bincount(words.rows, minlength=len(texts)), 1)
         return np.column_stack(
             [
-                np.log(n_words),
                 *(total(found) / n_words for found in listed),
                 total(learned, self._weights[places]) / n_words,
                 total(abusive),
