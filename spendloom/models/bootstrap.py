@@ -10,6 +10,7 @@ from spendloom.functions.amounts import sum_amounts, sum_dollars
 from spendloom.functions.dates import month_start
 from spendloom.functions.measures import totals
 from spendloom.plans.marts import identified
+from spendloom.session import shuffle_partitions
 
 _GROUP = ("platform", "month_start")
 _HASH_RANGE = 2**32
@@ -22,42 +23,32 @@ def _poisson(uniform: str) -> str:
     return f"CASE {' '.join(steps)} ELSE 10 END"
 
 
-def cpa_intervals(
-    fact: DataFrame, resamples: int = 600, pools: int = 4096, min_converting: int = 30
-) -> DataFrame:
+def cpa_intervals(fact: DataFrame, resamples: int = 600, min_converting: int = 30) -> DataFrame:
     """Each platform's monthly cost per acquisition with a 95% bootstrap interval over campaigns.
 
-    This is the Poisson bootstrap: in each resample a unit counts a Poisson(1) number of times,
-    which needs no coordination between tasks. Units are campaigns hashed into ``pools``; random
-    pools have the sampling variance of their members, and bound the work however many there
-    are. All draws come from hashes, so the same input gives the same interval. It is null with
-    fewer than ``min_converting`` campaigns that have conversions.
+    This is the Poisson bootstrap: in each resample every campaign counts a Poisson(1) number of
+    times, which needs no coordination between tasks, and each task sends on only its sums per
+    resample. All draws come from hashes, so the same input gives the same interval. It is null
+    with fewer than ``min_converting`` campaigns that have conversions.
     """
-    sums = totals("spend_usd", "conversions")
     units = (
         identified(fact)
         .fillna(0, ["spend_usd", "conversions"])
         .groupBy("platform", month_start(), "campaign_id")
-        .agg(*sums)
-        .groupBy(*_GROUP, F.expr(f"pmod(xxhash64(campaign_id), {pools}) AS pool"))
-        .agg(
-            F.expr("count(*) AS campaigns"),
-            F.expr("count_if(conversions > 0) AS converting"),
-            *sums,
-        )
+        .agg(*totals("spend_usd", "conversions"))
     )
     cpa = F.try_divide(sum_dollars("times * spend_usd"), sum_amounts("times * conversions"))
-    # The pools are few bytes but much work, so they are spread by hand. Resample 0 takes every
+    # The units are few bytes but much work, so they are spread by hand. Resample 0 takes every
     # unit once, and so gives the observed figures in the same pass.
     resampled = (
-        units.repartition(fact.sparkSession.sparkContext.defaultParallelism, "pool")
+        units.repartition(shuffle_partitions(fact.sparkSession), "campaign_id")
         .selectExpr("*", f"explode(sequence(0, {resamples})) AS resample")
-        .selectExpr("*", f"pmod(xxhash64(pool, resample), {_HASH_RANGE}) AS draw")
+        .selectExpr("*", f"pmod(xxhash64(campaign_id, resample), {_HASH_RANGE}) AS draw")
         .selectExpr("*", f"if(resample = 0, 1, {_poisson('draw')}) AS times")
         .groupBy(*_GROUP, "resample")
         .agg(
-            F.expr("sum(campaigns) AS campaigns"),
-            F.expr("sum(converting) AS converting"),
+            F.expr("count(*) AS campaigns"),
+            F.expr("count_if(conversions > 0) AS converting"),
             cpa.alias("cpa"),
         )
     )

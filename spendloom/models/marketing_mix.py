@@ -35,12 +35,14 @@ SHAPES = np.array(list(product((0, 0.2, 0.35, 0.5, 0.6, 0.7, 0.8, 0.9), (0.25, 1
 # Its candidate shares of all visits; small ones are tried more finely, and so are more likely.
 SHARES = np.linspace(0, 1, 61) ** 2
 
-RESULT_SCHEMA = """
-    region STRING, platform STRING, days BIGINT, spend_usd DOUBLE,
-    carryover_rate DOUBLE, half_saturation_usd DOUBLE, contributed_visits DOUBLE,
-    visit_share DOUBLE, visit_share_low DOUBLE, visit_share_high DOUBLE,
-    r_squared DOUBLE, holdout_error DOUBLE, seasonal_holdout_error DOUBLE
-"""
+ESTIMATES = (
+    *("carryover_rate", "half_saturation_usd", "contributed_visits"),
+    *("visit_share", "visit_share_low", "visit_share_high"),
+    *("r_squared", "holdout_error", "seasonal_holdout_error"),
+)
+RESULT_SCHEMA = "region STRING, platform STRING, status STRING, days BIGINT, spend_usd DOUBLE, " + (
+    ", ".join(f"{name} DOUBLE" for name in ESTIMATES)
+)
 
 
 def region_days(wide: DataFrame, market_days: DataFrame) -> DataFrame:
@@ -76,7 +78,8 @@ def platform_contributions(days: DataFrame) -> DataFrame:
     relative absolute error on the last two measured weeks of a fit that has not seen them, and
     ``seasonal_holdout_error`` is the same without spend; trust the split only if the first is
     lower. A platform whose spend never varies cannot be measured: it gets no share and no shape.
-    Regions with fewer than eight measured weeks give no rows.
+    ``status`` is 'fitted', or 'too_few_days' for a region with under eight measured weeks, which
+    has its days and spend but no estimates.
     """
     # A region is few bytes but much work, so regions are spread by hand.
     spread = days.repartition(days.sparkSession.sparkContext.defaultParallelism, "region")
@@ -102,9 +105,20 @@ def _fit_region(days: pd.DataFrame) -> pd.DataFrame:
     days = days.sort_values("date_day")
     measured = days["visits"].notna().to_numpy()
     visits = days["visits"].to_numpy()[measured]
-    if len(visits) < MIN_DAYS:
-        return pd.DataFrame()
     spends = [days[f"{platform}_spend_usd"].to_numpy().clip(min=0) for platform in PLATFORMS]
+    can_fit = len(visits) >= MIN_DAYS
+    estimates = _estimates(visits, spends, measured) if can_fit else [{} for _ in PLATFORMS]
+    return pd.DataFrame(estimates, columns=ESTIMATES, dtype=float).assign(
+        region=days["region"].iloc[0],
+        platform=PLATFORMS,
+        status="fitted" if can_fit else "too_few_days",
+        days=len(visits),
+        spend_usd=[spend[measured].sum() for spend in spends],
+    )
+
+
+def _estimates(visits: np.ndarray, spends: list[np.ndarray], measured: np.ndarray) -> list[dict]:
+    """Each platform's ``ESTIMATES``, from all days' spends and the measured days' visits."""
     season = _season(np.flatnonzero(measured))
     responses = [_responses(spend)[measured] for spend in spends]
     known = len(visits) - HOLDOUT_DAYS
@@ -116,17 +130,13 @@ def _fit_region(days: pd.DataFrame) -> pd.DataFrame:
     effects = _weigh(visits, season, responses, len(visits))
     missed = _unexplained(visits - sum(effect.visits for effect in effects), season, len(visits))
     region = {
-        "region": days["region"].iloc[0],
-        "days": len(visits),
         "r_squared": 1 - _share(missed**2, (visits - visits.mean()) ** 2),
         "holdout_error": holdout_error(_weigh(visits, season, responses, known)),
         "seasonal_holdout_error": holdout_error([]),
     }
-    return pd.DataFrame(
+    return [
         {
             **region,
-            "platform": platform,
-            "spend_usd": spend[measured].sum(),
             "carryover_rate": effect.shape()[0],
             "half_saturation_usd": effect.shape()[1] * spend.mean(),
             "contributed_visits": effect.visits.sum(),
@@ -134,8 +144,8 @@ def _fit_region(days: pd.DataFrame) -> pd.DataFrame:
             "visit_share_low": effect.share_at(0.05),
             "visit_share_high": effect.share_at(0.95),
         }
-        for platform, spend, effect in zip(PLATFORMS, spends, effects)
-    )
+        for spend, effect in zip(spends, effects)
+    ]
 
 
 def _share(part: np.ndarray, whole: np.ndarray) -> float:

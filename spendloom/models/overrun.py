@@ -10,9 +10,6 @@ from spendloom.functions.dates import weekday_set
 from spendloom.reports.budgets import campaign_plans
 from spendloom.storage.scratch import checkpoint
 
-# With fewer training campaigns of either outcome, the projection is used as it is.
-MIN_EXAMPLES = 5
-
 _FLIGHT_DAYS = "(datediff(flight_end, flight_start) + 1)"
 _PROJECTED = f"spend_before + first_week_spend * {_FLIGHT_DAYS} / 7"
 
@@ -24,6 +21,10 @@ _FEATURES = (
     "first_week_days / 7",
 )
 
+# The fit starts from two imagined four-week campaigns, one well over pace and one well under.
+# They keep it defined when few campaigns have ended, or all in one way, and fade among many.
+_PRIOR = "VALUES (array(1D, ln(28), 1D), 1D), (array(-1D, ln(28), 1D), 0D)"
+
 
 def overrun_risk(fact: DataFrame, campaigns: DataFrame, recent_days: int = 42) -> DataFrame:
     """Outcome and predicted ``risk`` of the campaigns that ended in the last ``recent_days``.
@@ -64,12 +65,10 @@ def overrun_risk(fact: DataFrame, campaigns: DataFrame, recent_days: int = 42) -
 def _log_odds(training: DataFrame) -> Column:
     """The fitted linear predictor, as an expression."""
     features = [F.expr(feature) for feature in _FEATURES]
-    outcomes = training.selectExpr("count_if(over_budget)", "count_if(NOT over_budget)").first()
-    if min(outcomes) < MIN_EXAMPLES:
-        return features[0]
-    examples = training.select(
-        array_to_vector(F.array(*features)).alias("features"),
-        F.expr("double(over_budget) AS label"),
+    examples = (
+        training.select(F.array(*features).alias("features"), F.expr("double(over_budget) AS label"))
+        .union(training.sparkSession.sql(_PRIOR))
+        .withColumn("features", array_to_vector("features"))
     )
     model = LogisticRegression(regParam=0.01, tol=1e-4).fit(examples)
     terms = (float(weight) * feature for weight, feature in zip(model.coefficients, features))

@@ -11,6 +11,7 @@ from spendloom.plans.marts import identified
 from spendloom.storage.scratch import checkpoint
 
 # Each share is the part of a campaign's spend on the rows that meet the condition.
+MAX_PASSES = 200
 SHARES = {
     "meta_share": "platform = 'meta'",
     "weekend_share": "weekend",
@@ -53,7 +54,9 @@ def segment_campaigns(fact: DataFrame, segments: int = 5) -> DataFrame:
     if len(campaigns.select(*SHARES).distinct().take(2)) < 2:
         return campaigns.withColumn("segment", F.lit(0))
     points = campaigns.select(array_to_vector(F.array(*SHARES)).alias("features"))
-    model = KMeans(k=segments, seed=1, maxIter=200, tol=1e-3).fit(points)
+    model = KMeans(k=segments, seed=1, maxIter=MAX_PASSES, tol=1e-3).fit(points)
+    if model.summary.numIter >= MAX_PASSES:
+        raise RuntimeError(f"the segments did not settle in {MAX_PASSES} passes")
     distances = [
         " + ".join(f"power({name} - {share!r}D, 2)" for name, share in zip(SHARES, centre))
         for centre in sorted(centre.tolist() for centre in model.clusterCenters())

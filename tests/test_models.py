@@ -7,13 +7,14 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from spendloom.models import marketing_mix, queries
+from spendloom.models import bootstrap, marketing_mix, overrun, queries
 from tests.support import (
     assert_same_rows,
     day,
     defined_rows,
     frame,
     read_raw,
+    run_sql,
     sample_folder,
     write_raw,
 )
@@ -67,6 +68,12 @@ FROM (SELECT *, min(date_day) OVER campaign AS first_day, max(date_day) OVER cam
 GROUP BY ALL HAVING count(DISTINCT date_day) >= 14
 """
 
+MEASURED_REGIONS = """
+SELECT DISTINCT region, unnest(['meta', 'google'])
+FROM store_visits JOIN dma_region_map USING (dma_code)
+WHERE report_date IS NOT NULL AND attributed_visits IS NOT NULL
+"""
+
 REGION_DAYS = """
 region STRING, date_day DATE, visits DOUBLE, meta_spend_usd DOUBLE, google_spend_usd DOUBLE
 """
@@ -276,7 +283,11 @@ def test_marketing_mix_recovers_a_planted_response(spark):
         for n in range(days)
     ]
     days = frame(spark, REGION_DAYS, rows)
-    idle, working = marketing_mix.platform_contributions(days).orderBy("platform").collect()
+    found = marketing_mix.platform_contributions(days).orderBy("region", "platform")
+    idle, working, _, new = found.collect()
+    assert (working.status, new.status, new.days) == ("fitted", "too_few_days", 28)
+    assert new.spend_usd == pytest.approx(meta[:30].sum() - meta[3] - meta[20])
+    assert {new[name] for name in marketing_mix.ESTIMATES} == {None}
     assert working.carryover_rate == pytest.approx(0.6)
     assert working.visit_share == pytest.approx(effect.sum() / visits.sum(), rel=0.05)
     assert working.holdout_error < 0.2 * working.seasonal_holdout_error
@@ -299,7 +310,48 @@ def test_marketing_mix_admits_that_it_cannot_split_spends_that_move_together(spa
     assert absent.contributed_visits == 0 and absent.carryover_rate is None
 
 
-def test_marketing_mix_gives_both_platforms_no_negative_share(spark, folder):
+def test_marketing_mix_gives_both_platforms_of_every_measured_region_a_row(spark, folder):
     found = queries.marketing_mix_model(spark, folder).collect()
-    assert len(found) == 2 * len({row.region for row in found})
-    assert all(row.contributed_visits >= 0 and 0 <= row.r_squared <= 1 for row in found)
+    assert_same_rows([row[:2] for row in found], run_sql(folder, MEASURED_REGIONS))
+    fitted = [row for row in found if row.days >= marketing_mix.MIN_DAYS]
+    assert all(row.contributed_visits >= 0 and 0 <= row.r_squared <= 1 for row in fitted)
+
+
+def test_region_days_scale_up_for_markets_that_were_not_measured(spark):
+    measured = [(1, day(0), 10), (1, day(1), 20), (1, day(3), 30), (2, day(0), 40), (2, day(3), 120)]
+    markets = frame(spark, "dma_code BIGINT, date_day DATE, visits BIGINT", measured)
+    spent = [("National", day(0), "meta", 5.0), ("East", day(0), "meta", 2.0)]
+    spent += [("East", day(2), "google", 3.0), ("West", day(1), "meta", 99.0)]
+    wide = frame(spark, "region STRING, date_day DATE, platform STRING, spend_usd DOUBLE", spent)
+    found = marketing_mix.region_days(wide, markets.selectExpr("*", "'East' AS region"))
+    days = [(50.0, 7.0, 0.0), (100.0, 0.0, 0.0), (None, 0.0, 3.0), (150.0, 0.0, 0.0)]
+    assert_same_rows(found, [("East", day(n), *figures) for n, figures in enumerate(days)])
+
+
+def test_bootstrap_draws_each_of_many_campaigns_on_its_own(spark):
+    fact = spark.range(10_000).selectExpr(
+        "id AS campaign_id",
+        f"DATE '{day(0)}' AS date_day",
+        "'meta' AS platform",
+        "double(id % 2 * 20) AS spend_usd",
+        "1D AS conversions",
+    )
+    found = bootstrap.cpa_intervals(fact).first()
+    assert (found.campaigns, found.cpa_usd) == (10_000, 10)
+    assert found.cpa_high - found.cpa_low == pytest.approx(2 * 1.96 * 10 / 100, rel=0.15)
+
+
+@pytest.mark.parametrize("ended", [0, 3])
+def test_overrun_risk_sees_only_the_first_week_however_few_campaigns_have_ended(spark, ended):
+    recent = {10: (1.0, 0.0), 11: (1.0, 500.0), 12: (90.0, 0.0)}
+    spends = dict.fromkeys(range(ended), (200.0, 0.0)) | recent
+    starts = {campaign: 100 * (campaign in recent) for campaign in spends}
+    plans = frame(
+        spark,
+        "campaign_id BIGINT, campaign_start_date DATE, campaign_end_date DATE, budget_usd DOUBLE",
+        [(campaign, day(start), day(start + 13), 100.0) for campaign, start in starts.items()],
+    )
+    rows = [(c, day(starts[c] + at), spend) for c in spends for at, spend in zip((0, 13), spends[c])]
+    fact = frame(spark, "campaign_id BIGINT, date_day DATE, spend_usd DOUBLE", rows)
+    calm, late_spender, hasty = overrun.overrun_risk(fact, plans).orderBy("campaign_id").collect()
+    assert late_spender.over_budget and 0 < calm.risk == late_spender.risk < hasty.risk < 1
