@@ -1,8 +1,9 @@
 """Filling a run's raw layer, from extract files, landed lines or existing tables.
 
 Each raw table is written whole and replaces its predecessor only when the run is published, so a
-rerun adds nothing and a failed load leaves the earlier table in place. ``by_day`` partitions the
-daily tables by date. That costs a shuffle, and lets a backfill read only its own days.
+rerun adds nothing and a failed load leaves the earlier table in place. The daily tables are
+partitioned by date, so that a backfill reads only its own days; turning ``by_day`` off saves that
+shuffle.
 """
 
 from collections.abc import Iterable
@@ -39,17 +40,17 @@ def load_seeds(run: Run, given: Tables | None = None) -> None:
     side_by_side(run.spark, [partial(load, name) for name in SEED_KEYS if name not in run])
 
 
-def load_extracts(run: Run, landing: str, by_day: bool = False, multi_line: bool = True) -> None:
+def load_extracts(run: Run, landing: str, by_day: bool = True) -> None:
     """Load the four extracts of a landing folder. Any malformed record fails the load."""
 
     def load(feed: Feed) -> None:
-        _store_records(run, feed, read_extract(run.spark, landing, feed, multi_line), by_day)
+        _store_records(run, feed, read_extract(run.spark, landing, feed), by_day)
 
     side_by_side(run.spark, [partial(load, feed) for feed in FEEDS])
 
 
 def load_lines(
-    run: Run, lines: DataFrame, only: Iterable[Feed] = FEEDS, by_day: bool = False
+    run: Run, lines: DataFrame, only: Iterable[Feed] = FEEDS, by_day: bool = True
 ) -> None:
     """Load landed lines, keeping ``file_id`` and ``line_no`` as each row's origin.
 
@@ -73,7 +74,7 @@ def rejected_files(run: Run) -> DataFrame:
     return reduce(DataFrame.unionByName, reports, none)
 
 
-def load_tables(run: Run, tables: Tables, by_day: bool = False) -> None:
+def load_tables(run: Run, tables: Tables, by_day: bool = True) -> None:
     """Copy whichever of the four feeds' tables are given."""
 
     def load(feed: Feed) -> None:

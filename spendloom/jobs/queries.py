@@ -22,9 +22,10 @@ def _warehouse(spark: SparkSession, root: str | None) -> Warehouse:
 
 
 def _load_feed(spark: SparkSession, folder: str, root: str | None, feed: feeds.Feed) -> DataFrame:
+    """One feed's raw table in the order of its files; only full runs lay it out by day."""
     run = _warehouse(spark, root).start_run()
     with run.step("load"):
-        load.load_lines(run, open_tables(spark, folder)["landing_lines"], only=[feed])
+        load.load_lines(run, open_tables(spark, folder)["landing_lines"], [feed], by_day=False)
     return run.publish()[feed.table]
 
 

@@ -11,21 +11,23 @@ from pyspark.sql.types import DataType, StructField, StructType
 
 from spendloom.operators.costly import with_column_once
 from spendloom.sources.schemas import TEXT
-from spendloom.sources.values import CSV_PATTERNS, any_of, whole
+from spendloom.sources.values import CSV_PATTERNS, Patterns, any_of, whole
 
 _FIELD = any_of('"(?:[^"]++|"")*+"', '[^",]*+')
 
 
-def _field_of(kind: DataType) -> str:
+def _field_of(kind: DataType, patterns: Patterns) -> str:
     if kind == TEXT:
         return _FIELD
-    return any_of(CSV_PATTERNS[kind], f'"{CSV_PATTERNS[kind]}"', '""', "")
+    return any_of(patterns[kind], f'"{patterns[kind]}"', '""', "")
 
 
-def with_reason(lines: DataFrame, schema: StructType) -> DataFrame:
+def with_reason(
+    lines: DataFrame, schema: StructType, patterns: Patterns = CSV_PATTERNS
+) -> DataFrame:
     """Add ``reason``: null on a good line, 'structure' if its quoting or its number of fields is
     wrong, and otherwise 'value'."""
-    good = ",".join(_field_of(column.dataType) for column in schema)
+    good = ",".join(_field_of(column.dataType, patterns) for column in schema)
     well_formed = ",".join([_FIELD] * len(schema))
     reason = f"""CASE WHEN line_text RLIKE r'{whole(good)}' THEN NULL
                       WHEN line_text RLIKE r'{whole(well_formed)}' THEN 'value'

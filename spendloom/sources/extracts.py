@@ -1,33 +1,16 @@
 """Extract files in a landing folder: CSV with a header, or nested newline-delimited JSON.
 
 An extract is ``<landing>/<table>.csv`` or ``<landing>/<table>.json``, either one file or a
-folder of files. Quoted CSV values may span lines, which ties each CSV file to one task. So either
-deliver a large extract as many files, or turn ``multi_line`` off to have each file split.
+folder of files. Either way it is read in parallel.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
-from spendloom.sources import json_lines
+from spendloom.sources import csv_files, json_lines
 from spendloom.sources.feeds import Feed
 from spendloom.sources.schemas import nest_google
 from spendloom.sources.values import JSON_EXTRACT_PATTERNS
 
-_CSV_DIALECT = {
-    "header": "true",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": "false",
-    "ignoreTrailingWhiteSpace": "false",
-    "dateFormat": "yyyy-MM-dd",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
-}
-
-_CSV_STRICT = {
-    "mode": "FAILFAST",
-    "unescapedQuoteHandling": "RAISE_ERROR",
-    "enableDateTimeParsingFallback": "false",
-}
-
 _JSON_STAMPS = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -35,26 +18,15 @@ def extract_path(landing: str, feed: Feed) -> str:
     return f"{landing}/{feed.table}.{feed.file_format}"
 
 
-def read_csv(
-    spark: SparkSession, path: str, schema: StructType, multi_line: bool = True
-) -> DataFrame:
-    """CSV files with a header, columns taken by position; a malformed record fails the job."""
-    reader = spark.read.schema(schema).options(**_CSV_DIALECT, **_CSV_STRICT)
-    return reader.csv(path, multiLine=multi_line)
-
-
-def read_extract(
-    spark: SparkSession, landing: str, feed: Feed, multi_line: bool = True
-) -> DataFrame:
+def read_extract(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     """The feed's records, still nested if it is JSON; a malformed record fails the job."""
     path = extract_path(landing, feed)
     if not feed.is_nested:
-        return read_csv(spark, path, feed.record, multi_line)
+        return csv_files.read_csv(spark, path, feed.record)
     lines = spark.read.text(path).selectExpr("value AS line_text", "_metadata.file_path")
     filled = lines.where("line_text != ''")
     judged = json_lines.with_reason(filled, feed.record, JSON_EXTRACT_PATTERNS)
-    message = "'Malformed record (' || reason || ') in ' || file_path || ': ' || line_text"
-    checked = judged.where(f"assert_true(reason IS NULL, {message}) IS NULL")
+    checked = csv_files.refuse_malformed(judged)
     return json_lines.with_values(checked, feed.record).selectExpr(*feed.record.names)
 
 
@@ -67,5 +39,5 @@ def write_extract(rows: DataFrame, landing: str, feed: Feed, rows_per_file: int
         writer = nest_google(rows).write.options(**_JSON_STAMPS)
     else:
         columns = rows.selectExpr(*feed.record.names).withColumnRenamed("report_date", "date")
-        writer = columns.write.options(**_CSV_DIALECT)
+        writer = columns.write.options(**csv_files.DIALECT)
     writer.save(extract_path(landing, feed), feed.file_format, maxRecordsPerFile=rows_per_file)

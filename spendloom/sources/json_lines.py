@@ -1,8 +1,8 @@
 """Judging and reading JSON lines that are held in the column ``line_text``.
 
 A good line is one JSON object whose known members are absent, null or of their declared type.
-Numbers may be quoted, unknown members are ignored, and of repeated members the last counts.
-Schemas may nest objects one level deep.
+Numbers may be quoted and must be finite as doubles, unknown members are ignored, and of repeated
+members the last counts. Schemas may nest objects one level deep.
 
 On its own, ``from_json`` ignores whatever follows the first value and cannot tell ``5`` from
 ``"5"`` when asked for text. To make it a judge, the line is prepared first:
@@ -19,7 +19,7 @@ from pyspark.sql.types import DataType, DecimalType, StructField, StructType
 
 from spendloom.operators.costly import with_column_once
 from spendloom.sources.schemas import INTEGER, NUMBER, TEXT
-from spendloom.sources.values import JSON_PATTERNS, Patterns, any_of, whole
+from spendloom.sources.values import JSON_PATTERNS, SURELY_FINITE, Patterns, any_of, whole
 
 _MARK = "s"
 _STRICT = {
@@ -83,7 +83,8 @@ def _ordinary(kind: DataType, patterns: Patterns) -> str:
         return rf'\{{(?:{member}(?:, ?(?=")|(?=\}})))*+\}}'
     if kind == TEXT:
         return _STRING
-    bare, quoted = _NO_LEADING_ZERO + patterns[kind], f'"{patterns[kind]}"'
+    value = SURELY_FINITE + patterns[kind] if kind == NUMBER else patterns[kind]
+    bare, quoted = _NO_LEADING_ZERO + value, f'"{value}"'
     return any_of(bare, quoted) if kind in (INTEGER, NUMBER) else quoted
 
 
@@ -113,6 +114,9 @@ def _members_fit(marked_object: str, schema: StructType, patterns: Patterns) ->
             fits = f"startswith({member}, '{_MARK}')"
         else:
             fits = f"{member} RLIKE r'{whole(f'{_MARK}?{patterns[kind]}')}'"
+        if kind == NUMBER:
+            number = f"trim(LEADING '{_MARK}' FROM {member})"
+            fits += f" AND abs(try_cast({number} AS DOUBLE)) < double('infinity')"
         conditions.append(f"({member} IS NULL OR {fits})")
     return " AND ".join(conditions)
 

@@ -44,12 +44,21 @@ _DAY = any_of(rf"(?!0000)\d{{4}}-{_DAY_OF_ANY_YEAR}", f"{_LEAP_YEAR}-02-29")
 _TIME = r"(?:[01]\d|2[0-3]):[0-5]\d:[0-5]\d"
 _INTEGER = any_of(_at_most(2**63 - 1), f"-{_at_most(2**63)}")
 _DECIMAL = r"-?\d++(?:\.\d++)?"
+_FRACTION = r"(?:\.\d{1,6})?"
+
+# Looks ahead at a number: few digits and a small exponent, or one digit and any exponent that fits.
+SURELY_FINITE = r"(?=-?{})".format(
+    any_of(
+        r"\d{1,200}+(?:\.\d++)?+(?:[eE](?:-\d++|\+?\d{1,2}+))?+(?![\deE])",
+        r"\d(?:\.\d++)?[eE]\+?(?:[012]\d\d|30[0-7])(?!\d)",
+    )
+)
 
 CSV_PATTERNS: Patterns = {
     DATE: _DAY,
     WALL_CLOCK: f"{_DAY} {_TIME}",
     INTEGER: _INTEGER,
-    NUMBER: _DECIMAL,
+    NUMBER: SURELY_FINITE + _DECIMAL,
 }
 
 JSON_PATTERNS: Patterns = {
@@ -59,8 +68,14 @@ JSON_PATTERNS: Patterns = {
     NUMBER: rf"{_DECIMAL}(?:[eE][-+]?\d++)?",
 }
 
-# Whole extract files may also carry fractions of a second and other ways of naming the zone.
+# Whole extract files may also carry exponents, fractions of a second and other names of the zone.
+CSV_EXTRACT_PATTERNS: Patterns = {
+    **CSV_PATTERNS,
+    WALL_CLOCK: CSV_PATTERNS[WALL_CLOCK] + _FRACTION,
+    NUMBER: SURELY_FINITE + JSON_PATTERNS[NUMBER],
+}
+
 JSON_EXTRACT_PATTERNS: Patterns = {
     **JSON_PATTERNS,
-    INSTANT: rf"{_DAY}[T ]{_TIME}(?:\.\d{{1,6}})?(?:Z| UTC|[-+](?:0\d|1[0-4]):[0-5]\d)",
+    INSTANT: rf"{_DAY}[T ]{_TIME}{_FRACTION}(?:Z| UTC|[-+](?:0\d|1[0-4]):[0-5]\d)",
 }

@@ -13,7 +13,7 @@ from spendloom.sources.feeds import FEEDS, GOOGLE, METADATA, VISITS
 from spendloom.sources.schemas import flatten_google
 from spendloom.sources.tables import open_tables
 from spendloom.storage.warehouse import Warehouse
-from tests.support import assert_same_rows, frame, raw_frames, tuples, write_extracts
+from tests.support import assert_same_rows, frame, raw_frames, settings, write_extracts
 
 # Made up for the test: texts that file formats tend to mangle.
 AWKWARD_TEXTS = [
@@ -42,12 +42,24 @@ def test_awkward_text_and_empty_rows_survive(spark, tmp_path, feed, column):
     assert_same_rows(flatten_google(found) if feed.is_nested else found, original)
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
-def test_a_hand_made_sheet_keeps_missing_budgets_null(spark, tmp_path, multi_line):
-    text = f'{",".join(METADATA.record.names)}\r\n1,A,,,,,\r\n2,"B,b",,,,,""\r\n3,C,,,,,0\r\n'
+@pytest.mark.parametrize("brand", ["B,b", "B\r\nb"])
+def test_a_hand_made_sheet_keeps_missing_budgets_null(spark, tmp_path, brand):
+    text = f'{",".join(METADATA.record.names)}\r\n1,A,,,,,\r\n2,"{brand}",,,,,""\r\n3,C,,,,,0\r\n'
     (tmp_path / "campaign_metadata.csv").write_bytes(text.encode())
-    found = read_extract(spark, str(tmp_path), METADATA, multi_line).select("brand", "budget_usd")
-    assert tuples(found) == [("A", None), ("B,b", None), ("C", 0.0)]
+    found = read_extract(spark, str(tmp_path), METADATA).select("brand", "budget_usd")
+    assert_same_rows(found, [("A", None), (brand, None), ("C", 0.0)])
+
+
+@pytest.mark.parametrize("line_breaks", [False, True])
+def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_breaks):
+    texts = [text for text in AWKWARD_TEXTS[:-1] if line_breaks or not {"\n", "\r"} & set(text)]
+    rows = list(enumerate(texts * 30 + ['1,"x",,,,,\n' * 900] * line_breaks))
+    records = "".join(f'{n},"{text.replace('"', '""')}",,,,,\n' for n, text in rows)
+    (tmp_path / "campaign_metadata.csv").write_bytes(f"header\n{records}".encode())
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        found = read_extract(spark, str(tmp_path), METADATA)
+        assert found.rdd.getNumPartitions() > 4
+        assert_same_rows(found.select("campaign_id", "brand"), rows)
 
 
 # The records are corrupted on purpose.
@@ -59,6 +71,8 @@ def test_a_hand_made_sheet_keeps_missing_budgets_null(spark, tmp_path, multi_lin
         (VISITS, "2025-02-01,1,a,2"),
         (VISITS, "2025-02-01,1,a,2,7,9"),
         (VISITS, '2025-02-01,1,"a"b",2,7'),
+        (VISITS, " "),
+        *((METADATA, f"1,,,,,,{bad}") for bad in ("NaN", "Inf", "12f", "0x1p3", '"5', "1e999")),
         (GOOGLE, '{"metrics":{"clicks":"many"}}'),
         (GOOGLE, '{"date":"2025-02-01"'),
         (GOOGLE, "[]"),
@@ -68,7 +82,7 @@ def test_a_malformed_record_fails_the_read(spark, tmp_path, feed, record):
     header = "" if feed.is_nested else ",".join(feed.record.names)
     with open(extract_path(str(tmp_path), feed), "w") as file:
         file.write(f"{header}\n{record}\n")
-    with pytest.raises((PySparkException, Py4JJavaError)):
+    with pytest.raises((PySparkException, ValueError), match="Malformed record|Unclosed quote"):
         read_extract(spark, str(tmp_path), feed).collect()
 
 

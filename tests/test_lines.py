@@ -57,6 +57,19 @@ def test_very_long_lines_load_whole(spark, tmp_path, feed, line):
     assert found.count() == 1
 
 
+def test_a_number_beyond_a_double_rejects_only_its_file(spark, tmp_path):
+    numbers = ["1e999", '"1e999"', "-" + "9" * 400, "1.7e308", '"1e-999"']
+    lines = [
+        {"file_id": n, "line_no": 1, "feed": "google", "file_name": "a", "line_text": text}
+        for n, text in enumerate(f'{{"metrics":{{"conversions":{each}}}}}' for each in numbers)
+    ]
+    folder = write_raw(tmp_path, landing_lines=lines)
+    bad = queries.quarantine_bad_lines(spark, folder).select("file_id", "reason")
+    assert_same_rows(bad, [(0, "value"), (1, "value"), (2, "value")])
+    good = queries.load_google_ndjson(spark, folder).select("file_id", "conversions")
+    assert_same_rows(good, [(3, 1.7e308), (4, 0.0)])
+
+
 def test_daily_refresh_builds_the_marts_from_the_accepted_files(spark, folder, tmp_path):
     lines = read_raw(folder, "landing_lines")
     accepted = {
