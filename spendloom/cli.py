@@ -1,7 +1,7 @@
 """The command line. Its exit status is 1 if data fails a quality gate, 2 if it was misused."""
 
 import sys
-from argparse import ArgumentParser
+from argparse import ArgumentParser, BooleanOptionalAction
 from collections.abc import Callable, Sequence
 from datetime import date
 
@@ -50,13 +50,13 @@ def _parser() -> ArgumentParser:
 
     command(commands.deploy, _warehouse, _inputs)
     command(commands.refresh, _warehouse, _inputs)
-    gated = command(commands.gated_run, _warehouse, _inputs, _volumes)
-    gated.add_argument("--all-checks", action="store_true", help="gate on all six, not just two")
+    command(commands.gated_run, _warehouse, _inputs, _all_checks, _volumes)
     command(commands.publish_sound, _warehouse)
 
-    deliveries = command(commands.apply_deliveries, _warehouse)
+    deliveries = command(commands.apply_deliveries, _warehouse, _all_checks)
     deliveries.add_argument("deliveries", help="folder with both <platform>_ads_deliveries.parquet")
     deliveries.add_argument("--lookback-days", type=int, default=7, help="oldest restatement taken")
+    deliveries.add_argument("--gated", action="store_true", help="merge only if the checks pass")
 
     reprocess = command(commands.reprocess, _warehouse, _seeds)
     reprocess.add_argument("first_day", type=date.fromisoformat)
@@ -71,6 +71,7 @@ def _parser() -> ArgumentParser:
     share = command(commands.share, _warehouse)
     share.add_argument("--prefix", default="", help="put in front of each schema's name")
     command(commands.history, _warehouse, _output)
+    command(commands.abandon, _warehouse).add_argument("run_id")
     command(commands.unused, _warehouse)
 
     stream = command(commands.stream, _stream_job, _arrivals)
@@ -93,15 +94,19 @@ def _inputs(parser: ArgumentParser) -> None:
     source.add_argument("--lines", help="folder with landing_lines.parquet")
     source.add_argument("--tables", help="folder with the four raw tables as Parquet")
     _seeds(parser)
-    parser.add_argument("--by-day", action="store_true", help="partition daily raw tables by date")
     parser.add_argument(
-        "--split-csv",
-        action="store_true",
-        help="read each CSV extract in parallel pieces; no value may hold a line break",
+        "--by-day",
+        action=BooleanOptionalAction,
+        default=True,
+        help="partition daily raw tables by date",
     )
     parser.add_argument("--run-id", help="name the run; give a stopped run's id to resume it")
 
 
+def _all_checks(parser: ArgumentParser) -> None:
+    parser.add_argument("--all-checks", action="store_true", help="gate on all six, not just two")
+
+
 def _volumes(parser: ArgumentParser) -> None:
     parser.add_argument("--volumes", action="store_true", help="also check the latest row counts")
 

@@ -38,7 +38,7 @@ def refresh(spark: SparkSession, args: Namespace) -> None:
 
 def gated_run(spark: SparkSession, args: Namespace) -> None:
     """Load, build and test; the new tables go live only if the checks pass."""
-    gate = checks.ALL_CHECKS if args.all_checks else checks.STRUCTURAL_CHECKS
+    gate = _gate(args)
     if args.volumes:
         gate = (*gate, volumes.DAILY_VOLUME)
     outcome = runs.gated_run(*_run_inputs(spark, args), gate=gate)
@@ -59,7 +59,8 @@ def apply_deliveries(spark: SparkSession, args: Namespace) -> None:
     warehouse = Warehouse(spark, args.warehouse)
     deliveries = Deliveries.of(open_tables(spark, args.deliveries))
     live = warehouse.live()
-    incremental.apply_deliveries(warehouse, deliveries, live["fx_rates"], args.lookback_days)
+    gate = _gate(args) if args.gated or args.all_checks else ()
+    incremental.apply_deliveries(warehouse, deliveries, live["fx_rates"], args.lookback_days, gate)
     if names.CAMPAIGN_NAMES.name not in live:
         names.start_names(warehouse, live)
     print(f"release {names.merge_names(warehouse, deliveries).number} is live")
@@ -99,8 +100,8 @@ def sql(spark: SparkSession, args: Namespace) -> None:
 
 
 def share(spark: SparkSession, args: Namespace) -> None:
-    """Point the metastore's views <layer>.<table> at the live tables; run it after publishing."""
-    views.share_tables(spark, Warehouse(spark, args.warehouse).live(), args.prefix)
+    """Offer every table, staging relation and answer as a metastore view <layer>.<relation>."""
+    views.share(Warehouse(spark, args.warehouse), args.prefix)
 
 
 def history(spark: SparkSession, args: Namespace) -> None:
@@ -108,8 +109,13 @@ def history(spark: SparkSession, args: Namespace) -> None:
     _deliver(Warehouse(spark, args.warehouse).history(), args)
 
 
+def abandon(spark: SparkSession, args: Namespace) -> None:
+    """Give up a stopped run, so that its tables count as unused."""
+    Warehouse(spark, args.warehouse).abandon(args.run_id)
+
+
 def unused(spark: SparkSession, args: Namespace) -> None:
-    """List the table folders that are no longer live, for your retention policy to remove."""
+    """List the table folders that nothing needs any more, for your retention policy to remove."""
     for path in Warehouse(spark, args.warehouse).unused_versions():
         print(path)
 
@@ -127,11 +133,15 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
     start_ingest(lines, args.output, args.every).awaitTermination()
 
 
+def _gate(args: Namespace) -> tuple[checks.Check, ...]:
+    return checks.ALL_CHECKS if args.all_checks else checks.STRUCTURAL_CHECKS
+
+
 def _run_inputs(
     spark: SparkSession, args: Namespace
 ) -> tuple[Warehouse, runs.Loader, Tables | None, str | None]:
     if args.extracts:
-        loader = partial(load.load_extracts, landing=args.extracts, multi_line=not args.split_csv)
+        loader = partial(load.load_extracts, landing=args.extracts)
     elif args.lines:
         loader = partial(load.load_lines, lines=open_tables(spark, args.lines)["landing_lines"])
     else:

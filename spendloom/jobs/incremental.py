@@ -4,8 +4,9 @@ Days are replaced in place, one partition at a time, so a reader may see some of
 before the others. The same days of a live wide table are replaced to match.
 """
 
+from collections import ChainMap
 from collections.abc import Sequence
-from datetime import date, timedelta
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +16,8 @@ from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE
 from spendloom.operators.ranking import first_per_group
 from spendloom.plans import marts
 from spendloom.plans.star import Star
-from spendloom.sources.deliveries import Deliveries
+from spendloom.quality import checks
+from spendloom.sources.deliveries import Deliveries, delivery_name, landed_on, unapplied
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.layout import Table
 from spendloom.storage.warehouse import Release, Run, Version, Warehouse
@@ -24,36 +26,49 @@ NEW_DAYS = Table("staging", "new_fact_days")
 SET_ASIDE_META = Table("quarantine", "set_aside_meta_rows", "landed_on")
 SET_ASIDE_GOOGLE = Table("quarantine", "set_aside_google_rows", "landed_on")
 
+# In front of the receipt of a delivery whose days have been rebuilt since it was applied.
+_UNDONE = "undone:"
+
 
 def apply_deliveries(
-    warehouse: Warehouse, deliveries: Deliveries, fx_rates: DataFrame, lookback_days: int = 7
+    warehouse: Warehouse,
+    deliveries: Deliveries,
+    fx_rates: DataFrame,
+    lookback_days: int = 7,
+    gate: Sequence[checks.Check] = (),
 ) -> Release:
-    """Merge the deliveries that have not been applied yet into the live fact.
+    """Merge the deliveries that are new, or have changed since they were applied, into the fact.
 
     A row is accepted if it has a campaign and is at most ``lookback_days`` old on arrival; the
     rest goes to the ``set_aside_*_rows`` tables. A delivered campaign-day wholly replaces the
     stored one and is marked with its ``landed_on``. Any backlog is merged in one pass, later
-    deliveries winning.
+    deliveries winning whatever order they came in. If the merged days fail a check of ``gate``,
+    :class:`checks.QualityError` is raised and nothing changes.
 
-    The merged days are stored before any day is overwritten, and the fact's notes name the last
-    applied delivery only afterwards. So a job that is stopped anywhere can simply be run again.
+    The merged days are stored before any day is overwritten, and the fact's notes take the
+    receipts only afterwards. So a job that is stopped anywhere can simply be run again.
     """
     live = warehouse.live()
-    fact = live.version(AD_FACT.name)
-    pending = deliveries.after(fact.notes)
-    marks = {**fact.notes, **pending.marks()}
-    if marks == fact.notes:
+    fact, arrived = live.version(AD_FACT.name), deliveries.receipts()
+    due, receipts = unapplied(arrived, fact.notes), fact.notes | arrived
+    if not due:
         return live
 
+    pending = deliveries.only(due)
     age = "datediff(landed_on, report_date)"
     accepts = f"campaign_id IS NOT NULL AND {age} BETWEEN 0 AND {lookback_days}"
     run = warehouse.start_run(_next_edit(fact))
     versions: dict[str, Version] = {}
 
+    def stage() -> None:
+        undone = [name for name in due if fact.notes.get(name) == _UNDONE + arrived[name]]
+        merged = _merged_days(live[AD_FACT.name], pending.where(accepts), fx_rates, undone)
+        if gate:
+            report = checks.check_report(Star(ChainMap({AD_FACT.name: merged}, live)), gate)
+            checks.enforce(report.collect())
+        run.store(NEW_DAYS, merged, **receipts)
+
     def merge() -> None:
-        if NEW_DAYS.name not in run:
-            merged = _merged_days(live[AD_FACT.name], pending.where(accepts), fx_rates)
-            run.store(NEW_DAYS, merged, **marks)
         _replace_days(live, run[NEW_DAYS.name])
         staged = run.versions[NEW_DAYS.name]
         versions[AD_FACT.name] = fact.edited(schema=staged.schema, notes=staged.notes)
@@ -63,6 +78,8 @@ def apply_deliveries(
         versions[table.name] = _store_days(run, live, table, refused)
 
     with run.step("merge"):
+        if NEW_DAYS.name not in run:
+            stage()
         side_by_side(
             run.spark,
             [
@@ -72,9 +89,9 @@ def apply_deliveries(
             ],
         )
     release = warehouse.publish(run.run_id, versions)
-    if versions[AD_FACT.name].notes != marks:
+    if versions[AD_FACT.name].notes != receipts:
         # That finished a stopped job's merge, and more has landed since.
-        return apply_deliveries(warehouse, deliveries, fx_rates, lookback_days)
+        return apply_deliveries(warehouse, deliveries, fx_rates, lookback_days, gate)
     return release
 
 
@@ -97,8 +114,11 @@ def reprocess_days(warehouse: Warehouse, first_day: date, last_day: date) -> Rel
         covered = {day for day in stored_days if first_day <= day <= last_day}
         _replace_days(live, rebuilt, emptied=sorted(covered - set(_days(rebuilt, "date_day"))))
     fact = live.version(AD_FACT.name)
-    day_before = (first_day - timedelta(days=1)).isoformat()
-    rewound = {platform: min(mark, day_before) for platform, mark in fact.notes.items()}
+    rewound = fact.notes | {
+        name: _UNDONE + receipt.removeprefix(_UNDONE)
+        for name, receipt in fact.notes.items()
+        if landed_on(name) >= first_day
+    }
     return warehouse.publish(run.run_id, {AD_FACT.name: fact.edited(notes=rewound)})
 
 
@@ -111,14 +131,21 @@ def _days(rows: DataFrame, column: str) -> list[date]:
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
-def _merged_days(stored: DataFrame, accepted: Deliveries, fx_rates: DataFrame) -> DataFrame:
-    """All fact rows of the days that the accepted rows touch, after the merge."""
+def _merged_days(
+    stored: DataFrame, accepted: Deliveries, fx_rates: DataFrame, undone: Sequence[str]
+) -> DataFrame:
+    """All fact rows of the days that the accepted rows touch, after the merge.
+
+    A changed delivery replaces the rows that it wrote before. One that was only ``undone`` leaves
+    those it still has, so days outside a reprocessed range keep their rates.
+    """
     touched = stored.where(F.col("date_day").isin(_days(accepted.arrivals(), "report_date")))
     delivered = marts.delivered_fact(accepted.meta, accepted.google, fx_rates)
-    versions = touched.selectExpr("*", "true AS is_stored").unionByName(
-        delivered, allowMissingColumns=True
+    precedence = F.when(delivery_name().isin(undone), -1).otherwise(1)
+    versions = touched.withColumn("precedence", F.lit(0)).unionByName(
+        delivered.withColumn("precedence", precedence), allowMissingColumns=True
     )
-    newest_first = [F.desc_nulls_last("landed_on"), F.desc_nulls_last("is_stored")]
+    newest_first = [F.desc_nulls_last("landed_on"), F.desc("precedence")]
     return first_per_group(versions, marts.FACT_GRAIN, newest_first).selectExpr(*delivered.columns)
 
 

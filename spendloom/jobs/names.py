@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from spendloom.operators.ranking import latest_value
 from spendloom.plans.staging import reported_names
-from spendloom.sources.deliveries import Deliveries
+from spendloom.sources.deliveries import Deliveries, unapplied
 from spendloom.sources.tables import Tables
 from spendloom.storage.layout import Table
 from spendloom.storage.warehouse import Release, Warehouse
@@ -30,17 +30,18 @@ def start_names(warehouse: Warehouse, raw: Tables) -> Release:
 
 
 def merge_names(warehouse: Warehouse, deliveries: Deliveries) -> Release:
-    """Merge the deliveries that have not been applied yet into the live names.
+    """Merge the deliveries that are new, or have changed since they were applied, into the names.
 
     A delivered name wins if its date is the same as the stored one or later. Applying deliveries
     in turn by that rule picks the greatest (date, delivery, name), so a backlog takes one pass.
     """
     live = warehouse.live()
     applied = live.version(CAMPAIGN_NAMES.name).notes
-    pending = deliveries.after(applied)
-    marks = pending.marks()
-    if not marks:
+    arrived = deliveries.receipts()
+    due = unapplied(arrived, applied)
+    if not due:
         return live
+    pending = deliveries.only(due)
     delivered = (
         reported_names(pending.meta, pending.google, keep=["landed_on"])
         .dropna()
@@ -58,7 +59,7 @@ def merge_names(warehouse: Warehouse, deliveries: Deliveries) -> Release:
     )
     run = warehouse.start_run()
     with run.step("merge names"):
-        run.store(CAMPAIGN_NAMES, merged, **{**applied, **marks})
+        run.store(CAMPAIGN_NAMES, merged, **(applied | arrived))
     return run.publish()
 
 

@@ -71,6 +71,8 @@ def gated_run(
     outcome = _test(_load_and_build(warehouse, load, seeds, run_id), gate)
     if outcome.passed:
         outcome.run.publish()
+    else:
+        warehouse.abandon(outcome.run.run_id)
     return outcome
 
 

@@ -1,14 +1,15 @@
 """The warehouse by name: every table, staging relation and answer as a view for SQL."""
 
 from functools import reduce
+from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.jobs.build import AD_FACT, MARTS
+from spendloom.jobs.build import MARTS
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
 from spendloom.sources.seeds import SEED_KEYS
-from spendloom.storage.warehouse import TableSet
+from spendloom.storage.warehouse import TableSet, Warehouse
 
 STAGING_VIEWS = {
     "stg_meta_ads": lambda star: star.meta,
@@ -48,24 +49,19 @@ def register_views(stored: TableSet) -> None:
             define(star).createOrReplaceTempView(view_name(layer, name))
 
 
-def share_tables(spark: SparkSession, stored: TableSet, prefix: str = "") -> None:
-    """Point a lasting view ``<prefix><layer>.<table>`` in the session's catalog at each table.
+def share(warehouse: Warehouse, prefix: str = "") -> None:
+    """Give each relation of a built warehouse a lasting view ``<prefix><layer>.<relation>``.
 
-    Dashboards and other clients of the metastore can then read them without this library.
+    Dashboards and other clients of the catalog can then read them without this library. Staging
+    relations and answers are Spark SQL over the tables' views, which follow every later release.
     """
-    for name, version in stored.versions.items():
-        # Only the days that deliveries have rewritten hold the fact's landed_on.
-        rows = stored[name].drop("landed_on") if name == AD_FACT.name else stored[name]
-        schema = f"`{prefix}{version.layer}`"
-        # A daily table without rows has no file from which Spark could learn its columns.
-        has_files = bool(rows.inputFiles())
-        columns = ", ".join(
-            f"CAST({column if has_files else 'NULL'} AS {kind}) AS {column}"
-            for column, kind in rows.dtypes
-        )
-        source = f"FROM parquet.`{stored.path(name)}`" if has_files else "WHERE false"
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema}")
-        spark.sql(f"CREATE OR REPLACE VIEW {schema}.{name} AS SELECT {columns} {source}")
+    warehouse.share(prefix)
+    schemas = {layer: f"`{prefix}{layer}`" for layer in PUBLIC_RELATIONS}
+    for layer, names in (("staging", STAGING_VIEWS), ("marts", ANSWER_VIEWS)):
+        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schemas[layer]}")
+        for name in names:
+            query = (files(__package__) / "view_sql" / f"{name}.sql").read_text().format(**schemas)
+            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schemas[layer]}.{name} AS {query}")
 
 
 def inventory(spark: SparkSession) -> DataFrame:

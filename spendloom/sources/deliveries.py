@@ -1,17 +1,38 @@
-"""The platforms' daily deliveries: raw ad rows with the day they arrived, ``landed_on``."""
+"""The platforms' daily deliveries: raw ad rows with the day they arrived, ``landed_on``.
 
-from collections.abc import Mapping
+A delivery is all rows of one platform and ``landed_on``, named ``<platform>/<landed_on>``. Jobs
+keep a *receipt* for each one that they have applied, a digest of its rows. So they notice a
+delivery that arrives out of order, and a further file for one that they have had before.
+"""
+
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.sources.tables import Tables
 
+Receipts = Mapping[str, str]
+
+
+def delivery_name() -> Column:
+    return F.expr("platform || '/' || string(landed_on)")
+
+
+def landed_on(name: str) -> date:
+    return date.fromisoformat(name.partition("/")[2])
+
+
+def unapplied(receipts: Receipts, applied: Receipts) -> list[str]:
+    """The names of the deliveries that are new or have changed."""
+    return [name for name, receipt in receipts.items() if applied.get(name) != receipt]
+
 
 @dataclass(frozen=True)
 class Deliveries:
-    """The delivered rows of both platforms."""
+    """The delivered rows of both platforms. A delivery must be here whole or not at all."""
 
     meta: DataFrame
     google: DataFrame
@@ -23,26 +44,21 @@ class Deliveries:
     def where(self, condition: str) -> "Deliveries":
         return Deliveries(self.meta.where(condition), self.google.where(condition))
 
-    def after(self, marks: Mapping[str, str]) -> "Deliveries":
-        """The rows that landed after their platform's mark, if it has one."""
+    def only(self, names: Collection[str]) -> "Deliveries":
+        def named(platform: str, rows: DataFrame) -> DataFrame:
+            days = [landed_on(name) for name in names if name.startswith(f"{platform}/")]
+            return rows.where(F.col("landed_on").isin(days))
 
-        def newer(platform: str, rows: DataFrame) -> DataFrame:
-            mark = marks.get(platform)
-            return rows.where(f"landed_on > DATE '{mark}'") if mark else rows
-
-        return Deliveries(newer("meta", self.meta), newer("google", self.google))
+        return Deliveries(named("meta", self.meta), named("google", self.google))
 
     def arrivals(self) -> DataFrame:
-        """``platform``, ``landed_on``, ``report_date`` and ``campaign_id`` of every row."""
-        columns = ("landed_on", "report_date", "campaign_id")
+        """``platform``, ``landed_on``, ``report_date``, ``campaign_id`` and a hash of every row."""
+        columns = ("landed_on", "report_date", "campaign_id", "xxhash64(to_json(struct(*))) AS hash")
         return self.meta.selectExpr("'meta' AS platform", *columns).unionByName(
             self.google.selectExpr("'google' AS platform", *columns)
         )
 
-    def marks(self) -> dict[str, str]:
-        """The latest ``landed_on`` of each platform that has rows.
-
-        Platforms are marked apart because one's file may arrive after a job has taken the other's.
-        """
-        latest = self.arrivals().groupBy("platform").agg(F.expr("string(max(landed_on))"))
-        return dict(latest.collect())
+    def receipts(self) -> dict[str, str]:
+        """Each delivery's row count and checksum, which do not depend on the order of its rows."""
+        receipt = F.expr("count(*) || ':' || sum(CAST(hash AS DECIMAL(28, 0)))")
+        return dict(self.arrivals().groupBy(delivery_name()).agg(receipt).collect())

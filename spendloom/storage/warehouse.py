@@ -6,6 +6,7 @@ tables to the next, and a run that fails or is rejected changes nothing for them
 
     <root>/raw/<table>/<version>/       <root>/_releases/<number>.json
     <root>/marts/<table>/<version>/     <root>/_runs/<run id>/{attempts,tables,steps}/
+                                        <root>/_shares/<number>.json
 
 One job writes to a warehouse at a time; any number may read.
 """
@@ -21,8 +22,10 @@ from pyspark.sql.types import StructType
 
 from spendloom.storage.folders import Folder
 from spendloom.storage.layout import Table, suiting_day_folders
+from spendloom.storage.sharing import point_view
 
 LAYERS = ("raw", "staging", "marts", "quarantine")
+_ABANDONED = "abandoned"
 
 STEP_SCHEMA = (
     "run_id STRING, attempt INT, number INT, step STRING, succeeded BOOLEAN, "
@@ -115,13 +118,35 @@ class Warehouse:
         return Release(self.root, **record) if record else Release(self.root, 0, None, {})
 
     def publish(self, run_id: str, versions: Mapping[str, Version]) -> Release:
-        """Make the versions live in one step. Other live tables stay as they are."""
+        """Make the versions live in one step. Other live tables stay as they are.
+
+        Views shared in this session's catalog then move to the new release.
+        """
         before = self.live()
         tables = {name: asdict(each) for name, each in {**before.versions, **versions}.items()}
         record = {"run_id": run_id, "tables": tables}
         numbered = (self.root / "_releases").write_numbered(before.number + 1, record)
+        for prefix in self._shares():
+            if self.spark.catalog.databaseExists(f"`{prefix}marts`"):
+                self.share(prefix)
         return Release(self.root, **numbered)
 
+    def share(self, prefix: str = "") -> None:
+        """Point a lasting view ``<prefix><layer>.<table>`` in the catalog at each live table."""
+        live = self.live()
+        for name, version in live.versions.items():
+            # In a table edited in place, only the days that deliveries rewrote hold landed_on.
+            rows = live[name].drop("landed_on") if version.edits else live[name]
+            point_view(prefix + version.layer, name, rows, live.path(name))
+        shares = self._shares() | {prefix: [each.location for each in live.versions.values()]}
+        records = self.root / "_shares"
+        records.write_numbered(len(records.record_names()) + 1, {"locations": shares})
+
+    def _shares(self) -> dict[str, list[str]]:
+        """For each prefix, the table folders that its views read."""
+        record = (self.root / "_shares").read_latest()
+        return record["locations"] if record else {}
+
     def start_run(self, run_id: str | None = None) -> "Run":
         """Begin a run, or a further attempt at the run with that id."""
         now = datetime.now(timezone.utc)
@@ -135,17 +160,33 @@ class Warehouse:
         steps = self.spark.read.schema(STEP_SCHEMA).json(paths)
         return steps.orderBy("started_at", "number", ascending=False)
 
+    def abandon(self, run_id: str) -> None:
+        """Give up an unpublished run: it cannot be resumed, and its tables count as unused."""
+        records = self.root / "_runs" / run_id
+        if _ABANDONED not in records.record_names():
+            records.write_record(_ABANDONED, {})
+
     def unused_versions(self) -> list[str]:
-        """Table folders that are not live. Nothing removes them; retention is the operator's."""
-        live = self.live()
-        in_use = {live.path(name) for name in live}
-        stored = [
+        """Table folders that no live release, shared view or resumable run needs.
+
+        Nothing removes them; retention is the operator's.
+        """
+        releases, runs = self.root / "_releases", self.root / "_runs"
+        published = {releases.read_record(name)["run_id"] for name in releases.record_names()}
+        unpublished = set(runs.names()) - published
+        resumable = {run for run in unpublished if _ABANDONED not in (runs / run).record_names()}
+        needed = {version.location for version in self.live().versions.values()}
+        needed.update(*self._shares().values())
+        for tables in (runs / run / "tables" for run in resumable):
+            needed.update(tables.read_record(name)["location"] for name in tables.record_names())
+        return [
             (self.root / layer / name / version).path
             for layer in LAYERS
             for name in (self.root / layer).names()
             for version in (self.root / layer / name).names()
+            if f"{layer}/{name}/{version}" not in needed
+            and version.rpartition(".")[0] not in resumable
         ]
-        return [path for path in stored if path not in in_use]
 
 
 class Run(TableSet):
@@ -156,6 +197,8 @@ class Run(TableSet):
         self.spark = warehouse.spark
         self.run_id = run_id
         self._records = warehouse.root / "_runs" / run_id
+        if _ABANDONED in self._records.record_names():
+            raise ValueError(f"run {run_id} was abandoned; start one with another id")
         self.attempt = len((self._records / "attempts").record_names()) + 1
         (self._records / "attempts").write_numbered(self.attempt, {})
         finished = self._records / "tables"

@@ -70,9 +70,9 @@ def test_deliveries_and_a_rate_correction_reach_the_answers(spark, call, landing
     late = {"landed_on": day(3), "report_date": day(2), "campaign_id": 1, "spend_usd": 3.0}
     rate = {"currency": "CAD", "usd_per_unit": 0.5, "note": "corrected"}
     more = write_raw(landing / "more", meta_ads_deliveries=[late], fx_rates=[rate])
-    call("refresh", warehouse, "--extracts", landing, "--by-day", "--split-csv")
+    call("refresh", warehouse, "--extracts", landing)
     call("reprocess", warehouse, day(0), day(0), "--seeds", more)
-    call("apply-deliveries", warehouse, more)
+    call("apply-deliveries", warehouse, more, "--all-checks")
     call("query", "cpa_by_month", warehouse, "--output", output)
     assert spark.read.parquet(str(output)).first().total_spend_usd == 50 + 27 + 3
     call("share", warehouse)

@@ -6,7 +6,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 
-from spendloom.jobs import build, incremental, load, names, quarantine, queries, runs
+from spendloom.jobs import build, incremental, load, names, quarantine, queries, runs, views
 from spendloom.plans import marts
 from spendloom.plans.star import Star
 from spendloom.quality import checks
@@ -32,7 +32,7 @@ def spend(offset: int | None, amount: float, campaign: int | None = 1, **more) -
 
 def loader(spark, *ad_rows: dict) -> runs.Loader:
     tables = raw_frames(spark, meta_ads_daily=ad_rows, campaign_metadata=[{"campaign_id": 1}])
-    return partial(load.load_tables, tables=tables, by_day=True)
+    return partial(load.load_tables, tables=tables)
 
 
 def deliveries(spark, *ad_rows: dict) -> Deliveries:
@@ -73,6 +73,37 @@ def test_a_refresh_drops_days_that_left_the_input(spark, warehouse):
     assert len(unused) == 8 and not {live.path(name) for name in live} & set(unused)
 
 
+def test_shared_views_follow_releases_and_give_the_defined_rows(spark, odd, warehouse):
+    runs.refresh(warehouse, loader(spark, spend(0, 1.0)))
+    views.share(warehouse, "team_")
+    raw = open_tables(spark, odd)
+    runs.refresh(warehouse, partial(load.load_tables, tables=raw), seeds=raw)
+    reader = spark.newSession()
+    for layer in ("staging", "marts"):
+        for name in views.PUBLIC_RELATIONS[layer]:
+            assert_same_table(reader.table(f"team_{layer}.{name}"), defined(odd, name))
+
+
+def test_nothing_that_a_view_or_a_stopped_run_needs_is_unused(spark, warehouse):
+    def store(run_id: str) -> Run:
+        run = warehouse.start_run(run_id)
+        run.store(build.DIMENSION, spark.range(1).toDF("campaign_id"))
+        return run
+
+    shared = store("shared").publish().path("dim_campaign")
+    warehouse.share("elsewhere_")
+    # As if the next release came from a session with another catalog.
+    spark.sql("DROP SCHEMA elsewhere_marts CASCADE")
+    store("live").publish()
+    stopped = store("stopped").path("dim_campaign")
+    assert warehouse.unused_versions() == []
+    warehouse.share("elsewhere_")
+    warehouse.abandon("stopped")
+    assert warehouse.unused_versions() == [shared, stopped]
+    with pytest.raises(ValueError, match="abandoned"):
+        warehouse.start_run("stopped")
+
+
 def test_readers_keep_the_last_run_that_passed(spark, warehouse):
     orphan = loader(spark, spend(0, 5.0, campaign=2))
     assert not runs.gated_run(warehouse, orphan).passed
@@ -136,6 +167,30 @@ def test_a_delivery_rewrites_only_its_days_and_sets_the_rest_aside(spark, wareho
     assert_same_rows(live["set_aside_meta_rows"].select("spend_usd"), zip([91.0, 92.0, 93.0]))
 
 
+def test_a_second_file_of_a_day_and_an_overdue_delivery_are_not_lost(spark, warehouse):
+    run = runs.refresh(warehouse, loader(spark, spend(0, 1.0, campaign_name="first")))
+    names.start_names(warehouse, run)
+    on_time = [spend(n, 4.0, landed_on=day(5)) for n in (1, 4)] + [spend(9, 91.0, landed_on=day(5))]
+    second_file = [spend(n, 30.0, landed_on=day(5), campaign_name="new") for n in (4, None)]
+    overdue = [spend(n, 20.0, landed_on=day(3)) for n in (1, 2)]
+    for rows in (on_time, on_time + second_file + overdue):
+        incremental.apply_deliveries(warehouse, deliveries(spark, *rows), run["fx_rates"])
+        live = names.merge_names(warehouse, deliveries(spark, *rows))
+    assert_live_spend(warehouse, {0: 1.0, 1: 4.0, 2: 20.0, 4: 34.0})
+    assert_same_rows(live["set_aside_meta_rows"].select("spend_usd"), zip([91.0, 30.0]))
+    assert live[names.CAMPAIGN_NAMES.name].first().campaign_name == "new"
+
+
+def test_a_gate_holds_back_a_delivery_until_it_is_corrected(spark, warehouse):
+    rates = runs.refresh(warehouse, loader(spark, spend(0, 1.0)))["fx_rates"]
+    apply = partial(incremental.apply_deliveries, warehouse, fx_rates=rates, gate=checks.ALL_CHECKS)
+    with pytest.raises(checks.QualityError, match="fact_in_dimension, negative_spend"):
+        apply(deliveries(spark, spend(1, -2.0, campaign=2, landed_on=day(2))))
+    assert_live_spend(warehouse, {0: 1.0})
+    apply(deliveries(spark, spend(1, 2.0, landed_on=day(2))))
+    assert_live_spend(warehouse, {0: 1.0, 1: 2.0})
+
+
 @pytest.mark.parametrize("stop", [(Table, "overwrite_days", 2), (Warehouse, "publish", 1)])
 def test_a_stopped_merge_is_finished_by_the_next_one(spark, warehouse, stop):
     rates = runs.refresh(warehouse, loader(spark, spend(1, 1.0), spend(2, 2.0)))["fx_rates"]
