@@ -22,6 +22,7 @@ class Star:
         self.tables = tables
         self._stored: Tables = {} if rebuild else tables
         self._has_fact = "fct_ad_performance_daily" in self._stored
+        self.has_wide = "mart_campaign_performance" in self._stored
 
     @classmethod
     def open(cls, spark: SparkSession, folder: str) -> "Star":
@@ -89,13 +90,13 @@ class Star:
 
     @cached_property
     def wide(self) -> DataFrame:
-        if "mart_campaign_performance" in self._stored:
+        if self.has_wide:
             return self._stored["mart_campaign_performance"]
         return marts.wide_table(self.ad_fact, self.dimension)
 
     def wide_by(self, *columns: str) -> DataFrame:
         """The cheapest rows that add up to the wide table per campaign and the given columns."""
-        if "mart_campaign_performance" in self._stored:
+        if self.has_wide:
             return self.wide
         is_derived = not {"campaign_name", "has_budget"}.isdisjoint(columns)
         sheet = self.dimension if is_derived else self.listings

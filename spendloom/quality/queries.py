@@ -41,7 +41,8 @@ def sheet_label_variants(spark: SparkSession, folder: str) -> DataFrame:
 
 def regional_spend_coverage(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each week's spend the comparison with store visits leaves out, and why."""
-    return sheet.regional_coverage(Star.open(spark, folder).wide_by("region", "week_start"))
+    star = Star.open(spark, folder)
+    return sheet.regional_coverage(star.wide_by("region", "week_start"), star.visit_fact)
 
 
 def market_feed_audit(spark: SparkSession, folder: str) -> DataFrame:

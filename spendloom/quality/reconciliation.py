@@ -2,12 +2,12 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import as_decimal, sum_amounts, sum_cents, sum_dollars
 from spendloom.functions.dates import month_start
-from spendloom.plans.marts import FACT_GRAIN, identified
+from spendloom.plans.marts import FACT_GRAIN, as_listed, identified
 from spendloom.plans.star import Star
 
 LAYERS = ("raw", "staging", "fact", "mart")
@@ -34,11 +34,11 @@ def spend_by_layer(star: Star) -> DataFrame:
         ("staging", star.meta, dollars),
         ("staging", star.google, dollars),
         ("fact", star.ad_fact, dollars),
-        ("mart", star.wide, dollars),
+        ("mart", _counted_wide(star), dollars),
     ]
     layers = (
         rows.groupBy("platform", month_start())
-        .agg(F.expr(f"'{layer}' AS layer"), F.expr("count(*) AS row_count"), spend.alias("spend"))
+        .agg(F.expr(f"'{layer}' AS layer"), _row_count(rows), spend.alias("spend"))
         .withColumn("spend", as_decimal("zeroifnull(spend)"))
         .selectExpr("*", f"{LAYERS.index(layer)} AS position")
         for layer, rows, spend in measured
@@ -58,6 +58,18 @@ def spend_by_layer(star: Star) -> DataFrame:
     )
 
 
+def _counted_wide(star: Star) -> DataFrame:
+    """The stored wide table, or else fact rows that each stand for their ``copies`` in it."""
+    if star.has_wide:
+        return star.wide
+    rows = star.ad_fact.selectExpr("*", "1L AS copies")
+    return as_listed(rows, star.listings, [], measures=["spend_usd", "copies"])
+
+
+def _row_count(rows: DataFrame) -> Column:
+    return (F.sum("copies") if "copies" in rows.columns else F.count("*")).alias("row_count")
+
+
 def restatement_impact(fact: DataFrame, delivered: DataFrame) -> DataFrame:
     """Per platform and age at delivery, how often and how much campaign-days were restated.
 

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import ratio, sum_dollars
+from spendloom.functions.dates import week_start
 from spendloom.operators.joins import lookup
 from spendloom.operators.ranking import first_per_group
 from spendloom.plans.answers import SALES_REGIONS, Regions
@@ -19,7 +20,7 @@ def conflicts(campaigns: DataFrame) -> DataFrame:
     """
 
     def extremes(name: str) -> str:
-        kind = "DECIMAL(28, 2)" if name == "budget_usd" else "STRING"
+        kind = "DECIMAL(28, 6)" if name == "budget_usd" else "STRING"
         least, greatest = (f"string(CAST({end}({name}) AS {kind}))" for end in ("min", "max"))
         return f"""struct('{name}' AS attribute, {least} AS least_value,
                           {greatest} AS greatest_value, min({name}) < max({name}) AS differs)"""
@@ -56,24 +57,37 @@ def label_variants(campaigns: DataFrame) -> DataFrame:
     return lookup(spellings, usual, "label").where("spelling != usual_spelling").drop("label")
 
 
-def regional_coverage(wide: DataFrame, regions: Regions = SALES_REGIONS) -> DataFrame:
+def regional_coverage(
+    wide: DataFrame, visit_fact: DataFrame, regions: Regions = SALES_REGIONS
+) -> DataFrame:
     """Each week's spend by how the comparison with store visits treats it, nulls counting as 0.
 
-    Spend of campaigns with another region, or with none, is left out there without notice.
+    It leaves out, without notice, the spend of campaigns with another region or with none, and
+    ``no_visits_spend_usd``: the part of national and local spend that reaches no region with visit
+    rows in that week.
     """
+    visited = (
+        visit_fact.where("region IS NOT NULL")
+        .groupBy(week_start())
+        .agg(F.collect_set("region").alias("visited"))
+    )
     local = ", ".join(f"'{name}'" for name in regions.local)
     parts = {
         "national_spend_usd": f"region = '{regions.national}'",
         "local_spend_usd": f"region IN ({local})",
         "other_region_spend_usd": f"region NOT IN ('{regions.national}', {local})",
         "no_region_spend_usd": "region IS NULL",
+        "no_visits_spend_usd": f"""region IN ('{regions.national}', {local}) AND visited IS NULL
+            OR region IN ({local}) AND NOT array_contains(visited, region)""",
         "spend_usd": "true",
     }
     sums = (sum_dollars(f"if({applies}, spend, 0)").alias(name) for name, applies in parts.items())
-    left_out = "other_region_spend_usd + no_region_spend_usd"
+    left_out = "other_region_spend_usd + no_region_spend_usd + no_visits_spend_usd"
     return (
         wide.where("week_start IS NOT NULL")
-        .selectExpr("week_start", "region", "zeroifnull(spend_usd) AS spend")
+        .groupBy("week_start", "region")
+        .agg(sum_dollars("zeroifnull(spend_usd)").alias("spend"))
+        .join(visited, "week_start", "left")
         .groupBy("week_start")
         .agg(*sums)
         .withColumn("left_out_share", ratio(left_out, "spend_usd"))

@@ -4,7 +4,7 @@ WITH cells AS (
                    'budget_usd']) AS attribute,
            unnest([brand, product_line, region, campaign_start_date::VARCHAR,
                    campaign_end_date::VARCHAR,
-                   budget_usd::VARCHAR::DECIMAL(28, 2)::VARCHAR]) AS text
+                   budget_usd::VARCHAR::DECIMAL(28, 6)::VARCHAR]) AS text
     FROM campaign_metadata
     WHERE campaign_id IS NOT NULL
 )

@@ -67,33 +67,47 @@ def pacing(fact: DataFrame, campaigns: DataFrame) -> DataFrame:
     )
 
 
+def reporting_day(fact: DataFrame, max_gap: int = 7) -> date | None:
+    """The day up to which the fact reports, whatever stray dates it holds.
+
+    Dates more than ``max_gap`` days apart begin a new period. The answer is the last date of the
+    period with the most rows.
+    """
+    periods: list[tuple[int, date]] = []
+    for day, rows in sorted(identified(fact).groupBy("date_day").count().collect()):
+        continues = periods and (day - periods[-1][1]).days <= max_gap
+        periods.append((rows + (periods.pop()[0] if continues else 0), day))
+    return max(periods)[1] if periods else None
+
+
 def runway(
     fact: DataFrame, campaigns: DataFrame, day: date | None, burn_days: int = 7
 ) -> DataFrame:
     """Where campaigns are heading if they go on spending as in the ``burn_days`` up to ``day``.
 
-    Covers budgeted campaigns whose flight includes that day. ``runs_out_on`` is the first later
-    day of the flight on which spend would exceed the budget, if there is one.
+    Covers budgeted campaigns whose flight includes that day. ``status`` is 'exhausted' if spend is
+    already over budget, 'runs_out' if it would be within the flight, and else 'lasts'.
+    ``runs_out_on`` is the first day on which it was or would be over.
     """
     as_of = F.lit(day).cast("date")
-    spent = (
-        fact.where(F.col("date_day") <= as_of)
-        .withColumn("age", F.datediff(as_of, "date_day"))
-        .groupBy("campaign_id")
-        .agg(
-            sum_cents("spend_usd").alias("cents"),
-            sum_cents("spend_usd", f"age < {burn_days}").alias("recent"),
-        )
-    )
-    room = (as_decimal("budget_usd") * 100 - F.col("cents")) * burn_days
-    return (
+    running = (
         campaign_plans(campaigns)
         .withColumn("as_of", as_of)
         .where("budget_usd > 0 AND as_of BETWEEN flight_start AND flight_end")
-        .join(spent, "campaign_id", "left")
+    )
+    days = cumulative_spend(fact.where(F.col("date_day") <= as_of))
+    room = (as_decimal("budget_usd") * 100 - F.col("cents")) * burn_days
+    return (
+        running.join(days, "campaign_id", "left")
+        .groupBy(*running.columns)
+        .agg(
+            sum_cents("spend_usd").alias("cents"),
+            sum_cents("spend_usd", f"datediff(as_of, date_day) < {burn_days}").alias("recent"),
+            F.expr("min(date_day) FILTER (WHERE cumulative_spend_usd > budget_usd) AS crossed_on"),
+        )
         .withColumns({"cents": F.zeroifnull("cents"), "recent": F.expr("greatest(recent, 0)")})
         .withColumns({"room": room, "days_left": F.datediff("flight_end", "as_of")})
-        .selectExpr("*", "if(room < 0, 0, room DIV nullif(recent, 0)) AS days_covered")
+        .selectExpr("*", "room DIV nullif(recent, 0) AS days_covered")
         .selectExpr(
             "campaign_id",
             "as_of",
@@ -102,7 +116,11 @@ def runway(
             "cents / 100 AS spend_usd",
             f"recent / {100 * burn_days} AS daily_burn_usd",
             f"(cents + days_left * recent / {burn_days}) / 100 AS projected_spend_usd",
-            "if(days_covered < days_left, as_of + int(days_covered + 1), NULL) AS runs_out_on",
+            """CASE WHEN room < 0 THEN 'exhausted' WHEN days_covered < days_left THEN 'runs_out'
+                    ELSE 'lasts' END AS status""",
+            """CASE WHEN room < 0 THEN crossed_on
+                    WHEN days_covered < days_left THEN as_of + int(days_covered + 1)
+               END AS runs_out_on""",
         )
     )
 

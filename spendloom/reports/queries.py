@@ -1,5 +1,7 @@
 """Every report, over a warehouse or a folder of raw tables."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.plans import staging
@@ -90,10 +92,10 @@ def budget_pacing(spark: SparkSession, folder: str) -> DataFrame:
     return budgets.pacing(star.ad_days, star.listings)
 
 
-def budget_runway(spark: SparkSession, folder: str) -> DataFrame:
-    """Running campaigns' projected spend, and the day their budget runs out at the present rate."""
+def budget_runway(spark: SparkSession, folder: str, as_of: date | None = None) -> DataFrame:
+    """Running campaigns' projected spend, and the day their budget ran or will run out."""
     star = Star.open(spark, folder)
-    return budgets.runway(star.ad_rows, star.listings, star.last_ad_day())
+    return budgets.runway(star.ad_rows, star.listings, as_of or budgets.reporting_day(star.ad_rows))
 
 
 def budget_basis_review(spark: SparkSession, folder: str) -> DataFrame:
