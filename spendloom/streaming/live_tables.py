@@ -37,8 +37,7 @@ class LiveTable(ABC):
     def start(self, folder: str, every: str | None = None) -> StreamingQuery:
         """Go on from the progress stored in ``folder``; see ``arrivals.start_batches``."""
         root = Folder(self.stream.sparkSession, folder)
-        absorb = partial(self._absorb, UpsertTable(root / "totals"), UpsertTable(root / "table"))
-        return start_batches(self.stream, absorb, root, every)
+        return start_batches(self.stream, partial(self._absorb, *self._tables(root)), root, every)
 
     def catch_up(self, folder: str) -> DataFrame:
         """Take in everything that has arrived, stop, and return the stored table."""
@@ -49,6 +48,14 @@ class LiveTable(ABC):
         except FileNotFoundError:
             return self._result(spark.createDataFrame([], self.stream.schema))
 
+    def _tables(self, root: Folder) -> tuple[UpsertTable, UpsertTable]:
+        return UpsertTable(root / "totals"), UpsertTable(root / "table")
+
+    def _looked_up_by(self, folder: Folder, columns: Sequence[str]) -> UpsertTable:
+        """A table laid out for lookups. Dates need no buckets, since old files are skipped."""
+        has_date = any(kind == "date" for _, kind in self.stream.select(*columns).dtypes)
+        return UpsertTable(folder, bucket_by=() if has_date else columns)
+
     def _result(self, rows: DataFrame) -> DataFrame:
         return rows
 
@@ -94,6 +101,9 @@ class Derived(LiveTable):
     derive: Callable[[DataFrame], DataFrame]
     partition_by: Sequence[str] = ()
 
+    def _tables(self, root: Folder) -> tuple[UpsertTable, UpsertTable]:
+        return self._looked_up_by(root / "totals", self.group), UpsertTable(root / "table")
+
     def _result(self, rows: DataFrame) -> DataFrame:
         return self.derive(rows)
 
@@ -117,6 +127,9 @@ class Folded(LiveTable):
 
     fold: Callable[[DataFrame], DataFrame]
 
+    def _tables(self, root: Folder) -> tuple[UpsertTable, UpsertTable]:
+        return UpsertTable(root / "totals"), self._looked_up_by(root / "table", self.key)
+
     def _result(self, rows: DataFrame) -> DataFrame:
         return self.fold(rows)
 

@@ -7,26 +7,35 @@ Spark runs again after a restart finds its record and is skipped.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from spendloom.operators.joins import having_keys
+from spendloom.session import shuffle_partitions
 from spendloom.storage.folders import Folder
 from spendloom.storage.layout import parquet_writer
 
+MIN_BUCKETS = 8
+
 
 class UpsertTable:
     """A table in which each batch replaces all rows of the keys it brings.
 
     Whenever ``fold_at`` folders cover equally many batches they are folded into one. Reads then
     open few folders, and a row is rewritten only a logarithmic number of times.
+
+    ``bucket_by`` names key columns by which rows will be looked up. Each folder is divided by a
+    hash of them, and a lookup opens only the buckets of its keys. The first batch fixes the
+    layout, with one bucket per shuffle partition.
     """
 
-    def __init__(self, folder: Folder, fold_at: int = 8):
+    def __init__(self, folder: Folder, fold_at: int = 8, bucket_by: Sequence[str] = ()):
         self._folder = folder
         self._fold_at = fold_at
         self._commit = (folder / "_commits").read_latest()
+        wanted = {"by": list(bucket_by), "count": max(MIN_BUCKETS, shuffle_partitions(folder.spark))}
+        self._buckets = self._commit.get("buckets") if self.exists else wanted if bucket_by else None
 
     @property
     def exists(self) -> bool:
@@ -51,7 +60,7 @@ class UpsertTable:
             batches = sum(part["batches"] for part in alike)
             parts[-len(alike) :] = [self._write(folded, batch_id, batches)]
         self._commit = (self._folder / "_commits").write_numbered(
-            batch_id, {**commit, "parts": parts}
+            batch_id, {**commit, "parts": parts, "buckets": self._buckets}
         )
 
     def read(self, only: DataFrame | None = None, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -61,7 +70,7 @@ class UpsertTable:
         serves both it and the choice of the newest rows.
         """
         parts = self._commit["parts"]
-        rows = self._scan(self._commit, parts)
+        rows = self._scan(self._commit, parts, only)
         if only is not None:
             rows = having_keys(_from_first_date(rows, only), only)
         if partition_by:
@@ -78,14 +87,30 @@ class UpsertTable:
     def _like_last(parts: Sequence[dict]) -> list[dict]:
         return [part for part in parts if part["batches"] == parts[-1]["batches"]]
 
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self._buckets["by"]), F.lit(self._buckets["count"])).alias("_bucket")
+
     def _write(self, rows: DataFrame, batch_id: int, batches: int) -> dict:
         part = self._folder.new_child(f"batch-{batch_id}")
-        parquet_writer(rows).parquet(part.path)
+        if self._buckets:
+            gathered = rows.repartition(self._buckets["count"], *self._buckets["by"])
+            writer = parquet_writer(gathered.select("*", self._bucket())).partitionBy("_bucket")
+        else:
+            writer = parquet_writer(rows)
+        writer.parquet(part.path)
         return {"name": part.path.rpartition("/")[2], "batches": batches}
 
-    def _scan(self, commit: dict, parts: Sequence[dict]) -> DataFrame:
+    def _scan(self, commit: dict, parts: Sequence[dict], keys: DataFrame | None = None) -> DataFrame:
+        """The parts' rows; given ``keys``, only those of the buckets that can hold them."""
+        folders = [self._folder / part["name"] for part in parts]
+        if self._buckets:
+            numbers = range(self._buckets["count"])
+            if keys is not None:
+                numbers = [number for (number,) in keys.select(self._bucket()).distinct().collect()]
+            wanted = {f"_bucket={number}" for number in numbers}
+            folders = [part / name for part in folders for name in part.names() if name in wanted]
         reader = self._folder.spark.read.schema(StructType.fromJson(commit["schema"]))
-        return reader.parquet(*((self._folder / part["name"]).path for part in parts))
+        return reader.parquet(*(folder.path for folder in folders))
 
 
 def _newest_rows(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -100,6 +100,17 @@ def test_upserts_survive_folding(spark, tmp_path):
     assert len({Path(file).parent for file in table.read().inputFiles()}) == 3
 
 
+def test_a_lookup_opens_only_the_buckets_of_its_keys(spark, tmp_path):
+    table = UpsertTable(Folder(spark, str(tmp_path)), fold_at=2, bucket_by=["key"])
+    for batch_id in range(3):
+        rows = spark.range(200).selectExpr("nullif(id, 0) AS key", f"{batch_id} AS value")
+        table.upsert(batch_id, rows, ["key"])
+    found = table.read(frame(spark, "key BIGINT", [(7,), (None,)]))
+    assert_same_rows(found, [(7, 2), (None, 2)])
+    assert len(found.inputFiles()) <= len(table.read().inputFiles()) / 4
+    assert table.read(frame(spark, "key BIGINT", [])).isEmpty()
+
+
 @pytest.mark.parametrize("files", [1, 6])
 def test_replay_brings_every_row_once_in_several_batches(spark, odd, tmp_path, files):
     rows = read_raw(odd, "store_visits")
