@@ -32,6 +32,8 @@ def day(offset: int) -> date:
 
 
 def sample_folder(scale: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 

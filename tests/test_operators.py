@@ -20,9 +20,11 @@ SHUFFLED_JOINS = {
 }
 
 
-def crowded(spark, hot_key: str):
-    """60,000 rows, of which every third has the hot key."""
-    return spark.range(0, 60_000, 1, 24).selectExpr(f"if(id % 3 = 0, {hot_key}, id) AS key", "id")
+def crowded(spark, hot_key: str, copies: bool = False):
+    """60,000 rows in one partition. Every third has the hot key, and may be an exact copy."""
+    return spark.range(0, 60_000, 1, 1).selectExpr(
+        f"if(id % 3 = 0, {hot_key}, id) AS key", f"if(id % 3 = 0 AND {copies}, 0, id) AS id"
+    )
 
 
 def largest_share(rows) -> float:
@@ -30,23 +32,25 @@ def largest_share(rows) -> float:
     return max(sizes) / sum(sizes)
 
 
+@pytest.mark.parametrize("distinct_by", [(), ("id",)])
 @pytest.mark.parametrize("hot_key", ["7", "NULL"])
-def test_lookup_spreads_a_hot_key(spark, hot_key):
-    rows, table = crowded(spark, hot_key), spark.range(9000).selectExpr("id AS key", "-id AS value")
+def test_lookup_spreads_a_hot_key(spark, hot_key, distinct_by):
+    rows = crowded(spark, hot_key, copies=not distinct_by)
+    table = spark.range(9000).selectExpr("id AS key", "-id AS value")
     with settings(spark, SHUFFLED_JOINS):
-        joined = joins.lookup(rows, table, "key")
+        joined = joins.lookup(rows, table, "key", distinct_by)
         assert_same_rows(joined, rows.join(table, "key", "left"))
         assert largest_share(joined.where("value IS DISTINCT FROM 1")) < 0.2
 
 
-@pytest.mark.parametrize("spread_by", [(), ("id",)])
-def test_join_all_matches_spreads_a_hot_key_and_keeps_unmatched_rows_once(spark, spread_by):
+@pytest.mark.parametrize("distinct_by", [(), ("id",)])
+def test_join_all_matches_spreads_a_hot_key_and_keeps_unmatched_rows_once(spark, distinct_by):
     rows = frame(spark, "key BIGINT, label STRING", zip([7, 7, 1, 3, None], "abcde"))
-    matches = crowded(spark, "7")
+    matches = crowded(spark, "7", copies=not distinct_by)
     with settings(spark, SHUFFLED_JOINS):
-        joined = joins.join_all_matches(rows, matches, "key", spread_by)
+        joined = joins.join_all_matches(rows, matches, "key", distinct_by)
         assert_same_rows(joined, rows.join(matches, "key", "left"))
-        assert largest_share(joined) < 0.4
+        assert largest_share(joined) < 0.25
 
 
 @pytest.mark.parametrize("is_small", [True, False])

@@ -34,7 +34,7 @@ def columns_read(rows) -> set[str]:
 @pytest.fixture(scope="module")
 def warehouse(spark, odd, tmp_path_factory) -> str:
     root, raw = str(tmp_path_factory.mktemp("warehouse")), open_tables(spark, odd)
-    runs.refresh(Warehouse(spark, root), partial(load.load_tables, tables=raw, by_day=True), raw)
+    runs.refresh(Warehouse(spark, root), partial(load.load_tables, tables=raw), raw)
     return root
 
 
@@ -55,6 +55,15 @@ def test_totals_read_only_the_columns_they_need(spark, odd):
     assert columns_read(QUERIES["blended_cpa_by_brand_month"](spark, odd)) == meta | others
 
 
+def test_a_filter_on_the_dimension_reaches_the_sheet(spark, odd):
+    assert "EqualTo(brand,Alder)" in plan_of(QUERIES["dim_campaign"](spark, odd).where("brand = 'Alder'"))
+
+
+def test_a_backfill_reads_only_its_raw_days_after_a_default_load(spark, warehouse):
+    rows = open_tables(spark, warehouse)["meta_ads_daily"].where(f"report_date = DATE '{DAYS[0]}'")
+    assert re.search(rf"PartitionFilters: .*{DAYS[0]}", plan_of(rows))
+
+
 def test_dashboard_filters_reach_the_stored_wide_table(spark, warehouse):
     wide = QUERIES["mart_campaign_performance"](spark, warehouse)
     plan = plan_of(wide.where(f"date_day = DATE '{DAYS[0]}' AND campaign_id = 1"))
