@@ -34,30 +34,33 @@ def fits_broadcast(rows: DataFrame, limit: int | None = None) -> bool:
     return size <= (MAX_BROADCAST_BYTES if limit is None else limit)
 
 
-def _hot_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Every ``_hot`` key with more than one salt's share of the rows, and its ``_salts``.
+def _hot_keys(counts: DataFrame, key: str) -> DataFrame:
+    """Every ``_hot`` key with more than one salt's share of the counted rows, and its ``_salts``.
 
     Fewer than ``shares`` keys can exceed one in ``shares`` rows, which bounds the broadcast.
     """
-    shares = SALTS_PER_PARTITION * shuffle_partitions(rows.sparkSession)
-    per_salt = rows.selectExpr(f"greatest(count(*) / {shares}, {MIN_ROWS_PER_SALT})").scalar()
+    shares = SALTS_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    per_salt = counts.selectExpr(f"greatest(sum(count) / {shares}, {MIN_ROWS_PER_SALT})").scalar()
     return F.broadcast(
-        rows.groupBy(F.col(key).alias("_hot"))
-        .count()
-        .select("_hot", F.ceil(F.col("count") / per_salt).alias("_salts"))
+        counts.withColumn("_salts", F.ceil(F.col("count") / per_salt))
         .where("_salts > 1")
+        .selectExpr(f"{key} AS _hot", "_salts")
     )
 
 
 def _salted(
-    crowded: DataFrame, other: DataFrame, key: str, distinct_by: Sequence[str]
+    crowded: DataFrame,
+    other: DataFrame,
+    key: str,
+    distinct_by: Sequence[str],
+    counts: DataFrame | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with a ``_salt`` column; ``other`` also has ``_salts``, null on ordinary keys.
 
     No hash tells equal rows apart. Without ``distinct_by`` they are therefore counted, and the
     count is dealt over the salts as ``_copies``, for :func:`_expanded` to undo after the join.
     """
-    hot, columns = _hot_keys(crowded, key), crowded.columns
+    hot, columns = _hot_keys(counts or crowded.groupBy(key).count(), key), crowded.columns
     is_hot, salts = F.expr(f"{key} <=> _hot"), "nvl(_salts, 1)"
     salt = f"pmod(xxhash64({', '.join(distinct_by or columns)}), {salts})"
     if distinct_by:
@@ -89,14 +92,19 @@ def _expanded(rows: DataFrame) -> DataFrame:
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, distinct_by: Sequence[str] = ()
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    distinct_by: Sequence[str] = (),
+    counts: DataFrame | None = None,
 ) -> DataFrame:
     """Left join of ``rows``, which may have hot keys, to a ``table`` with one row per key.
 
     ``distinct_by`` names columns that differ between the rows of one key, if any are known to.
-    That saves the shuffle that counts equal rows.
+    That saves the shuffle that counts equal rows. ``counts`` saves the pass that finds hot keys, if
+    the ``count`` of rows is known for every key that has many.
     """
-    rows, table = _salted(rows, table, key, distinct_by)
+    rows, table = _salted(rows, table, key, distinct_by, counts)
     # Stating the uniqueness lets Spark drop the whole join if no column of the table is used.
     unique = table.drop("_salts").dropDuplicates([key, "_salt"])
     return _expanded(rows.join(unique, [key, "_salt"], "left").drop("_salt"))
