@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.operators.joins import fits_broadcast, lookup
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, stored_result
 
 
+@stored_result
 def connected_components(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` for every node that an edge ``(a, b)`` links to another.
 
@@ -23,9 +24,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
         merges.append(scratch_table(_leaders(edges, seed=len(merges))))
         edges = scratch_table(_simple(_renamed(edges, merges[-1], "a", "b")))
     components = merges.pop()
-    for merge in reversed(merges):
-        components = scratch_table(_renamed(merge, components, "component"))
-    return components
+    while len(merges) > 1:
+        components = scratch_table(_renamed(merges.pop(), components, "component"))
+    return _renamed(merges[0], components, "component") if merges else components
 
 
 def _simple(edges: DataFrame) -> DataFrame:

@@ -2,6 +2,7 @@
 
 import json
 import uuid
+from contextlib import ExitStack
 from dataclasses import dataclass
 from typing import Any
 
@@ -40,12 +41,15 @@ class Folder:
         """A path inside this folder that nothing has used before."""
         return self / f"{label}-{uuid.uuid4().hex[:12]}"
 
-    def temporary_child(self, label: str) -> "Folder":
-        """Make a new folder inside this one that is removed when the application ends."""
+    def temporary_child(self, label: str, until: ExitStack | None = None) -> "Folder":
+        """Make a new folder inside this one that lasts ``until`` then, or the application's end."""
         child = self.new_child(label)
         files, location = child._locate()
         files.mkdirs(location)
-        files.deleteOnExit(location)
+        if until:
+            until.callback(files.delete, location, True)
+        else:
+            files.deleteOnExit(location)
         return child
 
     def names(self) -> list[str]:

@@ -1,6 +1,10 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
+from functools import partial, wraps
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +14,7 @@ from spendloom.storage.layout import parquet_writer
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_removals: ContextVar[ExitStack | None] = ContextVar("removals", default=None)
 
 
 def shared_folder(spark: SparkSession) -> Folder:
@@ -47,8 +52,35 @@ def scratch_table(rows: DataFrame) -> DataFrame:
     shuffles both sides in a way that lets it split hot keys at run time. Nothing reads the
     shuffles behind the table again, so Spark is told to release them at once.
     """
+    return _stored(_removals.get(), rows)
+
+
+@contextmanager
+def working_tables() -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Remove, when the block ends, the scratch tables that this thread has written inside it.
+
+    The block is given a function with which to store the tables that are to outlast it.
+    """
+    keep = partial(_stored, _removals.get())
+    with ExitStack() as removals:
+        removals.callback(_removals.reset, _removals.set(removals))
+        yield keep
+
+
+def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a function return its rows as a scratch table, and leave no other table behind."""
+
+    @wraps(compute)
+    def store(*arguments, **named) -> DataFrame:
+        with working_tables() as keep:
+            return keep(compute(*arguments, **named))
+
+    return store
+
+
+def _stored(removals: ExitStack | None, rows: DataFrame) -> DataFrame:
     spark = rows.sparkSession
-    path = f"{scratch_folder(spark, 'table')}/rows"
+    path = (shared_folder(spark).temporary_child("table", removals) / "rows").path
     with unless_configured(spark, _RELEASE_SHUFFLES):
         parquet_writer(rows).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

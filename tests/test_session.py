@@ -5,7 +5,14 @@ from types import SimpleNamespace
 import pytest
 
 from spendloom.session import open_session, unless_configured
-from spendloom.storage.scratch import SHARED_FOLDER_SETTING, scratch_table, shared_folder
+from spendloom.storage.scratch import (
+    SHARED_FOLDER_SETTING,
+    scratch_table,
+    shared_folder,
+    stored_result,
+    working_tables,
+)
+from tests.support import assert_same_rows
 
 TIME_ZONE = "spark.sql.session.timeZone"
 FILE_LIMIT = "spark.sql.files.maxRecordsPerFile"
@@ -30,3 +37,15 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match=SHARED_FOLDER_SETTING):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_working_tables_are_removed_and_results_stay(spark):
+    @stored_result
+    def doubled(rows):
+        return scratch_table(rows).selectExpr("2 * id AS id")
+
+    before = set(shared_folder(spark).names())
+    with working_tables() as keep:
+        result = keep(doubled(doubled(spark.range(3))))
+    assert_same_rows(result, zip([0, 4, 8]))
+    assert len(set(shared_folder(spark).names()) - before) == 1
