@@ -52,11 +52,10 @@ def _parser() -> ArgumentParser:
     command(commands.refresh, _warehouse, _inputs)
     command(commands.gated_run, _warehouse, _inputs, _all_checks, _volumes)
     command(commands.publish_sound, _warehouse)
-
-    deliveries = command(commands.apply_deliveries, _warehouse, _all_checks)
-    deliveries.add_argument("deliveries", help="folder with both <platform>_ads_deliveries.parquet")
-    deliveries.add_argument("--lookback-days", type=int, default=7, help="oldest restatement taken")
-    deliveries.add_argument("--gated", action="store_true", help="merge only if the checks pass")
+    readmit = command(commands.readmit, _warehouse)
+    readmit.add_argument("lines", help="folder with landing_lines.parquet")
+    command(commands.restate, _warehouse, _deliveries, _all_checks)
+    command(commands.apply_deliveries, _warehouse, _deliveries, _all_checks)
 
     reprocess = command(commands.reprocess, _warehouse, _seeds)
     reprocess.add_argument("first_day", type=date.fromisoformat)
@@ -103,6 +102,12 @@ def _inputs(parser: ArgumentParser) -> None:
     parser.add_argument("--run-id", help="name the run; give a stopped run's id to resume it")
 
 
+def _deliveries(parser: ArgumentParser) -> None:
+    parser.add_argument("deliveries", help="folder with both <platform>_ads_deliveries.parquet")
+    parser.add_argument("--lookback-days", type=int, default=7, help="oldest restatement taken")
+    parser.add_argument("--gated", action="store_true", help="merge only if the checks pass")
+
+
 def _all_checks(parser: ArgumentParser) -> None:
     parser.add_argument("--all-checks", action="store_true", help="gate on all six, not just two")
 

@@ -6,7 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from spendloom.catalog import QUERIES
-from spendloom.jobs import incremental, load, names, quarantine, runs, views
+from spendloom.jobs import incremental, load, names, quarantine, restatements, runs, views
 from spendloom.plans.star import Star
 from spendloom.quality import checks, volumes
 from spendloom.sources.deliveries import Deliveries
@@ -54,12 +54,27 @@ def publish_sound(spark: SparkSession, args: Namespace) -> None:
     quarantine.fact_outcomes(run).groupBy("outcome").count().orderBy("outcome").show()
 
 
+def readmit(spark: SparkSession, args: Namespace) -> None:
+    """Correct the dimension by landed campaign sheets, and publish the held rows they repair."""
+    warehouse = Warehouse(spark, args.warehouse)
+    sheets = load.landed_sheets(warehouse, open_tables(spark, args.lines)["landing_lines"])
+    print(f"release {quarantine.readmit(warehouse, sheets, warehouse.live()).number} is live")
+
+
+def restate(spark: SparkSession, args: Namespace) -> None:
+    """Carry new daily deliveries through the raw tables to the fact, dimension and wide table."""
+    deliveries = Deliveries.of(open_tables(spark, args.deliveries))
+    warehouse, gate = Warehouse(spark, args.warehouse), _optional_gate(args)
+    release = restatements.restate(warehouse, deliveries, args.lookback_days, gate)
+    print(f"release {release.number} is live")
+
+
 def apply_deliveries(spark: SparkSession, args: Namespace) -> None:
     """Merge new daily deliveries into the live fact and the canonical campaign names."""
     warehouse = Warehouse(spark, args.warehouse)
     deliveries = Deliveries.of(open_tables(spark, args.deliveries))
     live = warehouse.live()
-    gate = _gate(args) if args.gated or args.all_checks else ()
+    gate = _optional_gate(args)
     incremental.apply_deliveries(warehouse, deliveries, live["fx_rates"], args.lookback_days, gate)
     if names.CAMPAIGN_NAMES.name not in live:
         names.start_names(warehouse, live)
@@ -137,6 +152,10 @@ def _gate(args: Namespace) -> tuple[checks.Check, ...]:
     return checks.ALL_CHECKS if args.all_checks else checks.STRUCTURAL_CHECKS
 
 
+def _optional_gate(args: Namespace) -> tuple[checks.Check, ...]:
+    return _gate(args) if args.gated or args.all_checks else ()
+
+
 def _run_inputs(
     spark: SparkSession, args: Namespace
 ) -> tuple[Warehouse, runs.Loader, Tables | None, str | None]:

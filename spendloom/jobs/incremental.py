@@ -54,11 +54,8 @@ def apply_deliveries(
     if not due:
         return live
 
-    pending = deliveries.only(due)
-    age = "datediff(landed_on, report_date)"
-    accepts = f"campaign_id IS NOT NULL AND {age} BETWEEN 0 AND {lookback_days}"
-    run = warehouse.start_run(_next_edit(fact))
-    versions: dict[str, Version] = {}
+    pending, accepts = deliveries.only(due), acceptance(lookback_days)
+    run = warehouse.start_run(next_edit(fact))
 
     def stage() -> None:
         undone = [name for name in due if fact.notes.get(name) == _UNDONE + arrived[name]]
@@ -68,28 +65,20 @@ def apply_deliveries(
             checks.enforce(report.collect())
         run.store(NEW_DAYS, merged, **receipts)
 
-    def merge() -> None:
-        _replace_days(live, run[NEW_DAYS.name])
-        staged = run.versions[NEW_DAYS.name]
-        versions[AD_FACT.name] = fact.edited(schema=staged.schema, notes=staged.notes)
-
-    def set_aside(table: Table, rows: DataFrame) -> None:
-        refused = rows.where(f"({accepts}) IS NOT TRUE")
-        versions[table.name] = _store_days(run, live, table, refused)
-
     with run.step("merge"):
         if NEW_DAYS.name not in run:
             stage()
-        side_by_side(
+        _, versions = side_by_side(
             run.spark,
             [
-                merge,
-                partial(set_aside, SET_ASIDE_META, pending.meta),
-                partial(set_aside, SET_ASIDE_GOOGLE, pending.google),
+                partial(_replace_days, live, run[NEW_DAYS.name]),
+                partial(set_aside, run, live, pending, accepts),
             ],
         )
+    staged = run.versions[NEW_DAYS.name]
+    versions[AD_FACT.name] = fact.edited(schema=staged.schema, notes=staged.notes)
     release = warehouse.publish(run.run_id, versions)
-    if versions[AD_FACT.name].notes != receipts:
+    if staged.notes != receipts:
         # That finished a stopped job's merge, and more has landed since.
         return apply_deliveries(warehouse, deliveries, fx_rates, lookback_days, gate)
     return release
@@ -112,7 +101,7 @@ def reprocess_days(warehouse: Warehouse, first_day: date, last_day: date) -> Rel
         rebuilt = run[NEW_DAYS.name]
         stored_days = AD_FACT.days(warehouse.spark, live.path(AD_FACT.name))
         covered = {day for day in stored_days if first_day <= day <= last_day}
-        _replace_days(live, rebuilt, emptied=sorted(covered - set(_days(rebuilt, "date_day"))))
+        _replace_days(live, rebuilt, emptied=sorted(covered - set(days_of(rebuilt, "date_day"))))
     fact = live.version(AD_FACT.name)
     rewound = fact.notes | {
         name: _UNDONE + receipt.removeprefix(_UNDONE)
@@ -122,12 +111,27 @@ def reprocess_days(warehouse: Warehouse, first_day: date, last_day: date) -> Rel
     return warehouse.publish(run.run_id, {AD_FACT.name: fact.edited(notes=rewound)})
 
 
-def _next_edit(fact: Version) -> str:
+def acceptance(lookback_days: int) -> str:
+    """SQL that is true of the delivered rows that are to be merged."""
+    age = "datediff(landed_on, report_date)"
+    return f"campaign_id IS NOT NULL AND {age} BETWEEN 0 AND {lookback_days}"
+
+
+def set_aside(run: Run, live: Release, pending: Deliveries, accepts: str) -> dict[str, Version]:
+    """Store the rows that are not accepted, by delivery; returns the tables to publish."""
+    refused = pending.where(f"({accepts}) IS NOT TRUE")
+    rows = {SET_ASIDE_META: refused.meta, SET_ASIDE_GOOGLE: refused.google}
+    writes = [partial(_store_days, run, live, *each) for each in rows.items()]
+    stored = side_by_side(run.spark, writes)
+    return {table.name: version for table, version in zip(rows, stored)}
+
+
+def next_edit(fact: Version) -> str:
     """A run id that is the same for every attempt at the fact's next edit."""
     return f"{fact.location.rpartition('/')[2]}-edit-{fact.edits + 1}"
 
 
-def _days(rows: DataFrame, column: str) -> list[date]:
+def days_of(rows: DataFrame, column: str) -> list[date]:
     return [row[column] for row in rows.select(column).distinct().collect()]
 
 
@@ -139,7 +143,7 @@ def _merged_days(
     A changed delivery replaces the rows that it wrote before. One that was only ``undone`` leaves
     those it still has, so days outside a reprocessed range keep their rates.
     """
-    touched = stored.where(F.col("date_day").isin(_days(accepted.arrivals(), "report_date")))
+    touched = stored.where(F.col("date_day").isin(days_of(accepted.arrivals(), "report_date")))
     delivered = marts.delivered_fact(accepted.meta, accepted.google, fx_rates)
     precedence = F.when(delivery_name().isin(undone), -1).otherwise(1)
     versions = touched.withColumn("precedence", F.lit(0)).unionByName(

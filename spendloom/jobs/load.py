@@ -7,6 +7,7 @@ shuffle.
 """
 
 from collections.abc import Iterable
+from dataclasses import replace
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from spendloom.sources.seeds import SEED_KEYS, default_seeds, validate_seed
 from spendloom.sources.tables import Tables
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.layout import Table
-from spendloom.storage.warehouse import Run
+from spendloom.storage.warehouse import Run, Warehouse
 
 BAD_LINES = Table("quarantine", "bad_lines", cluster_by=("file_id", "line_no"))
 
@@ -67,6 +68,14 @@ def load_lines(
     side_by_side(run.spark, [partial(load, feed) for feed in only])
 
 
+def landed_sheets(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
+    """Publish and return the good landed campaign sheets as corrections, beside the raw sheet."""
+    run = warehouse.start_run()
+    with run.step("load"):
+        load_lines(run, lines, only=[replace(feeds.METADATA, table="campaign_corrections")])
+    return run.publish()["campaign_corrections"]
+
+
 def rejected_files(run: Run) -> DataFrame:
     """The files of all feeds that the run's :func:`load_lines` has refused."""
     none = run.spark.createDataFrame([], feeds.FILE_REPORT)

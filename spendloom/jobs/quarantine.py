@@ -7,18 +7,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE, store_wide_table
-from spendloom.operators.joins import lookup
-from spendloom.plans.marts import FACT_GRAIN
+from spendloom.operators.joins import enrich, lookup
+from spendloom.operators.ranking import first_per_group
+from spendloom.plans import staging
+from spendloom.plans.marts import FACT_GRAIN, campaign_dimension
 from spendloom.plans.star import Star
 from spendloom.quality.checks import check_report, enforce
 from spendloom.sources.tables import Tables
 from spendloom.storage.concurrency import side_by_side
 from spendloom.storage.layout import Table
 from spendloom.storage.scratch import scratch_table
-from spendloom.storage.warehouse import Run, Warehouse
+from spendloom.storage.warehouse import Release, Run, Warehouse
 
 HELD_FACT = Table("quarantine", "held_fact_rows")
 HELD_DIMENSION = Table("quarantine", "held_dimension_rows")
+READMITTED = Table("quarantine", "readmitted_fact_rows")
+ADVERTISED_NAMES = Table("quarantine", "advertised_names")
 
 _FACT_REASON = """CASE
     WHEN date_day IS NULL OR campaign_id IS NULL THEN 'null_key'
@@ -40,7 +44,6 @@ def publish_sound_rows(warehouse: Warehouse, raw: Tables) -> Run:
     star = Star(raw, rebuild=True)
     listings = star.campaigns.groupBy("campaign_id").agg(F.expr("count(*) AS listings"))
     fact = star.ad_fact.join(listings, "campaign_id", "left")
-    dimension = lookup(star.dimension, listings, "campaign_id")
     run = warehouse.start_run()
 
     def sift(rows: DataFrame, columns: list[str], reason: str, sound: Table, held: Table) -> None:
@@ -48,27 +51,67 @@ def publish_sound_rows(warehouse: Warehouse, raw: Tables) -> Run:
         run.store(held, judged.where("reason IS NOT NULL"))
         run.store(sound, judged.where("reason IS NULL").drop("reason"))
 
+    def sift_dimension() -> None:
+        # Unlisted campaigns' names are kept too, for the day that a correction lists them.
+        run.store(ADVERTISED_NAMES, star.names)
+        dimension = campaign_dimension(star.campaigns, run[ADVERTISED_NAMES.name])
+        listed = lookup(dimension, listings, "campaign_id")
+        sift(listed, dimension.columns, _DIMENSION_REASON, DIMENSION, HELD_DIMENSION)
+
+    sift_fact = partial(sift, fact, star.ad_fact.columns, _FACT_REASON, AD_FACT, HELD_FACT)
     with run.step("sift"):
-        side_by_side(
-            run.spark,
-            [
-                partial(sift, fact, star.ad_fact.columns, _FACT_REASON, AD_FACT, HELD_FACT),
-                partial(
-                    sift,
-                    dimension,
-                    star.dimension.columns,
-                    _DIMENSION_REASON,
-                    DIMENSION,
-                    HELD_DIMENSION,
-                ),
-            ],
+        side_by_side(run.spark, [sift_fact, sift_dimension])
+        run.store(READMITTED, run[HELD_FACT.name].select(*FACT_GRAIN).limit(0))
+    _publish_if_sound(run, raw)
+    return run
+
+
+def readmit(warehouse: Warehouse, sheets: DataFrame, raw: Tables) -> Release:
+    """Correct what :func:`publish_sound_rows` left by newly landed sheets, and free repaired rows.
+
+    Each campaign's last row in ``sheets``, by ``file_id`` and ``line_no``, replaces all its
+    listings. Its held fact rows are judged again, and those that pass are published and noted in
+    ``readmitted_fact_rows``. ``raw`` is read only by the check on staged copies. If the sheets
+    change nothing, nothing is published.
+    """
+    live, key = warehouse.live(), "campaign_id"
+    last_first = [F.desc("file_id"), F.desc("line_no")]
+    last_rows = first_per_group(sheets.dropna(subset=key), [key], last_first)
+    corrections = scratch_table(
+        campaign_dimension(staging.campaign_metadata(last_rows), live[ADVERTISED_NAMES.name])
+    )
+    if corrections.subtract(live[DIMENSION.name]).isEmpty():
+        return live
+    corrected = corrections.selectExpr(key, "1 AS listings")
+
+    def marked(table: Table) -> DataFrame:
+        return enrich(live[table.name], corrected, key)
+
+    def uncorrected(table: Table) -> DataFrame:
+        return marked(table).where("listings IS NULL").drop("listings")
+
+    fact, run = live[AD_FACT.name], warehouse.start_run()
+    with run.step("readmit"):
+        run.store(DIMENSION, uncorrected(DIMENSION).unionByName(corrections))
+        run.store(HELD_DIMENSION, uncorrected(HELD_DIMENSION))
+        judged = scratch_table(
+            marked(HELD_FACT)
+            .withColumn("reason", F.expr(f"if(listings = 1, {_FACT_REASON}, reason)"))
+            .select(*live[HELD_FACT.name].columns)
         )
+        freed = judged.where("reason IS NULL").drop("reason")
+        run.store(HELD_FACT, judged.where("reason IS NOT NULL"))
+        run.store(READMITTED, live[READMITTED.name].union(freed.select(*FACT_GRAIN)))
+        run.store(AD_FACT, fact.unionByName(freed, allowMissingColumns=True))
+    return _publish_if_sound(run, raw)
+
+
+def _publish_if_sound(run: Run, raw: Tables) -> Release:
     with run.step("test"):
         enforce(check_report(Star(ChainMap(run, raw))).collect())
-    if WIDE.name in warehouse.live():
+    if WIDE.name in run.warehouse.live():
         store_wide_table(run)
-    run.publish()
-    return run
+    return run.publish()
 
 
 def fact_outcomes(stored: Tables) -> DataFrame:
@@ -76,3 +119,16 @@ def fact_outcomes(stored: Tables) -> DataFrame:
     columns = (*FACT_GRAIN, "spend_usd")
     published = stored[AD_FACT.name].selectExpr(*columns, "'published' AS outcome")
     return published.unionByName(stored[HELD_FACT.name].selectExpr(*columns, "reason AS outcome"))
+
+
+def readmission_report(stored: Tables) -> DataFrame:
+    """:func:`fact_outcomes`, with whether a row was readmitted and its campaign's plan."""
+    freed = stored[READMITTED.name].selectExpr("*", "true AS readmitted")
+    plans = stored[DIMENSION.name].select("campaign_id", "region", "budget_usd")
+    return (
+        fact_outcomes(stored)
+        .join(freed, list(FACT_GRAIN), "left")
+        .join(plans, "campaign_id", "left")
+        .fillna({"readmitted": False})
+        .select(*FACT_GRAIN, "spend_usd", "outcome", "readmitted", "region", "budget_usd")
+    )

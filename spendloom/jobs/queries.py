@@ -4,14 +4,17 @@
 that lasts until the application ends.
 """
 
+import uuid
 from functools import partial
+from itertools import batched
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from spendloom.jobs import build, incremental, load, names, quarantine, runs
+from spendloom.jobs import build, incremental, load, names, quarantine, restatements, runs, views
 from spendloom.plans.star import Star
 from spendloom.sources import feeds
-from spendloom.sources.deliveries import Deliveries
+from spendloom.sources.deliveries import Deliveries, landed_on
 from spendloom.sources.tables import open_tables
 from spendloom.storage.scratch import scratch_folder
 from spendloom.storage.warehouse import Warehouse
@@ -102,3 +105,45 @@ def merge_campaign_names(spark: SparkSession, folder: str, root: str | None = No
         names.start_names(warehouse, tables)
     release = names.merge_names(warehouse, Deliveries.of(tables))
     return names.name_changes(release[names.CAMPAIGN_NAMES.name])
+
+
+def refresh_warehouse_from_deliveries(
+    spark: SparkSession, folder: str, root: str | None = None, deliveries_per_run: int = 8
+) -> DataFrame:
+    """Carry deliveries, oldest first, through raw tables and marts; returns the wide table."""
+    tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
+    if not warehouse.live():
+        runs.refresh(warehouse, partial(load.load_tables, tables=tables), seeds=tables)
+    deliveries = Deliveries.of(tables)
+    for due in batched(sorted(deliveries.receipts(), key=landed_on), deliveries_per_run):
+        restatements.restate(warehouse, deliveries.only(due))
+    return restatements.wide_with_origins(warehouse.live())
+
+
+def readmit_quarantined_rows(
+    spark: SparkSession, folder: str, root: str | None = None
+) -> DataFrame:
+    """Apply landed campaign sheets to a quarantined warehouse; returns every fact row's outcome."""
+    tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
+    if quarantine.HELD_FACT.name not in warehouse.live():
+        quarantine.publish_sound_rows(warehouse, tables)
+    sheets = load.landed_sheets(warehouse, tables["landing_lines"])
+    return quarantine.readmission_report(quarantine.readmit(warehouse, sheets, tables))
+
+
+def publish_lasting_views(
+    spark: SparkSession, folder: str, root: str | None = None, prefix: str | None = None
+) -> DataFrame:
+    """Share the views, refresh from landed files, and total each view before and after."""
+    tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
+    prefix = f"trial_{uuid.uuid4().hex[:12]}_" if prefix is None else prefix
+
+    def as_a_client_sees_them() -> pa.Table:
+        totals = views.control_totals(spark.newSession(), prefix)
+        return totals.selectExpr(f"{warehouse.live().number} AS release_no", "*").toArrow()
+
+    runs.refresh(warehouse, partial(load.load_tables, tables=tables), seeds=tables)
+    views.share(warehouse, prefix)
+    before = as_a_client_sees_them()
+    runs.refresh(warehouse, partial(load.load_lines, lines=tables["landing_lines"]))
+    return spark.createDataFrame(pa.concat_tables([before, as_a_client_sees_them()]))

@@ -12,7 +12,8 @@ WITH visited AS (
     GROUP BY mart_campaign_performance.region, week_start
 )
 SELECT region, week_start, double(sum(spend)) AS weekly_spend_usd, weekly_visits,
-       double(round(try_divide(sum(spend)::DECIMAL(18, 2), weekly_visits), 2)) AS spend_per_visit_usd
+       double(round(try_divide(sum(spend)::DECIMAL(18, 2), weekly_visits), 2))
+           AS spend_per_visit_usd
 FROM sources
 JOIN spent USING (source, week_start)
 GROUP BY region, week_start, weekly_visits

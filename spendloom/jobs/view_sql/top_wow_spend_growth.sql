@@ -11,8 +11,8 @@ SELECT campaign_id, campaign_name, week_start,
        double(100 * round(try_divide(spend - before, before), 3)) AS wow_growth_pct
 FROM (SELECT *, lag(spend) OVER (PARTITION BY campaign_id ORDER BY week_start) AS before
       FROM weeks WHERE days = 7)
-SEMI JOIN (SELECT week_start FROM weeks GROUP BY ALL HAVING sum(days) >= 7 ORDER BY ALL DESC LIMIT 4)
-    USING (week_start)
+SEMI JOIN (SELECT week_start FROM weeks GROUP BY ALL HAVING sum(days) >= 7
+           ORDER BY ALL DESC LIMIT 4) USING (week_start)
 WHERE before > 0
 ORDER BY wow_growth_pct DESC, campaign_id NULLS LAST, week_start
 LIMIT 10

@@ -4,7 +4,9 @@ from functools import reduce
 from importlib.resources import files
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spendloom.functions.amounts import sum_amounts
 from spendloom.jobs.build import MARTS
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
@@ -31,6 +33,17 @@ PUBLIC_RELATIONS = {
     "marts": [*(table.name for table in MARTS), *ANSWER_VIEWS],
 }
 
+CONTROL_MEASURES = {
+    "stg_meta_ads": "spend_usd",
+    "stg_google_ads": "spend_usd",
+    "stg_store_visits": "attributed_visits",
+    "stg_campaign_metadata": "budget_usd",
+    "blended_cpa_by_brand_month": "total_spend_usd",
+    "top_wow_spend_growth": "this_week_spend_usd",
+    "spend_vs_store_visits": "weekly_spend_usd",
+    "budget_overspend_flags": "total_spend_usd",
+}
+
 
 def view_name(layer: str, relation: str) -> str:
     return f"{layer}_{relation}"
@@ -74,3 +87,16 @@ def inventory(spark: SparkSession) -> DataFrame:
         for relation in relations
     )
     return reduce(DataFrame.unionByName, counts)
+
+
+def control_totals(spark: SparkSession, prefix: str = "") -> DataFrame:
+    """Rows and total of each shared staging and answer view, read by name as a client would."""
+    totals = (
+        spark.table(f"`{prefix}{'staging' if name in STAGING_VIEWS else 'marts'}`.{name}").select(
+            F.lit(name).alias("view_name"),
+            F.count("*").alias("row_count"),
+            sum_amounts(f"double({measure})").alias("total"),
+        )
+        for name, measure in CONTROL_MEASURES.items()
+    )
+    return reduce(DataFrame.unionByName, totals)

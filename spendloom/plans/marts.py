@@ -17,14 +17,19 @@ _LABELS = ("brand", "product_line", "region")
 _FLIGHT = ("campaign_start_date", "campaign_end_date")
 
 
-def campaign_dimension(campaigns: DataFrame, names: DataFrame) -> DataFrame:
-    """Every row of the campaign sheet with the canonical one of ``staging.name_candidates``.
+def canonical_names(candidates: DataFrame) -> DataFrame:
+    """Each campaign's ``campaign_name`` among ``staging.name_candidates``.
 
     Campaigns are renamed in mid-flight, so the name is that on the latest staged row of any
     platform; of several names on that day the greatest counts.
     """
-    latest = latest_value(names, "campaign_id", "campaign_name", at="report_date")
-    return lookup(campaigns, latest.drop("report_date"), "campaign_id").selectExpr(
+    latest = latest_value(candidates, "campaign_id", "campaign_name", at="report_date")
+    return latest.drop("report_date")
+
+
+def campaign_dimension(campaigns: DataFrame, names: DataFrame) -> DataFrame:
+    """Every row of the campaign sheet with its name from :func:`canonical_names`."""
+    return lookup(campaigns, names, "campaign_id").selectExpr(
         "campaign_id",
         "campaign_name",
         *_LABELS,

@@ -49,12 +49,17 @@ class Star:
     def campaigns(self) -> DataFrame:
         return staging.campaign_metadata(self.tables["campaign_metadata"])
 
+    @cached_property
+    def names(self) -> DataFrame:
+        """The canonical name of every advertised campaign, listed or not."""
+        meta, google = (self.tables[name] for name in _AD_TABLES)
+        return marts.canonical_names(staging.name_candidates(meta, google))
+
     @cached_property
     def dimension(self) -> DataFrame:
         if "dim_campaign" in self._stored:
             return self._stored["dim_campaign"]
-        names = staging.name_candidates(*(self.tables[name] for name in _AD_TABLES))
-        return marts.campaign_dimension(self.campaigns, names)
+        return marts.campaign_dimension(self.campaigns, self.names)
 
     @cached_property
     def listings(self) -> DataFrame:

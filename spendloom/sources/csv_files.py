@@ -61,7 +61,7 @@ def _each_line_is_a_record(lines: DataFrame, schema: StructType) -> bool:
         .groupBy("file_path", "split")
         .agg(
             F.expr("if(split = 0, min(position), -1) AS header"),
-            F.expr("max(position) FILTER (WHERE reason IS NOT NULL AND line_text != '') AS last_bad"),
+            F.expr("max(if(reason IS NOT NULL AND line_text != '', position, NULL)) AS last_bad"),
             F.expr("min(position) FILTER (WHERE trim(line_text) = '') AS first_blank"),
             F.expr(r"any(contains(line_text, '\r')) AS has_inner_end"),
         )
@@ -84,11 +84,11 @@ def _records(lines: DataFrame) -> DataFrame:
     if unclosed:
         raise ValueError(f"Unclosed quote in {unclosed.file_path}, from line {unclosed.line_no}")
     is_part = F.expr("is_odd OR odd_before % 2 = 1")
-    in_order = "sort_array(collect_list(struct(line_no, line_text))).line_text"
+    in_order = F.expr("sort_array(collect_list(struct(line_no, line_text))).line_text")
     joined = (
         numbered.where(is_part)
         .groupBy(*quotations)
-        .agg(F.expr("min(line_no) AS line_no"), F.expr(rf"array_join({in_order}, '\n') AS line_text"))
+        .agg(F.min("line_no").alias("line_no"), F.array_join(in_order, "\n").alias("line_text"))
     )
     columns = ("file_path", "line_no", "line_text")
     return numbered.where(~is_part).select(*columns).union(joined.select(*columns))

@@ -53,7 +53,8 @@ class Deliveries:
 
     def arrivals(self) -> DataFrame:
         """``platform``, ``landed_on``, ``report_date``, ``campaign_id`` and a hash of every row."""
-        columns = ("landed_on", "report_date", "campaign_id", "xxhash64(to_json(struct(*))) AS hash")
+        row_hash = "xxhash64(to_json(struct(*), map('timeZone', 'UTC'))) AS hash"
+        columns = ("landed_on", "report_date", "campaign_id", row_hash)
         return self.meta.selectExpr("'meta' AS platform", *columns).unionByName(
             self.google.selectExpr("'google' AS platform", *columns)
         )

@@ -68,6 +68,10 @@ class Table:
             nothing = rows.drop(self.day_column).limit(0)
             nothing.write.parquet(f"{path}/{self.day_column}={day.isoformat()}", "overwrite")
 
+    def is_by_day(self, spark: SparkSession, path: str) -> bool:
+        """Whether the stored rows, if there are any, lie in one folder per day."""
+        return not any(name.endswith(".parquet") for name in Folder(spark, path).names())
+
     def days(self, spark: SparkSession, path: str) -> list[date]:
         """The dates that have a partition, found without reading any data."""
         partition = re.compile(rf"{self.day_column}=(\d{{4}}-\d\d-\d\d)")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 
 def point_view(schema: str, name: str, rows: DataFrame, path: str) -> None:
-    """Make the view ``<schema>.<name>`` show the columns of ``rows``, which are stored at ``path``."""
+    """Make the view ``<schema>.<name>`` show the columns of ``rows``, stored at ``path``."""
     # A daily table without rows has no file from which Spark could learn its columns.
     has_files = bool(rows.inputFiles())
     columns = ", ".join(

@@ -54,10 +54,19 @@ class Version:
     notes: dict[str, str] = field(default_factory=dict)
     edits: int = 0
 
+    @property
+    def run_id(self) -> str:
+        """The run that wrote it."""
+        return _run_of(self.location.rpartition("/")[2])
+
     def edited(self, **changes) -> "Version":
         return replace(self, edits=self.edits + 1, **changes)
 
 
+def _run_of(version_folder: str) -> str:
+    return version_folder.rpartition(".")[0]
+
+
 class TableSet(Mapping[str, DataFrame]):
     """Stored tables by name. Each is opened on first use, so its files are listed only once."""
 
@@ -185,7 +194,7 @@ class Warehouse:
             for name in (self.root / layer).names()
             for version in (self.root / layer / name).names()
             if f"{layer}/{name}/{version}" not in needed
-            and version.rpartition(".")[0] not in resumable
+            and _run_of(version) not in resumable
         ]
 
 

@@ -1,21 +1,48 @@
 """What readers of the warehouse see when jobs succeed, fail, stop or run twice."""
 
+from collections import Counter, defaultdict
 from functools import partial
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
 
-from spendloom.jobs import build, incremental, load, names, quarantine, queries, runs, views
+from spendloom.jobs import (
+    build,
+    incremental,
+    load,
+    names,
+    quarantine,
+    queries,
+    restatements,
+    runs,
+    views,
+)
 from spendloom.plans import marts
 from spendloom.plans.star import Star
 from spendloom.quality import checks
 from spendloom.sources.deliveries import Deliveries
+from spendloom.sources.feeds import FEEDS, METADATA
+from spendloom.sources.schemas import RAW_SCHEMAS
+from spendloom.sources.seeds import SEED_KEYS
 from spendloom.sources.tables import open_tables
 from spendloom.storage.layout import Table
 from spendloom.storage.warehouse import Run, Warehouse
+from tests.odd_lines import loaded
 from tests.odd_tables import DAYS
-from tests.support import assert_same_rows, assert_same_table, day, defined, raw_frames, stopping
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    day,
+    defined,
+    defined_rows,
+    raw_frames,
+    read_raw,
+    stopping,
+    tuples,
+    write_raw,
+)
 
 FACT, WIDE = build.AD_FACT.name, build.WIDE.name
 
@@ -223,3 +250,90 @@ def test_running_an_incremental_job_again_publishes_nothing(spark, odd, warehous
     release = warehouse.live().number
     assert_same_table(job(spark, odd, warehouse.root.path), first)
     assert warehouse.live().number == release
+
+
+def restated(folder: str, platform: str) -> list[dict]:
+    """A platform's raw rows after all its deliveries."""
+    accepted = [
+        row
+        for row in read_raw(folder, f"{platform}_ads_deliveries")
+        if None not in (row["campaign_id"], row["report_date"])
+        and 0 <= (row["landed_on"] - row["report_date"]).days <= 7
+    ]
+    cell = itemgetter("report_date", "campaign_id")
+    latest = {cell(row): row["landed_on"] for row in sorted(accepted, key=itemgetter("landed_on"))}
+    rows = read_raw(folder, f"{platform}_ads_daily") + accepted
+    return [row for row in rows if row.get("landed_on") == latest.get(cell(row))]
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_restating_equals_rebuilding_from_the_restated_rows(spark, request, tmp_path, tables):
+    folder = request.getfixturevalue(tables)
+    ads = {platform: restated(folder, platform) for platform in restatements.PLATFORMS}
+    final = {f"{platform}_ads_daily": rows for platform, rows in ads.items()}
+    final |= {name: read_raw(folder, name) for name in ("fx_rates", "campaign_metadata")}
+    origins = defaultdict(list)
+    for platform, rows in ads.items():
+        for row in rows:
+            origins[row["report_date"], platform, row["campaign_id"]].append(row.get("landed_on"))
+    wide = tuples(defined(write_raw(tmp_path, **final), WIDE))
+    expected = [(*row, len(own := origins[row[0], row[3], row[4]]), own[0]) for row in wide]
+    found = queries.refresh_warehouse_from_deliveries(spark, folder, deliveries_per_run=4)
+    assert_same_rows(found, expected)
+
+
+def test_a_restatement_survives_a_stop_renames_all_days_and_can_be_gated(spark, warehouse):
+    stored = [spend(offset, 1.0, campaign_name="old") for offset in (None, 0, 2)]
+    run = runs.refresh(warehouse, loader(spark, *stored))
+    before = data_files(run.path("meta_ads_daily")) | data_files(run.path(FACT))
+    newer = spend(2, 5.0, campaign_name="new", landed_on=day(4))
+    with stopping(Warehouse, "publish", at_call=1):
+        restatements.restate(warehouse, deliveries(spark, newer, newer))
+    live = restatements.restate(
+        warehouse, deliveries(spark, newer, newer, spend(2, 9.0, landed_on=day(3)))
+    )
+    unlisted = deliveries(spark, spend(2, 1.0, campaign=2, landed_on=day(5)))
+    with pytest.raises(checks.QualityError, match="fact_in_dimension"):
+        restatements.restate(warehouse, unlisted, gate=checks.ALL_CHECKS)
+    assert_live_spend(warehouse, {None: 1.0, 0: 1.0, 2: 10.0})
+    assert tuples(live[WIDE].select("campaign_name").distinct()) == [("new",)]
+    replaced = before - data_files(live.path("meta_ads_daily")) - data_files(live.path(FACT))
+    assert {file.parent.name.partition("=")[2] for file in replaced} == {str(day(2))}
+
+
+@pytest.mark.parametrize("tables", ["odd", "empty"])
+def test_readmitting_equals_sifting_with_the_corrected_sheet(spark, request, tmp_path, tables):
+    folder, root = request.getfixturevalue(tables), str(tmp_path / "warehouse")
+    landed = sorted(loaded(read_raw(folder, "landing_lines"), "metadata"), key=itemgetter(0, 1))
+    fixes = {row[2]: dict(zip(METADATA.record.names, row[2:])) for row in landed}
+    fixes.pop(None, None)
+    sheet = read_raw(folder, "campaign_metadata")
+    sheet = [row for row in sheet if row["campaign_id"] not in fixes] + list(fixes.values())
+    unchanged = {name: read_raw(folder, name) for name in RAW_SCHEMAS}
+    corrected = write_raw(tmp_path, **unchanged | {"campaign_metadata": sheet})
+    before, after = (tuples(defined(raw, "quarantine_and_publish")) for raw in (folder, corrected))
+    listings = Counter(row["campaign_id"] for row in sheet if row["campaign_id"] is not None)
+    published = (row for row in sheet if listings[row["campaign_id"]] == 1)
+    plans = {row["campaign_id"]: (row["region"], row["budget_usd"]) for row in published}
+    expected = [
+        (*row, row[4] == "published" and row not in before, *plans.get(row[2], (None, None)))
+        for row in after
+    ]
+    for _ in range(2):
+        assert_same_rows(queries.readmit_quarantined_rows(spark, folder, root), expected)
+
+
+def test_lasting_views_are_totalled_before_and_after_a_refresh(spark, odd, tmp_path):
+    lines = read_raw(odd, "landing_lines")
+    landed = {
+        feed.table: [dict(zip(RAW_SCHEMAS[feed.table].names, row[2:])) for row in rows]
+        for feed, rows in ((feed, loaded(lines, feed.name)) for feed in FEEDS)
+    }
+    refreshed = write_raw(tmp_path, **landed, **{name: read_raw(odd, name) for name in SEED_KEYS})
+    totals = "SELECT count(*), sum({})::DOUBLE FROM {}"
+    expected = [
+        (number, name, *defined_rows(raw, name, totals.format(total, name))[0])
+        for number, raw in enumerate([odd, refreshed], start=1)
+        for name, total in views.CONTROL_MEASURES.items()
+    ]
+    assert_same_rows(queries.publish_lasting_views(spark, odd), expected)
