@@ -2,6 +2,7 @@
 
 import pytest
 
+from spendloom.catalog import QUERIES
 from spendloom.session import open_session
 from tests.odd_tables import odd_rows
 from tests.support import sample_folder, write_raw
@@ -41,3 +42,9 @@ def empty(tmp_path_factory) -> str:
 def folder(request) -> str:
     """Each of the three sets in turn."""
     return request.getfixturevalue(request.param)
+
+
+@pytest.fixture
+def report(spark, tmp_path):
+    """Runs a named query on the raw rows given by table."""
+    return lambda name, **rows: QUERIES[name](spark, write_raw(tmp_path, **rows))

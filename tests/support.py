@@ -31,6 +31,23 @@ def day(offset: int) -> date:
     return MONDAY + timedelta(days=offset)
 
 
+def ad(campaign: int | None, offset: int = 0, **figures) -> dict:
+    """A raw row of either ad platform."""
+    return {"campaign_id": campaign, "report_date": day(offset), **figures}
+
+
+def visit(market: int, offset: int, visits: int | None, **more) -> dict:
+    return {"dma_code": market, "report_date": day(offset), "attributed_visits": visits, **more}
+
+
+def listing(
+    campaign: int, flight: Sequence[int] = (), budget_usd: float | None = None, **labels
+) -> dict:
+    """A row of the campaign sheet; ``flight`` gives its first and last day as offsets."""
+    dates = dict(zip(("campaign_start_date", "campaign_end_date"), map(day, flight)))
+    return {"campaign_id": campaign, "budget_usd": budget_usd, **dates, **labels}
+
+
 def sample_folder(scale: str) -> str:
     if "TEST_DATA_DIR" not in os.environ:
         pytest.fail(f"set TEST_DATA_DIR to the folder that holds {scale}", pytrace=False)

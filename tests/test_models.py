@@ -318,7 +318,8 @@ def test_marketing_mix_gives_both_platforms_of_every_measured_region_a_row(spark
 
 
 def test_region_days_scale_up_for_markets_that_were_not_measured(spark):
-    measured = [(1, day(0), 10), (1, day(1), 20), (1, day(3), 30), (2, day(0), 40), (2, day(3), 120)]
+    measured = [(1, day(0), 10), (1, day(1), 20), (1, day(3), 30)]
+    measured += [(2, day(0), 40), (2, day(3), 120)]
     markets = frame(spark, "dma_code BIGINT, date_day DATE, visits BIGINT", measured)
     spent = [("National", day(0), "meta", 5.0), ("East", day(0), "meta", 2.0)]
     spent += [("East", day(2), "google", 3.0), ("West", day(1), "meta", 99.0)]
@@ -351,7 +352,7 @@ def test_overrun_risk_sees_only_the_first_week_however_few_campaigns_have_ended(
         "campaign_id BIGINT, campaign_start_date DATE, campaign_end_date DATE, budget_usd DOUBLE",
         [(campaign, day(start), day(start + 13), 100.0) for campaign, start in starts.items()],
     )
-    rows = [(c, day(starts[c] + at), spend) for c in spends for at, spend in zip((0, 13), spends[c])]
+    rows = [(c, day(starts[c] + at), usd) for c in spends for at, usd in zip((0, 13), spends[c])]
     fact = frame(spark, "campaign_id BIGINT, date_day DATE, spend_usd DOUBLE", rows)
     calm, late_spender, hasty = overrun.overrun_risk(fact, plans).orderBy("campaign_id").collect()
     assert late_spender.over_budget and 0 < calm.risk == late_spender.risk < hasty.risk < 1

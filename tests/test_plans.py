@@ -56,7 +56,8 @@ def test_totals_read_only_the_columns_they_need(spark, odd):
 
 
 def test_a_filter_on_the_dimension_reaches_the_sheet(spark, odd):
-    assert "EqualTo(brand,Alder)" in plan_of(QUERIES["dim_campaign"](spark, odd).where("brand = 'Alder'"))
+    filtered = QUERIES["dim_campaign"](spark, odd).where("brand = 'Alder'")
+    assert "EqualTo(brand,Alder)" in plan_of(filtered)
 
 
 def test_a_backfill_reads_only_its_raw_days_after_a_default_load(spark, warehouse):

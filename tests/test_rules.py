@@ -9,17 +9,13 @@ from spendloom.functions.dates import utc_day
 from spendloom.plans import answers
 from spendloom.plans.star import Star
 from spendloom.sources.seeds import default_seeds
-from tests.support import assert_same_rows, day, frame, raw_frames, tuples
+from tests.support import ad, assert_same_rows, day, frame, raw_frames, tuples
 
 
 def star_of(spark, **rows) -> Star:
     return Star({**raw_frames(spark, **rows), **default_seeds(spark)})
 
 
-def ad(campaign: int, offset: int = 0, **figures) -> dict:
-    return {"campaign_id": campaign, "report_date": day(offset), **figures}
-
-
 def full_week(campaign: int, week: int, daily_spend: float) -> list[dict]:
     return [ad(campaign, 7 * week + weekday, spend_usd=daily_spend) for weekday in range(7)]
 
