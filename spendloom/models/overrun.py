@@ -65,8 +65,9 @@ def overrun_risk(fact: DataFrame, campaigns: DataFrame, recent_days: int = 42) -
 def _log_odds(training: DataFrame) -> Column:
     """The fitted linear predictor, as an expression."""
     features = [F.expr(feature) for feature in _FEATURES]
+    label = F.expr("double(over_budget) AS label")
     examples = (
-        training.select(F.array(*features).alias("features"), F.expr("double(over_budget) AS label"))
+        training.select(F.array(*features).alias("features"), label)
         .union(training.sparkSession.sql(_PRIOR))
         .withColumn("features", array_to_vector("features"))
     )

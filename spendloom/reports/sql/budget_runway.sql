@@ -29,7 +29,7 @@ WITH dates AS (
 SELECT campaign_id, as_of, flight_end, budget_usd, total::DOUBLE AS spend_usd,
        last_week / 7 AS daily_burn_usd,
        total + (flight_end - as_of) * last_week / 7 AS projected_spend_usd,
-       CASE WHEN is_over THEN 'exhausted' WHEN due IS NULL THEN 'lasts' ELSE 'runs_out' END AS status,
+       if(is_over, 'exhausted', if(due IS NULL, 'lasts', 'runs_out')) AS status,
        if(is_over, crossed_on, due) AS runs_out_on
 FROM (SELECT *, total > budget_usd::DECIMAL(28, 6) AS is_over,
              as_of + (SELECT min(days)::INT

@@ -34,8 +34,11 @@ class UpsertTable:
         self._folder = folder
         self._fold_at = fold_at
         self._commit = (folder / "_commits").read_latest()
-        wanted = {"by": list(bucket_by), "count": max(MIN_BUCKETS, shuffle_partitions(folder.spark))}
-        self._buckets = self._commit.get("buckets") if self.exists else wanted if bucket_by else None
+        if self.exists:
+            self._buckets = self._commit.get("buckets")
+        else:
+            count = max(MIN_BUCKETS, shuffle_partitions(folder.spark))
+            self._buckets = {"by": list(bucket_by), "count": count} if bucket_by else None
 
     @property
     def exists(self) -> bool:
@@ -100,7 +103,9 @@ class UpsertTable:
         writer.parquet(part.path)
         return {"name": part.path.rpartition("/")[2], "batches": batches}
 
-    def _scan(self, commit: dict, parts: Sequence[dict], keys: DataFrame | None = None) -> DataFrame:
+    def _scan(
+        self, commit: dict, parts: Sequence[dict], keys: DataFrame | None = None
+    ) -> DataFrame:
         """The parts' rows; given ``keys``, only those of the buckets that can hold them."""
         folders = [self._folder / part["name"] for part in parts]
         if self._buckets:
