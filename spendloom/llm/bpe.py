@@ -34,7 +34,7 @@ from spendloom.llm.batches import (
 from spendloom.llm.byte_bpe import NO_TOKEN, Encoder, read_vocabulary, spelled, word_offsets
 from spendloom.llm.columns import fields, other_columns, whole_text
 from spendloom.llm.hashing import rolling_hashes, span_hashes
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, working_tables
 
 HASHED_BYTES = 16
 MIN_CHUNK_BYTES = 32
@@ -103,6 +103,7 @@ def _encoder_per_worker(context: SparkContext, tokenizer_file: str) -> Callable[
     return encoder
 
 
+@working_tables()
 def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int) -> pa.Table:
     """``fingerprint``, in order, and ``ids`` of the most shared chunks that fit the budget."""
     # Reuse saves in proportion to a chunk's documents. Counts and ties are graded coarsely, so
@@ -111,8 +112,8 @@ def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int
     counted = scratch_table(
         texts.mapInArrow(_chunk_counts, "fingerprint BIGINT, n_bytes BIGINT, n_documents BIGINT")
         .groupBy("fingerprint")
-        .agg(F.expr("max(n_bytes) AS n_bytes"), F.expr("sum(n_documents) > 1 AS is_shared"), priority)
-        .where("is_shared")
+        .agg(F.expr("max(n_bytes) AS n_bytes"), F.expr("sum(n_documents) AS holders"), priority)
+        .where("holders > 1")
     )
     grades = sorted(counted.groupBy("priority").sum("n_bytes").collect(), reverse=True)
     totals = accumulate(n_bytes for _, n_bytes in grades)
@@ -169,7 +170,9 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
-def _wanted_chunks(wanted: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _wanted_chunks(
+    wanted: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for chunks in _all_chunks(batches):
         found, _ = places_in(wanted.value, chunks["fingerprint"].to_numpy())
         yield chunks.select(["fingerprint", "chunk"]).take(found)

@@ -33,7 +33,8 @@ def read_vocabulary(path: str) -> tuple[str, pa.Array]:
     vocabulary = settings["model"]["vocab"].items()
     spellings = {number: token.translate(to_byte).encode("latin-1") for token, number in vocabulary}
     spellings |= {token["id"]: token["content"].encode() for token in settings["added_tokens"]}
-    return definition, pa.array([spellings.get(number, b"") for number in range(max(spellings) + 1)])
+    by_id = [spellings.get(number, b"") for number in range(max(spellings) + 1)]
+    return definition, pa.array(by_id)
 
 
 def _is_plain_byte_level(settings: dict) -> bool:

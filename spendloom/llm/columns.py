@@ -59,7 +59,7 @@ def carried(rows: DataFrame, replaced: Iterable[str]) -> Column:
 
 
 def packed(documents: DataFrame, *more_inputs: str) -> DataFrame:
-    """An operator's inputs beside the whole ``original`` row, of which no column can be replaced."""
+    """An operator's inputs beside the whole ``original`` row, so that no column is replaced."""
     return documents.select("doc_id", "text", *more_inputs, F.struct("*").alias("original"))
 
 

@@ -64,7 +64,8 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
     """
     profile = fields(once(whole_text(), _profile))
     profiles = scratch_table(documents.select("doc_id", *_page_key(), profile))
-    lines = profiles.select(*_PAGE, F.inline("lines")).withColumn("line", F.xxhash64("host", "hash"))
+    lines = profiles.select(*_PAGE, F.inline("lines"))
+    lines = lines.withColumn("line", F.xxhash64("host", "hash"))
     frequent = scratch_table(_frequent_lines(lines, profiles, limits))
     removed = (
         enrich(lines, frequent, "line", distinct_by=[*DOCUMENT_KEY, "number"])
@@ -72,24 +73,20 @@ def judge_quality(documents: DataFrame, limits: QualityLimits = QualityLimits())
         .groupBy(*_PAGE)
         .agg(F.expr("sort_array(collect_set(struct(number, n_words))) AS removed"))
     )
+    is_repetitive = f"100 * n_repeat_words > {limits.max_repeat_percent} * n_words"
+    is_depleted = f"100 * n_removed_words > {limits.max_removed_percent} * n_words"
     return (
         profiles.drop("lines")
         .join(removed, list(_PAGE), "left")
         .select(
             "doc_id",
             *COUNTS,
-            F.expr(
-                f"""n_words < {limits.min_words}
-                    OR 100 * n_repeat_words > {limits.max_repeat_percent} * n_words AS base_failed"""
-            ),
+            F.expr(f"n_words < {limits.min_words} OR {is_repetitive} AS base_failed"),
             F.expr("nvl(removed.number, array()) AS removed_lines"),
             F.zeroifnull(array_total(F.col("removed.n_words"))).alias("n_removed_words"),
             *_PAGE,
         )
-        .withColumn(
-            "kept",
-            F.expr(f"NOT base_failed AND 100 * n_removed_words <= {limits.max_removed_percent} * n_words"),
-        )
+        .withColumn("kept", F.expr(f"NOT (base_failed OR {is_depleted})"))
     )
 
 

@@ -34,8 +34,9 @@ def source_rates(
     0. Without them a source weighs its size to the power ``1 / temperature``, which favours small
     sources. Null is a source like any other.
     """
-    if temperature <= 0 or not all(isfinite(x) and x >= 0 for x in [epochs, *(weights or {}).values()]):
-        raise ValueError("weights and epochs must not be negative, and temperature must be positive")
+    amounts = [epochs, *(weights or {}).values()]
+    if temperature <= 0 or not all(isfinite(amount) and amount >= 0 for amount in amounts):
+        raise ValueError("temperature must be positive, and no weight or epochs negative")
     weight = F.pow("n_bytes", 1 / temperature) if weights is None else _listed_weight(weights)
     sizes = scratch_table(
         documents.groupBy(F.col("source").cast("string").alias("source"))

@@ -82,7 +82,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: repetition counts, what its host's frequent lines take, and whether it stays."""
+    """Per document: repetition counts, its host's frequent lines, and whether it stays."""
     return line_quality.judge_quality(read_table(spark, folder, "documents")).select(
         "doc_id",
         *line_quality.COUNTS,
@@ -94,7 +94,7 @@ def line_quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
-    """Per vector: its number of near duplicates, its class, and whether it is the one that stays."""
+    """Per vector: its number of near duplicates, its class, and whether it stays."""
     return embedding_dedup.near_duplicates(read_table(spark, folder, "embeddings"))
 
 

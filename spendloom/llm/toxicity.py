@@ -21,7 +21,7 @@ from spendloom.llm.columns import carried, other_columns, whole_text
 from spendloom.llm.toxicity_features import FEATURES, Featurizer
 from spendloom.llm.toxicity_lexicon import Lexicon, learn_lexicons
 from spendloom.operators.costly import with_column_once
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, working_tables
 
 RESULT_COLUMNS = ("score", "predicted")
 FOLDS = 5
@@ -39,6 +39,7 @@ class ToxicityModel:
     calibration: IsotonicRegressionModel | None = None
 
 
+@working_tables()
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,

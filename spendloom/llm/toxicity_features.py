@@ -16,9 +16,9 @@ from spendloom.llm.hashing import GOLDEN_64, mix, span_hashes
 
 # Common English abuse by kind. Other words and languages are learned from labels.
 WORD_LISTS = {
-    "insult": """buffoon clown coward creep cretin degenerate disgusting dumb fool freak idiot idiots
-        imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash ugly vermin
-        worthless""",
+    "insult": """buffoon clown coward creep cretin degenerate disgusting dumb fool freak idiot
+        idiots imbecile jerk loser losers moron morons pathetic scum scumbag stupid trash ugly
+        vermin worthless""",
     "profanity": "arse asshole bastard bitch bullshit crap damn dick fuck fucking piss prick shit",
     "threat": "choke hate hurt kill murder punch shoot stab strangle",
 }

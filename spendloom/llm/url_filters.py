@@ -31,7 +31,9 @@ def rule_table(spark: SparkSession, rules: Iterable[tuple[str, str, str]]) -> Da
     )
 
 
-def filter_urls(pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None) -> DataFrame:
+def filter_urls(
+    pages: DataFrame, rules: DataFrame, redirects: DataFrame | None = None
+) -> DataFrame:
     """Every row of ``pages`` (``page_id``, ``url``, ``html``) with a verdict on its URL.
 
     ``rules`` has ``verdict`` (allow or block), ``host`` and ``path``. A rule fits its host and all

@@ -63,8 +63,9 @@ def test_a_recall_that_stays_too_low_is_an_error(spark, monkeypatch):
     monkeypatch.setattr(Descent, "forest_shape", lambda self, n_nodes: (1, 40))
     random = np.random.default_rng(3)
     vectors = np.repeat(random.normal(size=(30, 32)), 2, axis=0) + random.normal(0, 0.2, (60, 32))
+    rows = frame(spark, EMBEDDING, enumerate(vectors.tolist()))
     with pytest.raises(RuntimeError, match="recall is only"):
-        near_duplicates(frame(spark, EMBEDDING, enumerate(vectors.tolist())), Descent(max_forests=2))
+        near_duplicates(rows, Descent(max_forests=2))
 
 
 def test_empty_table(spark):

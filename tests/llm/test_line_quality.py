@@ -58,7 +58,8 @@ def test_odd_rows_with_a_hot_host_and_line_equal_the_sql(spark, tmp_path, nothin
         return "\n".join([common[0], *random.choices(own + common, k=random.randint(0, 6))])
 
     hosts = ["hot"] * 5 + [None, "", "small"]
-    rows = [(random.choice([n, n, 7, None]), text(), None, random.choice(hosts)) for n in range(900)]
+    ids = [random.choice([n, n, 7, None]) for n in range(900)]
+    rows = [(doc_id, text(), None, random.choice(hosts)) for doc_id in ids]
     rows += [*rows[:50], (1, None), (2, ""), (3, prose(random, 80_000, "ab"))]
     documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
     assert_query_equals_its_sql(spark, str(tmp_path))

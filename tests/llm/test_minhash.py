@@ -39,7 +39,7 @@ def test_odd_texts_chains_and_hot_groups_match_brute_force(spark, nothing_is_sma
     texts += [" ".join(tie), " ".join(tie[:79]), " ".join(tie[26:]), long, f"{long} more"]
     texts += [" ".join(chain[start : start + 100]) for start in range(0, 600, 12)]
     texts += [f"{passage} {prose(random, random.randint(8, 30))}" for _ in range(150)]
-    texts += [" ".join([*base, word]) for word in made_up_words(random, 150)] + [" ".join(base)] * 99
+    texts += [" ".join([*base, word]) for word in [""] * 99 + made_up_words(random, 150)]
     by_id = dict(zip(random.sample(range(10**12), len(texts)), texts))
     found = near_duplicates(with_clashing_columns(documents(spark, by_id.items())))
     assert_same_rows(found, near_duplicate_documents(by_id))

@@ -20,7 +20,8 @@ def quantile(mean: float, level: float) -> int:
 
 
 def test_inversion_is_exact_for_small_and_large_means(spark):
-    cases = list(product([0.0, 1e-9, 0.3, 1.0, 7.5, 90.0, 20_000.0], [1e-7, 0.2, 0.5, 0.9, 0.99999]))
+    means = [0.0, 1e-9, 0.3, 1.0, 7.5, 90.0, 20_000.0]
+    cases = list(product(means, [1e-7, 0.2, 0.5, 0.9, 0.99999]))
     rows = frame(spark, "mean DOUBLE, level DOUBLE", cases)
     found = rows.withColumn("count", poisson_quantile(rows["mean"], rows["level"]))
     assert_same_rows(found, [(*case, quantile(*case)) for case in cases])

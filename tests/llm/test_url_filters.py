@@ -31,7 +31,8 @@ def canonical(target: str) -> str:
 def test_odd_urls_get_their_longest_rule(spark):
     addresses = [None, "", "example.org/es/", "://", "x://org/", "x://org", "x:///es/"]
     addresses += ["HTTP://A.Example.ORG/es/1?q#f", "x://example.org/ES/", "x://example.org/en/12"]
-    addresses += ["x://notexample.org/es/", "x://example.org:80/es/", "x://É.com/de/", "x://com?/de/"]
+    addresses += ["x://notexample.org/es/", "x://example.org:80/es/"]
+    addresses += ["x://É.com/de/", "x://com?/de/"]
     addresses += ["x://a.net/go?to=x://b.com/de/", "x://a.com/de/" + "long" * 50_000, "x://org/"]
     pages = with_clashing_columns(frame(spark, PAGE, [(None, url, None) for url in addresses]))
     found = filter_urls(pages, rule_table(spark, queries.URL_RULES))
@@ -68,7 +69,7 @@ def test_blocks_reach_aliases_unless_one_is_explicitly_allowed(spark, nothing_is
 
 def test_references_resolve_as_in_a_browser(spark):
     base = "http://a.test/b/c/d?q"
-    references = ["g", "./g", "g/", "/g", "//g/h", "?y", "#s", ".", "..", "../g?x/../y", "../../../g"]
+    references = "g ./g g/ /g //g/h ?y #s . .. ../g?x/../y ../../../g".split()
     rows = frame(spark, "given STRING, url STRING", [(r, urljoin(base, r)) for r in references])
     found = urls.address_of(urls.resolved(F.col("given"), F.lit(base)))
     assert_same_rows(rows.select("given", found), rows.select("given", urls.address_of(rows.url)))
