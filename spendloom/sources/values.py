@@ -58,7 +58,7 @@ CSV_PATTERNS: Patterns = {
     DATE: _DAY,
     WALL_CLOCK: f"{_DAY} {_TIME}",
     INTEGER: _INTEGER,
-    NUMBER: SURELY_FINITE + _DECIMAL,
+    NUMBER: _DECIMAL,
 }
 
 JSON_PATTERNS: Patterns = {
