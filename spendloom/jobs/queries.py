@@ -4,7 +4,7 @@
 that lasts until the application ends.
 """
 
-import uuid
+from contextlib import nullcontext
 from functools import partial
 from itertools import batched
 
@@ -131,19 +131,17 @@ def readmit_quarantined_rows(
     return quarantine.readmission_report(quarantine.readmit(warehouse, sheets, tables))
 
 
-def publish_lasting_views(
-    spark: SparkSession, folder: str, root: str | None = None, prefix: str | None = None
-) -> DataFrame:
+def publish_lasting_views(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Share the views, refresh from landed files, and total each view before and after."""
     tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
-    prefix = f"trial_{uuid.uuid4().hex[:12]}_" if prefix is None else prefix
 
-    def as_a_client_sees_them() -> pa.Table:
+    def as_a_client_sees_them(prefix: str) -> pa.Table:
         totals = views.control_totals(spark.newSession(), prefix)
         return totals.selectExpr(f"{warehouse.live().number} AS release_no", "*").toArrow()
 
     runs.refresh(warehouse, partial(load.load_tables, tables=tables), seeds=tables)
-    views.share(warehouse, prefix)
-    before = as_a_client_sees_them()
-    runs.refresh(warehouse, partial(load.load_lines, lines=tables["landing_lines"]))
-    return spark.createDataFrame(pa.concat_tables([before, as_a_client_sees_them()]))
+    with nullcontext("") if root else views.trial_prefix(spark) as prefix:
+        views.share(warehouse, prefix)
+        before = as_a_client_sees_them(prefix)
+        runs.refresh(warehouse, partial(load.load_lines, lines=tables["landing_lines"]))
+        return spark.createDataFrame(pa.concat_tables([before, as_a_client_sees_them(prefix)]))

@@ -1,5 +1,8 @@
 """The warehouse by name: every table, staging relation and answer as a view for SQL."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import reduce
 from importlib.resources import files
 
@@ -11,7 +14,7 @@ from spendloom.jobs.build import MARTS
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
 from spendloom.sources.seeds import SEED_KEYS
-from spendloom.storage.warehouse import TableSet, Warehouse
+from spendloom.storage.warehouse import LAYERS, TableSet, Warehouse
 
 STAGING_VIEWS = {
     "stg_meta_ads": lambda star: star.meta,
@@ -77,6 +80,17 @@ def share(warehouse: Warehouse, prefix: str = "") -> None:
             warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schemas[layer]}.{name} AS {query}")
 
 
+@contextmanager
+def trial_prefix(spark: SparkSession) -> Iterator[str]:
+    """A prefix for :func:`share` that nothing has used, whose schemas go when the block ends."""
+    prefix = f"trial_{uuid.uuid4().hex[:12]}_"
+    try:
+        yield prefix
+    finally:
+        for layer in LAYERS:
+            spark.sql(f"DROP SCHEMA IF EXISTS {prefix}{layer} CASCADE")
+
+
 def inventory(spark: SparkSession) -> DataFrame:
     """The row count of every public relation, each read through its registered view."""
     counts = (

@@ -38,7 +38,7 @@ def _campaign_tallies(star: Star) -> DataFrame:
     cells = star.ad_days.groupBy(*FACT_GRAIN).agg(
         F.expr("count(*) AS fact_rows"), F.expr("count_if(spend_usd < 0) AS credits")
     )
-    listings = star.dimension.selectExpr("campaign_id", "true AS listed")
+    listings = star.listings.selectExpr("campaign_id", "true AS listed")
     return (
         cells.unionByName(listings, allowMissingColumns=True)
         .groupBy("campaign_id")
