@@ -7,15 +7,14 @@ from spendloom.operators.joins import enrich
 from spendloom.storage.scratch import scratch_table
 
 
-def class_leaders(nodes: DataFrame, components: DataFrame, by: str) -> DataFrame:
-    """Each node's column ``by`` with its ``leader``: the least ``first`` of its component.
+def class_leaders(nodes: DataFrame, components: DataFrame) -> DataFrame:
+    """The nodes that have a link or several ``copies``, each with the ``leader`` of its class.
 
-    ``nodes`` has ``node`` and ``first``. A node that ``components`` lacks leads itself.
+    That is the least ``first`` in its component, or its own if ``components`` lacks the node.
     """
-    linked = nodes.select(*dict.fromkeys(["node", "first", by])).join(components, "node", "left")
+    linked = nodes.join(components, "node", "left").where("component IS NOT NULL OR copies > 1")
     leaders = scratch_table(
-        linked.where("component IS NOT NULL").groupBy("component").agg(F.min("first").alias("least"))
-    )
-    return scratch_table(
-        enrich(linked, leaders, "component", ["node"]).selectExpr(by, "nvl(least, first) AS leader")
+        nodes.join(components, "node").groupBy("component").agg(F.min("first").alias("leader"))
     )
+    led = enrich(linked, leaders, "component", ["node"])
+    return led.withColumn("leader", F.coalesce("leader", "first"))

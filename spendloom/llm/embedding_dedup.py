@@ -23,7 +23,7 @@ from spendloom.llm.batches import spread_groups
 from spendloom.llm.classes import class_leaders
 from spendloom.operators.components import connected_components
 from spendloom.operators.joins import enrich, lookup
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, stored_result
 
 TILE_ROWS = 1024
 # Floors that every cosine beats, and that none does.
@@ -53,6 +53,7 @@ class Descent:
         return (ceil(log(0.005) / log(parted)) if parted else 1), depth
 
 
+@stored_result
 def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> DataFrame:
     """One row for each of ``embeddings`` (``vec_id``, ``embedding``) with its near duplicates.
 
@@ -70,14 +71,18 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
     nodes = scratch_table(
         rows.where("digest IS NOT NULL")
         .groupBy("digest")
-        .agg(*map(F.expr, ["first(vector) AS vector", "count(*) AS copies", "min(vec_id) AS first"]))
+        .agg(
+            F.expr("first(vector) AS vector"),
+            F.expr("count(*) AS copies"),
+            F.expr("min(vec_id) AS first"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
     graph, recall = neighbour_graph(nodes, settings)
     links = graph.where(F.col("cosine") >= settings.threshold)
     components = connected_components(links.selectExpr("node AS a", "other AS b"))
     found = scratch_table(
-        nodes.join(class_leaders(nodes, components, by="node"), "node")
+        class_leaders(nodes, components)
         .join(_link_counts(nodes, links, components, settings), "node", "left")
         .selectExpr("digest", "leader", "copies - 1 + zeroifnull(linked) AS n_links")
     )
@@ -123,7 +128,8 @@ def descend(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
     """Refine the lists through neighbours of neighbours until a step finds no new link."""
     states = _list_states(graph, settings)
     while True:
-        offers = _local_join(_neighbourhoods(nodes, graph, states, settings), settings.neighbours, settings)
+        groups = _neighbourhoods(nodes, graph, states, settings)
+        offers = _local_join(groups, settings.neighbours, settings)
         graph = _lists(graph.union(offers), settings)
         before, states = states, _list_states(graph, settings)
         if _listed_links(states) == _listed_links(before):
@@ -214,12 +220,13 @@ def _listed_links(states: DataFrame) -> int:
 def _audit(nodes: DataFrame, graph: DataFrame, sample: pa.RecordBatch, settings: Descent) -> float:
     """The share of the sampled nodes' true links that they list, as far as lists have room."""
     count = partial(neighbours.true_links, sample=sample, threshold=settings.threshold)
+    links = graph.where(F.col("cosine") >= settings.threshold)
     return (
         nodes.select("node", "vector")
         .mapInArrow(count, "node BIGINT, true_links BIGINT")
         .groupBy("node")
         .agg(F.expr(f"least(sum(true_links), {settings.max_neighbours}) AS due"))
-        .join(graph.where(F.col("cosine") >= settings.threshold).groupBy("node").count(), "node", "left")
+        .join(links.groupBy("node").count(), "node", "left")
         .selectExpr("nvl(sum(least(zeroifnull(count), due)) / sum(due), 1D)")
         .first()[0]
     )
@@ -258,13 +265,16 @@ def _counted_in_tiles(members: DataFrame, threshold: float) -> DataFrame:
             f"{asks} AS asks",
         )
 
+    def count_links(tile: pa.Table) -> pa.Table:
+        return neighbours.tile_links(tile, threshold)
+
     return (
         along("row", "column", True)
         .where("is_crowded")
         .unionByName(along("column", "row", False))
         .select("component", "row", "column", "asks", "node", "copies", "vector")
         .groupBy("component", "row", "column")
-        .applyInArrow(lambda tile: neighbours.tile_links(tile, threshold), "node BIGINT, copies BIGINT")
+        .applyInArrow(count_links, "node BIGINT, copies BIGINT")
         .groupBy("node")
         .agg(F.sum("copies").alias("linked"))
     )

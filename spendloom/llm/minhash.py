@@ -21,7 +21,7 @@ from spendloom.llm.columns import DOCUMENT_KEY, carried, document_key, fields
 from spendloom.llm.shingles import probe_orders, shingle_lists, sketches
 from spendloom.operators.components import connected_components
 from spendloom.operators.joins import enrich, fits_broadcast, join_all_matches, lookup
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, stored_result
 
 
 @dataclass(frozen=True)
@@ -67,26 +67,28 @@ def drop_near_duplicates(documents: DataFrame, settings: MinHash = MinHash()) ->
 
     It is the row with the least id. Ties go by a hash of the text and then of the whole row.
     """
-    leaders = scratch_table(
+    exceptions = scratch_table(
         _classified(documents, settings)
-        .where("doc = leader.doc AND variant = leader.variant")
-        .groupBy(*DOCUMENT_KEY)
+        .groupBy(*DOCUMENT_KEY, F.expr("doc = leader.doc AND variant = leader.variant AS leads"))
         .count()
+        .where("NOT leads OR count > 1")
     )
     rows = documents.select(carried(documents, ()), *document_key())
-    single, repeated = (leaders.where(rule) for rule in ("count = 1", "count > 1"))
-    kept = _matching(rows, single).select("row.*")
+    kept = _matching(rows, exceptions, "left_anti").select("row.*")
+    repeated = exceptions.where("leads")
     if repeated.isEmpty():
         return kept
     chosen = F.min_by("row", F.xxhash64(F.to_json("row"))).alias("row")
     return kept.union(_matching(rows, repeated).groupBy(*DOCUMENT_KEY).agg(chosen).select("row.*"))
 
 
-def _matching(rows: DataFrame, stored: DataFrame) -> DataFrame:
-    """Inner join on the document key that leaves texts in place if the stored side is small."""
-    return rows.join(F.broadcast(stored) if fits_broadcast(stored) else stored, list(DOCUMENT_KEY))
+def _matching(rows: DataFrame, stored: DataFrame, how: str = "inner") -> DataFrame:
+    """A join on the document key that leaves texts in place if the stored side is small."""
+    side = F.broadcast(stored) if fits_broadcast(stored) else stored
+    return rows.join(side, list(DOCUMENT_KEY), how)
 
 
+@stored_result
 def _classified(documents: DataFrame, settings: MinHash) -> DataFrame:
     """Every row's id, key and ``n_shingles``, and the ``leader`` of its class."""
 
@@ -102,10 +104,15 @@ def _classified(documents: DataFrame, settings: MinHash) -> DataFrame:
     nodes = scratch_table(
         sketched.where("n_shingles > 0")
         .groupBy("digest", "n_shingles")
-        .agg(F.min(own).alias("first"), F.first("buckets").alias("buckets"))
+        .agg(
+            F.min(own).alias("first"),
+            F.first("buckets").alias("buckets"),
+            F.count("*").alias("copies"),
+        )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    leaders = class_leaders(nodes, _components(documents, nodes, settings), by="digest")
+    leaders = class_leaders(nodes, _components(documents, nodes, settings))
+    leaders = scratch_table(leaders.select("digest", "leader"))
     return enrich(sketched.drop("buckets"), leaders, "digest", DOCUMENT_KEY).withColumn(
         "leader", F.coalesce("leader", own)
     )
@@ -115,30 +122,37 @@ def _components(documents: DataFrame, nodes: DataFrame, settings: MinHash) -> Da
     """``node`` and ``component`` for the nodes that have a link."""
     members = _bucket_members(nodes)
     sets = _shingle_sets(documents, nodes.join(members, "node", "left_semi"), settings)
-    centres = scratch_table(
-        members.groupBy("bucket").agg(
-            F.expr("max_by(node, struct(agreements, -n_shingles, -node)) AS centre")
-        )
-    )
-    leaves = enrich(members, centres, "bucket", ["node"]).where("node != centre")
-    links = _confirmed(leaves.selectExpr("centre AS a", "node AS b"), sets, settings)
-    components = connected_components(links)
-    leaves = leaves.join(components, "node", "left").selectExpr(
-        "bucket", "node", "n_shingles", "nvl(component, node) AS component"
+    most_central = "max_by(struct(node, n_shingles), struct(agreements, -n_shingles, -node))"
+    centres = members.groupBy("bucket").agg(F.expr(f"{most_central} AS centre"))
+    centred = lookup(members, centres, "bucket", ["node"])
+    leaves = scratch_table(centred.where("node != centre.node"))
+    sizes = ("n_shingles", "centre.n_shingles")
+    stars = leaves.where(settings.reaches(F.least(*sizes), *sizes))
+    components = connected_components(
+        _confirmed(stars.selectExpr("centre.node AS a", "node AS b"), sets, settings)
     )
-    missed = _confirmed(_remaining_stars(scratch_table(leaves), sets, settings), sets, settings)
+    doubtful = sets.join(_leaves_of_divided_buckets(leaves, components), "node")
+    missed = _confirmed(_prefix_pairs(scratch_table(doubtful), settings), sets, settings)
     if missed.isEmpty():
         return components
-    return connected_components(components.selectExpr("node AS a", "component AS b").union(missed))
+    merged = connected_components(missed.selectExpr("component_a AS a", "component_b AS b"))
+    renames = merged.selectExpr("node AS component", "component AS merged")
+    return (
+        enrich(components, renames, "component", ["node"])
+        .selectExpr("node", "nvl(merged, component) AS component")
+        .union(merged)
+        .distinct()
+    )
 
 
+@stored_result
 def _bucket_members(nodes: DataFrame) -> DataFrame:
     """The members of all shared buckets. ``agreements`` counts a node's fellows over all bands."""
     banded = nodes.select("node", "n_shingles", F.explode("buckets").alias("bucket"))
     shared = scratch_table(banded.groupBy("bucket").count().where("count > 1"))
     agreements = F.sum(F.col("count") - 1).over(Window.partitionBy("node"))
-    return scratch_table(
-        enrich(banded, shared, "bucket", ["node"])
+    return (
+        lookup(banded, shared, "bucket", ["node"], counts=shared)
         .where("count IS NOT NULL")
         .select("bucket", "node", "n_shingles", agreements.alias("agreements"))
     )
@@ -156,65 +170,81 @@ def _shingle_sets(documents: DataFrame, nodes: DataFrame, settings: MinHash) ->
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The distinct pairs ``(a, b)`` whose full sets are similar enough."""
-    pairs = scratch_table(pairs.distinct())
+    """The distinct rows whose nodes ``a`` and ``b`` have full sets that are similar enough."""
+    compared = pairs = scratch_table(pairs.distinct())
     if pairs.isEmpty():
         return pairs
     for end in "ba":
         of_end = sets.selectExpr(f"node AS {end}", f"shingles AS of_{end}")
-        pairs = lookup(pairs, of_end, end, distinct_by=["a", "b"])
+        compared = lookup(compared, of_end, end, ["a", "b"], counts=pairs.groupBy(end).count())
     common = F.size(F.array_intersect("of_a", "of_b"))
-    links = pairs.where(settings.reaches(common, F.size("of_a"), F.size("of_b")))
-    return scratch_table(links.select("a", "b"))
+    links = compared.where(settings.reaches(common, F.size("of_a"), F.size("of_b")))
+    return scratch_table(links.select(*pairs.columns))
+
+
+def _leaves_of_divided_buckets(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the leaves that share a bucket with another component's."""
+    placed = leaves.join(components, "node", "left").selectExpr(
+        "bucket", "node", "nvl(component, node) AS component"
+    )
+    divided = scratch_table(_repeated(placed, "bucket").where("crosses"))
+    doubtful = enrich(placed, divided, "bucket", ["node"]).where("crosses")
+    return doubtful.select("node", "component").distinct()
+
+
+def _repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The keys with a ``count`` of several rows, and whether each ``crosses`` components."""
+    return (
+        rows.groupBy(key)
+        .agg(F.expr("count(*) AS count"), F.expr("min(component) < max(component) AS crosses"))
+        .where("count > 1")
+    )
 
 
-def _remaining_stars(leaves: DataFrame, sets: DataFrame, settings: MinHash) -> DataFrame:
-    """The pairs of one bucket's leaves that are neither connected nor certain to be unlike.
+def _prefix_pairs(sets: DataFrame, settings: MinHash) -> DataFrame:
+    """All pairs of these nodes that lie in different components and might be linked.
 
-    A node has no more in common with another component's node than it shares with all other
-    components together. That rules out documents that merely quote the same passage. Of the rest,
-    each node outside its bucket's largest component becomes the centre of one more star.
+    This is the exact prefix and position filter of Xiao et al. (2008). With every set ordered from
+    its rarest shingle to its commonest, two sets have no more in common than ``remains`` of either
+    from their first common shingle on. Documents that merely quote one passage meet too late for
+    that to suffice, and the members of a shingle's largest component never meet each other.
     """
-    divided = scratch_table(
-        leaves.groupBy("bucket")
-        .agg(F.expr("min(component) != max(component) AS is_divided"))
-        .where("is_divided")
+    held = sets.selectExpr(
+        "node", "component", "size(shingles) AS n_shingles", "explode(shingles) AS shingle"
     )
-    doubtful = enrich(leaves, divided, "bucket", ["node"]).where("is_divided").drop("is_divided")
-    shared = _shared_counts(sets.join(doubtful.select("node", "component").distinct(), "node"))
-    hopeful = scratch_table(
-        doubtful.join(shared, "node").where(settings.reaches("shared", "shared", "n_shingles"))
+    repeated = scratch_table(_repeated(held, "shingle"))
+    commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
+    prefixes = scratch_table(
+        lookup(held, repeated, "shingle", ["node"], counts=repeated)
+        .where("crosses")
+        .withColumn("remains", F.row_number().over(commonest_first))
+        .where(settings.reaches("remains", "remains", "n_shingles"))
+        .drop("count", "crosses")
     )
-    largest = scratch_table(
-        hopeful.groupBy("bucket", "component")
-        .count()
-        .groupBy("bucket")
-        .agg(F.expr("max_by(component, struct(count, component)) AS largest"))
+    summaries = (
+        prefixes.groupBy("shingle", "component")
+        .agg(F.expr("count(*) AS holders"), F.expr("min(n_shingles) AS smallest"))
+        .groupBy("shingle")
+        .agg(
+            F.expr("max_by(component, struct(holders, component)) AS largest"),
+            F.expr("min(smallest) AS smallest"),
+        )
     )
-    centres = (
-        enrich(hopeful, largest, "bucket", ["node"])
+    outsiders = scratch_table(
+        lookup(prefixes, summaries, "shingle", ["node"])
         .where("component != largest")
-        .selectExpr("bucket", "struct(node, component, n_shingles, shared) AS centre")
+        .where(settings.reaches("remains", "n_shingles", "smallest"))
+        .selectExpr("shingle", "struct(node, component, n_shingles, remains) AS other")
     )
-    at_most = F.least("shared", "centre.shared")
+    at_most = F.least("remains", "other.remains")
     return (
-        join_all_matches(centres, hopeful, "bucket", ["node"])
-        .where("component != centre.component")
-        .where(settings.reaches(at_most, "n_shingles", "centre.n_shingles"))
-        .selectExpr("least(node, centre.node) AS a", "greatest(node, centre.node) AS b")
-    )
-
-
-def _shared_counts(sets: DataFrame) -> DataFrame:
-    """Per node, how many of its shingles are ``shared`` with a node of another component."""
-    held = scratch_table(sets).select("node", "component", F.explode("shingles").alias("shingle"))
-    crossing = scratch_table(
-        held.groupBy("shingle")
-        .agg(F.expr("min(component) != max(component) AS is_shared"))
-        .where("is_shared")
-    )
-    return (
-        enrich(held, crossing, "shingle", ["node"])
-        .groupBy("node")
-        .agg(F.count("is_shared").alias("shared"))
+        join_all_matches(outsiders, prefixes, "shingle", ["node"])
+        .where("component != other.component")
+        .where(settings.reaches(at_most, "n_shingles", "other.n_shingles"))
+        .selectExpr(
+            "other.node AS a",
+            "other.component AS component_a",
+            "node AS b",
+            "component AS component_b",
+        )
     )
