@@ -5,7 +5,7 @@ buckets by an anchor q-gram (see :mod:`suffix_buckets`), and only buckets with s
 sorted:
 
 1. Anchors are shuffled without their text. The windows of those seen twice are *suspects*.
-2. The suspects' bytes are fetched, and equal pieces are reduced to the earliest.
+2. The suspects' bytes are fetched, and equal regions and pieces are reduced to the earliest.
 3. Buckets that boilerplate still crowds are cut anew by longer anchors, at last by whole windows.
 4. Tasks refine whole buckets and report each window's first occurrence.
 
@@ -33,7 +33,7 @@ from spendloom.llm.columns import DOCUMENT_KEY, carried, document_key, fields
 from spendloom.llm.suffix_buckets import GRAM_BYTES, cut_pieces, first_occurrences
 from spendloom.operators.joins import enrich
 from spendloom.session import shuffle_partitions
-from spendloom.storage.scratch import scratch_table
+from spendloom.storage.scratch import scratch_table, stored_result
 
 RESULT_COLUMNS = ("removed", "kept_bytes")
 # A shard holds the anchors of so many bytes of text, which bounds a task's memory.
@@ -41,7 +41,8 @@ SHARD_BYTES = 2**23
 _COMBINED_BYTES = 2**22
 _SIGHTING = np.dtype([(name, np.int64) for name in ("anchor", *DOCUMENT_KEY, "span")])
 _SPANS = "doc BIGINT, variant BIGINT, span BIGINT"
-_PIECES = "doc BIGINT, variant BIGINT, start BIGINT, bytes BINARY, anchor BIGINT"
+_REGIONS = "doc BIGINT, variant BIGINT, start BIGINT, bytes BINARY"
+_PIECES = f"{_REGIONS}, anchor BIGINT"
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -64,20 +65,7 @@ def remove_repeats(
     """
     if length < GRAM_BYTES:
         raise ValueError(f"length must be at least {GRAM_BYTES}")
-    anchor_widths = (length // 3, length * 4 // 5, length)
-    texts = documents.select(*document_key(), text_bytes())
-    suspects = scratch_table(_suspects(texts, length, anchor_widths[0]))
-    pieces = texts.join(suspects, list(DOCUMENT_KEY)).mapInArrow(
-        lambda batches: _cut(_suspect_regions(batches, length), length, anchor_widths[0]), _PIECES
-    )
-    buckets = _bounded_buckets(pieces, length, anchor_widths[1:], max_bucket)
-    firsts = (
-        spread_groups(buckets, "anchor")
-        .mapInArrow(partial(_first_spans, length=length), _SPANS)
-        .groupBy(*DOCUMENT_KEY)
-        .agg(F.collect_list("span").alias("firsts"))
-    )
-    findings = scratch_table(suspects.join(firsts, list(DOCUMENT_KEY), "left"))
+    findings = _findings(documents.select(*document_key(), text_bytes()), length, max_bucket)
 
     @F.arrow_udf("removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY")
     def excise(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -93,6 +81,28 @@ def remove_repeats(
     )
 
 
+@stored_result
+def _findings(texts: DataFrame, length: int, max_bucket: int) -> DataFrame:
+    """Per document with ``suspects``, those of them that are ``firsts``; both are spans."""
+    anchor_bytes, *longer_anchors = length // 3, length * 4 // 5, length
+    suspects = scratch_table(_suspects(texts, length, anchor_bytes))
+    # Storing the regions releases the shuffled texts before the pieces take their room.
+    regions = scratch_table(
+        texts.join(suspects, list(DOCUMENT_KEY)).mapInArrow(
+            partial(_suspect_regions, length=length), _REGIONS
+        )
+    )
+    cut = partial(_cut, length=length, anchor_bytes=anchor_bytes)
+    pieces = _earliest(regions, "bytes").mapInArrow(cut, _PIECES)
+    firsts = (
+        spread_groups(_bounded_buckets(pieces, length, longer_anchors, max_bucket), "anchor")
+        .mapInArrow(partial(_first_spans, length=length), _SPANS)
+        .groupBy(*DOCUMENT_KEY)
+        .agg(F.collect_list("span").alias("firsts"))
+    )
+    return suspects.join(firsts, list(DOCUMENT_KEY), "left")
+
+
 def _suspects(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
     """Per document, the spans of windows whose anchor occurs more than once in the corpus."""
     size = texts.selectExpr("zeroifnull(sum(octet_length(text)))").first()[0]
@@ -108,12 +118,12 @@ def _suspects(texts: DataFrame, length: int, anchor_bytes: int) -> DataFrame:
 
 
 def _bounded_buckets(
-    pieces: DataFrame, length: int, anchor_widths: tuple[int, ...], max_bucket: int
+    pieces: DataFrame, length: int, anchor_widths: list[int], max_bucket: int
 ) -> DataFrame:
     """The earliest copy of each piece, with no more than ``max_bucket`` of them to an anchor."""
     bounded = []
     for anchor_bytes in anchor_widths:
-        distinct = scratch_table(_earliest(pieces))
+        distinct = scratch_table(_earliest(pieces, "anchor", "bytes"))
         crowded = scratch_table(distinct.groupBy("anchor").count().where(f"count > {max_bucket}"))
         if crowded.isEmpty():
             return reduce(DataFrame.unionByName, bounded, distinct)
@@ -121,14 +131,15 @@ def _bounded_buckets(
         bounded.append(marked.where("count IS NULL").drop("count"))
         recut = partial(_cut, length=length, anchor_bytes=anchor_bytes)
         pieces = marked.where("count IS NOT NULL").mapInArrow(recut, _PIECES)
-    return reduce(DataFrame.unionByName, bounded, _earliest(pieces))
+    return reduce(DataFrame.unionByName, bounded, _earliest(pieces, "anchor", "bytes"))
 
 
-def _earliest(pieces: DataFrame) -> DataFrame:
+def _earliest(passages: DataFrame, *content: str) -> DataFrame:
+    """The earliest of the passages with equal content; no other can hold a first occurrence."""
     return (
-        pieces.groupBy("anchor", "bytes")
+        passages.groupBy(*content)
         .agg(F.min(F.struct(*DOCUMENT_KEY, "start")).alias("earliest"))
-        .select("earliest.*", "bytes", "anchor")
+        .select("earliest.*", *content)
     )
 
 
@@ -260,7 +271,7 @@ def _excised(
     for text, *spans in zip(texts.to_pylist(), suspects.to_pylist(), firsts.to_pylist()):
         runs = _repeated_runs(*spans, length) if spans[0] else []
         if whole_characters:
-            runs = [(_on_character(text, start, 1), _on_character(text, end, -1)) for start, end in runs]
+            runs = [(_on_character(text, a, 1), _on_character(text, b, -1)) for a, b in runs]
         edges = [0, *(edge for run in runs for edge in run), len(text)]
         kept = b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
         results.append((runs, kept))
