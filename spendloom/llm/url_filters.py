@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from spendloom.llm import urls
 from spendloom.llm.columns import ascii_lower, carried
 from spendloom.operators.components import connected_components
-from spendloom.operators.joins import enrich, fits_broadcast
+from spendloom.operators.joins import enrich, fits_broadcast, join_all_matches
 from spendloom.storage.scratch import scratch_table
 
 ALLOW, BLOCK = "allow", "block"
@@ -90,7 +90,7 @@ def _own_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     """The winning ``rule`` of each address that has one, and whether it ``allows``.
 
     Rules are found by an equi-join on the domains above a host. If the list is too long to
-    broadcast, adaptive execution splits the domains that many URLs share.
+    broadcast, the domains that many URLs share are salted.
     """
     rules = rules.select(
         ascii_lower(F.col("host")).alias("domain"),
@@ -99,10 +99,13 @@ def _own_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:
     )
     address = F.col("address")
     domains = F.explode(urls.parent_domains(urls.host_of(address)))
+    below = addresses.select(address, urls.path_of(address).alias("path"), domains.alias("domain"))
+    if fits_broadcast(rules):
+        candidates = below.join(F.broadcast(rules), "domain")
+    else:
+        candidates = join_all_matches(rules, below.distinct(), "domain", ["address"])
     return (
-        addresses.select(address, urls.path_of(address).alias("path"), domains.alias("domain"))
-        .join(F.broadcast(rules) if fits_broadcast(rules) else rules, "domain")
-        .where("startswith(path, prefix)")
+        candidates.where("startswith(path, prefix)")
         .selectExpr("address", "domain || prefix AS rule", "allows")
         .groupBy("address")
         .agg(F.expr("max(struct(length(rule), allows, rule)) AS best"))
