@@ -16,6 +16,7 @@ from spendloom.plans.star import Star
 from spendloom.sources import feeds
 from spendloom.sources.deliveries import Deliveries, landed_on
 from spendloom.sources.tables import open_tables
+from spendloom.storage.layout import suiting_day_folders
 from spendloom.storage.scratch import scratch_folder
 from spendloom.storage.warehouse import Warehouse
 
@@ -136,7 +137,9 @@ def publish_lasting_views(spark: SparkSession, folder: str, root: str | None = N
     tables, warehouse = open_tables(spark, folder), _warehouse(spark, root)
 
     def as_a_client_sees_them(prefix: str) -> pa.Table:
-        totals = views.control_totals(spark.newSession(), prefix)
+        client = spark.newSession()
+        with suiting_day_folders(client):
+            totals = views.control_totals(client, prefix)
         return totals.selectExpr(f"{warehouse.live().number} AS release_no", "*").toArrow()
 
     runs.refresh(warehouse, partial(load.load_tables, tables=tables), seeds=tables)

@@ -14,6 +14,7 @@ from spendloom.jobs.build import MARTS
 from spendloom.plans.star import Star
 from spendloom.sources.feeds import FEEDS
 from spendloom.sources.seeds import SEED_KEYS
+from spendloom.storage.sharing import define_view
 from spendloom.storage.warehouse import LAYERS, TableSet, Warehouse
 
 STAGING_VIEWS = {
@@ -74,10 +75,9 @@ def share(warehouse: Warehouse, prefix: str = "") -> None:
     warehouse.share(prefix)
     schemas = {layer: f"`{prefix}{layer}`" for layer in PUBLIC_RELATIONS}
     for layer, names in (("staging", STAGING_VIEWS), ("marts", ANSWER_VIEWS)):
-        warehouse.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schemas[layer]}")
         for name in names:
             query = (files(__package__) / "view_sql" / f"{name}.sql").read_text().format(**schemas)
-            warehouse.spark.sql(f"CREATE OR REPLACE VIEW {schemas[layer]}.{name} AS {query}")
+            define_view(warehouse.spark, prefix + layer, name, query)
 
 
 @contextmanager

@@ -1,6 +1,8 @@
 """Lasting catalog views of stored tables, for clients that do not use this library."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+
+from spendloom.storage.layout import suiting_day_folders
 
 
 def point_view(schema: str, name: str, rows: DataFrame, path: str) -> None:
@@ -12,5 +14,10 @@ def point_view(schema: str, name: str, rows: DataFrame, path: str) -> None:
         for column, kind in rows.dtypes
     )
     source = f"FROM parquet.`{path}`" if has_files else "WHERE false"
-    rows.sparkSession.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
-    rows.sparkSession.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS SELECT {columns} {source}")
+    define_view(rows.sparkSession, schema, name, f"SELECT {columns} {source}")
+
+
+def define_view(spark: SparkSession, schema: str, name: str, query: str) -> None:
+    spark.sql(f"CREATE SCHEMA IF NOT EXISTS `{schema}`")
+    with suiting_day_folders(spark):
+        spark.sql(f"CREATE OR REPLACE VIEW `{schema}`.{name} AS {query}")

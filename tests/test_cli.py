@@ -63,16 +63,21 @@ def test_a_failed_deploy_can_be_inspected_and_repaired(call, landing):
     assert "no_metadata" in call("query", "campaign_coverage_gaps", warehouse)
     assert "unknown_campaign" in call("publish-sound", warehouse)
     call("check", warehouse)
+    sheet = {"file_id": 1, "line_no": 2, "feed": "metadata", "line_text": "2,Birch,,,,,"}
+    call("readmit", warehouse, write_raw(landing / "more", landing_lines=[sheet]))
+    repaired = "SELECT brand, campaign_name, spend_usd FROM marts_mart_campaign_performance"
+    assert "|Birch|Spring|73.0|" in call("sql", warehouse, repaired).replace(" ", "")
 
 
-def test_deliveries_and_a_rate_correction_reach_the_answers(spark, call, landing):
+@pytest.mark.parametrize("merge", ["apply-deliveries", "restate"])
+def test_deliveries_and_a_rate_correction_reach_the_answers(spark, call, landing, merge):
     warehouse, output = landing / "warehouse", landing / "output"
     late = {"landed_on": day(3), "report_date": day(2), "campaign_id": 1, "spend_usd": 3.0}
     rate = {"currency": "CAD", "usd_per_unit": 0.5, "note": "corrected"}
     more = write_raw(landing / "more", meta_ads_deliveries=[late], fx_rates=[rate])
     call("refresh", warehouse, "--extracts", landing)
     call("reprocess", warehouse, day(0), day(0), "--seeds", more)
-    call("apply-deliveries", warehouse, more, "--all-checks")
+    call(merge, warehouse, more, "--all-checks")
     call("query", "cpa_by_month", warehouse, "--output", output)
     assert spark.read.parquet(str(output)).first().total_spend_usd == 50 + 27 + 3
     call("share", warehouse)
