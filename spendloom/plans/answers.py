@@ -170,10 +170,13 @@ def spend_vs_visits(
     )
 
 
-def budget_flags(dimension: DataFrame, fact: DataFrame) -> DataFrame:
+def budget_flags(
+    dimension: DataFrame, fact: DataFrame, listing_counts: DataFrame | None = None
+) -> DataFrame:
     """Every dimension row's lifetime spend against its budget, worst overspend first.
 
     A campaign without a budget gets a status of its own rather than a budget of 0 or infinity.
+    ``listing_counts`` has the dimension's ``count`` of rows per campaign, if it is cheaper to get.
     """
     over, within, unknown = BUDGET_STATUSES
     status = F.expr(
@@ -182,7 +185,7 @@ def budget_flags(dimension: DataFrame, fact: DataFrame) -> DataFrame:
     )
     lifetime = fact.groupBy("campaign_id").agg(*totals("spend_usd"))
     return (
-        lookup(dimension, lifetime, "campaign_id")
+        lookup(dimension, lifetime, "campaign_id", counts=listing_counts)
         .selectExpr(
             "campaign_id",
             "campaign_name",

@@ -127,4 +127,5 @@ class Star:
         return answers.spend_vs_visits(spend, self.visit_fact)
 
     def budget_flags(self) -> DataFrame:
-        return answers.budget_flags(self.dimension, self.ad_rows)
+        listing_counts = self.listings.groupBy("campaign_id").count()
+        return answers.budget_flags(self.dimension, self.ad_rows, listing_counts)
