@@ -62,6 +62,8 @@ def encode(
     encoder = _encoder_per_worker(context, tokenizer_file)
     text = F.make_valid_utf8(whole_text()).cast("binary").alias("text")
     shared = context.broadcast(_shared_chunks(documents.select(text), encoder, shared_bytes))
+    # Arrow would otherwise keep the memory of the collected chunks for the rest of the job.
+    pa.default_memory_pool().release_unused()
 
     def prepare():
         return partial(_encoded, encoder(), shared.value, round_trip)
