@@ -1,8 +1,8 @@
 """The six standing assertions on the marts, and the gate that enforces them."""
 
 from collections.abc import Callable, Iterable, Sequence
-from dataclasses import dataclass
-from functools import reduce
+from dataclasses import dataclass, replace
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
@@ -33,27 +33,48 @@ class Check:
     violations: str
 
 
-def _campaign_tallies(star: Star) -> DataFrame:
-    """Per campaign id, null included: what the fact holds and how often the dimension lists it."""
-    cells = star.ad_days.groupBy(*FACT_GRAIN).agg(
-        F.expr("count(*) AS fact_rows"), F.expr("count_if(spend_usd < 0) AS credits")
+def _fact_groups(fact: DataFrame, by_key: bool) -> DataFrame:
+    """The fact's cells and, in the same pass if ``by_key``, its surrogate keys.
+
+    A key has no campaign, rows or credits, only ``bad_keys``. A null key counts twice there: it is
+    missing, and it does not identify its row.
+    """
+    key = "ad_performance_sk"
+    return (
+        fact.groupingSets([FACT_GRAIN, [key]] if by_key else [FACT_GRAIN], *FACT_GRAIN, key)
+        .agg(
+            F.expr(f"grouping({key}) = 1 AS is_cell"),
+            F.expr("count(*) AS members"),
+            F.expr("count_if(spend_usd < 0) AS credits"),
+        )
+        .selectExpr(
+            "campaign_id",
+            "if(is_cell, members, 0) AS fact_rows",
+            "if(is_cell, credits, 0) AS credits",
+            f"if(is_cell, 0, if({key} IS NULL, 2 * members, members - 1)) AS bad_keys",
+        )
     )
+
+
+def _campaign_tallies(star: Star, by_key: bool = True) -> DataFrame:
+    """Per campaign id, null included: what the fact holds and how often the dimension lists it."""
     listings = star.listings.selectExpr("campaign_id", "true AS listed")
     return (
-        cells.unionByName(listings, allowMissingColumns=True)
+        _fact_groups(star.ad_days, by_key)
+        .unionByName(listings, allowMissingColumns=True)
         .groupBy("campaign_id")
         .agg(
             F.expr("sum(fact_rows) AS fact_rows"),
             F.expr("count_if(fact_rows > 1) AS repeated_cells"),
             F.expr("sum(credits) AS credits"),
+            F.expr("sum(bad_keys) AS bad_keys"),
             F.expr("count(listed) AS listings"),
         )
         .selectExpr("*", "campaign_id IS NOT NULL AND listings > 0 AS is_known")
     )
 
 
-def _surrogate_keys(star: Star) -> DataFrame:
-    return star.ad_days.selectExpr("ad_performance_sk AS key")
+_tallies_without_keys = partial(_campaign_tallies, by_key=False)
 
 
 def _repeated_google_days(star: Star) -> DataFrame:
@@ -67,8 +88,7 @@ FACT_IN_DIMENSION = Check(
 
 ALL_CHECKS = (
     FACT_GRAIN_CHECK,
-    # A null key counts twice: it is missing, and it does not identify its row.
-    Check(2, "surrogate_key", _surrogate_keys, "2 * count(*) - count(key) - count(DISTINCT key)"),
+    Check(2, "surrogate_key", _campaign_tallies, "sum(bad_keys)"),
     Check(3, "dimension_key", _campaign_tallies, "sum(listings) - count_if(is_known)"),
     FACT_IN_DIMENSION,
     Check(5, "google_dedup", _repeated_google_days, "count(*)"),
@@ -76,7 +96,9 @@ ALL_CHECKS = (
 )
 
 # What a daily run insists on by default: a credit or a repeated listing does not hold it up.
-STRUCTURAL_CHECKS = (FACT_GRAIN_CHECK, FACT_IN_DIMENSION)
+STRUCTURAL_CHECKS = tuple(
+    replace(check, rows=_tallies_without_keys) for check in (FACT_GRAIN_CHECK, FACT_IN_DIMENSION)
+)
 
 
 def check_report(star: Star, checks: Sequence[Check] = ALL_CHECKS) -> DataFrame:

@@ -9,6 +9,8 @@ import pytest
 
 from spendloom.catalog import QUERIES
 from spendloom.jobs import load, runs
+from spendloom.plans.star import Star
+from spendloom.quality import checks
 from spendloom.sources.tables import open_tables
 from spendloom.storage.warehouse import Warehouse
 from tests.odd_tables import DAYS
@@ -55,6 +57,16 @@ def test_totals_read_only_the_columns_they_need(spark, odd):
     assert columns_read(QUERIES["blended_cpa_by_brand_month"](spark, odd)) == meta | others
 
 
+def test_all_checks_share_one_scan_of_the_ad_rows(spark, odd):
+    plan = plan_of(QUERIES["data_quality_suite"](spark, odd))
+    assert len(re.findall(r"Location: .*meta_ads_daily", plan)) == 1
+
+
+def test_the_daily_gate_reads_no_keys_or_measures(spark, warehouse):
+    report = checks.check_report(Star.open(spark, warehouse), checks.STRUCTURAL_CHECKS)
+    assert columns_read(report) == {"platform", "campaign_id"}
+
+
 def test_a_filter_on_the_dimension_reaches_the_sheet(spark, odd):
     filtered = QUERIES["dim_campaign"](spark, odd).where("brand = 'Alder'")
     assert "EqualTo(brand,Alder)" in plan_of(filtered)
