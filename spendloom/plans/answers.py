@@ -171,12 +171,13 @@ def spend_vs_visits(
 
 
 def budget_flags(
-    dimension: DataFrame, fact: DataFrame, listing_counts: DataFrame | None = None
+    dimension: DataFrame, fact: DataFrame, names: DataFrame | None = None
 ) -> DataFrame:
     """Every dimension row's lifetime spend against its budget, worst overspend first.
 
     A campaign without a budget gets a status of its own rather than a budget of 0 or infinity.
-    ``listing_counts`` has the dimension's ``count`` of rows per campaign, if it is cheaper to get.
+    Given ``marts.canonical_names``, the bare sheet will do for the dimension; names and spend then
+    reach it in one join.
     """
     over, within, unknown = BUDGET_STATUSES
     status = F.expr(
@@ -184,8 +185,10 @@ def budget_flags(
             WHEN true THEN '{over}' WHEN false THEN '{within}' ELSE '{unknown}' END"""
     )
     lifetime = fact.groupBy("campaign_id").agg(*totals("spend_usd"))
+    if names is not None:
+        lifetime = lifetime.join(names, "campaign_id", "left")
     return (
-        lookup(dimension, lifetime, "campaign_id", counts=listing_counts)
+        lookup(dimension, lifetime, "campaign_id")
         .selectExpr(
             "campaign_id",
             "campaign_name",

@@ -127,5 +127,5 @@ class Star:
         return answers.spend_vs_visits(spend, self.visit_fact)
 
     def budget_flags(self) -> DataFrame:
-        listing_counts = self.listings.groupBy("campaign_id").count()
-        return answers.budget_flags(self.dimension, self.ad_rows, listing_counts)
+        names = None if "dim_campaign" in self._stored else self.names
+        return answers.budget_flags(self.listings, self.ad_rows, names)
