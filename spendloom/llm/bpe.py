@@ -66,7 +66,7 @@ def encode(
     pa.default_memory_pool().release_unused()
 
     def prepare():
-        return partial(_encoded, encoder(), shared.value, round_trip)
+        return partial(_encoded, encoder(), shared.value.combine_chunks(), round_trip)
 
     results = {"token_ids": "ARRAY<INT>"} | ({"decoded": "STRING"} if round_trip else {})
     encoded = per_text(prepare, ", ".join(map(" ".join, results.items())), text, _ENCODED_AT_ONCE)
@@ -107,7 +107,7 @@ def _encoder_per_worker(context: SparkContext, tokenizer_file: str) -> Callable[
 
 @working_tables()
 def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int) -> pa.Table:
-    """``fingerprint``, in order, and ``ids`` of the most shared chunks that fit the budget."""
+    """``fingerprint``, in order, and packed ``ids`` of the most shared chunks within budget."""
     # Reuse saves in proportion to a chunk's documents. Counts and ties are graded coarsely, so
     # that the list of priorities is short for any corpus.
     priority = F.expr("64 * floor(4 * log2(sum(n_documents))) + pmod(fingerprint, 64) AS priority")
@@ -124,17 +124,30 @@ def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int
     wanted = texts.sparkSession.sparkContext.broadcast(np.sort(chosen["fingerprint"].to_numpy()))
 
     def prepare():
-        return lambda chunks: _id_lists(encoder().encode(chunks), flat_bytes(chunks)[1])
+        return partial(_packed_ids, encoder())
 
     return (
         texts.mapInArrow(partial(_wanted_chunks, wanted), "fingerprint BIGINT, chunk BINARY")
         .dropDuplicates(["fingerprint"])
-        .select("fingerprint", per_text(prepare, "ARRAY<INT>", F.col("chunk")).alias("ids"))
+        .orderBy("fingerprint")
+        .select("fingerprint", per_text(prepare, "BINARY", F.col("chunk")).alias("ids"))
         .toArrow()
-        .sort_by("fingerprint")
     )
 
 
+def _packed_ids(encoder: Encoder, chunks: pa.Array) -> pa.Array:
+    """The ids of each chunk as bytes, in the narrowest numbers that hold the vocabulary."""
+    ids = _id_lists(encoder.encode(chunks), flat_bytes(chunks)[1])
+    narrow = ids.values.to_numpy().astype(encoder.id_type)
+    return binary_array(narrow.view(np.uint8), ids.offsets.to_numpy() * narrow.itemsize)
+
+
+def _unpacked_ids(encoder: Encoder, packed: pa.Array) -> pa.Array:
+    data, offsets = flat_bytes(packed)
+    narrow = data.view(encoder.id_type)
+    return list_array(narrow.astype(np.int32), offsets // narrow.itemsize)
+
+
 def chunk_offsets(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     """The ends of the texts at ``offsets``, and the cuts that their content calls for."""
     hashes = rolling_hashes(data[:-1], HASHED_BYTES)
@@ -194,7 +207,7 @@ def _encoded(encoder: Encoder, shared: pa.Table, round_trip: bool, texts: pa.Arr
 def _chunk_tokens(encoder: Encoder, shared: pa.Table, chunks: pa.RecordBatch) -> np.ndarray:
     """Each chunk's own tokens, laid out. Shared ids are taken only if they spell the chunk."""
     found, places = places_in(shared["fingerprint"].to_numpy(), chunks["fingerprint"].to_numpy())
-    ids = shared["ids"].take(places).combine_chunks()
+    ids = _unpacked_ids(encoder, shared["ids"].take(places).combine_chunks())
     agrees = pc.equal(spelled(ids, encoder.spellings), chunks["chunk"].take(found))
     is_reused = np.zeros(len(chunks), bool)
     is_reused[found] = agrees.to_numpy(zero_copy_only=False)

@@ -76,6 +76,7 @@ class Encoder:
 
     def __init__(self, definition: str, spellings: pa.Array):
         self.spellings = spellings
+        self.id_type = np.min_scalar_type(len(spellings))
         self._lengths = np.diff(flat_bytes(spellings)[1])
         self._remembered: dict[bytes, bytes] = {}
         self._tokenizer = Tokenizer.from_str(definition)
