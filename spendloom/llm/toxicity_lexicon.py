@@ -9,6 +9,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,8 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
     """One lexicon for each fold, learned without that fold, and last one learned from all.
 
     ``examples`` is a bounded sample with ``example``, ``fold``, ``toxic`` and ``text``. The
-    ``max_terms`` terms that toxic texts hold most are weighed.
+    ``max_terms`` terms that toxic texts hold most are weighed. The lexicons are fitted in tasks,
+    and only their weights are collected.
     """
     schema = "term BIGINT, example BIGINT, fold INT, toxic INT, occurrences BIGINT"
     held = scratch_table(examples.mapInArrow(_occurrences, schema))
@@ -42,9 +44,17 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
         .orderBy(F.desc("in_toxic"), "term")
         .limit(max_terms)
     )
-    table = held.join(F.broadcast(candidates), "term", "left_semi").toArrow()
-    table = table.sort_by([(name, "ascending") for name in ("term", "example")])
-    return [_weighed(table.filter(table["fold"].to_numpy() != fold)) for fold in range(folds + 1)]
+    weights = (
+        held.join(F.broadcast(candidates), "term", "left_semi")
+        .selectExpr("*", f"explode(sequence(0, {folds})) AS left_out")
+        .where("fold != left_out")
+        .groupBy("left_out")
+        .applyInArrow(_fitted, "left_out INT, term BIGINT, weight DOUBLE")
+        .toArrow()
+        .sort_by("term")
+    )
+    lexicons = (weights.filter(pc.equal(weights["left_out"], fold)) for fold in range(folds + 1))
+    return [(lexicon["term"].to_numpy(), lexicon["weight"].to_numpy()) for lexicon in lexicons]
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -64,6 +74,12 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counted.aggregate([([], "count_all")]).to_batches()
 
 
+def _fitted(held: pa.Table) -> pa.Table:
+    """One lexicon as rows. Sorting makes its sums independent of the order of arrival."""
+    terms, weights = _weighed(held.sort_by([(name, "ascending") for name in ("term", "example")]))
+    return pa.table({"left_out": held["left_out"][: len(terms)], "term": terms, "weight": weights})
+
+
 def _weighed(held: pa.Table) -> Lexicon:
     """The terms that keep a weight when the penalised likelihood is maximised."""
     terms, term_of = np.unique(held["term"].to_numpy(), return_inverse=True)
