@@ -5,6 +5,7 @@ Many texts or lists are held as one flat array with ``offsets``: item ``i`` lies
 """
 
 from collections.abc import Callable, Iterable, Iterator
+from functools import wraps
 from itertools import pairwise
 
 import numpy as np
@@ -25,6 +26,22 @@ def text_bytes() -> Column:
     return whole_text().cast("binary").alias("text")
 
 
+def releasing_memory(task: Callable[..., Iterator]) -> Callable[..., Iterator]:
+    """Make a task's generator hand the memory that it has freed back to the system when it ends.
+
+    Workers outlive their tasks, and the allocators of Arrow and NumPy keep what they once needed.
+    Every idle worker would otherwise hold the peak of the largest task that it has run.
+    """
+
+    @wraps(task)
+    def run(batches: Iterator, **settings) -> Iterator:
+        yield from task(batches, **settings)
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+    return run
+
+
 def per_text(
     prepare: Callable[[], Callable[[pa.Array], pa.Array]],
     result_type: str,
@@ -33,6 +50,7 @@ def per_text(
 ) -> Column:
     """One value per text. Each task calls ``prepare`` once for the function that maps slices."""
 
+    @releasing_memory
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         function = prepare()
         for batch in batches:

@@ -27,6 +27,7 @@ from spendloom.llm.batches import (
     per_text,
     places_in,
     ranges,
+    releasing_memory,
     run_starts,
     slices,
     struct_array,
@@ -127,7 +128,7 @@ def _shared_chunks(texts: DataFrame, encoder: Callable[[], Encoder], budget: int
         return partial(_packed_ids, encoder())
 
     return (
-        texts.mapInArrow(partial(_wanted_chunks, wanted), "fingerprint BIGINT, chunk BINARY")
+        texts.mapInArrow(partial(_wanted_chunks, wanted=wanted), "fingerprint BIGINT, chunk BINARY")
         .dropDuplicates(["fingerprint"])
         .orderBy("fingerprint")
         .select("fingerprint", per_text(prepare, "BINARY", F.col("chunk")).alias("ids"))
@@ -175,6 +176,7 @@ def _all_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     return (_chunks(batch["text"][part]) for batch in batches for part in slices(batch["text"]))
 
 
+@releasing_memory
 def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for chunks in _all_chunks(batches):
         yield from (
@@ -185,8 +187,9 @@ def _chunk_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
         )
 
 
+@releasing_memory
 def _wanted_chunks(
-    wanted: Broadcast, batches: Iterator[pa.RecordBatch]
+    batches: Iterator[pa.RecordBatch], wanted: Broadcast
 ) -> Iterator[pa.RecordBatch]:
     for chunks in _all_chunks(batches):
         found, _ = places_in(wanted.value, chunks["fingerprint"].to_numpy())

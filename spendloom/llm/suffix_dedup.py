@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from spendloom.llm.batches import (
     binary_array,
+    releasing_memory,
     run_offsets,
     slices,
     spread_groups,
@@ -68,6 +69,7 @@ def remove_repeats(
     findings = _findings(documents.select(*document_key(), text_bytes()), length, max_bucket)
 
     @F.arrow_udf("removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept_bytes BINARY")
+    @releasing_memory
     def excise(batches: Iterator[tuple[pa.Array, pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for columns in batches:
             for part in slices(columns[0]):
@@ -171,6 +173,7 @@ def _combined(sightings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return ordered[np.repeat(sizes > 1, sizes) & (ordered["span"] != 0)], witnesses
 
 
+@releasing_memory
 def _sightings(batches: Batches, length: int, anchor_bytes: int, shards: int) -> Batches:
     """Packed sightings by shard. An anchor's shard gets one witness however often it is seen."""
     for batch in batches:
@@ -199,6 +202,7 @@ def _by_shard(
     )
 
 
+@releasing_memory
 def _repeated_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One shard's sightings of repeated anchors. It holds one witness per anchor at a time."""
     witnesses = np.empty(0, _SIGHTING)
@@ -212,6 +216,7 @@ def _repeated_sightings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Record
         yield pa.record_batch({name: found[name] for name in (*DOCUMENT_KEY, "span")})
 
 
+@releasing_memory
 def _suspect_regions(batches: Batches, length: int) -> Batches:
     """The bytes under each run of suspect windows, with the ``start`` of the run."""
     for batch in batches:
@@ -226,6 +231,7 @@ def _suspect_regions(batches: Batches, length: int) -> Batches:
             yield pa.record_batch({**keys, "start": starts, "bytes": regions})
 
 
+@releasing_memory
 def _cut(batches: Batches, length: int, anchor_bytes: int) -> Batches:
     """The pieces of regions, each with its own ``start``, ``bytes`` and ``anchor``."""
     for batch in batches:
@@ -244,6 +250,7 @@ def _cut(batches: Batches, length: int, anchor_bytes: int) -> Batches:
             )
 
 
+@releasing_memory
 def _first_spans(batches: Batches, length: int) -> Batches:
     """The spans of first occurrences, from pieces sorted by anchor."""
 

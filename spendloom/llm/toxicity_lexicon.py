@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendloom.llm.batches import slices
+from spendloom.llm.batches import releasing_memory, slices
 from spendloom.llm.toxicity_features import read_words
 from spendloom.storage.scratch import scratch_table
 
@@ -57,6 +57,7 @@ def learn_lexicons(examples: DataFrame, folds: int, max_terms: int) -> list[Lexi
     return [(lexicon["term"].to_numpy(), lexicon["weight"].to_numpy()) for lexicon in lexicons]
 
 
+@releasing_memory
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """How often each toxic example holds each term. A fold's clean examples count as one."""
     for batch in batches:
@@ -74,10 +75,13 @@ def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield from counted.aggregate([([], "count_all")]).to_batches()
 
 
-def _fitted(held: pa.Table) -> pa.Table:
+@releasing_memory
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """One lexicon as rows. Sorting makes its sums independent of the order of arrival."""
+    held = pa.concat_batches(list(batches))
     terms, weights = _weighed(held.sort_by([(name, "ascending") for name in ("term", "example")]))
-    return pa.table({"left_out": held["left_out"][: len(terms)], "term": terms, "weight": weights})
+    left_out = held["left_out"][: len(terms)]
+    yield pa.record_batch({"left_out": left_out, "term": terms, "weight": weights})
 
 
 def _weighed(held: pa.Table) -> Lexicon:
