@@ -10,7 +10,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm.columns import whole_text
@@ -19,6 +19,17 @@ from spendloom.llm.columns import whole_text
 SLICE_BYTES = 2**17
 # What a row counts for besides its text, so that a slice of tiny texts is bounded too.
 _ROW_BYTES = 256
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on send tasks Arrow batches of 2 MB, unless the session names a size itself.
+
+    Spark's default of 64 MB is held several times over, outside the heap and in each worker, and
+    gains nothing where tasks work in slices. Results do not depend on the size.
+    """
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, "2m")
 
 
 def text_bytes() -> Column:
