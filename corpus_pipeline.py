@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendloom.llm import bpe, minhash, mixing, suffix_dedup
+from spendloom.llm.batches import use_small_batches
 from spendloom.llm.columns import packed, unpacked
 from spendloom.llm.queries import read_table, scored_for_toxicity, tokenizer_file
 from spendloom.storage.scratch import scratch_table
@@ -17,11 +18,13 @@ from spendloom.storage.scratch import scratch_table
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The rows that a model of the folder's ``labels`` does not find toxic; null reads as empty."""
+    use_small_batches(spark)
     return unpacked(scored_for_toxicity(packed(docs), sf_dir).where("predicted = 0"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One row of each group of copies, repeated rows included. Wordless texts form no group."""
+    use_small_batches(spark)
     return minhash.drop_near_duplicates(docs)
 
 
@@ -30,6 +33,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Characters are never split. A text may end up empty, and a null text stays null.
     """
+    use_small_batches(spark)
     cut = suffix_dedup.remove_repeats(packed(docs), whole_characters=True)
     text = F.col("kept_bytes").cast("string")
     row = F.col("original").withField("text", text)
@@ -46,6 +50,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every row with its ``token_ids`` and ``n_tokens``; a null or empty text has none."""
+    use_small_batches(spark)
     encoded = bpe.encode(docs, tokenizer_file())
     return encoded.withColumn("n_tokens", F.size("token_ids").cast("long"))
 
