@@ -8,8 +8,13 @@ planted and the descent goes on.
 
 A node that fills even the largest list is *crowded*. Its links are not listed but counted exactly,
 tile by tile, against its whole component.
+
+A leaf or neighbourhood that is too large for one comparison is first searched in part, which
+reveals its crowds cheaply, and then completed in tiles. So is every component that holds a crowd,
+together with the nodes around it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from math import acos, ceil, log, log2, pi
@@ -78,9 +83,8 @@ def near_duplicates(embeddings: DataFrame, settings: Descent = Descent()) -> Dat
         )
         .withColumn("node", F.monotonically_increasing_id())
     )
-    graph, recall = neighbour_graph(nodes, settings)
+    graph, components, recall = neighbour_graph(nodes, settings)
     links = graph.where(F.col("cosine") >= settings.threshold)
-    components = connected_components(links.selectExpr("node AS a", "other AS b"))
     found = scratch_table(
         class_leaders(nodes, components)
         .join(_link_counts(nodes, links, components, settings), "node", "left")
@@ -106,8 +110,8 @@ def _usable(embeddings: DataFrame) -> DataFrame:
     )
 
 
-def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, float]:
-    """The nodes' lists, one row per ``node`` and ``other``, and the audited recall of links."""
+def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
+    """The lists (a row per ``node`` and ``other``), their links' components and audited recall."""
     n_trees, depth = settings.forest_shape(nodes.count())
     drawn = nodes.orderBy(F.xxhash64("digest")).limit(settings.audit_size)
     drawn = drawn.select("node", "vector").toArrow()
@@ -115,12 +119,13 @@ def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, flo
     graph = None
     for forest in range(settings.max_forests):
         trees = range(forest * n_trees, (forest + 1) * n_trees)
-        leaves = _leaves(nodes, sample["vector"], trees, depth, settings)
+        leaves, divided = _leaves(nodes, sample["vector"], trees, depth, settings)
         seeds = _local_join(leaves, ceil(settings.neighbours / n_trees), settings)
         graph = descend(nodes, _lists(graph.union(seeds) if graph else seeds, settings), settings)
+        graph, components = _completed(nodes, graph, divided, settings)
         recall = _audit(nodes, graph, sample, settings)
         if recall >= settings.min_recall:
-            return graph, recall
+            return graph, components, recall
     raise RuntimeError(f"recall is only {recall:.3f} after {settings.max_forests} forests")
 
 
@@ -138,8 +143,11 @@ def descend(nodes: DataFrame, graph: DataFrame, settings: Descent) -> DataFrame:
 
 def _leaves(
     nodes: DataFrame, sample: pa.Array, trees: range, depth: int, settings: Descent
-) -> DataFrame:
-    """The nodes by ``group``: a leaf of a tree, or a random part of one that is too large."""
+) -> tuple[DataFrame, DataFrame | None]:
+    """The nodes by ``group``: a leaf of a tree, or a random part of one that is too large.
+
+    The leaves so divided, if there are any, are also returned whole, for :func:`_completed`.
+    """
 
     @F.arrow_udf("ARRAY<BIGINT>")
     def codes(vectors: pa.Array) -> pa.Array:
@@ -150,23 +158,34 @@ def _leaves(
     )
     parts = F.ceil(F.count("*") / (4 * settings.leaf_size)).alias("parts")
     too_large = scratch_table(placed.groupBy("leaf").agg(parts).where("parts > 1"))
-    return enrich(placed, too_large, "leaf", ["node"]).selectExpr(
+    placed = enrich(placed, too_large, "leaf", ["node"])
+    divided = placed.where("parts IS NOT NULL").selectExpr("leaf AS group", "node")
+    groups = placed.selectExpr(
         "xxhash64(leaf, pmod(xxhash64(leaf, digest), nvl(parts, 1))) AS group",
         "node",
         "copies",
         "vector",
         f"{_ANY} AS floor",
     )
+    return groups, None if too_large.isEmpty() else divided
+
+
+def _adjacent(graph: DataFrame) -> DataFrame:
+    """Every list entry from both ends, with one end as the ``group`` of the other ``node``."""
+    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    return graph.selectExpr(f"{both_ways} AS (group, node)", "cosine")
 
 
 def _neighbourhoods(
     nodes: DataFrame, graph: DataFrame, states: DataFrame, settings: Descent
 ) -> DataFrame:
-    """A ``group`` for each node: the nearest of those that it lists or that list it."""
-    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
+    """A ``group`` for each node: the nearest of those that it lists or that list it.
+
+    A neighbourhood that has more is compared as a whole by :func:`_completed`.
+    """
     nearest_first = Window.partitionBy("group").orderBy(F.desc("cosine"), "node")
     members = scratch_table(
-        graph.selectExpr(f"{both_ways} AS (group, node)", "cosine")
+        _adjacent(graph)
         .withColumn("rank", F.row_number().over(nearest_first))
         .where(F.col("rank") <= 2 * settings.max_neighbours)
         .select("group", "node")
@@ -217,6 +236,87 @@ def _listed_links(states: DataFrame) -> int:
     return states.selectExpr("zeroifnull(sum(links))").first()[0]
 
 
+def _completed(
+    nodes: DataFrame, graph: DataFrame, divided: DataFrame | None, settings: Descent
+) -> tuple[DataFrame, DataFrame]:
+    """The lists and their components, once no large group holds a link that would change them.
+
+    New links change the neighbourhoods, so the descent resumes after them. The ``divided`` leaves
+    do not change and are compared once.
+    """
+    while True:
+        links = graph.where(F.col("cosine") >= settings.threshold)
+        components = connected_components(links.selectExpr("node AS a", "other AS b"))
+        crowded = scratch_table(_crowded(graph, settings))
+        groups = _surroundings(graph, components, crowded, settings)
+        groups = scratch_table(groups.union(divided) if divided else groups)
+        if groups.isEmpty():
+            return graph, components
+        described = (
+            nodes.join(components, "node", "left")
+            .join(crowded.withColumn("is_crowded", F.lit(True)), "node", "left")
+            .withColumn("component", F.coalesce("component", "node"))
+            .fillna(False, "is_crowded")
+        )
+        offers = _tiled_join(scratch_table(groups.join(described, "node")), settings)
+        missed = scratch_table(offers.join(links, ["node", "other"], "left_anti"))
+        if missed.isEmpty():
+            return graph, components
+        graph, divided = descend(nodes, _lists(graph.union(missed), settings), settings), None
+
+
+def _crowded(graph: DataFrame, settings: Descent) -> DataFrame:
+    """Each ``node`` whose links fill the largest list."""
+    listed = graph.where(F.col("cosine") >= settings.threshold).groupBy("node").count()
+    return listed.where(F.col("count") >= settings.max_neighbours).select("node")
+
+
+def _surroundings(
+    graph: DataFrame, components: DataFrame, crowded: DataFrame, settings: Descent
+) -> DataFrame:
+    """The whole of each neighbourhood that is too large for the descent, by ``group``.
+
+    In a component with a crowd they overlap, so all of its neighbourhoods make one group.
+    """
+    crowds = components.join(crowded, "node").select("component").distinct()
+    in_crowds = components.join(scratch_table(crowds), "component", "left_semi")
+    adjacent = _adjacent(graph)
+    hubs = adjacent.groupBy("group").count().where(F.col("count") > 2 * settings.max_neighbours)
+    merged = scratch_table(
+        in_crowds.withColumnRenamed("node", "group")
+        .join(hubs, "group", "full")
+        .selectExpr("group", "nvl(component, group) AS whole")
+    )
+    return (
+        enrich(adjacent, merged, "group", ["node"])
+        .where("whole IS NOT NULL")
+        .selectExpr("whole AS group", "node")
+        .distinct()
+    )
+
+
+def _tiled_join(members: DataFrame, settings: Descent) -> DataFrame:
+    """The links to propose within each ``group``, however large.
+
+    Only the pairs within a group's largest crowd are left out: they are connected already, and
+    :func:`_link_counts` counts them.
+    """
+    largest = scratch_table(
+        members.where("is_crowded")
+        .groupBy("group", "component")
+        .count()
+        .groupBy("group")
+        .agg(F.expr("max(struct(count, component)).component AS crowd"))
+    )
+    asks = F.expr("NOT (is_crowded AND component <=> crowd)")
+    members = enrich(members, largest, "group", ["node"]).withColumn("asks", asks)
+
+    def propose(tile: pa.Table) -> pa.Table:
+        return neighbours.tile_proposals(tile, settings.threshold, settings.max_neighbours)
+
+    return _in_tiles(members, propose, neighbours.PROPOSAL, "component", "is_crowded")
+
+
 def _audit(nodes: DataFrame, graph: DataFrame, sample: pa.RecordBatch, settings: Descent) -> float:
     """The share of the sampled nodes' true links that they list, as far as lists have room."""
     count = partial(neighbours.true_links, sample=sample, threshold=settings.threshold)
@@ -242,39 +342,44 @@ def _link_counts(
     if listed.where("is_crowded").isEmpty():
         return complete
     members = scratch_table(nodes.join(components, "node").join(listed, "node", "left"))
-    return complete.union(_counted_in_tiles(members, settings.threshold))
+    members = members.withColumnsRenamed({"component": "group", "is_crowded": "asks"})
+
+    def count_links(tile: pa.Table) -> pa.Table:
+        return neighbours.tile_links(tile, settings.threshold)
+
+    counts = _in_tiles(members, count_links, "node BIGINT, copies BIGINT")
+    return complete.union(counts.groupBy("node").agg(F.sum("copies").alias("linked")))
 
 
-def _counted_in_tiles(members: DataFrame, threshold: float) -> DataFrame:
-    """Crowded nodes against their components. A task holds one tile and returns only counts."""
+def _in_tiles(
+    members: DataFrame, compare: Callable[[pa.Table], pa.Table], schema: str, *columns: str
+) -> DataFrame:
+    """``compare`` each member that ``asks`` with its whole ``group``. A task holds one tile."""
     grids = scratch_table(
-        members.groupBy("component")
+        members.groupBy("group")
         .agg(
-            F.expr(f"ceil(count_if(is_crowded) / {TILE_ROWS}) AS n_rows"),
+            F.expr(f"ceil(count_if(asks) / {TILE_ROWS}) AS n_rows"),
             F.expr(f"ceil(count(*) / {TILE_ROWS}) AS n_columns"),
         )
         .where("n_rows > 0")
     )
-    placed = enrich(members, grids, "component", ["node"]).where("n_rows IS NOT NULL")
+    placed = enrich(members, grids, "group", ["node"]).where("n_rows IS NOT NULL")
 
-    def along(own: str, other: str, asks: bool) -> DataFrame:
-        return placed.selectExpr(
-            "*",
+    def along(side: DataFrame, own: str, other: str, asks: bool) -> DataFrame:
+        return side.selectExpr(
+            "group",
             f"pmod(xxhash64(digest), n_{own}s) AS {own}",
             f"explode(sequence(0L, n_{other}s - 1)) AS {other}",
             f"{asks} AS asks",
+            "node",
+            "copies",
+            "vector",
+            *columns,
         )
 
-    def count_links(tile: pa.Table) -> pa.Table:
-        return neighbours.tile_links(tile, threshold)
-
     return (
-        along("row", "column", True)
-        .where("is_crowded")
-        .unionByName(along("column", "row", False))
-        .select("component", "row", "column", "asks", "node", "copies", "vector")
-        .groupBy("component", "row", "column")
-        .applyInArrow(count_links, "node BIGINT, copies BIGINT")
-        .groupBy("node")
-        .agg(F.sum("copies").alias("linked"))
+        along(placed.where("asks"), "row", "column", True)
+        .unionByName(along(placed, "column", "row", False))
+        .groupBy("group", "row", "column")
+        .applyInArrow(compare, schema)
     )

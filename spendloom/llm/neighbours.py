@@ -75,16 +75,19 @@ def proposals(batches: Batches, threshold: float, nearest: int, max_links: int)
                 for is_pinned, (node, other) in enumerate([offered, _spanning_forest(is_link)]):
                     pins = np.full(len(node), is_pinned, bool)
                     found.append((node + first, other + first, similar[node, other], pins))
-            node, other, cosine, is_pinned = map(np.concatenate, zip(*found))
-            yield pa.record_batch(
-                {
-                    "node": members["node"].take(node),
-                    "other": members["node"].take(other),
-                    "copies": members["copies"].take(other),
-                    "cosine": cosine,
-                    "is_pinned": is_pinned,
-                }
-            )
+            yield pa.record_batch(_proposed(members, found))
+
+
+def _proposed(members: pa.RecordBatch | pa.Table, found: list[tuple]) -> dict:
+    """The columns of proposals whose ends are given as places among the ``members``."""
+    node, other, cosine, is_pinned = map(np.concatenate, zip(*found))
+    return {
+        "node": members["node"].take(node),
+        "other": members["node"].take(other),
+        "copies": members["copies"].take(other),
+        "cosine": cosine,
+        "is_pinned": is_pinned,
+    }
 
 
 def _best(similar: np.ndarray, wanted: np.ndarray, floors: np.ndarray) -> np.ndarray:
@@ -109,6 +112,31 @@ def _spanning_forest(is_link: np.ndarray) -> np.ndarray:
     return np.concatenate(edges, axis=1)
 
 
+def tile_proposals(tile: pa.Table, threshold: float, max_links: int) -> pa.Table:
+    """Compare each of a tile's vectors that ``asks`` with the others, and propose their links.
+
+    One that is not yet crowded is offered up to ``max_links``, which is all of them or enough to
+    crowd it. A spanning forest of the links between different components is pinned besides.
+    """
+    tile = tile.sort_by([("asks", "descending")])
+    n_askers = np.count_nonzero(tile["asks"].to_numpy())
+
+    def differ(column: str) -> np.ndarray:
+        return np.not_equal.outer(*np.split(tile[column].to_numpy(), [n_askers]))
+
+    similar = cosines(*np.split(matrix(tile["vector"].combine_chunks()), [n_askers]))
+    is_link = (similar >= threshold) & differ("node")
+    has_room = ~tile["is_crowded"].to_numpy()[:n_askers, None]
+    node, other = np.nonzero(is_link & has_room & (is_link.cumsum(axis=1) <= max_links))
+    is_bridge = np.zeros((len(tile), len(tile)), bool)
+    is_bridge[:n_askers, n_askers:] = is_link & differ("component")
+    offered, found = np.stack([node, other + n_askers]), []
+    for is_pinned, ends in enumerate([offered, _spanning_forest(is_bridge | is_bridge.T)]):
+        cosine = similar[ends.min(axis=0), ends.max(axis=0) - n_askers]
+        found.append((*ends, cosine, np.full(len(cosine), is_pinned, bool)))
+    return pa.table(_proposed(tile, found))
+
+
 def tile_links(tile: pa.Table, threshold: float) -> pa.Table:
     """For each of a tile's vectors that ``asks``, the ``copies`` of the others linked with it."""
     asks = tile["asks"].to_numpy()

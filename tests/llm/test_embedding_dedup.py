@@ -28,6 +28,24 @@ def test_pairs_chains_and_crowds_match_brute_force(spark, monkeypatch):
     assert_same_rows(found, [(*row, 1.0) for row in near_duplicate_vectors(vectors)])
 
 
+def test_the_edge_of_a_large_crowd_keeps_all_its_links(spark):
+    random = np.random.default_rng(4)
+    spreads = random.uniform(0.1, 0.4, (1500, 1))
+    vectors = 1 + spreads * random.normal(size=(1500, 64))
+    found = near_duplicates(frame(spark, EMBEDDING, enumerate(vectors.tolist())))
+    assert_same_rows(found, [(*row, 1.0) for row in near_duplicate_vectors(vectors)])
+
+
+def test_a_divided_leaf_keeps_the_single_links_between_its_crowds(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "forest_shape", lambda self, n_nodes: (1, 0))
+    # Eight crowds along an arc. Only the outermost member of each reaches that of the next.
+    within = np.concatenate([[-0.2, 0.2], np.linspace(-0.01, 0.01, 198)])
+    angles = (np.arange(8)[:, None] * 0.7 + within).ravel()
+    vectors = np.column_stack([np.cos(angles), np.sin(angles)])
+    found = near_duplicates(frame(spark, EMBEDDING, enumerate(vectors.tolist())))
+    assert_same_rows(found, [(*row, 1.0) for row in near_duplicate_vectors(vectors)])
+
+
 def test_descent_alone_completes_a_group_from_a_ring_and_enlarges_its_lists(spark):
     vectors = 1 + np.random.default_rng(2).normal(0, 0.01, (9, 8))
     described = [(node, 1, vector) for node, vector in enumerate(vectors.tolist())]
