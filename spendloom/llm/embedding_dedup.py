@@ -3,8 +3,8 @@
 Equal vectors become one *node* first. Every node keeps a short list of its nearest neighbours,
 seeded from the leaves of random projection trees. Each step introduces a node's neighbours to one
 another, until a step finds no new link. A list that is saturated with links is enlarged to hold
-them all. Recall is audited against brute force on a sample; if it falls short, more trees are
-planted and the descent goes on.
+them all. Recall is audited against brute force on a sample of all nodes and on one of those whose
+lists have room; if either falls short, more trees are planted and the descent goes on.
 
 A node that fills even the largest list is *crowded*. Its links are not listed but counted exactly,
 tile by tile, against its whole component.
@@ -39,7 +39,7 @@ _ANY, _NONE = "-2D", "2D"
 class Descent:
     """What counts as a near duplicate, and how hard to search.
 
-    Lists hold ``neighbours`` entries and grow to ``max_neighbours`` links. The audit takes
+    Lists hold ``neighbours`` entries and grow to ``max_neighbours`` links. Each audit takes
     ``audit_size`` nodes. It is an error if ``max_forests`` forests do not reach ``min_recall``.
     """
 
@@ -113,9 +113,7 @@ def _usable(embeddings: DataFrame) -> DataFrame:
 def neighbour_graph(nodes: DataFrame, settings: Descent) -> tuple[DataFrame, DataFrame, float]:
     """The lists (a row per ``node`` and ``other``), their links' components and audited recall."""
     n_trees, depth = settings.forest_shape(nodes.count())
-    drawn = nodes.orderBy(F.xxhash64("digest")).limit(settings.audit_size)
-    drawn = drawn.select("node", "vector").toArrow()
-    sample = pa.record_batch([column.combine_chunks() for column in drawn.columns], drawn.schema)
+    sample = _sample(nodes, settings)
     graph = None
     for forest in range(settings.max_forests):
         trees = range(forest * n_trees, (forest + 1) * n_trees)
@@ -317,16 +315,36 @@ def _tiled_join(members: DataFrame, settings: Descent) -> DataFrame:
     return _in_tiles(members, propose, neighbours.PROPOSAL, "component", "is_crowded")
 
 
+def _sample(nodes: DataFrame, settings: Descent) -> pa.RecordBatch:
+    drawn = nodes.orderBy(F.xxhash64("digest")).limit(settings.audit_size)
+    drawn = drawn.select("node", "vector").toArrow()
+    return pa.record_batch([column.combine_chunks() for column in drawn.columns], drawn.schema)
+
+
 def _audit(nodes: DataFrame, graph: DataFrame, sample: pa.RecordBatch, settings: Descent) -> float:
-    """The share of the sampled nodes' true links that they list, as far as lists have room."""
+    """The lower of the recalls of ``sample`` and of a sample of the nodes that are not crowded.
+
+    Crowded nodes always score in full, so in one pool they would hide what the others miss.
+    """
+    recall, crowded = _recall(nodes, graph, sample, settings), _crowded(graph, settings)
+    if crowded.isEmpty():
+        return recall
+    uncrowded = _sample(nodes.join(crowded, "node", "left_anti"), settings)
+    return min(recall, _recall(nodes, graph, uncrowded, settings))
+
+
+def _recall(nodes: DataFrame, graph: DataFrame, sample: pa.RecordBatch, settings: Descent) -> float:
+    """The share of the sampled nodes' true links that they list. A full list owes no more."""
+    largest = settings.max_neighbours
     count = partial(neighbours.true_links, sample=sample, threshold=settings.threshold)
     links = graph.where(F.col("cosine") >= settings.threshold)
     return (
         nodes.select("node", "vector")
         .mapInArrow(count, "node BIGINT, true_links BIGINT")
         .groupBy("node")
-        .agg(F.expr(f"least(sum(true_links), {settings.max_neighbours}) AS due"))
+        .agg(F.expr("sum(true_links) AS due"))
         .join(links.groupBy("node").count(), "node", "left")
+        .withColumn("due", F.expr(f"if(count >= {largest}, least(due, {largest}), due)"))
         .selectExpr("nvl(sum(least(zeroifnull(count), due)) / sum(due), 1D)")
         .first()[0]
     )

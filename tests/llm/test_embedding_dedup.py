@@ -86,6 +86,17 @@ def test_a_recall_that_stays_too_low_is_an_error(spark, monkeypatch):
         near_duplicates(rows, Descent(max_forests=2))
 
 
+def test_a_crowd_does_not_hide_a_low_recall_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(Descent, "forest_shape", lambda self, n_nodes: (1, 40))
+    random = np.random.default_rng(3)
+    pairs = np.repeat(random.normal(size=(20, 32)), 2, axis=0) + random.normal(0, 0.2, (40, 32))
+    # Exact multiples of one vector share every leaf, however deep the tree.
+    crowd = np.outer(2.0 ** np.arange(200), random.normal(size=32))
+    rows = frame(spark, EMBEDDING, enumerate(np.vstack([pairs, crowd]).tolist()))
+    with pytest.raises(RuntimeError, match="recall is only"):
+        near_duplicates(rows, Descent(max_forests=1))
+
+
 def test_empty_table(spark):
     assert near_duplicates(frame(spark, EMBEDDING, [])).collect() == []
 
