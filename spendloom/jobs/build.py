@@ -18,7 +18,7 @@ from spendloom.storage.warehouse import Run, TableSet
 DIMENSION = Table("marts", "dim_campaign", cluster_by=("campaign_id",))
 AD_FACT = Table("marts", "fct_ad_performance_daily", "date_day", ("platform", "campaign_id"))
 VISIT_FACT = Table("marts", "fct_store_visits_daily", "date_day", ("dma_code",))
-WIDE = Table("marts", "mart_campaign_performance", "date_day", ("platform", "campaign_id"))
+WIDE = replace(AD_FACT, name="mart_campaign_performance", packed=True)
 MARTS = (DIMENSION, AD_FACT, VISIT_FACT, WIDE)
 
 # For each mart, the entity that its rows describe and the column that serves as control total.

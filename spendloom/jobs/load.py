@@ -23,6 +23,11 @@ from spendloom.storage.layout import Table
 from spendloom.storage.warehouse import Run, Warehouse
 
 BAD_LINES = Table("quarantine", "bad_lines", cluster_by=("file_id", "line_no"))
+RAW_META = Table("raw", feeds.META.table, "report_date", ("campaign_id", "ad_id"), packed=True)
+RAW_GOOGLE = Table("raw", feeds.GOOGLE.table, "report_date", ("campaign_id",), packed=True)
+RAW_VISITS = Table("raw", feeds.VISITS.table, "report_date", ("dma_code",), packed=True)
+
+_BY_DAY = {table.name: table for table in (RAW_META, RAW_GOOGLE, RAW_VISITS)}
 
 
 def load_seeds(run: Run, given: Tables | None = None) -> None:
@@ -110,5 +115,5 @@ def _store_records(run: Run, feed: Feed, records: DataFrame, by_day: bool) -> No
 
 
 def _store_raw(run: Run, feed: Feed, rows: DataFrame, by_day: bool) -> None:
-    is_daily = by_day and "report_date" in rows.columns
-    run.store(Table("raw", feed.table, "report_date" if is_daily else None), rows)
+    is_daily = by_day and feed.table in _BY_DAY
+    run.store(_BY_DAY[feed.table] if is_daily else Table("raw", feed.table), rows)

@@ -7,6 +7,7 @@ starts from the restated rows.
 
 from collections import ChainMap
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 from functools import partial
 
@@ -16,7 +17,8 @@ from pyspark.sql import functions as F
 from spendloom.jobs import incremental
 from spendloom.jobs.build import AD_FACT, DIMENSION, WIDE
 from spendloom.jobs.incremental import NEW_DAYS, days_of
-from spendloom.operators.joins import enrich, fits_broadcast, having_keys
+from spendloom.jobs.load import RAW_GOOGLE, RAW_META
+from spendloom.operators.joins import enrich, enrich_null_safe, fits_broadcast, having_keys
 from spendloom.plans import marts, staging
 from spendloom.plans.star import Star
 from spendloom.quality import checks
@@ -28,7 +30,7 @@ from spendloom.storage.scratch import scratch_table
 from spendloom.storage.warehouse import Release, Run, Warehouse
 
 PLATFORMS = ("meta", "google")
-RAW = {platform: Table("raw", f"{platform}_ads_daily", "report_date") for platform in PLATFORMS}
+RAW = {"meta": RAW_META, "google": RAW_GOOGLE}
 NEW_RAW = {platform: Table("staging", f"new_{platform}_days") for platform in PLATFORMS}
 
 
@@ -89,11 +91,11 @@ def wide_with_origins(stored: Tables) -> DataFrame:
         )
         for platform, table in RAW.items()
     )
-    cell = F.to_json(F.struct(*marts.FACT_GRAIN)).alias("cell")
     origins = meta.union(google).groupBy(*marts.FACT_GRAIN)
     origins = origins.agg(F.expr("count(*) AS raw_rows"), F.expr("max(landed_on) AS landed_on"))
-    origins = scratch_table(origins.select(cell, "raw_rows", "landed_on"))
-    return enrich(stored[WIDE.name].select("*", cell), origins, "cell").drop("cell")
+    # A large join sorts by its keys in turn, so this order keeps a campaign's labels together.
+    cell = ("campaign_id", "platform", "date_day")
+    return enrich_null_safe(stored[WIDE.name], scratch_table(origins), cell)
 
 
 def _staged(
@@ -146,9 +148,10 @@ def _latest_versions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     version = "2 * nvl(unix_date(landed_on), -1e7) + int(is_delivered IS NOT NULL) AS version"
     rows = stored.unionByName(
         delivered.selectExpr("*", "true AS is_delivered"), allowMissingColumns=True
-    ).selectExpr(*stored.columns, "to_json(struct(report_date, campaign_id)) AS cell", version)
-    latest = scratch_table(rows.groupBy("cell").agg(F.expr("max(version) AS latest")))
-    return enrich(rows, latest, "cell").where("version = latest").selectExpr(*stored.columns)
+    ).selectExpr(*stored.columns, version)
+    cell = ("report_date", "campaign_id")
+    latest = scratch_table(rows.groupBy(*cell).agg(F.expr("max(version) AS latest")))
+    return enrich_null_safe(rows, latest, cell).where("version = latest").select(*stored.columns)
 
 
 def _renamed(dimension: DataFrame, meta: DataFrame, google: DataFrame) -> DataFrame:
@@ -169,8 +172,11 @@ def _overwrite(live: Release, staged: Run) -> None:
     their_days = set(days_of(having_keys(fact, renamed), "date_day"))
     further, day = their_days - set(days_of(new_days, "date_day")), F.col("date_day")
     relabelled = fact.where(day.isin(further - {None}) | day.isNull() & F.lit(None in further))
-    wide = marts.wide_table(new_days.unionByName(relabelled), dimension, fits_broadcast(dimension))
-    changes = [(WIDE, wide), (AD_FACT, new_days)]
+    # Stored days are read day by day, and a small dimension leaves them so.
+    is_small = fits_broadcast(dimension)
+    days = (AD_FACT.gathered(new_days) if is_small else new_days).unionByName(relabelled)
+    wide = marts.wide_table(days, dimension, is_small)
+    changes = [(replace(WIDE, gather_days=not is_small), wide), (AD_FACT, new_days)]
     changes += [(RAW[platform], staged[table.name]) for platform, table in NEW_RAW.items()]
     side_by_side(
         staged.spark,

@@ -119,6 +119,19 @@ def enrich(
     return lookup(rows, stored, key, distinct_by)
 
 
+def enrich_null_safe(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """:func:`enrich` on several keys, nulls being equal, for two sides that come from storage.
+
+    Each side is shuffled once at most and goes straight into the join, so that adaptive execution
+    splits the hot keys of ``rows``.
+    """
+    aliases = {name: f"_stored_{name}" for name in keys}
+    table = stored.withColumnsRenamed(aliases)
+    agree = F.expr(" AND ".join(f"{name} <=> {alias}" for name, alias in aliases.items()))
+    method = "broadcast" if fits_broadcast(stored) else "merge"
+    return rows.join(table.hint(method), agree, "left").drop(*aliases.values())
+
+
 def join_all_matches(
     rows: DataFrame, matches: DataFrame, key: str, distinct_by: Sequence[str] = ()
 ) -> DataFrame:

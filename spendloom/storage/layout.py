@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from spendloom.session import unless_configured
 from spendloom.storage.folders import Folder
+from spendloom.storage.gathering import rebalance_compressed
 
 _PLAIN_FILES = {
     "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
@@ -25,17 +26,26 @@ def parquet_writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(**_PLAIN_FILES)
 
 
+def _compact_writer(rows: DataFrame) -> DataFrameWriter:
+    """A writer for tables that are kept. Figures repeat too little to gain from a dictionary."""
+    dictionary = "parquet.enable.dictionary"
+    of_texts = {f"{dictionary}#{name}": "true" for name, kind in rows.dtypes if kind == "string"}
+    return parquet_writer(rows).option(dictionary, "false").options(compression="zstd", **of_texts)
+
+
 def suiting_day_folders(spark: SparkSession) -> AbstractContextManager:
     """Settings for a block that writes or lists tables with one folder per day.
 
     Opening a file costs more than the rows of a small day do, so small days are not all merged
     into one task. Listing a folder costs less than starting a task, so tasks list several each.
+    A compressed shuffle grows tenfold in a task's sort, so each task is given less of it.
     """
     cores = spark.sparkContext.defaultParallelism
     return unless_configured(
         spark,
         {
             "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
             "spark.sql.sources.parallelPartitionDiscovery.parallelism": str(cores),
         },
     )
@@ -46,6 +56,7 @@ class Table:
     """A stored table's place in the warehouse and its physical layout.
 
     ``gather_days`` can be turned off for rows that already come day by day, which saves a shuffle.
+    The rows of a ``packed`` table go through that shuffle as compressed parcels.
     """
 
     layer: str
@@ -53,6 +64,13 @@ class Table:
     day_column: str | None = None
     cluster_by: tuple[str, ...] = ()
     gather_days: bool = True
+    packed: bool = False
+
+    def gathered(self, rows: DataFrame) -> DataFrame:
+        """The rows day by day: a small day in one task, a huge day split over many."""
+        if self.packed:
+            return rebalance_compressed(rows, self.day_column, self.cluster_by)
+        return rows.hint("rebalance", self.day_column)
 
     def write(self, rows: DataFrame, path: str) -> None:
         """Write the rows to a path that does not exist yet."""
@@ -81,10 +99,9 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         if self.day_column is None:
             clustered = rows.sortWithinPartitions(*self.cluster_by) if self.cluster_by else rows
-            return parquet_writer(clustered)
+            return _compact_writer(clustered)
         if self.gather_days:
-            # Rebalancing gives a small day one file and splits a huge day over many tasks.
-            rows = rows.hint("rebalance", self.day_column)
+            rows = self.gathered(rows)
         # Sorting keeps Parquet's value ranges narrow, so filters on the cluster keys skip data.
         clustered = rows.sortWithinPartitions(self.day_column, *self.cluster_by)
-        return parquet_writer(clustered).partitionBy(self.day_column)
+        return _compact_writer(clustered).partitionBy(self.day_column)
