@@ -1,7 +1,7 @@
 """Extract files in a landing folder: CSV with a header, or nested newline-delimited JSON.
 
 An extract is ``<landing>/<table>.csv`` or ``<landing>/<table>.json``, either one file or a
-folder of files. Either way it is read in parallel.
+folder of files. Either way it is read in parallel; a gzipped file in a folder goes to one task.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,14 +30,19 @@ def read_extract(spark: SparkSession, landing: str, feed: Feed) -> DataFrame:
     return json_lines.with_values(checked, feed.record).selectExpr(*feed.record.names)
 
 
-def write_extract(rows: DataFrame, landing: str, feed: Feed, rows_per_file: int = 10**6) -> None:
+def write_extract(
+    rows: DataFrame, landing: str, feed: Feed, rows_per_file: int = 10**6, compression: str = "gzip"
+) -> None:
     """Export a raw table in its feed's file format, as for seeding another warehouse.
 
     Reading the files back gives every value again, except that empty text in CSV becomes null.
+    Plain text takes many times the table's size, so files are gzipped unless ``compression`` is
+    "none". They cannot be split then, and ``rows_per_file`` is what keeps reading them parallel.
     """
     if feed.is_nested:
         writer = nest_google(rows).write.options(**_JSON_STAMPS)
     else:
         columns = rows.selectExpr(*feed.record.names).withColumnRenamed("report_date", "date")
         writer = columns.write.options(**csv_files.DIALECT)
-    writer.save(extract_path(landing, feed), feed.file_format, maxRecordsPerFile=rows_per_file)
+    writer = writer.options(maxRecordsPerFile=rows_per_file, compression=compression)
+    writer.save(extract_path(landing, feed), feed.file_format)

@@ -42,6 +42,17 @@ def test_awkward_text_and_empty_rows_survive(spark, tmp_path, feed, column):
     assert_same_rows(flatten_google(found) if feed.is_nested else found, original)
 
 
+@pytest.mark.parametrize(("feed", "column"), [(METADATA, "brand"), (GOOGLE, "campaign_name")])
+def test_exports_take_a_fraction_of_their_text_and_read_back_whole(spark, tmp_path, feed, column):
+    rows = [{"campaign_id": n, column: f"Alder | Spring sale | Año {n % 7}"} for n in range(4000)]
+    original = raw_frames(spark, **{feed.table: rows})[feed.table]
+    write_extract(original, str(tmp_path), feed, rows_per_file=1000)
+    sizes = [file.stat().st_size for file in tmp_path.glob("*/part-*")]
+    assert len(sizes) >= 4 and sum(sizes) < sum(len(row[column]) for row in rows) / 4
+    found = read_extract(spark, str(tmp_path), feed)
+    assert_same_rows(flatten_google(found) if feed.is_nested else found, original)
+
+
 @pytest.mark.parametrize("brand", ["B,b", "B\r\nb"])
 def test_a_hand_made_sheet_keeps_missing_budgets_null(spark, tmp_path, brand):
     text = f'{",".join(METADATA.record.names)}\r\n1,A,,,,,\r\n2,"{brand}",,,,,""\r\n3,C,,,,,0\r\n'
