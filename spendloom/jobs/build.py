@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from spendloom.functions.amounts import sum_amounts
 from spendloom.operators.joins import fits_broadcast
-from spendloom.plans.marts import wide_table
+from spendloom.plans.marts import FACT_KEY, wide_table, with_fact_key
 from spendloom.plans.star import Star
 from spendloom.sources.tables import Tables
 from spendloom.storage.concurrency import side_by_side
@@ -16,9 +16,11 @@ from spendloom.storage.layout import Table
 from spendloom.storage.warehouse import Run, TableSet
 
 DIMENSION = Table("marts", "dim_campaign", cluster_by=("campaign_id",))
-AD_FACT = Table("marts", "fct_ad_performance_daily", "date_day", ("platform", "campaign_id"))
-VISIT_FACT = Table("marts", "fct_store_visits_daily", "date_day", ("dma_code",))
-WIDE = replace(AD_FACT, name="mart_campaign_performance", packed=True)
+AD_FACT = Table(
+    "marts", "fct_ad_performance_daily", "date_day", ("platform", "campaign_id"), packed=True
+)
+VISIT_FACT = Table("marts", "fct_store_visits_daily", "date_day", ("dma_code",), packed=True)
+WIDE = replace(AD_FACT, name="mart_campaign_performance")
 MARTS = (DIMENSION, AD_FACT, VISIT_FACT, WIDE)
 
 # For each mart, the entity that its rows describe and the column that serves as control total.
@@ -42,7 +44,9 @@ def build_marts(run: Run, raw: Tables, in_order: bool = False) -> None:
         run.store(DIMENSION, star.dimension)
 
     def ad_fact() -> None:
-        run.store(AD_FACT, star.ad_fact)
+        # The key does not compress and would be half of the shuffle, so it is derived afterwards.
+        days = AD_FACT.gathered(star.ad_fact.drop(FACT_KEY))
+        run.store(replace(AD_FACT, gather_days=False), with_fact_key(days))
 
     def visit_fact() -> None:
         run.store(VISIT_FACT, star.visit_fact)

@@ -12,6 +12,7 @@ from spendloom.operators.ranking import latest_value
 from spendloom.plans import staging
 
 FACT_GRAIN = ("date_day", "platform", "campaign_id")
+FACT_KEY = "ad_performance_sk"
 
 _LABELS = ("brand", "product_line", "region")
 _FLIGHT = ("campaign_start_date", "campaign_end_date")
@@ -51,20 +52,20 @@ def ad_fact(meta: DataFrame, google: DataFrame, per: Sequence[str] = ()) -> Data
     """
     measures = _measures_of(google)
     meta_days = meta.groupBy("date_day", "campaign_id", *per).agg(*totals(*measures))
-    columns = (
-        "md5(string(date_day) || '|' || platform || '|' || string(campaign_id))"
-        " AS ad_performance_sk",
-        *FACT_GRAIN,
-        *measures,
-        *per,
-    )
-    return (
+    columns = (*FACT_GRAIN, *measures, *per)
+    return with_fact_key(
         meta_days.selectExpr("*", "'meta' AS platform")
         .selectExpr(*columns)
         .unionByName(google.selectExpr(*columns))
     )
 
 
+def with_fact_key(rows: DataFrame) -> DataFrame:
+    """Rows at the fact's grain, with their surrogate key in front."""
+    key = "md5(string(date_day) || '|' || platform || '|' || string(campaign_id))"
+    return rows.selectExpr(f"{key} AS {FACT_KEY}", "*")
+
+
 def ad_rows(meta: DataFrame, google: DataFrame) -> DataFrame:
     """Both platforms' staged rows with the fact's grain columns and measures.
 

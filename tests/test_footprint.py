@@ -93,3 +93,12 @@ def test_a_rename_does_not_shuffle_the_wide_table(spark, tmp_path, writes):
     table, rows = writes[build.WIDE.name]
     assert not table.gather_days and not any("brand" in each for each in shuffled_columns(rows))
     assert_same_rows(wide.where("campaign_id = 1").select("campaign_name"), [("x",)] * 2)
+
+
+def test_the_surrogate_key_is_derived_after_the_last_shuffle(spark, tmp_path, writes):
+    fact = built(spark, tmp_path).live()[build.AD_FACT.name]
+    table, rows = writes[build.AD_FACT.name]
+    below, gathering, above = plan_of(rows).partition("REBALANCE")
+    assert gathering and not table.gather_days
+    assert "md5" in above and "md5" not in below
+    assert fact.select("ad_performance_sk").dropna().distinct().count() == 6
