@@ -115,6 +115,13 @@ class Star:
         meta, google = (self.tables[name].select("report_date") for name in _AD_TABLES)
         return meta.union(google).selectExpr("max(report_date)").first()[0]
 
+    def most_fact_rows(self) -> int:
+        """A number of rows that the ad fact does not exceed, found without deriving the fact."""
+        if self._has_fact:
+            return self.ad_fact.count()
+        meta, google = (self.tables[name].select("report_date") for name in _AD_TABLES)
+        return meta.union(google).count()
+
     def blended_cpa(self) -> DataFrame:
         return answers.blended_cpa(self.wide_by("brand", "month_start"))
 

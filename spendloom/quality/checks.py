@@ -1,5 +1,6 @@
 """The six standing assertions on the marts, and the gate that enforces them."""
 
+import math
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial, reduce
@@ -8,9 +9,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from spendloom.operators.duplicates import repeated_keys
-from spendloom.plans.marts import FACT_GRAIN
+from spendloom.plans.marts import FACT_GRAIN, FACT_KEY
 from spendloom.plans.star import Star
 
+ROWS_PER_TASK = 500_000
+
 
 class QualityError(Exception):
     """Data failed a gate. ``failed`` names what went wrong."""
@@ -33,25 +36,39 @@ class Check:
     violations: str
 
 
-def _fact_groups(fact: DataFrame, by_key: bool) -> DataFrame:
+def _fact_groups(star: Star, by_key: bool) -> DataFrame:
     """The fact's cells and, in the same pass if ``by_key``, its surrogate keys.
 
-    A key has no campaign, rows or credits, only ``bad_keys``. A null key counts twice there: it is
-    missing, and it does not identify its row.
+    A key has no campaign, rows or credits, only ``bad_keys``. A null key is counted there by its
+    cell, and twice: it is missing, and it does not identify its row.
+
+    Nearly every group is one row, so combining them before the shuffle would only fill memory.
+    They are dealt out first, to a number of tasks that grows with the fact.
     """
-    key = "ad_performance_sk"
+    fact = star.ad_days
+    cores = fact.sparkSession.sparkContext.defaultParallelism
+    tasks = max(cores, math.ceil(star.most_fact_rows() / ROWS_PER_TASK))
+    roles = f"explode(if({FACT_KEY} IS NULL, array(true), array(true, false)))"
     return (
-        fact.groupingSets([FACT_GRAIN, [key]] if by_key else [FACT_GRAIN], *FACT_GRAIN, key)
+        fact.withColumn("is_cell", F.expr(roles if by_key else "true"))
+        .selectExpr(
+            *(f"if(is_cell, {name}, NULL) AS {name}" for name in FACT_GRAIN),
+            f"if(is_cell, NULL, {FACT_KEY}) AS key",
+            "is_cell AND spend_usd < 0 AS is_credit",
+            f"{FACT_KEY} IS NULL AS lacks_key",
+        )
+        .repartition(tasks, "campaign_id", *(["key"] if by_key else []))
+        .groupBy(*FACT_GRAIN, "key")
         .agg(
-            F.expr(f"grouping({key}) = 1 AS is_cell"),
             F.expr("count(*) AS members"),
-            F.expr("count_if(spend_usd < 0) AS credits"),
+            F.expr("count_if(is_credit) AS credits"),
+            F.expr("count_if(lacks_key) AS null_keys"),
         )
         .selectExpr(
             "campaign_id",
-            "if(is_cell, members, 0) AS fact_rows",
-            "if(is_cell, credits, 0) AS credits",
-            f"if(is_cell, 0, if({key} IS NULL, 2 * members, members - 1)) AS bad_keys",
+            "if(key IS NULL, members, 0) AS fact_rows",
+            "credits",
+            "if(key IS NULL, 2 * null_keys, members - 1) AS bad_keys",
         )
     )
 
@@ -60,7 +77,7 @@ def _campaign_tallies(star: Star, by_key: bool = True) -> DataFrame:
     """Per campaign id, null included: what the fact holds and how often the dimension lists it."""
     listings = star.listings.selectExpr("campaign_id", "true AS listed")
     return (
-        _fact_groups(star.ad_days, by_key)
+        _fact_groups(star, by_key)
         .unionByName(listings, allowMissingColumns=True)
         .groupBy("campaign_id")
         .agg(

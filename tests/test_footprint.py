@@ -9,6 +9,8 @@ import pytest
 
 from spendloom.jobs import build, load, restatements, runs
 from spendloom.operators import joins
+from spendloom.plans.star import Star
+from spendloom.quality import checks
 from spendloom.sources.deliveries import Deliveries
 from spendloom.sources.tables import open_tables
 from spendloom.storage.gathering import rebalance_compressed
@@ -102,3 +104,12 @@ def test_the_surrogate_key_is_derived_after_the_last_shuffle(spark, tmp_path, wr
     assert gathering and not table.gather_days
     assert "md5" in above and "md5" not in below
     assert fact.select("ad_performance_sk").dropna().distinct().count() == 6
+
+
+@pytest.mark.parametrize("campaigns", [50, 100])
+def test_the_checks_take_more_tasks_for_a_larger_fact(spark, monkeypatch, campaigns):
+    monkeypatch.setattr(checks, "ROWS_PER_TASK", 10)
+    raw = raw_frames(spark, meta_ads_daily=[ad(n) for n in range(campaigns)])
+    report = checks.check_report(Star(raw))
+    assert re.search(rf"key#\d+, {campaigns // 10}\), REPARTITION_BY_NUM", plan_of(report))
+    assert [result.violations for result in report.collect()] == [0, 0, 0, campaigns, 0, 0]
