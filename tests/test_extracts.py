@@ -1,5 +1,6 @@
 """Extract files: an exact trip out and back, and refusal of anything malformed."""
 
+import gzip
 from functools import partial
 
 import pytest
@@ -108,6 +109,17 @@ def test_a_failed_load_keeps_the_earlier_tables(spark, empty, tmp_path):
     assert not warehouse.history().first().succeeded
 
 
+def test_a_compressed_export_is_loaded_as_strictly_as_plain_text(spark, tmp_path):
+    rows = raw_frames(spark, store_visits=[{"dma_code": 1}])[VISITS.table]
+    write_extract(rows.coalesce(1), str(tmp_path), VISITS)
+    (file,) = tmp_path.glob("*/part-*.csv.gz")
+    # The added record is corrupted on purpose.
+    damaged = gzip.decompress(file.read_bytes()) + b"2025-02-30,1,a,2,7\n"
+    file.with_name("late.csv.gz").write_bytes(gzip.compress(damaged))
+    with pytest.raises(PySparkException, match="Malformed record.*late.csv.gz"):
+        read_extract(spark, str(tmp_path), VISITS).collect()
+
+
 def test_profile_counts_code_points_and_exact_values(spark):
     rows = [("😀", 1, None), ("a ", 1, None), ("a", None, None), ("a", 2, None), (None, 0, None)]
     table = frame(spark, "name STRING, number BIGINT, blank STRING", rows)
