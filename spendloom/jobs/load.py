@@ -19,7 +19,7 @@ from spendloom.sources.schemas import flatten_google
 from spendloom.sources.seeds import SEED_KEYS, default_seeds, validate_seed
 from spendloom.sources.tables import Tables
 from spendloom.storage.concurrency import side_by_side
-from spendloom.storage.layout import Table
+from spendloom.storage.layout import Table, suiting_day_folders
 from spendloom.storage.warehouse import Run, Warehouse
 
 BAD_LINES = Table("quarantine", "bad_lines", cluster_by=("file_id", "line_no"))
@@ -52,7 +52,8 @@ def load_extracts(run: Run, landing: str, by_day: bool = True) -> None:
     def load(feed: Feed) -> None:
         _store_records(run, feed, read_extract(run.spark, landing, feed), by_day)
 
-    side_by_side(run.spark, [partial(load, feed) for feed in FEEDS])
+    with suiting_day_folders(run.spark):
+        side_by_side(run.spark, [partial(load, feed) for feed in FEEDS])
 
 
 def load_lines(

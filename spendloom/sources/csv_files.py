@@ -6,6 +6,10 @@ reader parses them. Otherwise lines are joined into records by counting quotes:
 record if an odd number of quotes comes before it in its file.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -72,7 +76,7 @@ def _each_line_is_a_record(lines: DataFrame, schema: StructType) -> bool:
 
 def _records(lines: DataFrame) -> DataFrame:
     """``file_path``, first ``line_no`` and whole ``line_text`` of each record."""
-    numbered = scratch_table(_numbered(lines))
+    numbered = _numbered(lines)
     quotations = ("file_path", F.expr("odd_before DIV 2"))
     unclosed = (
         numbered.where("is_odd")
@@ -97,21 +101,38 @@ def _records(lines: DataFrame) -> DataFrame:
 def _numbered(lines: DataFrame) -> DataFrame:
     """Lines with ``line_no``, whether their quotes are odd, and how many such lines come before.
 
-    Each split counts for itself, and adds the totals of the file's earlier splits.
+    Tasks count as they read, and each split's counts are then shifted to follow the file's earlier
+    splits. The lines are thus stored once, and only one row per split is shuffled and broadcast.
     """
-    lines = scratch_table(lines.selectExpr("*", """regexp_count(line_text, '"') % 2 AS odd"""))
+    counted = scratch_table(_counted_in_task(lines), compression="zstd")
     split = ["file_path", "split"]
-    earlier = Window.partitionBy("file_path").orderBy("split")
-    starts = (
-        lines.groupBy(*split)
-        .agg(F.expr("count(*) AS lines"), F.expr("sum(odd) AS odd_lines"))
-        .withColumns({n: F.sum(n).over(earlier) - F.col(n) for n in ("lines", "odd_lines")})
+    so_far = Window.partitionBy("file_path").orderBy("split")
+    shifts = counted.groupBy(*split).agg(
+        (F.sum(F.count("*")).over(so_far) - F.max("lines_read")).alias("line_shift"),
+        (F.sum(F.sum("odd")).over(so_far) - F.max("odd_read")).alias("odd_shift"),
     )
-    within = Window.partitionBy(*split).orderBy("position")
-    return lines.join(starts, split).select(
+    return counted.join(F.broadcast(scratch_table(shifts)), split).selectExpr(
         "file_path",
         "line_text",
-        (F.col("lines") + F.row_number().over(within)).alias("line_no"),
-        (F.col("odd") == 1).alias("is_odd"),
-        (F.col("odd_lines") + F.sum("odd").over(within) - F.col("odd")).alias("odd_before"),
+        "lines_read + line_shift AS line_no",
+        "odd = 1 AS is_odd",
+        "odd_read + odd_shift - odd AS odd_before",
     )
+
+
+def _counted_in_task(lines: DataFrame) -> DataFrame:
+    """Lines with ``odd`` quotes or not, and the ``lines_read`` and ``odd_read`` of their task."""
+
+    # Nested functions travel with the job, so executors need not have this package installed.
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        lines_read = odd_read = [0]
+        for batch in filter(len, batches):
+            lines_read = lines_read[-1] + np.arange(1, len(batch) + 1, dtype=np.int64)
+            odd_read = odd_read[-1] + np.cumsum(batch["odd"].to_numpy(), dtype=np.int64)
+            batch = batch.append_column("lines_read", pa.array(lines_read))
+            yield batch.append_column("odd_read", pa.array(odd_read))
+
+    odd = """regexp_count(line_text, '"') % 2 AS odd"""
+    marked = lines.selectExpr("file_path", "split", "line_text", odd)
+    counted = StructType([*marked.schema]).add("lines_read", "long").add("odd_read", "long")
+    return marked.mapInArrow(count, counted)

@@ -45,14 +45,15 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def scratch_table(rows: DataFrame) -> DataFrame:
+def scratch_table(rows: DataFrame, **options: str) -> DataFrame:
     """Write the rows as a scratch table, so that joins are planned on their true size.
 
     Spark then broadcasts them if the files are under its broadcast threshold, and otherwise
     shuffles both sides in a way that lets it split hot keys at run time. Nothing reads the
-    shuffles behind the table again, so Spark is told to release them at once.
+    shuffles behind the table again, so Spark is told to release them at once. Any ``options`` go
+    to the Parquet writer.
     """
-    return _stored(_removals.get(), rows)
+    return _stored(_removals.get(), rows, **options)
 
 
 @contextmanager
@@ -78,9 +79,9 @@ def stored_result(compute: Callable[..., DataFrame]) -> Callable[..., DataFrame]
     return store
 
 
-def _stored(removals: ExitStack | None, rows: DataFrame) -> DataFrame:
+def _stored(removals: ExitStack | None, rows: DataFrame, **options: str) -> DataFrame:
     spark = rows.sparkSession
     path = (shared_folder(spark).temporary_child("table", removals) / "rows").path
     with unless_configured(spark, _RELEASE_SHUFFLES):
-        parquet_writer(rows).parquet(path)
+        parquet_writer(rows).options(**options).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -74,6 +74,28 @@ def test_one_file_is_read_by_many_tasks(spark, tmp_path, line_breaks):
         assert_same_rows(found.select("campaign_id", "brand"), rows)
 
 
+@pytest.mark.parametrize("split_bytes", [300, 10**6])
+def test_lines_are_counted_across_batches_splits_and_files(spark, tmp_path, split_bytes):
+    folder = tmp_path / "campaign_metadata.csv"
+    folder.mkdir()
+    rows = [(n, "a" + "\nb" * (n % 4)) for n in range(120)]
+    texts = ["header\n" + "".join(f'{n},"{t}",,,,,\n' for n, t in rows[k::3]) for k in range(3)]
+    for number, text in enumerate(texts):
+        (folder / f"{number}.csv").write_text(text)
+    sharing_tasks = {
+        "spark.sql.files.maxPartitionBytes": str(split_bytes),
+        "spark.sql.files.openCostInBytes": "0",
+        "spark.sql.execution.arrow.maxRecordsPerBatch": "7",
+    }
+    with settings(spark, sharing_tasks):
+        found = read_extract(spark, str(tmp_path), METADATA)
+        assert_same_rows(found.select("campaign_id", "brand"), rows)
+        # The added record is corrupted on purpose.
+        (folder / "1.csv").write_text(texts[1] + '0,"open,,,,,\n')
+        with pytest.raises(ValueError, match=r"Unclosed quote in .*/1\.csv, from line 102$"):
+            read_extract(spark, str(tmp_path), METADATA)
+
+
 # The records are corrupted on purpose.
 @pytest.mark.parametrize(
     ("feed", "record"),

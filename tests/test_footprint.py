@@ -11,12 +11,25 @@ from spendloom.jobs import build, load, restatements, runs
 from spendloom.operators import joins
 from spendloom.plans.star import Star
 from spendloom.quality import checks
+from spendloom.sources import csv_files
 from spendloom.sources.deliveries import Deliveries
+from spendloom.sources.extracts import read_extract, write_extract
+from spendloom.sources.feeds import METADATA
 from spendloom.sources.tables import open_tables
 from spendloom.storage.gathering import rebalance_compressed
 from spendloom.storage.layout import Table
+from spendloom.storage.scratch import scratch_table
 from spendloom.storage.warehouse import Warehouse
-from tests.support import ad, assert_same_rows, day, frame, listing, raw_frames, visit
+from tests.support import (
+    ad,
+    assert_same_rows,
+    day,
+    frame,
+    listing,
+    raw_frames,
+    visit,
+    write_extracts,
+)
 from tests.test_plans import plan_of
 
 
@@ -70,6 +83,36 @@ def test_a_compressed_shuffle_keeps_every_row(spark, odd, name, buffer_bytes):
     assert_same_rows(gathered, rows, tolerance=0)
 
 
+def test_a_quoted_line_break_costs_one_compact_copy_of_the_lines(spark, tmp_path, monkeypatch):
+    stored = []
+
+    def noting(rows, **options):
+        stored.append((rows, scratch_table(rows, **options)))
+        return stored[-1][1]
+
+    monkeypatch.setattr(csv_files, "scratch_table", noting)
+    sheet = [{"campaign_id": n, "brand": "Alder" if n else "Al\nder"} for n in range(50)]
+    original = raw_frames(spark, campaign_metadata=sheet)[METADATA.table]
+    write_extract(original, str(tmp_path), METADATA)
+    assert_same_rows(read_extract(spark, str(tmp_path), METADATA), original)
+    assert not any("line_text" in each for rows, _ in stored for each in shuffled_columns(rows))
+    (copy,) = (table for _, table in stored if "line_text" in table.columns)
+    assert all(file.endswith(".zstd.parquet") for file in copy.inputFiles())
+
+
+def test_a_load_on_its_own_sorts_its_days_in_small_tasks(spark, empty, tmp_path, monkeypatch):
+    task_size, sizes, write = "spark.sql.adaptive.advisoryPartitionSizeInBytes", set(), Table.write
+
+    def noting(table, rows, path):
+        sizes.add(spark.conf.get(task_size, None))
+        write(table, rows, path)
+
+    monkeypatch.setattr(Table, "write", noting)
+    run = Warehouse(spark, str(tmp_path / "warehouse")).start_run()
+    load.load_extracts(run, write_extracts(spark, empty, tmp_path / "landing"))
+    assert sizes == {"16m"} and spark.conf.get(task_size, None) is None
+
+
 def test_origins_cost_one_shuffle_of_the_wide_table(live, monkeypatch):
     monkeypatch.setattr(joins, "MAX_BROADCAST_BYTES", 0)
     rows = restatements.wide_with_origins(live)
